@@ -1,10 +1,11 @@
-"""Ways to name a costly value so that Spark computes it once.
+"""Ways to have a costly expression computed, or built, only once.
 
 Catalyst substitutes an expression wherever it is used: into lambdas, where it then runs once
 per array element, and into filters, which it moves down to the scan.
 """
 
-from collections.abc import Callable
+import functools
+from collections.abc import Callable, Hashable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,3 +21,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def once(value: Column) -> Column:
     """`value` as a top-level column that later filters and projections read but never inline."""
     return F.explode_outer(F.array(value))
+
+
+def reusable[**P](build: Callable[P, Column]) -> Callable[P, Column]:
+    """Remember the expression that a function builds for the same column names and settings.
+
+    Building a large one takes thousands of calls into the JVM, again in every streaming increment.
+    """
+    remembered = functools.lru_cache(maxsize=32)(build)
+
+    @functools.wraps(build)
+    def reuse(*args: P.args, **kwargs: P.kwargs) -> Column:
+        by_name = all(isinstance(value, Hashable) for value in (*args, *kwargs.values()))
+        return (remembered if by_name else build)(*args, **kwargs)
+
+    return reuse

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedlake.functions.binding import ColumnOrName
+from feedlake.functions.binding import ColumnOrName, reusable
 from feedlake.functions.text import SPACE
 from feedlake.settings import LOCAL_ZONE
 
@@ -21,6 +21,7 @@ _RFC_822 = (
 _OFFSET = r"[+-](?:[01]\d|2[0-3]):?[0-5]\d"
 
 
+@reusable
 def parse_published(published: ColumnOrName, extra_patterns: Sequence[str] = ()) -> Column:
     """The instant that a feed's date string names, or null if it has none of the accepted shapes.
 

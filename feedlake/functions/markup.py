@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedlake.functions.binding import ColumnOrName
+from feedlake.functions.binding import ColumnOrName, reusable
 from feedlake.functions.entities import decode_entities
 from feedlake.functions.text import collapse_spaces, contains_any
 
@@ -36,11 +36,13 @@ def _raw_elements(html: ColumnOrName, tag: str) -> Column:
     return F.regexp_extract_all(_only_tags(html, f"/?{tag}"), F.lit(element), 1)
 
 
+@reusable
 def paragraphs(html: ColumnOrName) -> Column:
     """The text of every paragraph, in order, with its white space untouched."""
     return F.transform(_raw_paragraphs(html), decode_entities)
 
 
+@reusable
 def last_paragraph(html: ColumnOrName) -> Column:
     """The text of the last paragraph, or the empty string if there is none."""
     last = F.transform(F.slice(_raw_paragraphs(html), -1, 1), decode_entities)
@@ -52,11 +54,13 @@ def join_paragraphs(texts: ColumnOrName) -> Column:
     return F.array_join(F.transform(texts, collapse_spaces), " ")
 
 
+@reusable
 def page_text(html: ColumnOrName) -> Column:
     """An article's body: the text of its page's paragraphs as one line."""
     return join_paragraphs(paragraphs(html))
 
 
+@reusable
 def page_title(html: ColumnOrName, url: ColumnOrName, forum_markers: Sequence[str]) -> Column:
     """The text of the first title element, or null without one.
 

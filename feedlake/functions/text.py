@@ -1,5 +1,6 @@
 """Words, sentences, white space and the cleaning rules for titles and bodies."""
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -104,8 +105,10 @@ def has_words(text: ColumnOrName, count: int) -> Column:
 
 
 def term_line(text: ColumnOrName) -> Column:
-    """The lower-cased words joined by spaces: the most compact form of a tokenized text."""
-    return F.lower(F.array_join(words(text), " "))
+    """The lower-cased words with only spaces between them: a tokenized text at its most compact."""
+    # Whole stretches of words are matched at once. Listed characters are tested fastest.
+    stretch = f"(?:[{string.ascii_lowercase} ]+|[{WORD_CLASS}])++"
+    return F.lower(F.array_join(F.regexp_extract_all(text, F.lit(stretch), 0), " "))
 
 
 def line_terms(line: ColumnOrName) -> Column:
@@ -115,4 +118,4 @@ def line_terms(line: ColumnOrName) -> Column:
 
 def sentences(text: ColumnOrName) -> Column:
     """The text cut at line feeds and at white space after '.', '!' or '?'; nothing is trimmed."""
-    return F.split(F.regexp_replace(text, f"([.!?]){SPACE}", "$1\n"), "\n")
+    return F.regexp_extract_all(text, F.lit(rf"(?:[^.!?\n]+|[.!?](?!{SPACE}))++[.!?]?"), 0)

@@ -5,7 +5,7 @@ from typing import Protocol
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedlake.functions.binding import ColumnOrName, let
+from feedlake.functions.binding import ColumnOrName, let, reusable
 from feedlake.functions.packing import pack, pieces_of
 from feedlake.functions.text import BLANK_LINE, has_words, literal_pattern, trim, word_count
 
@@ -59,6 +59,7 @@ class WordTokenizer:
     def has_tokens(self, text: ColumnOrName, count: int) -> Column:
         return has_words(text, count)
 
+    @reusable
     def paragraph_chunks(
         self, text: ColumnOrName, limit: int, separator: str = BLANK_LINE
     ) -> Column:
@@ -74,6 +75,7 @@ class WordTokenizer:
         paragraphs = F.split(F.coalesce(text, F.lit("")), literal_pattern(separator))
         return _non_empty(let(F.transform(F.array_remove(paragraphs, ""), _measured), packed))
 
+    @reusable
     def chunks(self, text: ColumnOrName, limit: int, overlap: int) -> Column:
         def repacked(pieces: Column) -> Column:
             spans = let(pieces["n_tokens"], lambda sizes: pack(sizes, limit, overlap))

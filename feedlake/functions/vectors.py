@@ -16,9 +16,12 @@ def _array(element: str, size: int) -> Column:
 
 
 def _total(term: str, size: int) -> Column:
-    # Brackets keep the expression tree shallow for vectors of hundreds of dimensions.
-    groups = itertools.batched((term.format(i=i) for i in range(size)), 32)
-    return F.expr(" + ".join(f"({' + '.join(group)})" for group in groups))
+    return F.expr(sum_of(term.format(i=i) for i in range(size)))
+
+
+def sum_of(terms: Iterable[str]) -> str:
+    """SQL for a sum, bracketed so that its tree stays shallow for hundreds of dimensions."""
+    return " + ".join(f"({' + '.join(group)})" for group in itertools.batched(terms, 32))
 
 
 def literal(numbers: Iterable[float]) -> Column:

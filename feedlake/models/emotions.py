@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.binding import once
-from feedlake.operators.emotions import NEUTRAL, classifier_terms, label_sums
+from feedlake.functions.text import first_words
+from feedlake.operators.emotions import NEUTRAL, label_sums
 from feedlake.operators.skew import lookup
 from feedlake.session import checkpoint
+from feedlake.settings import CLASSIFIER_TOKENS
 from feedlake.sources.table import Table
 
 # The G statistic that chance exceeds once in a thousand times, with one degree of freedom.
@@ -38,7 +40,8 @@ def split_by_day(articles: DataFrame, human: DataFrame, test_day: Column) -> Dat
 
 
 def _cues() -> Column:
-    return F.array_distinct(classifier_terms())
+    """The distinct lower-cased words in a classifier's input window."""
+    return F.array_distinct(F.transform(first_words("content", CLASSIFIER_TOKENS), F.lower))
 
 
 def train(examples: DataFrame) -> DataFrame:

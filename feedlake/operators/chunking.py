@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.binding import once
+from feedlake.functions.binding import let, once
 from feedlake.functions.text import BLANK_LINE
 
 
-def chunk_rows(articles: DataFrame, chunks: Column, kept: Sequence[str] = ("table_id",)) -> DataFrame:
+def chunk_rows(
+    articles: DataFrame, chunks: Column, kept: Sequence[str] = ("table_id",)
+) -> DataFrame:
     """One row per element of a tokenizer's `chunks`: `chunk_no`, `text`, `n_tokens`, `n_chunks`."""
     cut = articles.select(*kept, once(chunks).alias("_chunks"))
     counted = cut.withColumn("n_chunks", F.array_size("_chunks"))
@@ -17,12 +19,20 @@ def chunk_rows(articles: DataFrame, chunks: Column, kept: Sequence[str] = ("tabl
     return rows.select(*kept, "chunk_no", "chunk.*", "n_chunks")
 
 
+def _in_order(order: str, text: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(order, text)))[text]
+
+
 def joined_text(order: str, text: str = "text") -> Column:
     """Aggregate: a group's non-null texts in `order`, with a blank line between them."""
-    parts = F.collect_list(F.struct(order, F.col(text).alias("text")))
-    return F.array_join(F.sort_array(parts)["text"], BLANK_LINE)
+    return F.array_join(_in_order(order, text), BLANK_LINE)
+
+
+def join_whole(texts: Column) -> Column:
+    """Texts joined by blank lines, or null if any is null, so that no gap goes unnoticed."""
+    return let(texts, lambda t: F.when(F.forall(t, F.isnotnull), F.array_join(t, BLANK_LINE)))
 
 
 def whole_text(order: str) -> Column:
-    """Aggregate: `joined_text`, but null if any part is, so that a gap never goes unnoticed."""
-    return F.when(F.count("text") == F.count("*"), joined_text(order))
+    """Aggregate: `join_whole` over a group's `text` values in `order`."""
+    return join_whole(_in_order(order, "text"))

@@ -3,20 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.text import first_words, line_terms
+from feedlake.functions.text import first_words
 from feedlake.functions.vectors import is_finite
-from feedlake.operators.terms import match_terms
+from feedlake.operators.terms import match_terms, word_rows
 from feedlake.settings import CLASSIFIER_TOKENS
 
 NEUTRAL = "neutral"
 
 
-def classifier_terms(text: str = "content", max_tokens: int = CLASSIFIER_TOKENS) -> Column:
-    """The lower-cased words that fit a classifier's input window."""
-    return line_terms(F.lower(F.array_join(first_words(text, max_tokens), " ")))
-
-
-def label_sums(articles: DataFrame, terms: Column, weights: DataFrame) -> DataFrame:
+def label_sums(articles: DataFrame, words: Column, weights: DataFrame) -> DataFrame:
     """Per article and matched `label`, the `total` of its weights; a null label holds the rest."""
     by_term = (
         weights.where(is_finite(F.col("weight")))
@@ -24,7 +19,7 @@ def label_sums(articles: DataFrame, terms: Column, weights: DataFrame) -> DataFr
         .agg(F.collect_list(F.struct("label", "weight")).alias("weights"))
     )
     return (
-        match_terms(articles, terms, by_term, "weights")
+        match_terms(word_rows(articles, words), by_term, "weights")
         .select("table_id", F.inline_outer("weights"))
         .groupBy("table_id", "label")
         .agg(F.sum("weight").alias("total"))
@@ -48,7 +43,7 @@ def emotion_labels(
     An article in which no term matches is 'neutral' with a score of one half.
     """
     return (
-        label_sums(articles, classifier_terms(text, max_tokens), weights)
+        label_sums(articles, first_words(text, max_tokens), weights)
         .groupBy("table_id")
         .agg(
             F.coalesce(top_label("total"), F.lit(NEUTRAL)).alias("label"),

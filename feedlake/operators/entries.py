@@ -151,15 +151,15 @@ def _choose_title(entries: DataFrame) -> DataFrame:
 
 
 def _choose_content(entries: DataFrame, rules: IngestRules) -> DataFrame:
-    block, route = F.get("content", 0), F.col("route")
+    route = F.col("route")
     if rules.whole_posts:
-        post = F.concat_ws(" ", markup.paragraphs(block))
+        post = F.concat_ws(" ", markup.paragraphs("block"))
     else:
-        post = markup.last_paragraph(block)
+        post = markup.last_paragraph("block")
     content = (
         F.when(route == "forum", post)
         .when(route == "page", F.coalesce("page_text", F.lit("")))
-        .otherwise(block)
+        .otherwise(F.col("block"))
     )
-    routed = entries.withColumn("route", content_route(rules))
-    return routed.withColumn("content", content).drop("page_text")
+    routed = entries.withColumns({"route": content_route(rules), "block": F.get("content", 0)})
+    return routed.withColumn("content", content).drop("page_text", "block")

@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.binding import let, once
 from feedlake.functions.packing import pack, pieces_of
-from feedlake.functions.text import BLANK_LINE
-from feedlake.operators.chunking import whole_text
+from feedlake.operators.chunking import join_whole, whole_text
+from feedlake.operators.skew import lookup
+
+# No task holds more parts of one key than this in memory, nor more tables than FAN_IN.
+BLOCK_PARTS = 1_024
+FAN_IN = 256
 
 # After this many parts, the possible fills have usually merged into a few distinct ones.
 _MERGING_PARTS = 16
@@ -28,39 +32,51 @@ _MERGING_PARTS = 16
 class GroupPacker:
     """Packs each key's parts, in order, into groups of at most `limit` tokens.
 
-    No task holds more than `block_parts` parts or `fan_in` block tables of one key.
+    `last_block` is the greatest block number among the keys that are over the limit. Where it
+    is 0, as it is for nearly all articles, everything happens inside single rows.
     """
 
     keys: Sequence[str]
     limit: int
-    block_parts: int = 1_024
-    fan_in: int = 256
-
-    def pack(self, parts: DataFrame, greatest_part_no: int) -> DataFrame:
-        """The groups as new parts: `part_no` from 0, and `text`, null if any member's is.
 
-        `parts` have a `part_no` from 0 that is unique per key, `text`, `n_tokens` and their
-        key's `last_part_no`. `greatest_part_no` is the greatest of all keys.
-        """
-        blocks = parts.groupBy(
-            *self.keys,
-            F.expr(f"part_no DIV {self.block_parts}").alias("block"),
-            F.expr(f"last_part_no DIV {self.block_parts}").alias("last_block"),
-        ).agg(F.sort_array(F.collect_list(F.struct("part_no", "n_tokens", "text"))).alias("parts"))
+    def blocks(self, parts: DataFrame) -> DataFrame:
+        """Gather parts, with a `part_no` from 0, `text` and `n_tokens`, into one row per `block`."""
+        block = F.expr(f"greatest(part_no, 0) DIV {BLOCK_PARTS}").alias("block")
+        return parts.groupBy(*self.keys, block).agg(
+            F.sort_array(F.collect_list(F.struct("part_no", "n_tokens", "text"))).alias("parts"),
+            F.sum("n_tokens").alias("n_tokens"),
+        )
 
-        start = self._origin()
-        if last_block := greatest_part_no // self.block_parts:
-            table = F.when(F.expr("block < last_block"), let(F.col("parts.n_tokens"), self._table))
-            tables = blocks.where("last_block > 0").select(
-                *self.keys, "block", table.alias("table")
-            )
-            blocks = blocks.join(self._starts(tables, last_block), [*self.keys, "block"], "left")
-            start = F.coalesce("start", start)
+    def totals(self, blocks: DataFrame) -> DataFrame:
+        """Per key that is over the limit, its `total` of tokens and its `last_block`."""
+        return (
+            blocks.groupBy(*self.keys)
+            .agg(F.sum("n_tokens").alias("total"), F.max("block").alias("last_block"))
+            .where(f"total > {self.limit}")
+        )
 
-        segments = blocks.select(
-            *self.keys, F.col("block"), F.inline(let(F.col("parts"), lambda p: self._segments(p, start)))
+    def marked(self, blocks: DataFrame, last_block: int) -> DataFrame:
+        """Add their key's `last_block` to the blocks of keys over the limit, and null to others."""
+        if not last_block:
+            return blocks.withColumn("last_block", F.expr(f"if(n_tokens > {self.limit}, 0, NULL)"))
+        place = [*self.keys, "block"]
+        marks = lookup(blocks.select(*place), self.totals(blocks), self.keys, ["block"])
+        return blocks.join(marks.dropna().drop("total"), place, "left")
+
+    def groups(self, marked: DataFrame, last_block: int) -> DataFrame:
+        """The keys over the limit, packed: `part_no` from 0, and `text`, null if a member's is."""
+        blocks = marked.where("last_block IS NOT NULL")
+        if not last_block:
+            return blocks.select(*self.keys, F.inline(self._segments(self._origin())))
+        table = F.when(F.expr("block < last_block"), let(F.col("parts.n_tokens"), self._table))
+        tables = blocks.where("last_block > 0").select(*self.keys, "block", table.alias("table"))
+        segments = self._segments(F.coalesce("start", self._origin()))
+        return (
+            blocks.join(self._starts(tables, last_block), [*self.keys, "block"], "left")
+            .select(*self.keys, "block", F.inline(segments))
+            .groupBy(*self.keys, "part_no")
+            .agg(whole_text("block").alias("text"))
         )
-        return segments.groupBy(*self.keys, "part_no").agg(whole_text("block").alias("text"))
 
     @property
     def _stride(self) -> int:
@@ -70,13 +86,16 @@ class GroupPacker:
         """A group number 0 that takes no more; the real groups are numbered from 1."""
         return F.lit(self.limit + 1).cast("long")
 
-    def _segments(self, parts: Column, start: Column) -> Column:
+    def _all_fills(self) -> Column:
+        return F.sequence(F.lit(0).cast("long"), self._origin())
+
+    def _segments(self, start: Column) -> Column:
         """What a block adds to the group that is open at `start` and to each one after it."""
+        parts = F.col("parts")
 
         def segment(span: Column, i: Column) -> Column:
-            texts = pieces_of(parts, span)["text"]
-            text = F.when(F.forall(texts, F.isnotnull), F.array_join(texts, BLANK_LINE))
             part_no = F.call_function("div", start, F.lit(self._stride)) + i - 1
+            text = join_whole(pieces_of(parts, span)["text"])
             return F.when(
                 span["length"] > 0, F.struct(part_no.alias("part_no"), text.alias("text"))
             )
@@ -85,6 +104,8 @@ class GroupPacker:
         return F.array_compact(F.transform(spans, segment))
 
     def _advance(self, sizes: Column, position: Column) -> Column:
+        """The position after parts of these sizes."""
+
         def step(at: Column, size: Column) -> Column:
             fill = at % self._stride
             opened = at - fill + self._stride + F.least(size, F.lit(self.limit + 1))
@@ -93,14 +114,12 @@ class GroupPacker:
         return F.aggregate(sizes, position, step)
 
     def _through(self, position: Column, table: Column) -> Column:
-        """The position after a stretch of parts, from the one before it and its table."""
+        """The position after a stretch of parts, from the one before it and the stretch's table."""
         fill = position % self._stride
         return position - fill + table[fill.cast("int")]
 
-    def _all_fills(self) -> Column:
-        return F.sequence(F.lit(0).cast("long"), self._origin())
-
     def _table(self, sizes: Column) -> Column:
+        """A block's table. Past its first parts, only the distinct fills are followed further."""
         head = F.slice(sizes, 1, _MERGING_PARTS)
         tail = F.slice(sizes, _MERGING_PARTS + 1, F.array_size(sizes))
 
@@ -117,27 +136,26 @@ class GroupPacker:
         return let(F.transform(self._all_fills(), lambda fill: self._advance(head, fill)), finish)
 
     def _starts(self, tables: DataFrame, last_block: int) -> DataFrame:
-        """The `start` position of every block, by chaining the tables level by level."""
+        """The `start` position of every block. Runs of blocks are the blocks of the next level."""
+        members = F.col("members")
 
-        def chain(members: Column, position: Column) -> Column:
-            return F.aggregate(members, position, lambda at, m: self._through(at, m["table"]))
+        def chain(passed: Column, position: Column) -> Column:
+            return F.aggregate(passed, position, lambda at, m: self._through(at, m["table"]))
 
-        members = F.col("members")
-        spans = tables.groupBy(*self.keys, F.expr(f"block DIV {self.fan_in}").alias("span")).agg(
-            F.collect_list(F.struct("block", "table")).alias("unsorted")
-        )
-        spans = spans.select(
-            *self.keys, F.col("span").alias("block"), once(F.sort_array("unsorted")).alias("members")
+        runs = (
+            tables.groupBy(*self.keys, F.expr(f"block DIV {FAN_IN}").alias("run"))
+            .agg(F.sort_array(F.collect_list(F.struct("block", "table"))).alias("members"))
+            .select(*self.keys, F.col("run").alias("block"), once(members).alias("members"))
         )
         start = self._origin()
-        if last_span := last_block // self.fan_in:
+        if last_run := last_block // FAN_IN:
             table = F.transform(self._all_fills(), lambda fill: chain(members, fill))
-            merged = spans.select(*self.keys, "block", table.alias("table"))
-            spans = spans.join(self._starts(merged, last_span), [*self.keys, "block"])
+            merged = runs.select(*self.keys, "block", table.alias("table"))
+            runs = runs.join(self._starts(merged, last_run), [*self.keys, "block"])
             start = F.col("start")
 
         def started(member: Column, i: Column) -> Column:
             reached = chain(F.slice(members, 1, i), start)
             return F.struct(member["block"].alias("block"), reached.alias("start"))
 
-        return spans.select(*self.keys, F.inline(F.transform(members, started)))
+        return runs.select(*self.keys, F.inline(F.transform(members, started)))

@@ -3,15 +3,14 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions import vectors
-from feedlake.functions.binding import once
-from feedlake.functions.text import line_terms, term_line
+from feedlake.functions.text import term_line, words
 from feedlake.operators.partitioning import cluster
 from feedlake.operators.skew import lookup_small
-from feedlake.operators.terms import match_terms
+from feedlake.operators.terms import match_terms, term_rows, word_rows
 from feedlake.settings import KEYWORDS_PER_ARTICLE, VECTOR_SIZE
 
 # How far the seed terms pull the vector that keywords are compared with.
@@ -50,12 +49,12 @@ class TermEncoder:
 
     def encode(self, articles: DataFrame, text: str = "content") -> DataFrame:
         """Per `table_id`, its `n_terms` with repeats, and their mean `vector`, null without any."""
-        return self.encode_terms(articles, line_terms(term_line(text)))
+        return self.encode_terms(word_rows(articles, words(text)))
 
-    def encode_terms(self, articles: DataFrame, terms: Column) -> DataFrame:
-        """`encode` for articles that are tokenized already."""
+    def encode_terms(self, terms: DataFrame) -> DataFrame:
+        """`encode` for articles that are `term_rows` already."""
         sums = (
-            match_terms(articles, terms, self.vocabulary, "vector")
+            match_terms(terms, self.vocabulary, "vector")
             .groupBy("table_id")
             .agg(
                 F.count("vector").alias("n_terms"),
@@ -67,13 +66,20 @@ class TermEncoder:
 
     def seed_vector(self, seeds: DataFrame) -> list[float]:
         """The mean, over the distinct seed terms, of their words' mean vector; zeros if none."""
-        words = seeds.select(
-            F.col("term").alias("seed"), F.explode(line_terms(term_line("term"))).alias("term")
-        )
+        parts = seeds.select(F.col("term").alias("seed"), F.explode(words("term")).alias("word"))
         # A seed that is listed twice has all its words twice, which leaves their mean as it is.
-        mean = vectors.vector_mean("vector", self.size).alias("vector")
-        per_seed = words.join(self.usable, "term").groupBy("seed").agg(mean)
-        return [number or 0.0 for number in per_seed.agg(mean).first().vector]
+        means = (
+            parts.selectExpr("seed", "lower(word) AS term")
+            .join(self.usable, "term")
+            .selectExpr("seed", "posexplode(vector) AS (place, number)")
+            .repartition("place")
+            .groupBy("place", "seed")
+            .agg(F.avg("number").alias("number"))
+            .groupBy("place")
+            .avg("number")
+        )
+        by_place = dict(means.collect())
+        return [by_place.get(place, 0.0) for place in range(self.size)]
 
 
 def seeded_keywords(
@@ -86,7 +92,8 @@ def seeded_keywords(
     """Each article's `count` terms closest to its own vector, pulled a little towards `seed`."""
     # Both uses of the tokenized text read this one shuffle, and nothing after it needs another.
     lines = cluster(articles.select("table_id", term_line(text).alias("line")), "table_id")
-    encoded = lines.join(encoder.encode_terms(lines, line_terms("line")).hint("merge"), "table_id")
+    means = encoder.encode_terms(term_rows(lines, F.split("line", " ")))
+    encoded = lines.join(means.hint("merge"), "table_id")
     return rank_keywords(encoded, encoder.vocabulary, seed, count)
 
 
@@ -94,25 +101,34 @@ def rank_keywords(
     encoded: DataFrame, vocabulary: DataFrame, seed: list[float], count: int = KEYWORDS_PER_ARTICLE
 ) -> DataFrame:
     """`rank_no`, `keyword` and cosine `score` for articles with a term `line` and a `vector`."""
-    size = len(seed)
-    target = F.zip_with(
-        "vector", vectors.literal(seed), lambda own, pull: own * (1 - SEED_SHARE) + pull * SEED_SHARE
+    # This is the innermost loop. With one non-null column per dimension its generated code is
+    # plain multiplications; on arrays, the checks make it too long for the JVM to compile.
+    places = range(len(seed))
+    target = (
+        f"coalesce(vector[{i}] * {1 - SEED_SHARE}D + {pull * SEED_SHARE!r}D, 0) AS t{i}"
+        for i, pull in enumerate(seed)
+    )
+    known = vocabulary.where(vectors.is_nonzero("vector")).selectExpr(
+        "term", "true AS known", *(f"coalesce(vector[{i}], 0) AS v{i}" for i in places)
     )
+
+    def dot(left: str, right: str) -> str:
+        return vectors.sum_of(f"{left}{i} * {right}{i}" for i in places)
+
     candidates = (
-        encoded.select("table_id", "line", once(target).alias("target"))
-        .withColumn("target_norm", vectors.norm("target", size))
-        .where("target_norm > 0")
-        .withColumn("term", F.explode(F.array_distinct(line_terms("line"))))
+        encoded.dropna(subset=["vector"])
+        .selectExpr("table_id", "line", *target)
+        .withColumn("target_norm", F.expr(f"sqrt({dot('t', 't')})"))
+        .withColumn("term", F.explode(F.array_distinct(F.split("line", " "))))
     )
-    known = vocabulary.select("term", "vector", vectors.norm("vector", size).alias("norm"))
-    cosine = vectors.dot("vector", "target", size) / F.expr("norm * target_norm")
+    known = known.withColumn("norm", F.expr(f"sqrt({dot('v', 'v')})"))
     best_first = Window.partitionBy("table_id").orderBy(F.desc("cosine"), "term")
     return (
         lookup_small(candidates, known, ["term"], ["table_id"])
-        .where("norm > 0")
-        .select("table_id", "term", cosine.alias("cosine"))
+        .where("known")
+        .selectExpr("table_id", "term", f"try_divide({dot('v', 't')}, norm * target_norm) cosine")
         .withColumn("rank_no", F.row_number().over(best_first))
-        .where(F.col("rank_no") <= count)
+        .where(f"rank_no <= {count} AND cosine IS NOT NULL")
         .selectExpr("table_id", "rank_no", "term AS keyword", "round(cosine, 4) AS score")
     )
 

@@ -12,15 +12,11 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.binding import once
 from feedlake.functions.tokenizers import WORDS, Tokenizer
-from feedlake.operators.chunking import chunk_rows, whole_text
+from feedlake.operators.chunking import chunk_rows, join_whole, whole_text
 from feedlake.operators.grouping import GroupPacker
-from feedlake.operators.skew import lookup
-from feedlake.session import checkpoint
+from feedlake.session import write_down
 from feedlake.settings import DEFAULT_LIMITS, SummaryLimits
 
-# Up to this many keys that need another round are broadcast; more are joined by a shuffle.
-BROADCAST_KEYS = 100_000
-
 
 class Summarizer(Protocol):
     """Summarizes every row's `text`, for the `stage` 'article', 'map' or 'reduce'."""
@@ -102,44 +98,30 @@ class Summaries:
         keys share the rounds. The text is null if a part failed or the summarizer stopped
         shrinking its input.
         """
-        limit = self.limits.collapse
+        packer = GroupPacker(keys, self.limits.collapse)
         finished, tokens_before = [], math.inf
         for n_rounds in itertools.count():
-            # Written down because it is read several times, and a model call must not repeat.
-            parts = checkpoint(
-                parts.select(*keys, "part_no", "text", self.tokenizer.count("text").alias("n_tokens"))
-            ).withColumn("n_rounds", F.lit(n_rounds))
-            oversized = (
-                parts.groupBy(*keys)
-                .agg(F.sum("n_tokens").alias("_total"), F.max("part_no").alias("last_part_no"))
-                .where(F.col("_total") > limit)
-            )
-            n_keys, tokens, greatest_part_no = oversized.selectExpr(
-                "count(*)", "sum(_total)", "max(last_part_no)"
-            ).first()
-            if not n_keys:
-                finished.append(parts)
-                break
-            if n_keys <= BROADCAST_KEYS:
-                marked = parts.join(F.broadcast(oversized), list(keys), "left")
-            else:
-                marked = lookup(parts, oversized, keys, ["part_no"])
-            fits = F.isnull("_total")
-            if tokens >= tokens_before:
-                stuck = marked.withColumn("text", F.when(fits, F.col("text")))
-                finished.append(stuck.select(*parts.columns))
+            # Written down because they are read several times, and a model call must not repeat.
+            measured = parts.withColumn("n_tokens", once(self.tokenizer.count("text")))
+            blocks = write_down(packer.blocks(measured))
+            totals = packer.totals(blocks).selectExpr("sum(total)", "coalesce(max(last_block), 0)")
+            tokens, last_block = totals.first()
+            marked = packer.marked(blocks, last_block).withColumn("n_rounds", F.lit(n_rounds))
+            if tokens is None or tokens >= tokens_before:
+                finished.append(marked)
                 break
-            finished.append(marked.where(fits).select(*parts.columns))
-            groups = GroupPacker(keys, limit).pack(marked.where(~fits), greatest_part_no)
-            parts = self._summarize_parts(groups, keys, "reduce")
+            finished.append(marked.where("last_block IS NULL"))
+            parts = self._summarize_parts(packer.groups(marked, last_block), keys, "reduce")
             tokens_before = tokens
+        fitting_text = F.when(F.isnull("last_block"), join_whole(F.col("parts.text")))
         return (
             reduce(DataFrame.unionByName, finished)
+            .withColumn("text", fitting_text)
             .groupBy(*keys, "n_rounds")
             .agg(
-                F.count("*").cast("int").alias("n_parts"),
+                F.expr("int(sum(array_size(parts))) AS n_parts"),
                 F.sum("n_tokens").alias("n_tokens"),
-                whole_text("part_no").alias("text"),
+                whole_text("block").alias("text"),
             )
         )
 
