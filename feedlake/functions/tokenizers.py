@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.binding import ColumnOrName, let, reusable
 from feedlake.functions.packing import pack, pieces_of
-from feedlake.functions.text import BLANK_LINE, has_words, literal_pattern, trim, word_count
+from feedlake.functions.text import BLANK_LINE, literal_pattern, trim, word_count
 
 # Where an oversized chunk is cut, from coarse to fine: before line feeds, before spaces, anywhere.
 FINER_CUTS = ("(?=\n)", "(?= )", "")
@@ -19,9 +19,6 @@ class Tokenizer(Protocol):
     def count(self, text: ColumnOrName) -> Column:
         """The number of tokens as a bigint; 0 for null."""
 
-    def has_tokens(self, text: ColumnOrName, count: int) -> Column:
-        """Whether the text has at least `count` tokens."""
-
     def chunks(self, text: ColumnOrName, limit: int, overlap: int) -> Column:
         """An array of `text` and `n_tokens`: whole paragraphs packed up to `limit` tokens.
 
@@ -56,9 +53,6 @@ class WordTokenizer:
     def count(self, text: ColumnOrName) -> Column:
         return word_count(text)
 
-    def has_tokens(self, text: ColumnOrName, count: int) -> Column:
-        return has_words(text, count)
-
     @reusable
     def paragraph_chunks(
         self, text: ColumnOrName, limit: int, separator: str = BLANK_LINE

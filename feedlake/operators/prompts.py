@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.binding import once
 from feedlake.functions.text import BLANK_LINE
 from feedlake.functions.tokenizers import Tokenizer
-from feedlake.operators.summaries import summary_route
+from feedlake.operators.summaries import may_exceed_context, summary_route
 from feedlake.settings import DEFAULT_LIMITS, SummaryLimits
 
 
@@ -46,9 +46,8 @@ def opening_requests(
     request per chunk. Columns other than `content` are passed along.
     """
     kept = [name for name in articles.columns if name != "content"]
-    # A token has at least one byte, so a shorter text fits without being counted.
-    may_be_long = F.octet_length("content") >= limits.context - limits.reserve
-    route = summary_route(tokenizer.count(F.when(may_be_long, F.col("content"))), limits)
+    worth_counting = F.when(may_exceed_context("content", limits), F.col("content"))
+    route = summary_route(tokenizer.count(worth_counting), limits)
     chunks = tokenizer.chunks("content", limits.chunk, limits.overlap)
     plan = F.struct((route == "stuff").alias("fits"), chunks["text"].alias("chunks"))
     planned = articles.select(*kept, once(plan).alias("plan")).select(*kept, "plan.*")

@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.binding import once
+from feedlake.functions.text import has_words
 from feedlake.functions.tokenizers import WORDS, Tokenizer
 from feedlake.operators.chunking import chunk_rows, join_whole, whole_text
 from feedlake.operators.grouping import GroupPacker
 from feedlake.session import write_down
 from feedlake.settings import DEFAULT_LIMITS, SummaryLimits
 
+_LONG_ENOUGH = "_long_enough"
+
 
 class Summarizer(Protocol):
     """Summarizes every row's `text`, for the `stage` 'article', 'map' or 'reduce'."""
@@ -33,9 +36,9 @@ def summary_route(n_tokens: Column, limits: SummaryLimits = DEFAULT_LIMITS) -> C
     return F.when(n_tokens + limits.reserve < limits.context, "stuff").otherwise("map_reduce")
 
 
-def summary_status(long_enough: Column) -> Column:
-    """'too_short' for a text not worth summarizing, 'failed' without a `summary`, else 'ok'."""
-    return F.when(~long_enough, "too_short").when(F.isnull("summary"), "failed").otherwise("ok")
+def may_exceed_context(text: str, limits: SummaryLimits = DEFAULT_LIMITS) -> Column:
+    """False for texts that surely fit one call, since every token has at least one byte."""
+    return F.octet_length(text) >= limits.context - limits.reserve
 
 
 @dataclass(frozen=True)
@@ -50,40 +53,28 @@ class Summaries:
     limits: SummaryLimits = DEFAULT_LIMITS
 
     def routed(self, articles: DataFrame, text: str = "content") -> DataFrame:
-        """Add `n_tokens`, `route`, `status` and `summary`, taking the route that the size allows."""
-        limits = self.limits
-        long_enough = F.col("n_tokens") >= limits.minimum
+        """Add `n_tokens`, `route`, `status` and `summary`, by the route that the size allows."""
+        limits, checked = self.limits, self._checked(articles, text)
 
-        def measured(rows: DataFrame, route: str) -> DataFrame:
+        def measured(rows: DataFrame) -> DataFrame:
             counted = rows.withColumn("n_tokens", once(self.tokenizer.count(text)))
-            chosen = counted.withColumn("route", summary_route(F.col("n_tokens"), limits))
-            return chosen.where(F.col("route") == route)
-
-        # A token has at least one byte, so most articles are not counted a second time.
-        may_be_long = F.octet_length(text) >= limits.context - limits.reserve
-        long = measured(articles.where(may_be_long), "map_reduce")
-        whole = measured(articles, "stuff")
-        requests = _requests(whole, "article", F.when(long_enough, F.col(text)), text)
+            return counted.withColumn("route", summary_route(F.col("n_tokens"), limits))
+
+        in_steps = F.expr(f"route = 'map_reduce' AND {_LONG_ENOUGH}")
+        requests = _article_requests(measured(checked).where(~in_steps), text)
+        # Most articles are too short for this route on sight, and are not counted a second time.
+        long = measured(checked.where(may_exceed_context(text, limits))).where(in_steps)
         merged = self._merge_requests(long, text).select(*requests.columns)
-        summaries = self.summarizer(requests.unionByName(merged), ["table_id"])
-        return summaries.withColumn("status", summary_status(long_enough))
+        return _with_status(self.summarizer(requests.unionByName(merged), ["table_id"]))
 
     def stuffed(self, articles: DataFrame, text: str = "content") -> DataFrame:
         """Add `status` and `summary`, giving the summarizer each article whole."""
-        long_enough = F.col("_long_enough")
-        checked = articles.withColumn(
-            "_long_enough", once(self.tokenizer.has_tokens(text, self.limits.minimum))
-        )
-        requests = _requests(checked, "article", F.when(long_enough, F.col(text)), text)
-        summaries = self.summarizer(requests, ["table_id"])
-        return summaries.withColumn("status", summary_status(long_enough)).drop("_long_enough")
+        requests = _article_requests(self._checked(articles, text), text)
+        return _with_status(self.summarizer(requests, ["table_id"]))
 
     def map_reduced(self, articles: DataFrame, text: str = "content") -> DataFrame:
         """The articles worth summarizing, with `n_mapped` chunks, `n_rounds` and `summary`."""
-        checked = articles.withColumn(
-            "_long_enough", once(self.tokenizer.has_tokens(text, self.limits.minimum))
-        )
-        worthwhile = checked.where("_long_enough").drop("_long_enough")
+        worthwhile = self._checked(articles, text).where(_LONG_ENOUGH).drop(_LONG_ENOUGH)
         return self.summarizer(self._merge_requests(worthwhile, text), ["table_id"])
 
     def merged(self, parts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,7 +82,7 @@ class Summaries:
         return self.summarizer(self._final_requests(parts, keys), keys)
 
     def collapsed(self, parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Shrink each key's parts until they fit one call: `n_rounds`, `n_parts`, `n_tokens`, `text`.
+        """Shrink each key's parts to fit one call: `n_rounds`, `n_parts`, `n_tokens` and `text`.
 
         Parts have a `part_no` from 0 and a `text`. In a round, the parts of every key that is
         over the limit are packed into groups, and each group is replaced by its summary. All
@@ -125,6 +116,9 @@ class Summaries:
             )
         )
 
+    def _checked(self, articles: DataFrame, text: str) -> DataFrame:
+        return articles.withColumn(_LONG_ENOUGH, once(has_words(text, self.limits.min_words)))
+
     def _summarize_parts(self, parts: DataFrame, keys: Sequence[str], stage: str) -> DataFrame:
         summaries = self.summarizer(parts.withColumn("stage", F.lit(stage)), [*keys, "part_no"])
         return summaries.withColumnRenamed("summary", "text")
@@ -146,6 +140,13 @@ class Summaries:
         return requests.select("_article.*", "n_mapped", "n_rounds", "stage", "text")
 
 
-def _requests(articles: DataFrame, stage: str, value: Column, text: str) -> DataFrame:
-    kept = [name for name in articles.columns if name != text]
-    return articles.select(*kept, F.lit(stage).alias("stage"), value.alias("text"))
+def _article_requests(checked: DataFrame, text: str) -> DataFrame:
+    """A request per article. One that is too short gets a null text, and so a null summary."""
+    kept = [name for name in checked.columns if name != text]
+    wanted = F.when(F.col(_LONG_ENOUGH), F.col(text))
+    return checked.select(*kept, F.lit("article").alias("stage"), wanted.alias("text"))
+
+
+def _with_status(summaries: DataFrame) -> DataFrame:
+    status = F.when(~F.col(_LONG_ENOUGH), "too_short").when(F.isnull("summary"), "failed")
+    return summaries.withColumn("status", status.otherwise("ok")).drop(_LONG_ENOUGH)

@@ -19,8 +19,8 @@ from feedlake.sources.table import Table
 
 NEWEST_BATCH_STATEMENT = """
     SELECT table_id, extraction_date, published_date, url, author, title, content
-    FROM landed_articles
-    WHERE extraction_date = (SELECT max(extraction_date) FROM landed_articles)
+    FROM landing
+    WHERE extraction_date = (SELECT max(extraction_date) FROM landing)
 """
 NEWEST_BATCH_NAMES = (
     "article_id",
@@ -123,7 +123,7 @@ def identity_assign(spark: SparkSession, data: str) -> DataFrame:
 
 def query_source(spark: SparkSession, data: str) -> DataFrame:
     """The newest batch by way of a SQL statement, under new column names."""
-    tables = {"landed_articles": _history(spark, data)}
+    tables = {"landing": _history(spark, data)}
     return run_sql(spark, NEWEST_BATCH_STATEMENT, NEWEST_BATCH_NAMES, tables)
 
 

@@ -63,7 +63,7 @@ def token_budget(requests: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 
 def progress(
-    articles: DataFrame, replies: DataFrame, min_words: int = DEFAULT_LIMITS.minimum
+    articles: DataFrame, replies: DataFrame, min_words: int = DEFAULT_LIMITS.min_words
 ) -> DataFrame:
     """Each article as 'done', 'mapped' (the merge is left), 'too_short', 'unsent' or 'retry'."""
     requested = (

@@ -53,7 +53,7 @@ class SummaryLimits:
         chunk: the size of one chunk of a longer article.
         overlap: how much a chunk cut inside a paragraph repeats of the one before it.
         collapse: how much of the partial summaries one merging call takes.
-        minimum: an article below this size is not worth summarizing.
+        min_words: an article with fewer words, whatever the tokenizer, is not worth summarizing.
     """
 
     context: int = 16_385
@@ -61,15 +61,15 @@ class SummaryLimits:
     chunk: int = 1_000
     overlap: int = 15
     collapse: int = 3_000
-    minimum: int = 250
+    min_words: int = 250
 
     def __post_init__(self) -> None:
         if not 0 <= self.overlap < self.chunk:
             raise ValueError("overlap must be at least 0 and smaller than chunk")
         if self.collapse < 1:
             raise ValueError("collapse must be positive")
-        if self.context - self.reserve < self.minimum:
-            raise ValueError("an article of the minimum size must fit the context")
+        if self.context - self.reserve < self.min_words:
+            raise ValueError("an article of min_words must fit the context")
 
 
 DEFAULT_RULES = IngestRules()
