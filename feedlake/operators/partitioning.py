@@ -34,9 +34,9 @@ def cluster(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by `keys` once, so that all later steps per key stay inside their partition.
 
     Adaptive execution sizes partitions by bytes, which is too coarse for a small text that is
-    about to be exploded into words. A small input therefore gets a fixed number of them.
+    about to be exploded into words. A small input therefore gets one partition per core.
     """
-    return rows.repartition(2 * _cores(rows), *keys) if is_small(rows) else rows.repartition(*keys)
+    return spread(rows, *keys) if is_small(rows) else rows.repartition(*keys)
 
 
 def into_files(rows: DataFrame, *partition_by: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 import os
 import time
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,12 +11,11 @@ import requests
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions.replies import FUNCTION_NAME, SUMMARY_FIELD
+from feedlake.functions.replies import FUNCTION_NAME, SUMMARY_FIELD, reply_summary
 from feedlake.functions.text import fingerprint
-from feedlake.operators.completions import completions
 from feedlake.operators.prompts import DEFAULT_INSTRUCTIONS, Instructions
 from feedlake.operators.skew import lookup, without_keys
-from feedlake.session import checkpoint
+from feedlake.session import write_down
 from feedlake.sources.remote import Call, call_each
 from feedlake.sources.table import Table
 
@@ -80,10 +80,10 @@ class ChatModel:
 
 
 def reply_log(spark: SparkSession, path: str) -> Table:
-    """The table of all replies, by the fingerprint of their request."""
+    """The table of all replies by the fingerprint of their request, with the summary if valid."""
     schema = (
         "request binary, reply_id bigint, received_at timestamp, status int, body string,"
-        " error string"
+        " error string, summary string"
     )
     return Table(spark, path, schema)
 
@@ -105,21 +105,26 @@ class HostedSummarizer:
 
     def __call__(self, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         request = F.when(F.isnotnull("prompt"), fingerprint(F.lit(self.model.name), "prompt"))
-        rows = checkpoint(
+        rows = write_down(
             texts.withColumn("prompt", self.instructions.prompt())
             .withColumn("request", request)
             .drop("stage", "text")
         )
         prompts = rows.select("request", "prompt").dropna().dropDuplicates(["request"])
         for attempt in range(self.attempts):
-            unanswered = checkpoint(without_keys(prompts, self._answers(prompts), ["request"]))
-            if unanswered.isEmpty():
-                break
             time.sleep(self.pause_seconds * attempt)
-            self.log.append(self.model.ask(unanswered))
-        answered = lookup(rows.drop("prompt"), self._answers(prompts), ["request"], keys)
-        return answered.drop("request")
-
-    def _answers(self, prompts: DataFrame) -> DataFrame:
-        replies = self.log.read().join(prompts, "request", "left_semi")
-        return completions(replies, ["request"]).select("request", "summary").dropna()
+            if self._ask(without_keys(prompts, self._valid_replies(), ["request"])):
+                break
+        first = F.min_by("summary", F.struct("received_at", "reply_id")).alias("summary")
+        answers = self._valid_replies().groupBy("request").agg(first)
+        return lookup(rows.drop("prompt"), answers, ["request"], keys).drop("request")
+
+    def _valid_replies(self) -> DataFrame:
+        return self.log.read().dropna(subset=["summary"])
+
+    def _ask(self, prompts: DataFrame) -> bool:
+        """Send the prompts and log the replies; return whether all of them were valid."""
+        name = uuid.uuid4().hex
+        summary = reply_summary(F.col("status"), "body")
+        self.log.append(self.model.ask(prompts).withColumn("summary", summary), name)
+        return self.log.read_loads(name).where("summary IS NULL").isEmpty()

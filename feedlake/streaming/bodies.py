@@ -79,7 +79,8 @@ def fill_bodies(
     events = waiting.unionByName(responses, allowMissingColumns=True)
 
     def step(increment: DataFrame, name: str) -> None:
-        ledger.append(into_files(increment, "period_no"), name)
+        # Exact copies have no order among themselves, so no range could split them later.
+        ledger.append(into_files(increment.distinct(), "period_no"), name)
         arrived = ledger.read_loads(name)
         first, last = arrived.agg(F.min("period_no"), F.max("period_no")).first()
         if first is None:
