@@ -7,7 +7,8 @@ per array element, and into filters, which it moves down to the scan.
 import functools
 from collections.abc import Callable, Hashable
 
-from pyspark.sql import Column
+from pyspark import SparkContext
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -24,15 +25,19 @@ def once(value: Column) -> Column:
 
 
 def reusable[**P](build: Callable[P, Column]) -> Callable[P, Column]:
-    """Remember the expression that a function builds for the same column names and settings.
+    """Remember, per Spark context, the expression that a function builds for the same arguments.
 
     Building a large one takes thousands of calls into the JVM, again in every streaming increment.
     """
-    remembered = functools.lru_cache(maxsize=32)(build)
+
+    @functools.lru_cache(maxsize=32)
+    def remembered(context: SparkContext, *args: P.args, **kwargs: P.kwargs) -> Column:
+        return build(*args, **kwargs)
 
     @functools.wraps(build)
     def reuse(*args: P.args, **kwargs: P.kwargs) -> Column:
-        by_name = all(isinstance(value, Hashable) for value in (*args, *kwargs.values()))
-        return (remembered if by_name else build)(*args, **kwargs)
+        if all(isinstance(value, Hashable) for value in (*args, *kwargs.values())):
+            return remembered(SparkSession.active().sparkContext, *args, **kwargs)
+        return build(*args, **kwargs)
 
     return reuse

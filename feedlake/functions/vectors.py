@@ -5,8 +5,10 @@ code, and vector sums become ordinary sums that Spark pre-aggregates before a sh
 """
 
 import itertools
+import json
 from collections.abc import Iterable
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,6 +61,13 @@ def distance(left: str, right: str, size: int) -> Column:
     return F.sqrt(_total(f"pow(`{left}`[{{i}}] - `{right}`[{{i}}], 2)", size))
 
 
+def project(vector: str, axes: np.ndarray) -> Column:
+    """The vector's inner products with the rows of a constant matrix."""
+    matrix = f"from_json('{json.dumps(axes.tolist())}', 'array<array<double>>')"
+    product = sum_of(f"axis[{i}] * v[{i}]" for i in range(axes.shape[1]))
+    return F.expr(f"transform(array(`{vector}`), v -> transform({matrix}, axis -> {product}))[0]")
+
+
 def divide(vector: str, divisor: str, size: int) -> Column:
     """The vector divided by a numeric column."""
     return _array(f"`{vector}`[{{i}}] / `{divisor}`", size)

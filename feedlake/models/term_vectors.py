@@ -88,10 +88,4 @@ def _orthonormal(terms: DataFrame, size: int) -> DataFrame:
     # An archive with fewer independent articles than dimensions leaves some of them empty.
     real = strengths > strengths.max() * 1e-12
     scales = np.divide(1, np.sqrt(np.abs(strengths)), out=np.zeros(size), where=real)
-    turned = F.transform(
-        F.array(*map(vectors.literal, (axes * scales).T)),
-        lambda axis: F.aggregate(
-            F.zip_with(axis, "vector", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b
-        ),
-    )
-    return terms.withColumn("vector", once(turned))
+    return terms.withColumn("vector", once(vectors.project("vector", (axes * scales).T)))

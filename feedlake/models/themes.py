@@ -1,22 +1,32 @@
-"""The archive's main themes, by k-means over the directions of article vectors."""
+"""The archive's main themes, by k-means over the directions of article vectors.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+A single k-means run often merges two themes and splits a third, and restarts over all articles
+are dear. So one pass first condenses the articles into a fixed number of cells, and the restarts
+run on the cells' means. The best of them starts Lloyd's iteration over all articles, which then
+needs only a few passes. No step depends on how the rows are partitioned.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions import vectors
+from feedlake.functions.binding import let
 from feedlake.session import checkpoint
 from feedlake.settings import VECTOR_SIZE
 from feedlake.sources.table import Table
 
 THEMES = 12
 
-_MAX_ITERATIONS = 100
-# Centres that move less than this, on unit vectors, hardly change any article's theme.
-_TOLERANCE = 2e-3
+# Articles are condensed by their sides of this many random hyperplanes, into at most 2,048 cells.
+_HYPERPLANES = 11
+_RESTARTS = 20
 _SEED = 1
 
+# Iteration ends when at most this share of the articles changes its theme.
+_SETTLED_SHARE = 0.005
+_MAX_PASSES = 100
+
 
 def centre_table(spark: SparkSession, path: str) -> Table:
     """The table of the themes' centres."""
@@ -24,28 +34,44 @@ def centre_table(spark: SparkSession, path: str) -> Table:
 
 
 def find_themes(
-    encoded: DataFrame, centres: Table, count: int = THEMES, size: int = VECTOR_SIZE
+    encoded: DataFrame, stored: Table, count: int = THEMES, size: int = VECTOR_SIZE
 ) -> DataFrame:
     """Cluster the articles that have a non-zero `vector`, and store the centres.
 
     Returns each article's `theme_no`, its `distance` to the mean of that theme's members, and
     their number.
     """
-    # A fixed order within partitions makes the seeded start, and so the result, repeatable.
     units = (
-        checkpoint(encoded.select("table_id", "vector").sortWithinPartitions("table_id"))
+        checkpoint(encoded.select("table_id", "vector"))
         .withColumn("length", vectors.norm("vector", size))
         .where("length > 0")
         .select("table_id", vectors.divide("vector", "length", size).alias("unit"))
     )
-    assigned = _assign(units, count)
-    centres.replace(
-        assigned.groupBy("theme_no").agg(
-            F.count("*").alias("n_members"), vectors.vector_mean("unit", size).alias("centre")
-        )
+    summary = F.count("*").alias("n_members"), vectors.vector_mean("unit", size).alias("centre")
+    chance = np.random.default_rng(_SEED)
+    sides = F.transform(
+        vectors.project("unit", chance.normal(size=(_HYPERPLANES, size))), lambda x: x > 0
     )
+    cells = sorted(units.groupBy(sides).agg(*summary).collect())
+    centres = np.zeros((1, size))
+    if cells:
+        _, weights, means = map(np.array, zip(*cells, strict=True))
+        trials = (_weighted_kmeans(means, weights, count, chance) for _ in range(_RESTARTS))
+        _, centres = min(trials, key=lambda trial: trial[0])
+
+    before = F.lit(-1)
+    for _ in range(_MAX_PASSES):
+        theme = _nearest(centres)
+        assigned = units.withColumn("theme_no", theme)
+        moved = F.count_if(F.col("theme_no") != before).alias("n_moved")
+        themes = sorted(assigned.groupBy("theme_no").agg(*summary, moved).collect())
+        if sum(t.n_moved for t in themes) <= _SETTLED_SHARE * sum(t.n_members for t in themes):
+            break
+        before, centres = theme, np.array([t.centre for t in themes])
+
+    stored.replace(assigned.groupBy("theme_no").agg(*summary))
     # There are at most `count` centres.
-    return assigned.join(F.broadcast(centres.read()), "theme_no", "left").select(
+    return assigned.join(F.broadcast(stored.read()), "theme_no", "left").select(
         "table_id",
         "theme_no",
         vectors.distance("unit", "centre", size).alias("distance"),
@@ -53,11 +79,30 @@ def find_themes(
     )
 
 
-def _assign(units: DataFrame, count: int) -> DataFrame:
-    if units.isEmpty():
-        return units.withColumn("theme_no", F.lit(0))
-    points = units.withColumn("features", array_to_vector("unit"))
-    kmeans = KMeans(
-        k=count, predictionCol="theme_no", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, seed=_SEED
-    )
-    return kmeans.fit(points).transform(points)
+def _nearest(centres: np.ndarray) -> Column:
+    """The number of the centre that is closest to a row's `unit` vector."""
+    halves = vectors.literal((centres**2).sum(axis=1) / 2)
+    closeness = F.zip_with(vectors.project("unit", centres), halves, lambda dot, half: dot - half)
+    return let(closeness, lambda c: F.array_position(c, F.array_max(c)) - 1).cast("int")
+
+
+def _weighted_kmeans(
+    points: np.ndarray, weights: np.ndarray, count: int, chance: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """One k-means++ run on the cells: its cost and its centres, fewer if the cells are too few."""
+
+    def squared_distances(centres: np.ndarray) -> np.ndarray:
+        lengths = (points**2).sum(axis=1, keepdims=True) + (centres**2).sum(axis=1)
+        return (lengths - 2 * points @ centres.T).round(12).clip(min=0)
+
+    centres, pull = points[:0], weights
+    while len(centres) < count and pull.any():
+        centres = np.vstack([centres, chance.choice(points, p=pull / pull.sum())])
+        pull = weights * squared_distances(centres).min(axis=1)
+    for _ in range(_MAX_PASSES):
+        nearest = squared_distances(centres).argmin(axis=1)
+        shares = (nearest == np.unique(nearest)[:, None]) * weights
+        previous, centres = centres, shares @ points / shares.sum(axis=1, keepdims=True)
+        if np.array_equal(previous, centres):
+            break
+    return weights @ squared_distances(centres).min(axis=1), centres

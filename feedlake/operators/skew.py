@@ -34,15 +34,15 @@ def per_key(
     salted by their partition and by `spread_by`, so that even exact copies are divided among
     tasks; only the answers for hot keys are repeated.
     """
+    has_key = " AND ".join(f"`{name}` IS NOT NULL" for name in on)
     keys = (
-        rows.dropna(subset=list(on))
+        rows.where(has_key)
         .groupBy(*on)
         .agg(F.count("*").alias(_N_ROWS))
         .withColumn(_N_SHARES, F.expr(f"least(ceil({_N_ROWS} / {ROWS_PER_SHARE}), {MAX_SHARES})"))
     )
     hot = keys.where(f"{_N_SHARES} > 1").orderBy(F.desc(_N_ROWS), *on).limit(HOT_KEYS)
-    keyless = " OR ".join(f"`{name}` IS NULL" for name in on)
-    n_shares = F.expr(f"coalesce({_N_SHARES}, if({keyless}, {MAX_SHARES}, 1))")
+    n_shares = F.expr(f"coalesce({_N_SHARES}, if({has_key}, 1, {MAX_SHARES}))")
     salted = (
         rows.join(F.broadcast(hot.drop(_N_ROWS)), list(on), "left")
         .withColumn(_SHARE, F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), n_shares))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.replies import FUNCTION_NAME, SUMMARY_FIELD, reply_summary
 from feedlake.functions.text import fingerprint
-from feedlake.operators.prompts import DEFAULT_INSTRUCTIONS, Instructions
-from feedlake.operators.skew import lookup, without_keys
+from feedlake.operators.prompts import Instructions
+from feedlake.operators.skew import lookup_small, without_keys
 from feedlake.session import write_down
 from feedlake.sources.remote import Call, call_each
 from feedlake.sources.table import Table
@@ -30,6 +30,13 @@ SUMMARY_FUNCTION = {
     },
 }
 
+# Every stage names a length: short notes on the chunks keep the merging calls few.
+NEWSROOM_INSTRUCTIONS = Instructions(
+    article="Summarize this local news article or forum post in 250-300 words:",
+    map="Note the main points of this part of a longer article in at most 60 words:",
+    reduce="Merge these notes on one article into a single summary of 250-300 words:",
+)
+
 
 @dataclass(frozen=True)
 class HttpPost:
@@ -99,7 +106,7 @@ class HostedSummarizer:
 
     model: ChatModel
     log: Table
-    instructions: Instructions = DEFAULT_INSTRUCTIONS
+    instructions: Instructions = NEWSROOM_INSTRUCTIONS
     attempts: int = 3
     pause_seconds: float = 5.0
 
@@ -117,7 +124,7 @@ class HostedSummarizer:
                 break
         first = F.min_by("summary", F.struct("received_at", "reply_id")).alias("summary")
         answers = self._valid_replies().groupBy("request").agg(first)
-        return lookup(rows.drop("prompt"), answers, ["request"], keys).drop("request")
+        return lookup_small(rows.drop("prompt"), answers, ["request"], keys).drop("request")
 
     def _valid_replies(self) -> DataFrame:
         return self.log.read().dropna(subset=["summary"])
