@@ -41,22 +41,14 @@ def resolve_redirects(responses: DataFrame, max_hops: int = MAX_REDIRECTS) -> Da
 
 
 def _follow(paths: DataFrame, max_hops: int) -> DataFrame:
-    """Extend paths until they end or pass `max_hops`, doubling their reach with every join.
-
-    Both sides of each join come straight from a checkpoint, which lets adaptive execution split
-    the partition of a url that very many others lead to.
-    """
+    """Extend paths until they end or pass `max_hops`, doubling their reach with every join."""
     reach = 1
-    while reach <= max_hops:
+    while reach <= max_hops and not (unfinished := paths.where(f"n_hops = {reach}")).isEmpty():
         onward = paths.selectExpr("url AS final_url", "final_url AS beyond", "n_hops AS more")
-        extended = (
-            paths.where(f"n_hops = {reach}")
-            .join(onward, "final_url", "left")
-            .selectExpr(
-                "url",
-                "coalesce(beyond, final_url) AS final_url",
-                "n_hops + coalesce(more, 0) AS n_hops",
-            )
+        extended = lookup(unfinished, onward, ["final_url"], ["url"]).selectExpr(
+            "url",
+            "coalesce(beyond, final_url) AS final_url",
+            "n_hops + coalesce(more, 0) AS n_hops",
         )
         paths = checkpoint(paths.where(f"n_hops < {reach}").unionByName(extended))
         reach *= 2
