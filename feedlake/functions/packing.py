@@ -11,35 +11,41 @@ from feedlake.functions.binding import let
 
 _SPANS = "array<struct<start: int, length: int, total: bigint>>"
 
+# Spark copies a fold's state at every step. Folding this many pieces at a time keeps the spans
+# found so far out of that state, which would otherwise make long texts quadratic.
+_PIECES_PER_FOLD = 1_024
+
 
 def _span(start: Column, length: Column, total: Column) -> Column:
     return F.struct(start.alias("start"), length.alias("length"), total.alias("total"))
 
 
+def _state(closed: Column, current: Column) -> Column:
+    return F.struct(closed.alias("closed"), current.alias("current"))
+
+
+def _elements(array: Column, start: Column, length: Column) -> Column:
+    """Like `slice`, which inside a lambda copies the whole array first."""
+    return F.transform(F.array_repeat(start, length), lambda first, i: F.get(array, first + i))
+
+
 def pieces_of(pieces: Column, span: Column) -> Column:
-    """The elements of an array that one of `pack`'s spans covers."""
-    return F.slice(pieces, span["start"], span["length"])
+    """The elements that one of `pack`'s spans covers. `pieces` is a column or a bound value."""
+    return _elements(pieces, span["start"], span["length"])
 
 
 def _tail(sizes: Column, span: Column, room: Column) -> Column:
     """The longest run of a span's last pieces that fits `room`."""
 
-    def step(state: Column, size: Column) -> Column:
-        seen = state["seen"] + size
-        kept = state["kept"]
-        longer = _span(kept["start"] - 1, kept["length"] + 1, seen)
-        return F.struct(
-            seen.alias("seen"), F.when(seen <= room, longer).otherwise(kept).alias("kept")
-        )
+    def shorten(kept: Column, size: Column) -> Column:
+        shorter = _span(kept["start"] + 1, kept["length"] - 1, kept["total"] - size)
+        return F.when(kept["total"] > room, shorter).otherwise(kept)
 
-    zero = F.lit(0).cast("long")
-    nothing = _span(span["start"] + span["length"], F.lit(0), zero)
-    start = F.struct(zero.alias("seen"), nothing.alias("kept"))
-    return F.aggregate(F.reverse(pieces_of(sizes, span)), start, step)["kept"]
+    return F.aggregate(pieces_of(sizes, span), span, shorten)
 
 
 def pack(sizes: Column, limit: int, overlap: int = 0, filled: Column | None = None) -> Column:
-    """Group pieces of the given sizes into spans of `start` (from 1), `length` and `total`.
+    """Group pieces of the given sizes into spans of `start` (from 0), `length` and `total`.
 
     A span takes the next piece while its total stays within `limit`, so a larger piece stands
     alone. With `overlap`, each further span begins with as many of the previous span's last
@@ -48,8 +54,16 @@ def pack(sizes: Column, limit: int, overlap: int = 0, filled: Column | None = No
     With `filled`, the pieces continue a group that already holds that much: the first span is
     then what this group still takes, and may be empty.
     """
+    already = F.lit(0) if filled is None else filled
+    first = _span(F.lit(0), F.lit(0), already.cast("long"))
+    spans = let(sizes, lambda bound: _fold(bound, first, limit, overlap))
+    return F.filter(spans, lambda span: span["length"] > 0) if filled is None else spans
+
+
+def _fold(sizes: Column, first: Column, limit: int, overlap: int) -> Column:
+    no_spans = F.array().cast(_SPANS)
 
-    def step(state: Column, size: Column) -> Column:
+    def take_piece(state: Column, size: Column) -> Column:
         closed, current = state["closed"], state["current"]
 
         def grown(span: Column) -> Column:
@@ -59,17 +73,16 @@ def pack(sizes: Column, limit: int, overlap: int = 0, filled: Column | None = No
             following = let(_tail(sizes, current, F.least(F.lit(overlap), limit - size)), grown)
         else:
             following = _span(current["start"] + current["length"], F.lit(1), size.cast("long"))
-        return F.when(
-            current["total"] + size <= limit,
-            F.struct(closed.alias("closed"), grown(current).alias("current")),
-        ).otherwise(
-            F.struct(F.array_append(closed, current).alias("closed"), following.alias("current"))
+        fitting = F.when(current["total"] + size <= limit, _state(closed, grown(current)))
+        return fitting.otherwise(_state(F.array_append(closed, current), following))
+
+    def take_pieces(state: Column, start: Column) -> Column:
+        count = F.least(F.array_size(sizes) - start, F.lit(_PIECES_PER_FOLD))
+        after = F.aggregate(
+            _elements(sizes, start, count), _state(no_spans, state["current"]), take_piece
         )
+        return let(after, lambda a: _state(F.concat(state["closed"], a["closed"]), a["current"]))
 
-    already = F.lit(limit + 1) if filled is None else filled
-    start = F.struct(
-        F.array().cast(_SPANS).alias("closed"),
-        _span(F.lit(1), F.lit(0), already.cast("long")).alias("current"),
-    )
-    spans = F.aggregate(sizes, start, step, lambda s: F.array_append(s["closed"], s["current"]))
-    return F.filter(spans, lambda span: span["length"] > 0) if filled is None else spans
+    starts = F.sequence(F.lit(0), F.array_size(sizes), F.lit(_PIECES_PER_FOLD))
+    end = F.aggregate(starts, _state(no_spans, first), take_pieces)
+    return let(end, lambda state: F.array_append(state["closed"], state["current"]))
