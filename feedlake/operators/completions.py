@@ -59,7 +59,7 @@ def all_chunks_summarized() -> Column:
 
 
 def partial_documents(replies: DataFrame) -> DataFrame:
-    """Per article with partial summaries: `n_parts`, whether they are `complete`, and their `text`."""
+    """Per article with partial summaries: `n_parts`, whether `complete`, and the joined `text`."""
     return (
         map_completions(replies)
         .groupBy("table_id")

@@ -40,7 +40,7 @@ class GroupPacker:
     limit: int
 
     def blocks(self, parts: DataFrame) -> DataFrame:
-        """Gather parts, with a `part_no` from 0, `text` and `n_tokens`, into one row per `block`."""
+        """Gather parts, with `part_no`, `text` and `n_tokens`, into one row per `block`."""
         block = F.expr(f"greatest(part_no, 0) DIV {BLOCK_PARTS}").alias("block")
         return parts.groupBy(*self.keys, block).agg(
             F.sort_array(F.collect_list(F.struct("part_no", "n_tokens", "text"))).alias("parts"),

@@ -33,7 +33,8 @@ class DailyRun:
 
     All tables lie in `folder`. Every stage ends in one load, named after the state of the
     landing table that it worked on. A run that is started again, after a stop or not, skips the
-    stages whose load exists and appends no pull twice.
+    stages whose load exists and appends no pull twice. Only summarizing is repeated, and only
+    while some article's summary has failed.
     """
 
     spark: SparkSession
@@ -61,13 +62,17 @@ class DailyRun:
         if day is None:
             return editions.read_loads()
         state = landing.loads()[-1].name
-        if not editions.has(state):
-            articles = clean_latest_batch(spark, landing.path, self.prefixes)
-            edition = articles.join(self._annotations(articles, state), "table_id").join(
-                self.summaries.routed(articles.select("table_id", "content")), "table_id"
-            )
-            editions.replace_days(into_files(edition), day, day, state)
-        return editions.read_loads(state)
+        written = [load.name for load in editions.loads() if load.name.startswith(f"{state}.")]
+        stored = editions.read_loads(*written[-1:])
+        if written and stored.where("status = 'failed'").isEmpty():
+            return stored
+        articles = clean_latest_batch(spark, landing.path, self.prefixes)
+        edition = articles.join(self._annotations(articles, state), "table_id").join(
+            self.summaries.routed(articles.select("table_id", "content")), "table_id"
+        )
+        name = f"{state}.{len(written)}"
+        editions.replace_days(into_files(edition), day, day, name)
+        return editions.read_loads(name)
 
     def _annotations(self, articles: DataFrame, state: str) -> DataFrame:
         annotations = annotation_table(self.spark, f"{self.folder}/annotations")

@@ -202,7 +202,7 @@ def boilerplate_prefixes(
     min_urls: int = 3,
     one_in: int = 5,
 ) -> DataFrame:
-    """First sentences that still open at least `min_urls`, and one in `one_in`, of a host's urls."""
+    """First sentences that open at least `min_urls`, and one in `one_in`, of a host's urls."""
     opening = F.regexp_substr(clean_content("content", prefixes), F.lit(r"\A[^.!?]*+[.!?]"))
     rows = populated(landing.where(is_valid_url("url")), prefixes).select(
         url_host("url").alias("host"), "url", opening.alias("opening")

@@ -14,7 +14,6 @@ from feedlake.operators.admission import (
 from feedlake.operators.cleaning import latest_batch
 from feedlake.operators.partitioning import into_files, is_small
 from feedlake.schemas import LANDING, REQUIRED_COLUMNS
-from feedlake.sources import files
 from feedlake.sources.inputs import read_rows
 from feedlake.sources.table import Table
 
@@ -52,14 +51,12 @@ class LandingTable(Table):
 
     def newest_day(self) -> datetime.date | None:
         """The greatest `extraction_date`, taken from the folder names; None for an empty table."""
-        finished = {load.folder for load in self.loads()}
-        partitions = files.find(self.spark, self.path, "*/extraction_date=*")
-        days = (p.rpartition("=")[2] for p in partitions if p.partition("/")[0] in finished)
-        return max(map(datetime.date.fromisoformat, days), default=None)
+        return max(map(datetime.date.fromisoformat, self.partitions()), default=None)
 
     def read_latest(self) -> DataFrame:
         """The newest batch."""
-        return self.read().where(F.col("extraction_date") == F.lit(self.newest_day()))
+        newest = str(self.newest_day())
+        return self.read_partitions(lambda day: day == newest)
 
 
 def top_key(table: Table) -> int:

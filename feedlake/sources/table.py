@@ -12,7 +12,7 @@ import datetime
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,13 +144,22 @@ class Table:
         changed = changes.groupBy(*self.key).agg(newest).select("row.*")
         return changed.unionByName(base.join(changes, self.key, "left_anti"))
 
+    def read_partitions(self, wanted: Callable[[str], bool]) -> DataFrame:
+        """The partitions whose value, as text, is `wanted`. Files of the others are not listed."""
+        folders = [folder for folder in self._live_partitions() if wanted(_value(folder))]
+        return self._scan(folders).drop(_LOAD)
+
+    def partitions(self) -> set[str]:
+        """The values, as text, of the partitions that have rows."""
+        return set(map(_value, self._live_partitions()))
+
     def read_loads(self, *names: str) -> DataFrame:
         """Only the rows that the named loads wrote."""
         wanted = set(names)
         return self._scan([load.folder for load in self.loads() if load.name in wanted]).drop(_LOAD)
 
     def unused_folders(self) -> list[str]:
-        """The folders of replaced and abandoned loads. One that may still be running is not named."""
+        """The folders of replaced and abandoned loads, but of none that may still be running."""
         used = {Load.at(folder) for folder in self._live_folders()}
         oldest = min((load.number for load in used), default=0)
         newest = max((load.number for load in used), default=0)
@@ -171,15 +180,18 @@ class Table:
 
     def _live_folders(self) -> list[str]:
         loads = self._live_loads()
+        if any(load.kind == REPLACE_DAYS for load in loads):
+            return self._live_partitions()
+        return [load.folder for load in loads]
+
+    def _live_partitions(self) -> list[str]:
+        loads = set(self._live_loads())
         redone = [load for load in loads if load.kind == REPLACE_DAYS]
-        if not redone:
-            return [load.folder for load in loads]
-        finished = set(loads)
 
         def is_live(folder: str) -> bool:
-            owner, day = Load.at(folder), folder.rpartition("=")[2]
-            replaced = any(load.number > owner.number and load.replaces_day(day) for load in redone)
-            return owner in finished and not replaced
+            owner = Load.at(folder)
+            later = (load for load in redone if load.number > owner.number)
+            return owner in loads and not any(load.replaces_day(_value(folder)) for load in later)
 
         partitions = files.find(self.spark, self.path, f"{_LOAD}=*/{self.partition_by}=*")
         return list(filter(is_live, partitions))
@@ -208,6 +220,10 @@ class Table:
         writer.parquet(f"{self.path}/{load.folder}")
 
 
+def _value(partition: str) -> str:
+    return partition.rpartition("=")[2]
+
+
 def _conformed(field: StructField) -> str:
     """SQL for a column in its declared type; a null in a required one fails the whole load."""
     value = f"CAST(`{field.name}` AS {field.dataType.simpleString()})"

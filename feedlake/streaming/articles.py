@@ -12,10 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.operators.annotations import Annotator
 from feedlake.operators.cleaning import clean, populated
+from feedlake.operators.pages import PageSource
 from feedlake.operators.partitioning import into_files, spread
 from feedlake.plans.ingest import Ingest
-from feedlake.schemas import FEED_DOCUMENTS, LANDING
-from feedlake.settings import BOILERPLATE_PREFIXES
+from feedlake.plans.loading import insert_new_urls
+from feedlake.schemas import FEED_DOCUMENTS, FEED_ENTRIES, LANDING
+from feedlake.settings import BOILERPLATE_PREFIXES, DEFAULT_RULES, IngestRules
+from feedlake.sources.landing import LandingTable
 from feedlake.sources.table import Table
 from feedlake.streaming.increments import Arrivals, Progress
 
@@ -34,6 +37,21 @@ def ingest_arrivals(documents: Arrivals, ingest: Ingest, progress: Progress) ->
     return progress.start(documents.read(ingest.landing.spark, FEED_DOCUMENTS), ingest.run)
 
 
+def insert_new_arrivals(
+    entries: Arrivals,
+    pages: PageSource,
+    landing: LandingTable,
+    ledger: Table,
+    progress: Progress,
+    rules: IngestRules = DEFAULT_RULES,
+) -> StreamingQuery:
+    """`insert_new_urls` for arriving entries: each url lands once, from its first increment."""
+    return progress.start(
+        entries.read(landing.spark, FEED_ENTRIES),
+        lambda increment, _: insert_new_urls(increment, pages, landing, ledger, rules),
+    )
+
+
 def keep_latest_batch(
     landing: Arrivals,
     target: Table,

@@ -86,7 +86,7 @@ def fill_bodies(
         if first is None:
             return
         touched = arrived.select("url", F.lit(True).alias("touched")).distinct()
-        nearby = ledger.read().where(F.col("period_no").between(first - 1, last + 1))
+        nearby = ledger.read_partitions(lambda period: first - 1 <= int(period) <= last + 1)
         # Entries before the increment keep their page; responses there may serve new entries.
         relevant = nearby.where(f"entry_id IS NULL OR period_no >= {first}")
         marked = lookup_small(relevant, touched, ["url"], ["instant"])

@@ -97,12 +97,15 @@ def count_publications(
         first, last = increment.agg(F.min("day_no"), F.max("day_no")).first()
         if first is None:
             return
-        nearby = F.col("day_no").between(first - 1, last + 1)
-        unseen = without_keys(increment.distinct(), ledger.read().where(nearby), publication)
+
+        def nearby() -> DataFrame:
+            return ledger.read_partitions(lambda day_no: first - 1 <= int(day_no) <= last + 1)
+
+        unseen = without_keys(increment.distinct(), nearby(), publication)
         ledger.append(into_files(unseen, "day_no"), name)
-        changed = _window_counts(ledger.read_loads(name))
-        counts = _window_counts(ledger.read().where(nearby))
-        volumes.upsert(counts.join(changed, volumes.key, "left_semi"), name)
+        changed = _window_counts(ledger.read_loads(name)).select(*volumes.key)
+        counts = _window_counts(nearby())
+        volumes.upsert(counts.join(changed, volumes.key), name)
 
     sightings = _sightings(ledger.spark, entries, rules)
     dated = sightings.withColumn("day_no", period_no("published_ts", WINDOW_HOURS))

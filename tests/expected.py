@@ -137,14 +137,13 @@ class Expected:
         return [
             pick(entry, "entry_no", "feed_url", "title", "content", origin=origin, source_id=source)
             | {"extracted_date": plain.local_date(entry["fetched_at"])}
-            | {name: text if entry[name] is None else entry[name] for name, text in defaults.items()}
+            | {key: text if entry[key] is None else entry[key] for key, text in defaults.items()}
             for origin, source, entry in sources
         ]
 
     def _fetchable(self):
-        return [
-            (row, row["html"] if plain.host(row["url"]) else None) for row in self.table("web_pages")
-        ]
+        pages = self.table("web_pages")
+        return [(row, row["html"] if plain.host(row["url"]) else None) for row in pages]
 
     def page_text(self):
         return [
@@ -252,10 +251,8 @@ class Expected:
                     delay = response["fetched_at"] - entry["fetched_at"]
                     if -DAY <= delay <= datetime.timedelta(hours=1):
                         best = response
-                content = plain.page_text(best["html"])
-                rows.append(
-                    pick(entry, "entry_id", "link", response_id=best["response_id"], content=content)
-                )
+                page = pick(best, "response_id", content=plain.page_text(best["html"]))
+                rows.append(pick(entry, "entry_id", "link", **page))
         return rows
 
     def ingest_feeds(self):
@@ -305,7 +302,9 @@ class Expected:
         return {
             row["table_id"]: {
                 "content_nouns": row["phrases"],
-                "content_keywords": [pick(k, "keyword", "score") for k in keywords[row["table_id"]]],
+                "content_keywords": [
+                    pick(keyword, "keyword", "score") for keyword in keywords[row["table_id"]]
+                ],
                 "content_emotions": pick(emotions[row["table_id"]], "label", "score"),
             }
             for row in self.sql(annotations_sql.NOUN_PHRASES)

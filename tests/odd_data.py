@@ -21,7 +21,7 @@ NOUNS += [f"topic{number}" for number in range(14)]
 ADJECTIVES = ["old", "grand", "quiet"]
 STOP_WORDS = ["the", "of", "and"]
 WORDS = [*NOUNS, *ADJECTIVES, *STOP_WORDS, "Harbor", "OLD", "Upper", "Quenvia", "Émile", "runs"]
-BETWEEN = [" "] * 24 + [". ", "! ", "?\t", ", ", "-", "_", "́", "\xa0", " ", " 🚧 ", "\\'"]
+BETWEEN = [" "] * 24 + [". ", "! ", "?\t", ", ", *"-_\u0301\xa0\u2028", " 🚧 ", "\\'"]
 BREAKS = ["\n", "\n\n", "\n\n\n", "\r\n", ".\n\n \n\n", "... ", " {0} %s $1 "]
 
 PINNED = "https://www.tv77.example/pinned"
@@ -82,7 +82,7 @@ def _documents(chance):
         fetched_at = _moment(chance)
         xml = rows.rss(*(_entry(chance, 0, fetched_at) for _ in range(chance.randrange(5))))
         spoilt = [None, " \n", xml[:-9], f"{xml}junk", "<html/>", xml.upper()]
-        forgiven = [f"﻿ \n{xml}", xml.replace("News", "Q&A &nbsp;")]
+        forgiven = [f"\ufeff \n{xml}", xml.replace("News", "Q&A &nbsp;")]
         yield rows.document(
             fetch_id,
             feed_url=_skewed(chance, FEEDS[0], [*FEEDS[:4], "https://unlisted.example/"]),
@@ -178,6 +178,7 @@ def write_odd_data(folder, seed=7):
     articles = list(_articles(chance))
     replies = list(_replies(chance, articles))
     voted = [row["table_id"] for row in articles[:90]] + [1]
+    labels = ["joy", "Joy", "anger", None]
     content = {
         "feeds": [(url,) for url in [*FEEDS, FEEDS[0], f"{FEEDS[1]} ", "no scheme"]],
         "feed_documents": _documents(chance),
@@ -186,8 +187,7 @@ def write_odd_data(folder, seed=7):
         "landing": articles,
         "model_replies": replies + replies[::5],
         "emotion_votes": [
-            (chance.choice(voted), chance.randrange(3), chance.choice(["joy", "Joy", "anger", None]))
-            for _ in range(250)
+            (chance.choice(voted), chance.randrange(3), chance.choice(labels)) for _ in range(250)
         ],
         **_model_tables(chance),
     }

@@ -8,7 +8,7 @@ from collections import Counter
 
 import numpy as np
 
-from feedlake.queries import annotations_sql
+from feedlake.queries import annotations_sql, shared_sql
 from tests import brute_force as plain
 from tests.comparing import assert_same_rows
 from tests.expected import group, pick
@@ -62,7 +62,8 @@ def approx_length_quantiles(rows, expected):
 
 
 def approx_frequent_phrases(rows, expected):
-    counts = Counter(p for row in expected.sql(annotations_sql.NOUN_PHRASES) for p in row["phrases"])
+    articles = expected.sql(annotations_sql.NOUN_PHRASES)
+    counts = Counter(phrase for row in articles for phrase in row["phrases"])
     total = counts.total()
     reported = [row["phrase"] for row in rows]
     assert len(set(reported)) == len(reported)
@@ -110,9 +111,9 @@ def _kmeans_cost(points, count, seed):
     for _ in range(count - 1):
         gaps = _squared_distances(points, centres).min(axis=1) + 1e-300
         centres = np.vstack([centres, chance.choice(points, p=gaps / gaps.sum())])
-    nearest = None
-    while not np.array_equal(nearest, nearest := _squared_distances(points, centres).argmin(axis=1)):
-        centres = np.array([points[nearest == theme].mean(axis=0) for theme in np.unique(nearest)])
+    own = None
+    while not np.array_equal(own, own := _squared_distances(points, centres).argmin(axis=1)):
+        centres = np.array([points[own == theme].mean(axis=0) for theme in np.unique(own)])
     return _squared_distances(points, centres).min(axis=1).sum()
 
 
@@ -141,7 +142,7 @@ def theme_clusters(rows, expected):
 def term_vectors_train(rows, expected):
     counts = Counter(
         term
-        for row in expected.sql(annotations_sql.CURRENT_ARTICLES)
+        for row in expected.sql(shared_sql.CURRENT_ARTICLES)
         for term in set(map(str.lower, plain.WORD.findall(row["content"] or "")))
         if len(term) >= 2 and term not in expected.stop_words
     )

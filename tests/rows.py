@@ -44,6 +44,11 @@ def evaluate(spark, expression, values, value_type="string"):
     return [row["result"] for row in sorted(results, key=lambda row: row["place"])]
 
 
+def check(spark, expression, cases):
+    """Assert that an expression over the column `value` maps each key of `cases` to its value."""
+    assert dict(zip(cases, evaluate(spark, expression, cases))) == cases
+
+
 def column(rows, name):
     """A column's values, sorted."""
     return sorted(row[name] for row in rows_of(rows))

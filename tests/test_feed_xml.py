@@ -7,8 +7,7 @@ from feedlake.functions.feed_xml import ENTRY_FIELDS, read_feed
 from feedlake.operators.feeds import document_entries, parse_documents
 from feedlake.sources.inputs import read_feed_files
 from tests.comparing import rows_of
-from tests.rows import NOON, entry, evaluate, rss
-from tests.test_text import check
+from tests.rows import NOON, check, entry, evaluate, rss
 
 ABSENT = dict.fromkeys(ENTRY_FIELDS)
 

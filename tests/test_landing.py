@@ -59,7 +59,7 @@ def test_one_null_refuses_the_whole_write(spark, landing):
 
 
 def test_a_pull_with_a_null_is_quarantined_whole(spark, landing, tmp_path):
-    entries = [entry(1), entry(2, link=None, published="soon"), entry(3, feed_url="other", title="")]
+    entries = [entry(1), entry(2, link=None, published="soon"), entry(3, feed_url="b", title="")]
     quarantine = loading.row_quarantine(spark, str(tmp_path / "quarantine"))
 
     loading.insert_complete_pulls(frame(spark, FEED_ENTRIES, entries), landing, quarantine)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions import markup
 from feedlake.functions.entities import decode_entities
-from tests.rows import evaluate
-from tests.test_text import check
+from tests.rows import check, evaluate
 
 
 def test_page_text(spark):
@@ -45,19 +44,20 @@ def test_titles(spark):
 
 
 def test_forum_titles_are_their_headings(spark):
-    cases = {"<title>Forum</title><h1>A <i>b</i></h1><H1>c</H1><h1>open": "A bc", "": "", None: None}
+    page = "<title>Forum</title><h1>A <i>b</i></h1><H1>c</H1><h1>open"
+    cases = {page: "A bc", "": "", None: None}
     check(spark, markup.page_title("value", F.lit("https://a.example?forum"), ["forum"]), cases)
 
 
 def test_entities_agree_with_the_standard_library(spark):
-    numbers = [0, 9, 38, 65, 127 + 1, 129, 150, 159, 160, 0xD800, 0xFEFF, 0x1F6A7, 0x110000, 10**30]
+    numbers = [0, 9, 38, 65, 128, 129, 150, 159, 160, 0xD800, 0xFEFF, 0x1F6A7, 0x110000, 10**30]
     texts = [
         " ".join(f"&{name}" for name in html5),
         "".join(f"&#{number};&#x{number:x}.&#X000{number:X};" for number in numbers),
         "&amp;lt; &#38;amp; &notit; &ampx &bogus; &; &# &#x; & AT&T &",
         "",
     ]
-    assert evaluate(spark, decode_entities(F.col("value")), texts) == list(map(html.unescape, texts))
+    check(spark, decode_entities(F.col("value")), {text: html.unescape(text) for text in texts})
 
 
 def test_a_very_long_page(spark):

@@ -54,7 +54,8 @@ def test_model_tables_too_large_to_broadcast_give_the_same_annotations(spark, ta
     monkeypatch.setattr(partitioning, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(partitioning, "SPLIT_BYTES", 0)
     data = f"{tables}/sf0.001"
-    assert_same_rows(rows_of(annotations.enrich_latest(spark, data)), Expected(data).enrich_latest())
+    enriched = annotations.enrich_latest(spark, data)
+    assert_same_rows(rows_of(enriched), Expected(data).enrich_latest())
     with pytest.raises(ValueError, match="too many weights"):
         weight_model(frame(spark, EMOTION_WEIGHTS, [("sun", "joy", 1.0)]))
 

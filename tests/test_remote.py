@@ -1,4 +1,4 @@
-"""No request leaves the process: sites, chat replies and the key below are made up for the tests."""
+"""No request leaves the process: the sites, chat replies and key here are made up."""
 
 import datetime
 import io
@@ -20,7 +20,7 @@ from feedlake.sources.chat import ChatModel, HostedSummarizer, HttpPost, reply_l
 from feedlake.sources.landing import LandingTable
 from feedlake.sources.web import HttpGet, WebClient, decode_body
 from tests.comparing import rows_of
-from tests.rows import FEED, column, entry, evaluate, frame, reply_body, rss, summary_body
+from tests.rows import FEED, check, column, entry, frame, reply_body, rss, summary_body
 
 
 @pytest.fixture
@@ -142,7 +142,7 @@ def test_only_whole_replies_with_a_string_summary_are_valid(spark):
         reply_body('{"Summary": "a"}'): None,
         reply_body('{"summary": "a"}', name="Summarize"): None,
     }
-    assert dict(zip(cases, evaluate(spark, reply_summary(F.lit(200), "value"), cases))) == cases
+    check(spark, reply_summary(F.lit(200), "value"), cases)
 
 
 def test_the_hosted_summarizer_retries_failures_and_pays_for_nothing_twice(spark, tmp_path, calls):
@@ -167,7 +167,7 @@ def test_the_hosted_summarizer_retries_failures_and_pays_for_nothing_twice(spark
         done = Summaries(hosted, limits=SummaryLimits(min_words=2)).stuffed(articles)
         return [(row["status"], row["summary"]) for row in rows_of(done.sort("table_id"))]
 
-    wanted = [("ok", "FINE"), ("ok", "FINE"), ("ok", "FLAKY"), ("failed", None), ("too_short", None)]
+    wanted = [("ok", "FINE")] * 2 + [("ok", "FLAKY"), ("failed", None), ("too_short", None)]
     assert run(attempts=2) == wanted
     assert requests_in(calls) == {"fine": 1, "flaky": 2, "hopeless": 2}
     assert run(attempts=1) == wanted

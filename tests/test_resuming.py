@@ -2,7 +2,6 @@
 
 import datetime
 from collections import Counter
-from pathlib import Path
 
 import pytest
 
@@ -15,40 +14,12 @@ from feedlake.schemas import FEED_DOCUMENTS, FEEDS, LANDING, WEB_PAGES
 from feedlake.settings import SummaryLimits
 from feedlake.sources.table import Table
 from tests.comparing import rows_of
+from tests.fakes import Stop, annotate, from_expression, stop_after_each_load
 from tests.rows import FEED, TODAY, article, column, document, entry, frame
-from tests.test_summaries import from_expression
 
 LIMITS = SummaryLimits(min_words=1)
 
 
-class Stop(Exception):
-    """Stands for a job being killed."""
-
-
-def stop_after_each_load(monkeypatch):
-    """From now on, raise `Stop` right after every load that is written; count them per table."""
-    written, write = Counter(), Table._write
-
-    def write_and_stop(table, *args):
-        before = table.loads()
-        write(table, *args)
-        if table.loads() != before:
-            written[Path(table.path).name] += 1
-            raise Stop
-
-    monkeypatch.setattr(Table, "_write", write_and_stop)
-    return written
-
-
-def annotate(articles):
-    return articles.selectExpr(
-        "*",
-        "array(title) AS content_nouns",
-        "array(struct('news' AS keyword, 1D AS score)) AS content_keywords",
-        "struct('joy' AS label, 1D AS score) AS content_emotions",
-    )
-
-
 def test_the_daily_run_resumes_after_every_stage(spark, tmp_path, monkeypatch):
     summaries = Summaries(from_expression("upper(text)"), limits=LIMITS)
     day = DailyRun(spark, str(tmp_path), annotate, summaries)
@@ -74,6 +45,19 @@ def test_the_daily_run_resumes_after_every_stage(spark, tmp_path, monkeypatch):
     assert rows_of(quarantined) == [{**cut_off, "verdict": "malformed"}]
 
 
+def test_the_daily_run_summarizes_again_only_after_a_failure(spark, tmp_path):
+    feeds, pages = frame(spark, FEEDS, [(FEED,)]), StoredPages(frame(spark, WEB_PAGES, []))
+    documents = frame(spark, FEED_DOCUMENTS, [document(1, entry(1))])
+
+    def run(summary):
+        summaries = Summaries(from_expression(summary), limits=LIMITS)
+        edition = DailyRun(spark, str(tmp_path), annotate, summaries).run(feeds, documents, pages)
+        return [(row["status"], row["summary"]) for row in rows_of(edition)]
+
+    assert run("string(NULL)") == [("failed", None)]
+    assert run("'second run'") == run("'third run'") == [("ok", "second run")]
+
+
 def test_the_backfill_summarizes_only_what_is_missing(spark, tmp_path, monkeypatch):
     days = [TODAY + datetime.timedelta(days=number // 2) for number in range(4)]
     landing = frame(spark, LANDING, [article(n, extraction_date=day) for n, day in enumerate(days)])

@@ -30,7 +30,8 @@ def names(spark):
 
 
 def test_lookup_is_a_left_join_that_splits_hot_keys(skewed, names):
-    found = rows_of(lookup(skewed, names, ["key"], ["id"]).withColumn("task", F.spark_partition_id()))
+    joined = lookup(skewed, names, ["key"], ["id"])
+    found = rows_of(joined.withColumn("task", F.spark_partition_id()))
     assert_same_rows(found, rows_of(skewed.join(names, "key", "left")), ignore=["task"])
     for key in (7, None):
         tasks = group((row for row in found if row["key"] == key), lambda row: row["task"])

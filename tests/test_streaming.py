@@ -9,14 +9,26 @@ from pyspark.errors import StreamingQueryException
 from feedlake.operators.pages import StoredPages
 from feedlake.plans.enrich import annotation_table
 from feedlake.plans.ingest import Ingest, document_quarantine
+from feedlake.plans.loading import unlinked_ledger
 from feedlake.schemas import FEED_DOCUMENTS, FEED_ENTRIES, FEEDS, LANDING, WEB_PAGES
 from feedlake.sources.landing import LandingTable
 from feedlake.streaming import articles, bodies, gaps, links
 from feedlake.streaming.increments import Arrivals, Progress
 from tests.comparing import rows_of
-from tests.rows import FEED, NOON, TODAY, article, column, document, entry, frame, hours, response
-from tests.rows import write_parquet
-from tests.test_resuming import annotate, stop_after_each_load
+from tests.fakes import annotate, stop_after_each_load
+from tests.rows import (
+    FEED,
+    NOON,
+    TODAY,
+    article,
+    column,
+    document,
+    entry,
+    frame,
+    hours,
+    response,
+    write_parquet,
+)
 
 
 @pytest.fixture
@@ -70,6 +82,24 @@ def test_ingest_appends_each_pull_exactly_once(spark, tmp_path, arrive, progress
     assert column(quarantine.read(), "verdict") == ["missing"]
 
 
+def test_a_url_lands_once_however_many_increments_repeat_it(
+    spark, tmp_path, arrive, progress, with_stops
+):
+    landing = LandingTable(spark, str(tmp_path / "landing"))
+    ledger = unlinked_ledger(spark, str(tmp_path / "ledger"))
+    pages = StoredPages(frame(spark, WEB_PAGES, []))
+    source = arrive(FEED_ENTRIES, entry(1), entry(2, link=None))
+
+    def start():
+        return articles.insert_new_arrivals(source, pages, landing, ledger, progress)
+
+    with_stops(start, writes=1)
+    arrive(FEED_ENTRIES, entry(1), entry(2, link=None), entry(3))
+    start().awaitTermination()
+
+    assert column(landing.read(), "title") == ["Title 1", "Title 2", "Title 3"]
+
+
 def test_a_newer_day_retires_the_batch_even_if_empty(spark, tmp_path, arrive, progress, with_stops):
     target = articles.latest_batch_table(spark, str(tmp_path / "latest"))
     tomorrow = {"extraction_date": TODAY + datetime.timedelta(days=1)}
@@ -137,8 +167,8 @@ def test_late_pulls_correct_the_gaps(spark, tmp_path, arrive, progress, with_sto
         source = arrive(FEED_DOCUMENTS, *pulls)
         with_stops(lambda: gaps.track_gaps(source, ledger, coverage, progress), writes)
         return sorted(
-            ((gap["gap_start"] - NOON) / hours(1), (gap["gap_end"] - NOON) / hours(1), gap["n_failed"])
-            for gap in rows_of(gaps.read_gaps(coverage))
+            ((start - NOON) / hours(1), (end - NOON) / hours(1), n_failed)
+            for _, start, end, n_failed in map(dict.values, rows_of(gaps.read_gaps(coverage)))
         )
 
     assert after(good=[0, 60], failed=[-5, 0, 10, 60, 70]) == [(0, 60, 1)]

@@ -11,6 +11,7 @@ from feedlake.operators.summaries import Summaries, summary_route
 from feedlake.settings import SummaryLimits
 from tests import brute_force as plain
 from tests.comparing import assert_same_rows, rows_of
+from tests.fakes import from_expression
 from tests.rows import evaluate, frame
 
 PARTS = "key string, part_no int, text string"
@@ -20,11 +21,6 @@ def extractive(spark, max_words):
     return ExtractiveSummarizer(frame(spark, "term string", [("the",)]), max_words)
 
 
-def from_expression(summary):
-    """A summarizer that applies a SQL expression to each text."""
-    return lambda texts, keys: texts.withColumn("summary", F.expr(summary)).drop("stage", "text")
-
-
 def test_sentence_selection(spark):
     cases = {
         "Rain falls. The the the! Rain, rain again?\nSun": "Rain falls. Rain, rain again? Sun",
@@ -37,8 +33,9 @@ def test_sentence_selection(spark):
         "": "",
         None: None,
     }
-    texts = frame(spark, "key int, text string, kept string", [(i, t, t) for i, t in enumerate(cases)])
-    summaries = extractive(spark, 6)(texts.withColumn("stage", F.lit("article")), ["key"])
+    texts = frame(spark, "key int, text string", enumerate(cases))
+    requests = texts.selectExpr("*", "text AS kept", "'article' AS stage")
+    summaries = extractive(spark, 6)(requests, ["key"])
     assert {row["kept"]: row["summary"] for row in rows_of(summaries)} == cases
 
 
@@ -123,7 +120,8 @@ def test_a_failed_chunk_fails_its_article_instead_of_leaving_a_gap(spark):
 
     routed = summaries.routed(frame(spark, "table_id bigint, content string", enumerate(texts)))
 
-    assert [tuple(row) for row in routed.sort("table_id")["route", "status", "summary"].collect()] == [
+    found = routed.sort("table_id").select("route", "status", "summary").collect()
+    assert found == [
         ("stuff", "too_short", None),
         ("stuff", "ok", "article:a b c"),
         ("map_reduce", "ok", "reduce:map:a"),

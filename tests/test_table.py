@@ -40,8 +40,8 @@ def test_a_load_that_stops_half_way_is_invisible_and_can_be_retried(spark, path,
     table.append(rows("a", 0))
     # Files without the marker, as a job leaves them if it is killed while committing.
     unfinished = f"{path}/load=000000002~all~second~"
-    writer = rows("lost", 1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(unfinished)
+    marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    rows("lost", 1).write.option(marker, "false").parquet(unfinished)
     assert column(table.read(), "text") == ["a0"]
     assert table.unused_folders() == []
 

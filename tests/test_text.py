@@ -5,19 +5,15 @@ from pyspark.sql import functions as F
 from feedlake.functions import text
 from feedlake.functions.urls import url_host
 from tests import brute_force as plain
-from tests.rows import evaluate
+from tests.rows import check, evaluate
 
 PREFIXES = ("Town board.", "Town board. Hi", "a(\\E.")
-PIECES = [*PREFIXES, "\n", "\r", " ", "\xa0", "\x1c", "\u200b", "-", "\\", "'", "é", "𠀠", "_", "7"]
+PIECES = [*PREFIXES, *"\n\r \xa0\x1c\u200b-\\'é𠀠_7"]
 TEXTS = st.lists(
     st.lists(st.sampled_from(PIECES), max_size=7).map("".join), min_size=80, max_size=80
 )
 
 
-def check(spark, expression, cases):
-    assert dict(zip(cases, evaluate(spark, expression, cases))) == cases
-
-
 def test_titles(spark):
     cases = {
         "Road closed - ": "Road closed",
@@ -95,7 +91,8 @@ def test_long_texts_do_not_exhaust_the_regex_stack(spark):
         F.length(text.through_word("value", 100_000)),
         F.length(text.collapse_spaces("value")),
     )
-    assert evaluate(spark, sizes, texts) == [[800_000, 1, 399_998, 800_000], [500_001, 1, 500_001, 1]]
+    dense, blank = evaluate(spark, sizes, texts)
+    assert (dense, blank) == ([800_000, 1, 399_998, 800_000], [500_001, 1, 500_001, 1])
 
 
 def test_hosts(spark):
