@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.binding import once
 from feedlake.functions.text import first_words
-from feedlake.operators.emotions import NEUTRAL, label_sums
+from feedlake.operators.emotions import NEUTRAL, human_labels, label_sums
 from feedlake.operators.skew import lookup
-from feedlake.session import checkpoint
+from feedlake.session import checkpoint, write_down
 from feedlake.settings import CLASSIFIER_TOKENS
 from feedlake.sources.table import Table
 
@@ -39,18 +39,31 @@ def split_by_day(articles: DataFrame, human: DataFrame, test_day: Column) -> Dat
     return articles.join(human, "table_id", "left").withColumn("row_use", use)
 
 
-def _cues() -> Column:
-    """The distinct lower-cased words in a classifier's input window."""
-    return F.array_distinct(F.transform(first_words("content", CLASSIFIER_TOKENS), F.lower))
+def with_cues(articles: DataFrame, text: str = "content") -> DataFrame:
+    """Replace the text by its `cues`: the distinct lower-cased words in the input window."""
+    cues = F.array_distinct(F.transform(first_words(text, CLASSIFIER_TOKENS), F.lower))
+    return articles.withColumn("cues", cues).drop(text)
+
+
+def train_and_label(
+    articles: DataFrame, votes: DataFrame, test_day: Column, model: Table
+) -> DataFrame:
+    """Learn from the rated articles outside `test_day`, store the model, and label all with it."""
+    features = write_down(with_cues(articles.select("table_id", "extraction_date", "content")))
+    split = split_by_day(features, human_labels(votes), test_day)
+    model.replace(train(split.where("row_use = 'train'")))
+    return split.join(classify(features, model.read()), "table_id").select(
+        "table_id", "row_use", "human_label", "label", "score"
+    )
 
 
 def train(examples: DataFrame) -> DataFrame:
-    """The rows of a `classifier_table`, learned from `content` and `human_label`."""
-    labelled = examples.selectExpr("content", "human_label AS label")
+    """The rows of a `classifier_table`, learned from `cues` and `human_label`."""
+    labelled = examples.selectExpr("cues", "human_label AS label")
     labels = checkpoint(labelled.groupBy("label").agg(F.count("*").alias("n_label")))
     total = labels.agg(F.sum("n_label")).first()[0] or 1
     counts = checkpoint(
-        labelled.select("label", F.explode(_cues()).alias("term"))
+        labelled.select("label", F.explode("cues").alias("term"))
         .groupBy("term", "label")
         .agg(F.count("*").alias("n_both"))
         .withColumn("n_term", F.sum("n_both").over(Window.partitionBy("term")))
@@ -81,14 +94,14 @@ def _g_statistic(both: Column, row: Column, column: Column, total: int) -> Colum
 
 
 def classify(articles: DataFrame, model: DataFrame) -> DataFrame:
-    """Per `table_id`, the most probable `label` and its probability as `score`.
+    """Per `table_id` with `cues`, the most probable `label` and its probability as `score`.
 
     An empty model gives 'neutral' and one half.
     """
     by_label = "map_from_entries(collect_list(struct(label, {})) FILTER (WHERE label IS NOT NULL))"
     priors = model.where("term IS NULL").agg(F.expr(by_label.format("weight"))).scalar()
     evidence = (
-        label_sums(articles, _cues(), model.where("term IS NOT NULL"))
+        label_sums(articles, F.col("cues"), model.where("term IS NOT NULL"))
         .groupBy("table_id")
         .agg(F.expr(by_label.format("total")).alias("sums"))
         .withColumn("priors", priors)

@@ -1,21 +1,23 @@
 """Term vectors learned from the archive itself, by latent semantic analysis.
 
-Terms that occur in the same kinds of articles get similar vectors. The leading singular vectors
-of the weighted term-by-article matrix are found by randomized subspace iteration (Halko,
-Martinsson and Tropp, 2011). Each product with the matrix is a join and a sum, no pairs of terms
-are ever formed, and all that is collected is a square matrix of the vector size.
+Terms that occur in the same kinds of articles get similar vectors. In the term-by-article matrix,
+a term weighs by its rarity and every article has length one. Its leading singular vectors are
+found by randomized subspace iteration (Halko, Martinsson and Tropp, 2011). Each product with the
+matrix is a join and a sum, no pairs of terms are ever formed, and all that is collected is a
+square matrix of the vector size.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions import vectors
 from feedlake.functions.binding import once
 from feedlake.functions.text import line_terms, term_line
 from feedlake.operators.keywords import keyword_candidates
+from feedlake.operators.partitioning import spread
 from feedlake.operators.skew import lookup_small
-from feedlake.session import checkpoint, write_down
+from feedlake.session import write_down
 from feedlake.settings import VECTOR_SIZE
 
 
@@ -30,62 +32,66 @@ def learn_term_vectors(
 
     The result also has the term's `n_articles`, and can serve as a `TermEncoder`'s vectors.
     """
-    cells = _weighted_cells(articles, stop_words, min_articles)
+    distinct_terms = F.array_distinct(line_terms(term_line("content"))).alias("terms")
+    stored = write_down(articles.select("table_id", distinct_terms))
+    rarity = F.log1p(stored.count() / F.col("n_articles"))
+    bags = spread(stored, "table_id")
 
-    def to_terms(article_vectors: DataFrame) -> DataFrame:
-        return write_down(
-            article_vectors.groupBy("term").agg(
-                F.count("*").alias("n_articles"),
-                vectors.vector_sum("vector", size, "weight").alias("vector"),
+    def to_terms(encoded: DataFrame) -> DataFrame:
+        """Per term, its `rarity` and the sum of its articles' vectors."""
+        sums = (
+            encoded.select("vector", F.explode("terms").alias("term"))
+            .groupBy("term")
+            .agg(
+                F.count("*").alias("n_articles"), vectors.vector_sum("vector", size).alias("total")
             )
+            .where(F.col("n_articles") >= min_articles)
         )
+        return keyword_candidates(write_down(sums), stop_words).withColumn("rarity", rarity)
 
-    terms = to_terms(cells.withColumn("vector", _random_vector("table_id", size)))
-    for _ in range(refinements):
-        basis = _orthonormal(terms, size).select("term", "vector")
-        by_article = (
-            lookup_small(cells, basis, ["term"], ["table_id"])
+    def to_articles(basis: DataFrame) -> DataFrame:
+        """Per article, the weighted mean of its terms' vectors."""
+        occurrences = bags.select("table_id", F.explode("terms").alias("term"))
+        sums = (
+            lookup_small(occurrences, basis, ["term"], ["table_id"])
+            .where("weight IS NOT NULL")
             .groupBy("table_id")
-            .agg(vectors.vector_sum("vector", size, "weight").alias("vector"))
+            .agg(
+                vectors.vector_sum("vector", size, "weight").alias("total"),
+                F.sum("weight").alias("weight"),
+            )
         )
-        terms = to_terms(cells.join(by_article, "table_id"))
+        return sums.select("table_id", vectors.divide("total", "weight", size).alias("vector"))
+
+    terms = to_terms(bags.withColumn("vector", once(_random_vector("table_id", size))))
+    for _ in range(refinements):
+        terms = to_terms(bags.join(to_articles(_basis(terms, size)).hint("merge"), "table_id"))
     return (
-        terms.withColumn("length", vectors.norm("vector", size))
+        terms.withColumn("length", vectors.norm("total", size))
         .where("length > 0")
-        .select("term", "n_articles", vectors.divide("vector", "length", size).alias("vector"))
-    )
-
-
-def _weighted_cells(articles: DataFrame, stop_words: DataFrame, min_articles: int) -> DataFrame:
-    """The matrix as rows of `table_id`, `term` and tf-idf `weight`; articles have length one."""
-    words = articles.select("table_id", F.explode(line_terms(term_line("content"))).alias("term"))
-    counts = checkpoint(words.groupBy("table_id", "term").count())
-    frequent = write_down(counts.groupBy("term").count().where(F.col("count") >= min_articles))
-    rarity = keyword_candidates(frequent, stop_words).select(
-        "term", F.log1p(articles.count() / F.col("count")).alias("rarity")
-    )
-    length = F.sqrt(F.sum(F.pow("weight", 2)).over(Window.partitionBy("table_id")))
-    return checkpoint(
-        lookup_small(counts, rarity, ["term"], ["table_id"])
-        .dropna()
-        .selectExpr("table_id", "term", "(1 + ln(count)) * rarity AS weight")
-        .withColumn("weight", F.col("weight") / length)
+        .select("term", "n_articles", vectors.divide("total", "length", size).alias("vector"))
     )
 
 
 def _random_vector(seed: str, size: int) -> Column:
-    numbers = (f"xxhash64({seed}, {i}) / {2.0**63!r}D" for i in range(size))
-    return F.expr(f"array({', '.join(numbers)})")
+    return F.transform(F.sequence(F.lit(1), F.lit(size)), lambda i: F.xxhash64(seed, i) / 2.0**63)
 
 
-def _orthonormal(terms: DataFrame, size: int) -> DataFrame:
-    """Turn the vectors so that their dimensions are orthonormal over all terms."""
+def _basis(terms: DataFrame, size: int) -> DataFrame:
+    """Each term's `weight`, and its total turned so that the dimensions are orthonormal."""
+    weighted = terms.selectExpr("term", "total", "rarity * rarity AS weight")
+    rows = (
+        weighted.select("*", F.posexplode("total"))
+        .withColumn("factor", F.col("col") * F.col("weight"))
+        .groupBy("pos")
+        .agg(vectors.vector_sum("total", size, "factor"))
+    )
     gram = np.zeros((size, size))
-    products = terms.select("vector", F.posexplode("vector")).groupBy("pos")
-    for place, row in products.agg(vectors.vector_sum("vector", size, "col")).collect():
+    for place, row in rows.collect():
         gram[place] = row
     strengths, axes = np.linalg.eigh(gram)
     # An archive with fewer independent articles than dimensions leaves some of them empty.
     real = strengths > strengths.max() * 1e-12
     scales = np.divide(1, np.sqrt(np.abs(strengths)), out=np.zeros(size), where=real)
-    return terms.withColumn("vector", once(vectors.project("vector", (axes * scales).T)))
+    turned = vectors.project("total", (axes * scales).T)
+    return weighted.select("term", "weight", turned.alias("vector"))

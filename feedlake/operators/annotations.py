@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlake.operators.emotions import emotion_labels
 from feedlake.operators.keywords import TermEncoder, keyword_lists, seeded_keywords
+from feedlake.operators.partitioning import cluster
 from feedlake.operators.phrases import noun_phrases
 
 Annotator = Callable[[DataFrame], DataFrame]
@@ -19,7 +20,7 @@ ANNOTATION_COLUMNS = ("content_nouns", "content_keywords", "content_emotions")
 
 @dataclass(frozen=True)
 class TableAnnotator:
-    """An `Annotator` whose three models are tables, so that it is all joins and aggregates."""
+    """An `Annotator` whose models are tables, applied by joins on one shuffle of the texts."""
 
     lexicon: DataFrame
     encoder: TermEncoder
@@ -33,11 +34,12 @@ class TableAnnotator:
         return self.encoder.seed_vector(self.seed_terms)
 
     def __call__(self, articles: DataFrame) -> DataFrame:
+        texts = cluster(articles.select("table_id", self.text), "table_id")
         return join_annotations(
             articles,
-            noun_phrases(articles, self.lexicon, self.text),
-            seeded_keywords(articles, self.encoder, self.seed, text=self.text),
-            emotion_labels(articles, self.emotion_weights, text=self.text),
+            noun_phrases(texts, self.lexicon, self.text),
+            seeded_keywords(texts, self.encoder, self.seed, text=self.text),
+            emotion_labels(texts, self.emotion_weights, text=self.text),
         )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.text import first_words
 from feedlake.functions.vectors import is_finite
-from feedlake.operators.terms import match_terms, word_rows
+from feedlake.operators.terms import match_words
 from feedlake.settings import CLASSIFIER_TOKENS
 
 NEUTRAL = "neutral"
@@ -19,7 +19,7 @@ def label_sums(articles: DataFrame, words: Column, weights: DataFrame) -> DataFr
         .agg(F.collect_list(F.struct("label", "weight")).alias("weights"))
     )
     return (
-        match_terms(word_rows(articles, words), by_term, "weights")
+        match_words(articles, words, by_term, "weights")
         .select("table_id", F.inline_outer("weights"))
         .groupBy("table_id", "label")
         .agg(F.sum("weight").alias("total"))

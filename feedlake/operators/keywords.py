@@ -10,7 +10,7 @@ from feedlake.functions import vectors
 from feedlake.functions.text import term_line, words
 from feedlake.operators.partitioning import cluster
 from feedlake.operators.skew import lookup_small
-from feedlake.operators.terms import match_terms, term_rows, word_rows
+from feedlake.operators.terms import match_words
 from feedlake.settings import KEYWORDS_PER_ARTICLE, VECTOR_SIZE
 
 # How far the seed terms pull the vector that keywords are compared with.
@@ -49,12 +49,8 @@ class TermEncoder:
 
     def encode(self, articles: DataFrame, text: str = "content") -> DataFrame:
         """Per `table_id`, its `n_terms` with repeats, and their mean `vector`, null without any."""
-        return self.encode_terms(word_rows(articles, words(text)))
-
-    def encode_terms(self, terms: DataFrame) -> DataFrame:
-        """`encode` for articles that are `term_rows` already."""
         sums = (
-            match_terms(terms, self.vocabulary, "vector")
+            match_words(articles, words(text), self.vocabulary, "vector")
             .groupBy("table_id")
             .agg(
                 F.count("vector").alias("n_terms"),
@@ -90,11 +86,11 @@ def seeded_keywords(
     text: str = "content",
 ) -> DataFrame:
     """Each article's `count` terms closest to its own vector, pulled a little towards `seed`."""
-    # Both uses of the tokenized text read this one shuffle, and nothing after it needs another.
-    lines = cluster(articles.select("table_id", term_line(text).alias("line")), "table_id")
-    means = encoder.encode_terms(term_rows(lines, F.split("line", " ")))
-    encoded = lines.join(means.hint("merge"), "table_id")
-    return rank_keywords(encoded, encoder.vocabulary, seed, count)
+    # Both passes over the texts read this one shuffle, and nothing after it needs another.
+    texts = cluster(articles.select("table_id", text), "table_id")
+    encoded = texts.join(encoder.encode(texts, text).hint("merge"), "table_id")
+    lines = encoded.withColumn("line", term_line(text))
+    return rank_keywords(lines, encoder.vocabulary, seed, count)
 
 
 def rank_keywords(

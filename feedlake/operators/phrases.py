@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.binding import let
 from feedlake.functions.text import SPACE_CLASS, WORD, WORD_CLASS
+from feedlake.operators.partitioning import cluster
 from feedlake.operators.skew import lookup_small
 
 # Punctuation takes a place too, so two words are adjacent exactly if their places are.
@@ -30,8 +31,10 @@ def noun_phrases(articles: DataFrame, lexicon: DataFrame, text: str = "content")
     """
     tokens = F.regexp_extract_all(text, F.lit(_WORD_OR_PUNCTUATION), 1)
     first = "coalesce(place, 0) = 0"
+    # The texts are shuffled rather than their tagged words, which take twice the space.
     words = (
-        articles.select("table_id", F.posexplode_outer(tokens).alias("place", "word"))
+        cluster(articles.select("table_id", text), "table_id")
+        .select("table_id", F.posexplode_outer(tokens).alias("place", "word"))
         .where(f"word != '' OR {first}")
         .withColumn("term", F.expr("lower(nullif(word, ''))"))
     )

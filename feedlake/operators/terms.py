@@ -6,22 +6,14 @@ from pyspark.sql import functions as F
 from feedlake.operators.skew import lookup_small
 
 
-def term_rows(articles: DataFrame, terms: Column) -> DataFrame:
-    """One row per element of `terms`: `table_id`, `place` and `term`; a null row if it has none."""
-    return articles.select("table_id", F.posexplode_outer(terms).alias("place", "term"))
-
-
-def word_rows(articles: DataFrame, words: Column) -> DataFrame:
-    """`term_rows` for words as written. Lowering them one by one is fastest, as most are ASCII."""
-    return term_rows(articles, words).withColumn("term", F.lower("term"))
-
-
-def match_terms(rows: DataFrame, model: DataFrame, value: str) -> DataFrame:
-    """The `term_rows` whose term has a `value` in a model that is unique in `term`.
+def match_words(articles: DataFrame, words: Column, model: DataFrame, value: str) -> DataFrame:
+    """One row per word whose lower-cased form has a `value` in a model that is unique in `term`.
 
     Every article also keeps its first row, if need be with a null value. Grouping by `table_id`
     therefore gives all articles back without another join. All words of an article lie in one
     task, so that grouping shuffles one row per article and group, and no text.
     """
-    found = lookup_small(rows, model, ["term"], ["table_id"])
+    placed = articles.select("table_id", F.posexplode_outer(words).alias("place", "word"))
+    terms = placed.selectExpr("table_id", "place", "lower(word) AS term")
+    found = lookup_small(terms, model, ["term"], ["table_id"])
     return found.where(f"`{value}` IS NOT NULL OR coalesce(place, 0) = 0").drop("place")

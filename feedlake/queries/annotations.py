@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.models import emotions as classifier
+from feedlake.models.emotions import classifier_table, train_and_label
 from feedlake.models.term_vectors import learn_term_vectors
 from feedlake.models.themes import centre_table, find_themes
 from feedlake.operators import keywords, phrases
@@ -86,22 +86,22 @@ def trending_phrases(spark: SparkSession, data: str) -> DataFrame:
 
 def emotion_mix(spark: SparkSession, data: str) -> DataFrame:
     """The mood of each site's populated articles, day by day."""
-    articles = _current_articles(spark, data)
-    return coverage.emotion_mix(articles, _emotions(populated(articles), data))
+    emotions = _emotions(populated(_all_articles(spark, data)), data)
+    return coverage.emotion_mix(_current_articles(spark, data), emotions)
 
 
 def seed_mentions(spark: SparkSession, data: str) -> DataFrame:
     """How often each of the region's places is in the news each day, and with which emotion."""
-    articles = _current_articles(spark, data)
-    seed_terms = read_input(spark, data, "focus_terms")
-    return coverage.seed_mentions(articles, seed_terms, _emotions(articles, data))
+    texts = _all_articles(spark, data)
+    mentions = coverage.mentions(texts, read_input(spark, data, "focus_terms"))
+    return coverage.seed_mentions(_current_articles(spark, data), mentions, _emotions(texts, data))
 
 
 def seed_relevance(spark: SparkSession, data: str) -> DataFrame:
     """Each day's twenty articles closest in meaning to the region's place names."""
     articles, encoder = _current_articles(spark, data), read_encoder(spark, data)
     seed = encoder.seed_vector(read_input(spark, data, "focus_terms"))
-    return coverage.seed_relevance(articles, encoder.encode(articles), seed)
+    return coverage.seed_relevance(articles, article_vectors(spark, data), seed)
 
 
 def keyword_pairs(spark: SparkSession, data: str) -> DataFrame:
@@ -141,13 +141,9 @@ def emotion_train(spark: SparkSession, data: str) -> DataFrame:
     """Every populated article, labelled by a classifier learned from the earlier batches' votes."""
     landing = read_input(spark, data, "landing")
     articles = spread(populated(landing), "table_id")
-    human = human_labels(read_input(spark, data, "emotion_votes"))
-    split = classifier.split_by_day(articles, human, landing.agg(F.max("extraction_date")).scalar())
-    model = classifier.classifier_table(spark, scratch_folder(spark, "classifier"))
-    model.replace(classifier.train(split.where("row_use = 'train'")))
-    return split.join(classifier.classify(articles, model.read()), "table_id").select(
-        "table_id", "row_use", "human_label", "label", "score"
-    )
+    newest_day = landing.agg(F.max("extraction_date")).scalar()
+    model = classifier_table(spark, scratch_folder(spark, "classifier"))
+    return train_and_label(articles, read_input(spark, data, "emotion_votes"), newest_day, model)
 
 
 def theme_clusters(spark: SparkSession, data: str) -> DataFrame:

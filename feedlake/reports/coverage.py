@@ -1,6 +1,7 @@
 """Reports on what the articles say.
 
 `articles` are the output of `history.current_articles`, so an article landed twice counts once.
+Annotations may cover more rows than these; they are joined to the articles by `table_id`.
 """
 
 from collections.abc import Sequence
@@ -93,8 +94,8 @@ def emotion_mix(articles: DataFrame, emotions: DataFrame) -> DataFrame:
     )
 
 
-def seed_mentions(articles: DataFrame, seed_terms: DataFrame, emotions: DataFrame) -> DataFrame:
-    """Per seed term and day, its mentions, the articles with any, and their most common emotion.
+def mentions(texts: DataFrame, seed_terms: DataFrame) -> DataFrame:
+    """Per `table_id` and seed `term`, the `n_mentions` of the term's words in a row.
 
     Words are joined to the terms that start with them, and only there are the next ones compared.
     """
@@ -103,22 +104,26 @@ def seed_mentions(articles: DataFrame, seed_terms: DataFrame, emotions: DataFram
     by_first_word = seeds.groupBy(F.get("wanted", 0).alias("word")).agg(
         F.collect_list(F.struct("term", "wanted")).alias("seeds")
     )
-    article = ("table_id", "local_date")
     words = (
-        articles.select(*article, once(line_terms(term_line("content"))).alias("words"))
+        texts.select("table_id", once(line_terms(term_line("content"))).alias("words"))
         .select("*", F.posexplode("words").alias("place", "word"))
-        .selectExpr(*article, "word", f"slice(words, place + 1, {longest}) AS ahead")
+        .selectExpr("table_id", "word", f"slice(words, place + 1, {longest}) AS ahead")
     )
-    mentions = (
+    return (
         lookup_small(words, by_first_word, ["word"], ["table_id"])
         .dropna(subset=["seeds"])
-        .select(*article, "ahead", F.inline("seeds"))
+        .select("table_id", "ahead", F.inline("seeds"))
         .where("slice(ahead, 1, array_size(wanted)) = wanted")
-        .groupBy(*article, "term")
+        .groupBy("table_id", "term")
         .agg(F.count("*").alias("n_mentions"))
     )
+
+
+def seed_mentions(articles: DataFrame, mentioned: DataFrame, emotions: DataFrame) -> DataFrame:
+    """Per seed term and day, its mentions, the articles with any, and their commonest emotion."""
     return (
-        mentions.join(emotions, "table_id")
+        mentioned.join(emotions, "table_id")
+        .join(articles.select("table_id", "local_date"), "table_id")
         .groupBy("term", "local_date", "label")
         .agg(F.sum("n_mentions").alias("n_mentions"), F.count("*").alias("n_labelled"))
         .groupBy("term", "local_date")

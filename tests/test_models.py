@@ -1,5 +1,8 @@
+import datetime
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedlake.models import emotions
 from feedlake.models.pretrained import PretrainedAnnotator
@@ -8,11 +11,18 @@ from feedlake.operators.inference import score_texts, weight_model
 from feedlake.operators.keywords import TermEncoder, seeded_keywords
 from feedlake.operators.phrases import noun_phrases
 from feedlake.queries import annotations, annotations_sql
-from feedlake.schemas import EMOTION_WEIGHTS, TAG_LEXICON, TERM_VECTORS, TERMS
+from feedlake.schemas import (
+    EMOTION_VOTES,
+    EMOTION_WEIGHTS,
+    LANDING,
+    TAG_LEXICON,
+    TERM_VECTORS,
+    TERMS,
+)
 from tests import properties
 from tests.comparing import assert_same_rows, rows_of
 from tests.expected import Expected
-from tests.rows import frame
+from tests.rows import TODAY, article, column, frame
 
 
 def texts(spark, *contents):
@@ -101,12 +111,24 @@ def test_pretrained_models_plug_into_the_same_job(spark):
 def test_the_classifier_learns_cue_words_and_ignores_the_rest(spark):
     examples = [(f"news {n} hooray", "joy") for n in range(12)]
     examples += [(f"news {n}", "neutral") for n in range(30)]
-    model = emotions.train(frame(spark, "content string, human_label string", examples))
+    rated = emotions.with_cues(frame(spark, "content string, human_label string", examples))
+    model = emotions.train(rated)
     assert {row["term"] for row in rows_of(model)} == {None, "hooray"}
-    labelled = emotions.classify(texts(spark, "HOORAY, news", "unseen", None), model)
+    unrated = emotions.with_cues(texts(spark, "HOORAY, news", "unseen", None))
+    labelled = emotions.classify(unrated, model)
     assert [row["label"] for row in rows_of(labelled.sort("table_id"))] == ["joy", *["neutral"] * 2]
 
 
+def test_votes_on_the_test_day_do_not_reach_the_model(spark, tmp_path):
+    earlier = article(1, extraction_date=TODAY - datetime.timedelta(days=1))
+    articles = frame(spark, LANDING, [earlier, article(2), article(3)])
+    votes = frame(spark, EMOTION_VOTES, [(1, 1, "joy"), (2, 1, "grief"), (3, 1, "grief")])
+    model = emotions.classifier_table(spark, str(tmp_path / "model"))
+    labelled = emotions.train_and_label(articles, votes, F.lit(TODAY), model)
+    assert column(model.read(), "label") == ["joy"]
+    assert column(labelled, "label") == ["joy"] * 3
+
+
 def test_the_classifier_beats_the_baseline_on_the_held_out_day(spark, tables):
     data = f"{tables}/sf0.1"
     rows = rows_of(annotations.emotion_train(spark, data))
