@@ -29,7 +29,7 @@ _FEED = (
 )
 _XML_SPACE = " \t\r\n"
 _BARE_AMPERSAND = re.compile(r"&(?!(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9A-Fa-f]+);)")
-_VERBATIM_SECTION = re.compile(r"(<!\[CDATA\[.*?\]\]>|<!--.*?-->)", re.DOTALL)
+_VERBATIM_SECTION = re.compile(r"(<!\[CDATA\[.*?(?:\]\]>|\Z)|<!--.*?(?:-->|\Z))", re.DOTALL)
 
 
 def _escape_bare_ampersands(xml: str) -> str:
@@ -110,9 +110,9 @@ def read_feed(xml: ColumnOrName) -> Column:
     """A struct of the document's `verdict` and its `entries`, which are empty for a reject.
 
     The verdict is 'rss', 'atom', 'missing', 'malformed' or 'not_feed'. A leading byte order
-    mark, leading white space and bare ampersands are forgiven; nothing else is repaired.
+    mark, leading white space, invalid UTF-8 and bare ampersands are forgiven; nothing else is.
     An entry's absent field is null and an empty one is empty.
     """
     ship_package(SparkSession.active())
-    document = F.ltrim(xml, F.lit("\N{BYTE ORDER MARK}" + WHITE_SPACE))
+    document = F.ltrim(F.make_valid_utf8(xml), F.lit("\N{BYTE ORDER MARK}" + WHITE_SPACE))
     return F.arrow_udf(_read_documents, _FEED)(document)

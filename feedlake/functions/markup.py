@@ -10,8 +10,9 @@ from feedlake.functions.entities import decode_entities
 from feedlake.functions.text import collapse_spaces, contains_any
 
 _NAME_END = r"(?=[\s/>])"
-# The rest of a tag after its name. A quoted attribute value may hold '>'.
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
+# A quoted attribute value may hold '>'.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_TAG_INSIDE = f"(?:/?[a-z]|[!?]){_ATTRIBUTES}"
 _COMMENT = r"!--.*?(?:-->|\z)"
 _SCRIPT_OR_STYLE = rf"(script|style){_NAME_END}.*?(?:</\1{_NAME_END}[^>]*+>|\z)"
 
@@ -20,20 +21,25 @@ _PARAGRAPH_EDGE = "p|/(?:p|div|article|section|main|td|li|blockquote|body)"
 
 
 def _only_tags(html: ColumnOrName, kept: str) -> Column:
-    """The page without comments, scripts, styles and all tags but those that match `kept`."""
-    other_tag = rf"(?!(?:{kept}){_NAME_END})(?:/?[a-z]|[!?]){_TAG_REST}"
-    return F.regexp_replace(html, f"(?is)<(?:{_COMMENT}|{_SCRIPT_OR_STYLE}|{other_tag})", "")
+    """The page without comments, scripts, styles and all tags but those that match `kept`.
+
+    As in a browser, what is never closed runs to the end of the page. That also keeps the time
+    linear, since no search for a closing mark is ever repeated.
+    """
+    tag = rf"(?!(?:{kept}){_NAME_END}){_TAG_INSIDE}>|{_TAG_INSIDE}\z"
+    return F.regexp_replace(html, f"(?is)<(?:{_COMMENT}|{_SCRIPT_OR_STYLE}|{tag})", "")
 
 
 def _raw_paragraphs(html: ColumnOrName) -> Column:
     body = rf"(?:[^<]++|<(?!(?:{_PARAGRAPH_EDGE}){_NAME_END}))*+"
-    paragraph = f"(?i)<p{_NAME_END}{_TAG_REST}({body})"
+    paragraph = f"(?i)<p{_NAME_END}{_ATTRIBUTES}>({body})"
     return F.regexp_extract_all(_only_tags(html, _PARAGRAPH_EDGE), F.lit(paragraph), 1)
 
 
 def _raw_elements(html: ColumnOrName, tag: str) -> Column:
-    element = rf"(?is)<{tag}{_NAME_END}{_TAG_REST}(.*?)</{tag}\s*>"
-    return F.regexp_extract_all(_only_tags(html, f"/?{tag}"), F.lit(element), 1)
+    element = rf"(?is)<{tag}{_NAME_END}{_ATTRIBUTES}>(.*?)</{tag}\s*>"
+    closed = F.regexp_extract(_only_tags(html, f"/?{tag}"), rf"(?is)\A.*</{tag}\s*>", 0)
+    return F.regexp_extract_all(closed, F.lit(element), 1)
 
 
 @reusable

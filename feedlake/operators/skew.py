@@ -14,7 +14,8 @@ from feedlake.session import checkpoint
 ROWS_PER_SHARE = 1_000
 MAX_SHARES = 10_000
 
-# How many of the largest keys are split. Any other key has under 1/HOT_KEYS of the rows.
+# How many of the largest keys are split, and so broadcast. Any other key has under 1/HOT_KEYS of
+# the rows and is joined whole; the result is the same either way.
 HOT_KEYS = 10_000
 
 _SHARE, _N_SHARES, _N_ROWS = "_share", "_n_shares", "_n_rows"

@@ -38,5 +38,5 @@ def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
         F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("fetch_id"),
         F.coalesce(F.try_url_decode(name), name).alias("feed_url"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.make_valid_utf8("value").alias("xml"),
+        F.col("value").alias("xml"),
     )

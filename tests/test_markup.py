@@ -1,6 +1,7 @@
 """The pages here are made up, and many are broken on purpose."""
 
 import html
+import time
 from html.entities import html5
 
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ def test_page_text(spark):
         '<a title="<p>">x</a><p>1 < 2 &lt;b&gt;</p>': "1 < 2 <b>",
         "<p>a</link>b</li>c": "ab",
         "<p>a<script>cut off": "a",
+        "<p>a<img src='cut off": "a",
         "plain text": "",
         None: None,
     }
@@ -63,3 +65,11 @@ def test_entities_agree_with_the_standard_library(spark):
 def test_a_very_long_page(spark):
     page = "<p>" + "<b a='1'>x</b> < &amp; " * 50_000 + "<script>" + "<p>" * 50_000
     assert evaluate(spark, markup.page_text("value"), [page]) == [("x < & " * 50_000).strip()]
+
+
+def test_unclosed_markup_does_not_take_quadratic_time(spark):
+    pages = [piece * 100_000 for piece in ("<title>x", "<p ", "x<y ", "<!-- ", "<script>")]
+    both = F.array(markup.page_text("value"), markup.page_title("value", F.lit(""), ()))
+    start = time.monotonic()
+    assert evaluate(spark, both, pages) == [["", None]] * len(pages)
+    assert time.monotonic() - start < 60
