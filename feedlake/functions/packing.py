@@ -7,6 +7,7 @@ group ends depends on where the one before it ended, so the pieces are folded in
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedlake.functions.arrays import elements
 from feedlake.functions.binding import let
 
 _SPANS = "array<struct<start: int, length: int, total: bigint>>"
@@ -24,14 +25,9 @@ def _state(closed: Column, current: Column) -> Column:
     return F.struct(closed.alias("closed"), current.alias("current"))
 
 
-def _elements(array: Column, start: Column, length: Column) -> Column:
-    """Like `slice`, which inside a lambda copies the whole array first."""
-    return F.transform(F.array_repeat(start, length), lambda first, i: F.get(array, first + i))
-
-
 def pieces_of(pieces: Column, span: Column) -> Column:
     """The elements that one of `pack`'s spans covers. `pieces` is a column or a bound value."""
-    return _elements(pieces, span["start"], span["length"])
+    return elements(pieces, span["start"], span["length"])
 
 
 def _tail(sizes: Column, span: Column, room: Column) -> Column:
@@ -79,7 +75,7 @@ def _fold(sizes: Column, first: Column, limit: int, overlap: int) -> Column:
     def take_pieces(state: Column, start: Column) -> Column:
         count = F.least(F.array_size(sizes) - start, F.lit(_PIECES_PER_FOLD))
         after = F.aggregate(
-            _elements(sizes, start, count), _state(no_spans, state["current"]), take_piece
+            elements(sizes, start, count), _state(no_spans, state["current"]), take_piece
         )
         return let(after, lambda a: _state(F.concat(state["closed"], a["closed"]), a["current"]))
 

@@ -1,89 +1,29 @@
-"""A summarizer that picks a text's most typical sentences (after Luhn, 1958) and needs no model."""
+"""A summarizer that picks sentences from the text itself, and so needs no model."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from feedlake.functions.binding import once
-from feedlake.functions.text import sentences, through_word, trim, words
-from feedlake.operators.partitioning import cluster
-from feedlake.operators.skew import lookup_small
+from feedlake.functions.extracts import extract
+from feedlake.operators.partitioning import fits_broadcast, spread
 
 
 @dataclass(frozen=True)
 class ExtractiveSummarizer:
-    """A `Summarizer` made of joins, aggregates and windows, on one shuffle of the texts.
+    """A `Summarizer` that runs in the JVM, needs no shuffle and holds one text at a time."""
 
-    A sentence scores the mean frequency, in its own text, of its words that are not stop words.
-    Sentences are taken best first until the next would pass `max_words`, and are returned in
-    text order. A best sentence that is longer than that by itself is cut.
-    """
-
-    stop_words: DataFrame
+    stop_words: frozenset[str]
     max_words: int = 300
 
-    def __call__(self, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-        kept = [name for name in texts.columns if name not in (*keys, "stage", "text")]
-        scored = self._score(self._sentences(texts, keys, kept), keys)
-        best_first = Window.partitionBy(*keys).orderBy(F.desc("score"), "place")
-        running = F.sum("n_words").over(best_first.rowsBetween(Window.unboundedPreceding, 0))
-        chosen = (
-            scored.withColumn("running", running)
-            .where(f"running <= {self.max_words} OR running <=> n_words")
-            .groupBy(*keys, "sentence.row")
-            .agg(F.sort_array(F.collect_list(F.struct("place", "sentence.text"))).alias("chosen"))
-        )
-        summary = F.when(F.col("row._has_text"), F.array_join("chosen.text", " "))
-        return chosen.select(*keys, *(f"row.{name}" for name in kept), summary.alias("summary"))
-
-    def _sentences(self, texts: DataFrame, keys: Sequence[str], kept: Sequence[str]) -> DataFrame:
-        """One row per sentence with words, or one empty row for a text that has none."""
-        parsed = F.filter(
-            F.transform(
-                sentences("text"), lambda s: F.struct(s.alias("text"), words(s).alias("words"))
-            ),
-            lambda sentence: F.array_size(sentence["words"]) > 0,
-        )
-        length = "aggregate(parsed, 0L, (total, sentence) -> total + array_size(sentence.words))"
-        row = F.struct(F.isnotnull("text").alias("_has_text"), *kept)
-        rows = (
-            cluster(texts.select(*keys, row.alias("row"), "text"), *keys)
-            .select(*keys, "row", once(parsed).alias("parsed"))
-            .withColumn("too_long", F.expr(f"{length} > {self.max_words}"))
-            .select(*keys, "row", "too_long", F.posexplode_outer("parsed").alias("place", "s"))
-        )
-        n_words = F.array_size("s.words")
-        cut = F.when(n_words > self.max_words, through_word("s.text", self.max_words))
-        return rows.select(
-            *keys,
-            "place",
-            n_words.alias("n_words"),
-            F.struct("row", trim(cut.otherwise(F.col("s.text"))).alias("text")).alias("sentence"),
-            # A text that fits whole keeps all its sentences, so its words need no counting.
-            F.expr("if(too_long, s.words, array())").alias("words"),
-        )
+    @classmethod
+    def from_table(cls, stop_words: DataFrame, max_words: int = 300) -> "ExtractiveSummarizer":
+        """Take the stop words from the `term` column of a small table."""
+        if not fits_broadcast(stop_words):
+            raise ValueError("this table is too large to be a list of stop words")
+        return cls(frozenset(row.term for row in stop_words.select("term").collect()), max_words)
 
-    def _score(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add each sentence's `score`.
-
-        A sentence travels through the word rows as one extra row without a word, which saves
-        cutting the texts a second time to join the scores back.
-        """
-        place = [*keys, "place", "n_words"]
-        terms = rows.select(
-            *place, "sentence", F.expr("explode(concat(array(NULL), words))").alias("word")
-        ).selectExpr(*place, "if(word IS NULL, sentence, NULL) AS sentence", "lower(word) AS term")
-        stop_words = self.stop_words.select("term", F.lit(True).alias("is_stop_word"))
-        # Leading with a hash lets the sort behind this window compare numbers instead of words.
-        same_term = Window.partitionBy(F.xxhash64(*keys, "term"), *keys, "term")
-        return (
-            lookup_small(terms, stop_words, ["term"], keys)
-            .where("is_stop_word IS NULL")
-            .withColumn("frequency", F.count("term").over(same_term))
-            .groupBy(*place, "sentence")
-            .agg(F.avg("frequency").alias("score"))
-            .groupBy(*place)
-            .agg(F.max("sentence").alias("sentence"), F.max("score").alias("score"))
-        )
+    def __call__(self, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        summary = once(extract("text", self.stop_words, self.max_words))
+        return spread(texts, *keys).withColumn("summary", summary).drop("stage", "text")

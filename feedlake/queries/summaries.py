@@ -32,7 +32,8 @@ def _replies(spark: SparkSession, data: str) -> DataFrame:
 
 
 def _extractive(spark: SparkSession, data: str) -> operators.Summaries:
-    return operators.Summaries(ExtractiveSummarizer(read_input(spark, data, "stop_words")))
+    stop_words = read_input(spark, data, "stop_words")
+    return operators.Summaries(ExtractiveSummarizer.from_table(stop_words))
 
 
 def token_count(spark: SparkSession, data: str) -> DataFrame:

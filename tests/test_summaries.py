@@ -4,6 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from feedlake.functions.extracts import extract
 from feedlake.operators import grouping
 from feedlake.operators.extractive import ExtractiveSummarizer
 from feedlake.operators.grouping import GroupPacker
@@ -12,13 +13,13 @@ from feedlake.settings import SummaryLimits
 from tests import brute_force as plain
 from tests.comparing import assert_same_rows, rows_of
 from tests.fakes import from_expression
-from tests.rows import evaluate, frame
+from tests.rows import check, evaluate, frame
 
 PARTS = "key string, part_no int, text string"
 
 
-def extractive(spark, max_words):
-    return ExtractiveSummarizer(frame(spark, "term string", [("the",)]), max_words)
+def extractive(max_words):
+    return ExtractiveSummarizer(frozenset({"the"}), max_words)
 
 
 def test_sentence_selection(spark):
@@ -29,16 +30,26 @@ def test_sentence_selection(spark):
         " (a a a a a, a) a a. b": "(a a a a a, a",
         "3.5 m.\xa0\r\n... \u2028Yes?! No": "3.5 m. Yes?! No",
         "The. The": "The. The",
+        "The the the the. The. The the": "The the the the. The.",
         "?! …": "",
         "": "",
         None: None,
     }
     texts = frame(spark, "key int, text string", enumerate(cases))
     requests = texts.selectExpr("*", "text AS kept", "'article' AS stage")
-    summaries = extractive(spark, 6)(requests, ["key"])
+    summaries = extractive(6)(requests, ["key"])
     assert {row["kept"]: row["summary"] for row in rows_of(summaries)} == cases
 
 
+@pytest.mark.parametrize("stop_words", [frozenset(), frozenset({"the", "é"})])
+def test_extracts_agree_with_brute_force(spark, stop_words):
+    chance = random.Random(4)
+    pieces = ["the ", "The ", "É ", "rain ", "Rain", "sun ", "7", ". ", "!", "?\xa0", "\n", ", "]
+    texts = ["".join(chance.choices(pieces, k=length)) for length in range(120)]
+    wanted = {text: plain.summarize(text, stop_words, budget=9) for text in texts}
+    check(spark, extract("value", stop_words, 9), wanted)
+
+
 def test_the_route_changes_at_the_context_size(spark):
     sizes = [0, 16_284, 16_285, 16_384, 16_385]
     routes = F.array(
@@ -96,7 +107,7 @@ def test_collapsing_takes_as_many_rounds_as_each_key_needs(spark):
         for key, count in {"fits": 4, "once": 5, "twice": 40}.items()
     }
     parts = [(key, *part) for key, sequence in texts.items() for part in enumerate(sequence)]
-    summaries = Summaries(extractive(spark, 5), limits=SummaryLimits(collapse=20))
+    summaries = Summaries(extractive(5), limits=SummaryLimits(collapse=20))
 
     collapsed = rows_of(summaries.collapsed(frame(spark, PARTS, parts), ["key"]))
 
