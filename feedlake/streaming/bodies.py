@@ -14,7 +14,7 @@ from feedlake.functions.markup import page_text
 from feedlake.functions.urls import is_valid_url
 from feedlake.operators.entries import content_route
 from feedlake.operators.pages import is_good_response
-from feedlake.operators.partitioning import into_files
+from feedlake.operators.partitioning import into_files, spread
 from feedlake.operators.skew import OrderedGroups, lookup_small
 from feedlake.schemas import FEED_ENTRIES, WEB_PAGES
 from feedlake.settings import DEFAULT_RULES, IngestRules
@@ -32,7 +32,7 @@ def timeline_ledger(spark: SparkSession, path: str) -> Table:
     """The table of waiting entries and good responses, in periods as long as a response lasts."""
     schema = (
         "url string, instant timestamp, entry_id bigint, response_id bigint, content string,"
-        " period_no bigint"
+        " increment string, period_no bigint"
     )
     return Table(spark, path, schema, partition_by="period_no")
 
@@ -69,18 +69,15 @@ def fill_bodies(
     responses = (
         pages.read(spark, WEB_PAGES)
         .where(is_good_response())
-        .select(
-            "url",
-            F.col("fetched_at").alias("instant"),
-            "response_id",
-            page_text("html").alias("content"),
-        )
+        .selectExpr("url", "fetched_at AS instant", "response_id", "html")
     )
     events = waiting.unionByName(responses, allowMissingColumns=True)
 
     def step(increment: DataFrame, name: str) -> None:
+        extracted = spread(increment).withColumn("content", page_text("html")).drop("html")
         # Exact copies have no order among themselves, so no range could split them later.
-        ledger.append(into_files(increment.distinct(), "period_no"), name)
+        distinct = extracted.distinct().withColumn("increment", F.lit(name))
+        ledger.append(into_files(distinct, "period_no"), name)
         arrived = ledger.read_loads(name)
         first, last = arrived.agg(F.min("period_no"), F.max("period_no")).first()
         if first is None:
@@ -90,20 +87,21 @@ def fill_bodies(
         # Entries before the increment keep their page; responses there may serve new entries.
         relevant = nearby.where(f"entry_id IS NULL OR period_no >= {first}")
         marked = lookup_small(relevant, touched, ["url"], ["instant"])
-        bodies.upsert(_match(marked.where("touched")), name)
+        affected = marked.where("touched").withColumn("is_new", F.col("increment") == name)
+        bodies.upsert(_match(affected.drop("increment")), name)
 
     return progress.start(events.withColumn("period_no", period_no("instant", _REACH_HOURS)), step)
 
 
 def _match(events: DataFrame) -> DataFrame:
-    """Give each entry the last response before it, if that is recent enough."""
+    """Give entries the last response before them, if recent enough, where either is new."""
     # At equal instants responses come first, since their entry_id is null.
     timeline = OrderedGroups.of(events, ["url"], ["instant", "entry_id", "response_id"])
-    response = F.when(F.isnull("entry_id"), F.struct("instant", "response_id", "content"))
+    response = F.when(F.isnull("entry_id"), F.struct("instant", "response_id", "content", "is_new"))
     matched = F.when(is_recent("page.instant", "instant", _REACH_HOURS), F.col("page"))
     return (
         timeline.with_previous("page", response)
-        .rows.dropna(subset=["entry_id"])
+        .rows.where("entry_id IS NOT NULL AND (is_new OR page.is_new)")
         .select(
             "entry_id",
             F.col("url").alias("link"),

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from feedlake.operators.partitioning import SPLIT_BYTES, input_bytes
+from feedlake.operators.partitioning import input_bytes
 
 Step = Callable[[DataFrame, str], object]
 """Processes an increment. Its name is the same if the increment is replayed, and else unique."""
 
+_FILE_BYTES = 32 * 2**20
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -31,7 +33,7 @@ class Arrivals:
 
 def replay(history: DataFrame, folder: str, increments: int) -> Arrivals:
     """Lay out a stored table as arriving files, so that a streaming job can catch up on it."""
-    files_per_increment = math.ceil(input_bytes(history) / increments / SPLIT_BYTES) or 1
+    files_per_increment = math.ceil(input_bytes(history) / increments / _FILE_BYTES) or 1
     history.repartition(increments * files_per_increment).write.parquet(folder)
     return Arrivals(folder, files_per_increment)
 
