@@ -1,66 +1,35 @@
-"""Connected components by randomized contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
-import itertools
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.operators.skew import lookup
-from feedlake.session import checkpoint, ship_package
-
-# Contraction stops at this many edges, 8 MB of them; one task then finishes without shuffles.
-LAST_STEP_EDGES = 500_000
+from feedlake.operators.skew import lookup_counted, with_aggregates
+from feedlake.session import write_down
 
 
-def connected_components(edges: DataFrame, last_step_edges: int = LAST_STEP_EDGES) -> DataFrame:
-    """Give every `node` of the edges (`a`, `b`) a `component`: the id of one of its members.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give every `node` of the edges (`a`, `b`) a `component`: the smallest node it can reach.
 
-    In each step every node merges into whichever of itself and its neighbours hashes lowest.
-    That removes a constant share of the nodes whatever the graph's shape, so long chains take
-    logarithmically many steps, and the edge list never grows.
+    In each round every node hands first its larger and then its smaller neighbours over to the
+    smallest node it knows, until every component is a star. Long chains halve with each round,
+    the edge list never grows, and a node with very many edges is shared among tasks.
     """
-    merges = []
-    for step in itertools.count():
-        ends = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = checkpoint(ends.distinct())
-        if edges.count() <= last_step_edges:
-            break
-        lower = F.expr(f"if(xxhash64(a, {step}) < xxhash64(b, {step}), a, b)")
-        merged = checkpoint(
-            edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("component"))
+    links = edges.where("a != b").selectExpr("least(a, b) AS low", "greatest(a, b) AS high")
+    while True:
+        links = write_down(links.distinct())
+        nodes = write_down(
+            links.select(F.explode(F.array("low", "high")).alias("node"), "low")
             .groupBy("node")
-            .agg(F.min_by("component", F.xxhash64("component", F.lit(step))).alias("component"))
+            .agg(F.min("low").alias("component"), F.count("*").alias("degree"))
         )
-        merges.append(merged)
-        edges = _relabel(_relabel(edges, "a", merged), "b", merged)
-
-    ship_package(edges.sparkSession)
-    components = edges.coalesce(1).mapInArrow(_union_find, "node bigint, component bigint")
-    for merged in reversed(merges):
-        components = checkpoint(_relabel(merged, "component", components))
-    return components
-
-
-def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace the node in `column` by its component, if it has one."""
-    names = components.select(F.col("node").alias(column), F.col("component").alias("_new"))
-    found = lookup(rows, names, [column], rows.columns)
-    return found.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = node = parents[parent]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-            parents[root(a)] = root(b)
-    nodes = list(parents)
-    columns = [pa.array(nodes, pa.int64()), pa.array(map(root, nodes), pa.int64())]
-    yield pa.record_batch(columns, ["node", "component"])
+        if nodes.where("component < node AND degree > 1").isEmpty():
+            return nodes.drop("degree")
+        known = nodes.withColumnRenamed("node", "low")
+        lowered = write_down(
+            lookup_counted(links, known, ["low"], "degree", ["high"])
+            .selectExpr("component AS low", "high")
+            .distinct()
+        )
+        links = with_aggregates(
+            lowered, ["high"], [F.min("low").alias("lowest")], ["low"]
+        ).selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.binding import ColumnOrName
 from feedlake.operators.partitioning import fits_broadcast
-from feedlake.session import checkpoint
+from feedlake.session import checkpoint, write_down
 
 # A key is split into one share for every ROWS_PER_SHARE rows, up to MAX_SHARES.
 ROWS_PER_SHARE = 1_000
@@ -35,26 +35,47 @@ def per_key(
     salted by their partition and by `spread_by`, so that even exact copies are divided among
     tasks; only the answers for hot keys are repeated.
     """
-    has_key = " AND ".join(f"`{name}` IS NOT NULL" for name in on)
-    keys = (
-        rows.where(has_key)
-        .groupBy(*on)
-        .agg(F.count("*").alias(_N_ROWS))
-        .withColumn(_N_SHARES, F.expr(f"least(ceil({_N_ROWS} / {ROWS_PER_SHARE}), {MAX_SHARES})"))
-    )
-    hot = keys.where(f"{_N_SHARES} > 1").orderBy(F.desc(_N_ROWS), *on).limit(HOT_KEYS)
-    n_shares = F.expr(f"coalesce({_N_SHARES}, if({has_key}, 1, {MAX_SHARES}))")
+    keys = rows.where(_has_key(on)).groupBy(*on).agg(F.count("*").alias(_N_ROWS))
+    return _salted_join(rows, keys, answer(keys), on, _N_ROWS, spread_by).drop(_N_ROWS)
+
+
+def lookup_counted(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], count: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """`lookup` in a table whose column `count` tells already how many rows have each key."""
+    return _salted_join(rows, table, table, on, count, spread_by)
+
+
+def with_aggregates(
+    rows: DataFrame, on: Sequence[str], aggregates: Sequence[Column], spread_by: Sequence[str]
+) -> DataFrame:
+    """Add aggregates over each key's rows, as a window would, but without gathering those rows."""
+    keys = rows.where(_has_key(on)).groupBy(*on).agg(F.count("*").alias(_N_ROWS), *aggregates)
+    return lookup_counted(rows, keys, on, _N_ROWS, spread_by).drop(_N_ROWS)
+
+
+def _has_key(on: Sequence[str]) -> str:
+    return " AND ".join(f"`{name}` IS NOT NULL" for name in on)
+
+
+def _salted_join(
+    rows: DataFrame,
+    keys: DataFrame,
+    answers: DataFrame,
+    on: Sequence[str],
+    count: str,
+    spread_by: Sequence[str],
+) -> DataFrame:
+    n_shares = F.expr(f"least(ceil({count} / {ROWS_PER_SHARE}), {MAX_SHARES})")
+    hot = keys.where(n_shares > 1).select(*on, count).orderBy(F.desc(count), *on).limit(HOT_KEYS)
+    divisor = F.expr(f"coalesce({_N_SHARES}, if({_has_key(on)}, 1, {MAX_SHARES}))")
     salted = (
-        rows.join(F.broadcast(hot.drop(_N_ROWS)), list(on), "left")
-        .withColumn(_SHARE, F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), n_shares))
-        .drop(_N_SHARES)
-    )
-    answers = (
-        answer(keys.drop(_N_ROWS))
-        .withColumn(_SHARE, F.expr(f"explode(sequence(0L, {_N_SHARES} - 1))"))
+        rows.join(F.broadcast(hot.select(*on, n_shares.alias(_N_SHARES))), list(on), "left")
+        .withColumn(_SHARE, F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), divisor))
         .drop(_N_SHARES)
     )
-    return salted.join(answers, [*on, _SHARE], "left").drop(_SHARE)
+    shares = F.explode(F.sequence(F.lit(0).cast("long"), n_shares - 1))
+    return salted.join(answers.withColumn(_SHARE, shares), [*on, _SHARE], "left").drop(_SHARE)
 
 
 def lookup(
@@ -73,6 +94,15 @@ def lookup_small(
     return lookup(rows, table, on, spread_by)
 
 
+def among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key is one of `keys`. If those are few, the others are never shuffled.
+
+    The keys are written down first, so that it is their real size that decides.
+    """
+    stored = write_down(keys.select(*on))
+    return rows.join(F.broadcast(stored) if fits_broadcast(stored) else stored, list(on), "semi")
+
+
 def without_keys(grouped: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of an aggregate by `on` whose key does not occur in `others`.
 

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from feedlake.operators import partitioning, skew
 from feedlake.operators.components import connected_components
-from feedlake.operators.skew import OrderedGroups, lookup, lookup_small, without_keys
+from feedlake.operators.skew import (
+    OrderedGroups,
+    among,
+    lookup,
+    lookup_small,
+    with_aggregates,
+    without_keys,
+)
 from tests import brute_force as plain
 from tests.comparing import assert_same_rows, rows_of
 from tests.expected import group
@@ -50,6 +57,21 @@ def test_a_table_too_large_to_broadcast_is_joined(skewed, names, monkeypatch):
     assert_same_rows(rows_of(found), rows_of(skewed.join(names, "key", "left")))
 
 
+def test_aggregates_reach_every_row_without_gathering_a_hot_key(skewed):
+    added = with_aggregates(skewed, ["key"], [F.max("id").alias("top")], ["id"])
+    found = rows_of(added.withColumn("task", F.spark_partition_id()))
+    wanted = skewed.selectExpr("*", "nvl2(key, max(id) OVER (PARTITION BY key), NULL) AS top")
+    assert_same_rows(found, rows_of(wanted), ignore=["task"])
+    assert len({row["task"] for row in found if row["key"] == 7}) > 2
+
+
+@pytest.mark.parametrize("limit", [0, partitioning.BROADCAST_BYTES])
+def test_among_is_a_semi_join_whatever_the_number_of_keys(skewed, names, monkeypatch, limit):
+    monkeypatch.setattr(partitioning, "BROADCAST_BYTES", limit)
+    found = among(skewed, names.union(names), ["key"])
+    assert_same_rows(rows_of(found), rows_of(skewed.join(names, "key", "semi")))
+
+
 def test_without_keys(skewed, names):
     counts = skewed.groupBy("key").count()
     left = without_keys(counts, names.union(names), ["key"])
@@ -73,15 +95,15 @@ def test_running_values_cross_the_borders_of_tasks(spark):
     assert_same_rows(rows_of(found.rows), rows_of(wanted))
 
 
-@pytest.mark.parametrize("last_step_edges", [20, 10_000])
-def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, last_step_edges):
+def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     chance = random.Random(5)
     edges = set(itertools.pairwise(range(150)))
     edges |= {(2**40, 2**40 + leaf) for leaf in range(1, 60)}
+    edges |= {(-1, -leaf) for leaf in range(2, 60)}
     edges |= {tuple(chance.sample(range(500, 600), 2)) for _ in range(60)}
     given = frame(spark, "a bigint, b bigint", [*edges, (1, 0), (3, 3)])
 
-    found = rows_of(connected_components(given, last_step_edges))
+    found = rows_of(connected_components(given))
 
     nodes = set(itertools.chain(*edges))
     wanted = plain.components(nodes, lambda a, b: (a, b) in edges or (b, a) in edges)
@@ -89,3 +111,4 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, last_step_e
     assert sorted(sorted(row["node"] for row in rows) for rows in members) == sorted(
         map(sorted, wanted)
     )
+    assert all(rows[0]["component"] == min(row["node"] for row in rows) for rows in members)
