@@ -128,6 +128,7 @@ def _automaton() -> ahocorasick.Automaton:
         ("account", "acct", "passport", "ssn"): [_account],
         ("access_key", "api_key", "apikey", "passwd", "password", "secret", "token"): [_secret],
         ("bearer ",): [_bearer],
+        ("akia", "ghp_", "github_pat_", "glpat-", "sk_live_", "xoxb-"): [_issued_key],
     }
     automaton = ahocorasick.Automaton()
     for words, parsers in anchors.items():
@@ -286,3 +287,10 @@ def _bearer(text: str, anchor: _Anchor) -> _Reading:
     end = _forward(text, anchor.end, _SECRET)
     valid = end - anchor.end >= 16 and bool(_digits(text[anchor.end : end]))
     return _reading("secret", anchor.end, end, valid)
+
+
+def _issued_key(text: str, anchor: _Anchor) -> _Reading:
+    """An access key that begins with its issuer's well-known prefix."""
+    end = _forward(text, anchor.end, _DOMAIN | {"_"})
+    starts_word = text[max(anchor.start - 1, 0) : anchor.start] not in _ALPHANUMERIC
+    return _reading("secret", anchor.start, end, starts_word and end - anchor.end >= 16)
