@@ -5,6 +5,7 @@ those bits, and what a rule costs or a new policy would change follows from bitw
 over the ledger. The rules are in the manner of Rae et al. (2021). All of this runs in the JVM.
 """
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,7 +17,8 @@ from feedlake.functions.binding import let
 from feedlake.functions.text import literal_pattern
 from feedlake.llm.columns import bring_back, set_aside
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, white space is the space and the characters from tab to carriage return.
+_WORD = r"\S+"
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 5
 
@@ -150,7 +152,6 @@ def _measure(text: Column, words: Column, lines: Column, insults: Sequence[str])
         return F.length(F.concat_ws("", F.regexp_extract_all(text, F.lit(f"{pattern}+"), 0)))
 
     word_chars = F.length(F.concat_ws("", words))
-    insult = "|".join(map(literal_pattern, insults)) or "(?!)"
     measures = {
         "n_words": F.array_size(words),
         "word_chars": word_chars,
@@ -158,21 +159,34 @@ def _measure(text: Column, words: Column, lines: Column, insults: Sequence[str])
         "n_dup_lines": F.array_size(lines) - F.array_size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeated_windows(words),
         "n_lines": F.array_size(lines),
-        "n_letters": word_chars - characters(r"[^a-z\x20\x09-\x0D\p{L}\p{M}]"),
+        "n_letters": word_chars - characters(r"[^a-z\s\p{L}\p{M}]"),
         "n_capitals": characters(r"\p{Lu}"),
         "n_stutters": F.array_size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
-        "n_insults": F.regexp_count(text, F.lit(rf"(?iu)(?<!\p{{L}})(?:{insult})s?(?!\p{{L}})")),
+        "n_insults": F.regexp_count(text, F.lit(_any_word(insults))),
     }
     return F.struct(*(value.cast("long").alias(name) for name, value in measures.items()))
 
 
+def _any_word(words: Sequence[str]) -> str:
+    """A pattern for the words and their plurals in any case, which branches on the first letter."""
+    branches = (
+        f"{literal_pattern(initial)}(?:{'|'.join(literal_pattern(word[1:]) for word in group)})"
+        for initial, group in itertools.groupby(sorted(words), lambda word: word[:1])
+    )
+    flags = "i" if all(map(str.isascii, words)) else "iu"
+    return rf"(?{flags})(?<!\p{{L}})(?:{'|'.join(branches) or '(?!)'})s?(?!\p{{L}})"
+
+
 def _words_in_repeated_windows(words: Column) -> Column:
     """How many words lie in a window of five that the text has more than once."""
     n_windows = F.array_size(words) - (_WINDOW_WORDS - 1)
     starts = F.sequence(F.lit(0), n_windows - 1)
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(words, start + i) for i in range(_WINDOW_WORDS)))
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + i) for i in range(_WINDOW_WORDS)]
+
+    def placed(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(item: Column, i: Column) -> Column:
@@ -186,10 +200,7 @@ def _words_in_repeated_windows(words: Column) -> Column:
         )
         return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, i: F.struct(w.alias("text"), i.alias("start")))
-        by_sorting = let(let(F.sort_array(placed), repeated_starts), covered)
-        # Most texts repeat no window, which a hash set shows at less cost than the sort.
-        return F.when(F.array_size(F.array_distinct(windows)) < n_windows, by_sorting).otherwise(0)
-
-    return F.when(n_windows > 1, let(F.transform(starts, window), count)).otherwise(0)
+    # Most texts repeat no window, which distinct hashes prove at less cost than the sort.
+    hashes = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(*window(start))))
+    by_sorting = let(let(F.sort_array(F.transform(starts, placed)), repeated_starts), covered)
+    return F.when((n_windows > 1) & (F.array_size(hashes) < n_windows), by_sorting).otherwise(0)
