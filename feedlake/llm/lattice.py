@@ -22,15 +22,22 @@ from feedlake.llm.batches import ranges
 from feedlake.llm.vocabulary import Ragged, Vocabulary
 
 # How many symbols are indexed at once, and for how many pairs a worker keeps its verdict.
-INDEX_SYMBOLS = 2**16
-_REMEMBERED_PAIRS = 2**18
+INDEX_SYMBOLS = 2**17
+_REMEMBERED_PAIRS = 2**20
+
+# Edges become Python numbers this many at a time.
+_EDGES_AT_ONCE = 2**12
 
 # Big-endian, so that rows of ids compare as byte strings do.
 _ID = np.dtype(">u4")
 
 
 class Lattice:
-    """Segments sequences of character ids into the pieces of one vocabulary."""
+    """Segments sequences of character ids into the pieces of one vocabulary.
+
+    A beginning that a sequence shares with the one before it is relaxed only once, so sorted
+    sequences take the least time.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._merges, self._gap = vocabulary.merges, vocabulary.none
@@ -47,24 +54,35 @@ class Lattice:
             for fill in (0, self._gap)
         )
         self._history = cache(self._history)
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._may_follow)
+        self._verdicts: list[dict[int, bool]] = [{} for _ in range(self._gap + 1)]
 
     def __call__(self, sequences: Ragged) -> Ragged:
         text = np.insert(sequences.ids, sequences.offsets[1:], self._gap)
-        ending, reached, may_follow = [self._gap] * (len(text) + 1), 0, self._may_follow
-        for first in range(0, len(text), INDEX_SYMBOLS):
-            for start, end, piece in self._edges(text, first):
-                if end > reached and may_follow(ending[start], piece):
-                    ending[end], reached = piece, end
-        path = []
-        while reached:
-            path.append(ending[reached])
-            reached -= len(self._spellings[path[-1]])
+        twins = _twins(text, np.diff(sequences.offsets) + 1)
+        ending, at, path = np.array(self._relax(text, twins))[twins].tolist(), len(text), []
+        while at:
+            path.append(ending[at])
+            at -= len(self._spellings[ending[at]])
         pieces = np.array(path[::-1], np.int32)
         gaps = np.flatnonzero(pieces == self._gap)
         return Ragged(pieces[pieces != self._gap], np.append(0, gaps - np.arange(len(gaps))))
 
-    def _edges(self, text: np.ndarray, first: int) -> Iterator[tuple[int, int, int]]:
+    def _relax(self, text: np.ndarray, twins: np.ndarray) -> list[int]:
+        """For each position that is its own twin, the last piece of the encoding up to there."""
+        ending, reached, verdicts = [self._gap] * (len(text) + 1), 0, self._verdicts
+        for first in range(0, len(text), INDEX_SYMBOLS):
+            if sum(map(len, verdicts)) > _REMEMBERED_PAIRS:
+                verdicts[:] = [{} for _ in verdicts]
+            for start, end, piece in self._edges(text, twins, first):
+                if end > reached:
+                    left = ending[start]
+                    if (fits := verdicts[left].get(piece)) is None:
+                        fits = verdicts[left][piece] = self._may_follow(left, piece)
+                    if fits:
+                        ending[end], reached = piece, end
+        return ending
+
+    def _edges(self, text: np.ndarray, twins: np.ndarray, first: int) -> Iterator[tuple[int, ...]]:
         """Start, end and piece of the matches in one stretch, by their end and longest first."""
         origin = max(first - self._depth, 0)
         stretch = text[origin : first + INDEX_SYMBOLS]
@@ -75,9 +93,11 @@ class Lattice:
         counts = np.searchsorted(index, self._highest, "right") - low
         starts = suffixes[ranges(low, counts)] + origin
         ends = starts + np.repeat(self._lengths, counts)
-        order = np.argsort(ends << 32 | starts)
-        columns = starts, ends, np.repeat(self._pieces, counts)
-        return zip(*(column[order].tolist() for column in columns), strict=True)
+        needed = np.flatnonzero(twins[ends] == ends)
+        order = needed[np.argsort(ends[needed] << 32 | starts[needed])]
+        edges = np.stack([twins[starts], ends, np.repeat(self._pieces, counts)], dtype=np.int32)
+        runs = np.split(order, range(_EDGES_AT_ONCE, len(order), _EDGES_AT_ONCE))
+        return itertools.chain.from_iterable(zip(*edges[:, run].tolist()) for run in runs)
 
     def _history(self, piece: int) -> list[tuple[float, int, int]]:
         """How a piece's text merges: each step's rank, and the outermost symbols before it.
@@ -125,5 +145,17 @@ def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
         ranks[order] = np.cumsum(np.diff(keys[order], prepend=0) != 0)
 
 
+def _twins(text: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each position, the same one in the first of the neighbours that are alike up to there."""
+    places, depths = np.arange(len(text)), ranges(np.zeros_like(lengths), lengths)
+    back = np.repeat(np.append(0, lengths)[:-1], lengths)
+    differs = (back == 0) | (text != text[places - back])
+    own = np.maximum.accumulate(np.where(differs, places, 0)) >= places - depths
+    by_depth = np.argsort(depths, kind="stable")
+    twins = np.zeros(len(text) + 1, np.int64)
+    twins[by_depth + 1] = by_depth[np.maximum.accumulate(np.where(own[by_depth], places, 0))] + 1
+    return twins
+
+
 def _strings(rows: np.ndarray) -> np.ndarray:
     return rows.view(f"S{rows.itemsize * rows.shape[1]}").ravel()

@@ -109,7 +109,9 @@ class _Memo:
 
 
 def _match(vocabulary: Vocabulary, pre_tokens: pa.Array) -> pa.ListArray:
-    return lists_of(*lattice_of(vocabulary)(vocabulary.symbols(pre_tokens)))
+    order = pc.sort_indices(pre_tokens).to_numpy()
+    pieces = lattice_of(vocabulary)(vocabulary.symbols(pre_tokens.take(order)))
+    return lists_of(*pieces).take(np.argsort(order))
 
 
 def _merge(vocabulary: Vocabulary, pre_tokens: pa.Array) -> pa.ListArray:
