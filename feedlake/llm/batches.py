@@ -30,8 +30,8 @@ def map_texts(text: ColumnOrName, start: Callable[[], Kernel], returns: str) ->
         for texts in batches:
             starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
             cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
-            slices = itertools.pairwise([0, *cuts.tolist(), len(texts)])
-            yield pa.concat_arrays([kernel(texts[first:last]) for first, last in slices])
+            for first, last in itertools.pairwise([0, *cuts.tolist(), len(texts)]):
+                yield kernel(texts[first:last])
 
     ship_package(SparkSession.active())
     return F.arrow_udf(apply, returns)(F.make_valid_utf8(text))

@@ -138,14 +138,9 @@ def personal_data(spark: SparkSession, data: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, data: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    tokenizer = load_tokenizer()
-    encoded = read_corpus(spark, data).withColumn("token_ids", once(tokenizer.encode("text")))
-    return encoded.select(
-        "doc_id",
-        F.array_size("token_ids").cast("long").alias("n_tokens"),
-        (tokenizer.decode("token_ids") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-        "token_ids",
-    )
+    checked = load_tokenizer().encode_checked("text")
+    encoded = read_corpus(spark, data).withColumn("checked", checked).select("doc_id", "checked.*")
+    return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("long"))
 
 
 def predicted_languages(spark: SparkSession, data: str) -> DataFrame:

@@ -55,6 +55,14 @@ class SentencePieces:
         """The text's ids as an `array<int>`, which is empty for a null or empty text."""
         return map_texts(text, lambda: _Memo(self.model, _match).encode, "array<int>")
 
+    def encode_checked(self, text: ColumnOrName) -> Column:
+        """A struct of the `token_ids`, and of `round_trip`: whether they decode to the text.
+
+        This takes half the Python workers that `encode` and `decode` side by side would.
+        """
+        returns = "struct<token_ids: array<int>, round_trip: boolean>"
+        return map_texts(text, lambda: _Memo(self.model, _match).encode_checked, returns)
+
     def count(self, text: ColumnOrName) -> Column:
         """The text's number of tokens, which is 0 for a null or empty text."""
         return map_texts(text, lambda: _Memo(self.model, _merge).count, "bigint")
@@ -90,6 +98,11 @@ class _Memo:
         pieces = self._pieces.take(numbers)
         return lists_of(pieces.flatten(), list_offsets(pieces)[offsets])
 
+    def encode_checked(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        same = pc.equal(self._vocabulary.decode(ids), texts.cast(pa.binary()).fill_null(b""))
+        return pa.StructArray.from_arrays([ids, same], ["token_ids", "round_trip"])
+
     def count(self, texts: pa.Array) -> pa.Array:
         numbers, offsets = self._look_up(texts)
         survivors = pc.list_value_length(self._pieces).to_numpy()

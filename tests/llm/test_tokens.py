@@ -63,6 +63,8 @@ def test_counts_equal_the_librarys(spark, tokenizer, library, hard_texts):
 def test_decoding_gives_the_text_back(spark, tokenizer, hard_texts):
     found = evaluate(spark, tokenizer.decode(tokenizer.encode("value")), hard_texts)
     assert found == [(text or "").replace("\u2581", " ") for text in hard_texts]
+    checked = evaluate(spark, tokenizer.encode_checked("value"), [None, " a  b", "a\u2581b"])
+    assert [row["round_trip"] for row in checked] == [True, True, False]
 
 
 def test_any_ids_decode(spark, tokenizer, library):
