@@ -1,31 +1,38 @@
 """The archive's main themes, by k-means over the directions of article vectors.
 
 A single k-means run often merges two themes and splits a third, and restarts over all articles
-are dear. So one pass first condenses the articles into a fixed number of cells, and the restarts
-run on the cells' means. The best of them starts Lloyd's iteration over all articles, which then
-needs only a few passes. No step depends on how the rows are partitioned.
+are dear. So, as in k-means|| (Bahmani et al., 2012), a few passes draw pivots from the articles,
+favouring those far from earlier pivots, and the restarts run on the means of the pivots' cells.
+The best of them starts Lloyd's iteration over all articles, which goes on until it has settled.
+No step depends on how the rows are partitioned.
 """
 
+import itertools
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions import vectors
-from feedlake.functions.binding import let
+from feedlake.functions.binding import let, once
 from feedlake.session import checkpoint
 from feedlake.settings import VECTOR_SIZE
 from feedlake.sources.table import Table
 
 THEMES = 12
 
-# Articles are condensed by their sides of this many random hyperplanes, into at most 2,048 cells.
-_HYPERPLANES = 11
+# Pivots are drawn in this many passes, each of which takes this many for every theme.
+_PIVOT_PASSES = 4
+_PIVOTS_PER_THEME = 3
 _RESTARTS = 20
+_RESTART_PASSES = 100
 _SEED = 1
 
 # Iteration ends when at most this share of the articles changes its theme.
 _SETTLED_SHARE = 0.005
-_MAX_PASSES = 100
+
+# Unit vectors whose squared distance is below this differ by rounding only.
+_SAME_POINT = 1e-12
 
 
 def centre_table(spark: SparkSession, path: str) -> Table:
@@ -49,25 +56,28 @@ def find_themes(
     )
     summary = F.count("*").alias("n_members"), vectors.vector_mean("unit", size).alias("centre")
     chance = np.random.default_rng(_SEED)
-    sides = F.transform(
-        vectors.project("unit", chance.normal(size=(_HYPERPLANES, size))), lambda x: x > 0
-    )
-    cells = sorted(units.groupBy(sides).agg(*summary).collect())
+    pivots = np.zeros((0, size))
+    for number in range(_PIVOT_PASSES):
+        pivots = _with_far_points(units, pivots, _PIVOTS_PER_THEME * count, number)
     centres = np.zeros((1, size))
-    if cells:
+    if len(pivots):
+        cells = sorted(units.groupBy(_nearest(pivots)).agg(*summary).collect())
         _, weights, means = map(np.array, zip(*cells, strict=True))
         trials = (_weighted_kmeans(means, weights, count, chance) for _ in range(_RESTARTS))
         _, centres = min(trials, key=lambda trial: trial[0])
 
     before = F.lit(-1)
-    for _ in range(_MAX_PASSES):
+    for number in itertools.count(_PIVOT_PASSES):
         theme = _nearest(centres)
         assigned = units.withColumn("theme_no", theme)
         moved = F.count_if(F.col("theme_no") != before).alias("n_moved")
         themes = sorted(assigned.groupBy("theme_no").agg(*summary, moved).collect())
-        if sum(t.n_moved for t in themes) <= _SETTLED_SHARE * sum(t.n_members for t in themes):
+        before, centres = theme, np.reshape([t.centre for t in themes], (-1, size))
+        if len(themes) < count:
+            centres = _with_far_points(units, centres, count - len(themes), number)
+        n_moved, n_articles = sum(t.n_moved for t in themes), sum(t.n_members for t in themes)
+        if len(centres) == len(themes) and n_moved <= _SETTLED_SHARE * n_articles:
             break
-        before, centres = theme, np.array([t.centre for t in themes])
 
     stored.replace(assigned.groupBy("theme_no").agg(*summary))
     # There are at most `count` centres.
@@ -79,11 +89,28 @@ def find_themes(
     )
 
 
+def _closeness(centres: np.ndarray) -> Column:
+    """For each centre, half of one less its squared distance from a row's `unit` vector."""
+    halves = vectors.literal((centres**2).sum(axis=1) / 2)
+    return F.zip_with(vectors.project("unit", centres), halves, lambda dot, half: dot - half)
+
+
 def _nearest(centres: np.ndarray) -> Column:
     """The number of the centre that is closest to a row's `unit` vector."""
-    halves = vectors.literal((centres**2).sum(axis=1) / 2)
-    closeness = F.zip_with(vectors.project("unit", centres), halves, lambda dot, half: dot - half)
-    return let(closeness, lambda c: F.array_position(c, F.array_max(c)) - 1).cast("int")
+    return let(_closeness(centres), lambda c: F.array_position(c, F.array_max(c)) - 1).cast("int")
+
+
+def _with_far_points(units: DataFrame, points: np.ndarray, count: int, seed: int) -> np.ndarray:
+    """Add up to `count` new unit vectors, drawn in proportion to their squared distance."""
+    gap = 1 - 2 * F.array_max(_closeness(points)) if len(points) else F.lit(1.0)
+    chance = F.xxhash64("table_id", F.lit(seed)) / 2.0**64 + 0.5
+    drawn = (
+        units.withColumn("gap", once(gap))
+        .where(F.col("gap") > _SAME_POINT)
+        .orderBy(-F.log(chance) / F.col("gap"), "table_id")
+        .limit(count)
+    )
+    return np.vstack([points, *sorted({tuple(row.unit) for row in drawn.collect()})])
 
 
 def _weighted_kmeans(
@@ -99,7 +126,7 @@ def _weighted_kmeans(
     while len(centres) < count and pull.any():
         centres = np.vstack([centres, chance.choice(points, p=pull / pull.sum())])
         pull = weights * squared_distances(centres).min(axis=1)
-    for _ in range(_MAX_PASSES):
+    for _ in range(_RESTART_PASSES):
         nearest = squared_distances(centres).argmin(axis=1)
         shares = (nearest == np.unique(nearest)[:, None]) * weights
         previous, centres = centres, shares @ points / shares.sum(axis=1, keepdims=True)

@@ -120,6 +120,10 @@ def _kmeans_cost(points, count, seed):
 def theme_clusters(rows, expected):
     encoded = expected.sql(annotations_sql.ARTICLE_VECTORS)
     vectors = {row["table_id"]: row["vector"] for row in encoded if any(row["vector"] or ())}
+    assert_tight_themes(rows, vectors)
+
+
+def assert_tight_themes(rows, vectors):
     assert sorted(row["table_id"] for row in rows) == sorted(vectors)
     if not rows:
         return
@@ -129,6 +133,7 @@ def theme_clusters(rows, expected):
         [row["theme_no"] for row in rows], return_inverse=True, return_counts=True
     )
     assert set(themes) <= set(range(12))
+    assert len(themes) == min(12, len(np.unique(points.round(6), axis=0)))
     centres = np.array([points[own == theme].mean(axis=0) for theme in range(len(themes))])
     squares = _squared_distances(points, centres)
     distances = np.array([row["distance"] for row in rows])
