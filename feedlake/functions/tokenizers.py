@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.binding import ColumnOrName, let, reusable
 from feedlake.functions.packing import pack, pieces_of
-from feedlake.functions.text import BLANK_LINE, literal_pattern, trim, word_count
+from feedlake.functions.text import BLANK_LINE, has_words, literal_pattern, trim, word_count
 
 # Where an oversized chunk is cut, from coarse to fine: before line feeds, before spaces, anywhere.
 FINER_CUTS = ("(?=\n)", "(?= )", "")
@@ -26,6 +26,9 @@ class Tokenizer(Protocol):
         tokens. Chunks are trimmed and never empty; only white space is lost.
         """
 
+    def count_chunks(self, text: ColumnOrName, limit: int, overlap: int) -> Column:
+        """The number of `chunks`."""
+
 
 def _chunk(text: Column, n_tokens: Column) -> Column:
     return F.struct(text.alias("text"), n_tokens.alias("n_tokens"))
@@ -86,5 +89,11 @@ class WordTokenizer:
 
         return F.flatten(F.transform(self.paragraph_chunks(text, limit), within_limit))
 
+    def count_chunks(self, text: ColumnOrName, limit: int, overlap: int) -> Column:
+        # A text within the limit is one chunk, or none if it is blank; no chunk has to be built.
+        whole = F.coalesce(trim(text) != "", F.lit(False)).cast("int")
+        cut = F.array_size(self.chunks(text, limit, overlap))
+        return F.when(has_words(text, limit + 1), cut).otherwise(whole)
+
 
 WORDS = WordTokenizer()
