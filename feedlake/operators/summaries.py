@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.binding import once
-from feedlake.functions.text import has_words
+from feedlake.functions.text import BLANK_LINE, has_words
 from feedlake.functions.tokenizers import WORDS, Tokenizer
 from feedlake.operators.chunking import chunk_rows, join_whole, whole_text
 from feedlake.operators.grouping import GroupPacker
+from feedlake.operators.skew import OrderedGroups, lookup
 from feedlake.session import write_down
 from feedlake.settings import DEFAULT_LIMITS, SummaryLimits
 
@@ -81,29 +82,55 @@ class Summaries:
         """Per key, one `summary` of all its parts, and the `n_rounds` that `collapsed` took."""
         return self.summarizer(self._final_requests(parts, keys), keys)
 
+    def joined(self, texts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """Per key, the `summary` of its `text`s, taken in `order` as the paragraphs of one article.
+
+        The texts are put together only where they fit one call. Otherwise their paragraphs are
+        packed into chunks across tasks, so a key may have any number of them.
+        """
+        pieces = F.array_remove(F.split(F.coalesce("text", F.lit("")), BLANK_LINE), "")
+        paragraphs = texts.select(*keys, *order, F.posexplode_outer(pieces).alias("_place", "text"))
+        parts = write_down(
+            self._measured(_numbered(paragraphs.fillna("", "text"), keys, [*order, "_place"]))
+        )
+        route = summary_route(F.sum("n_tokens"), self.limits).alias("route")
+        routed = write_down(lookup(parts, parts.groupBy(*keys).agg(route), keys, ["part_no"]))
+        short = routed.where("route = 'stuff'").groupBy(*keys)
+        whole = short.agg(whole_text("part_no").alias("text")).withColumn("stage", F.lit("article"))
+        long = routed.where("route != 'stuff'")
+        if long.isEmpty():
+            return self.summarizer(whole, keys)
+        partial = self._summarize_parts(self._chunked(long, keys), keys, "map")
+        merged = self._final_requests(partial, keys).drop("n_rounds")
+        return self.summarizer(whole.unionByName(merged), keys)
+
     def collapsed(self, parts: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Shrink each key's parts to fit one call: `n_rounds`, `n_parts`, `n_tokens` and `text`.
 
         Parts have a `part_no` from 0 and a `text`. In a round, the parts of every key that is
         over the limit are packed into groups, and each group is replaced by its summary. All
-        keys share the rounds. The text is null if a part failed or the summarizer stopped
-        shrinking its input.
+        keys share the rounds. The text is null if a part failed or a round did not shrink
+        that key's parts.
         """
         packer = GroupPacker(keys, self.limits.collapse)
-        finished, tokens_before = [], math.inf
+        finished, before = [], None
         for n_rounds in itertools.count():
             # Written down because they are read several times, and a model call must not repeat.
-            measured = parts.withColumn("n_tokens", once(self.tokenizer.count("text")))
-            blocks = write_down(packer.blocks(measured))
-            totals = packer.totals(blocks).selectExpr("sum(total)", "coalesce(max(last_block), 0)")
-            tokens, last_block = totals.first()
-            marked = packer.marked(blocks, last_block).withColumn("n_rounds", F.lit(n_rounds))
-            if tokens is None or tokens >= tokens_before:
+            blocks = write_down(packer.blocks(self._measured(parts)))
+            totals = packer.totals(blocks)
+            last_block = totals.agg(F.max("last_block")).first()[0]
+            marked = packer.marked(blocks, last_block or 0).withColumn("n_rounds", F.lit(n_rounds))
+            if last_block is None:
                 finished.append(marked)
                 break
-            finished.append(marked.where("last_block IS NULL"))
-            parts = self._summarize_parts(packer.groups(marked, last_block), keys, "reduce")
-            tokens_before = tokens
+            done = F.isnull("last_block")
+            if before is not None:
+                stuck = totals.join(before, list(keys)).selectExpr(*keys, "total >= was AS _stuck")
+                marked, done = lookup(marked, stuck, keys, ["block"]), done | F.col("_stuck")
+            finished.append(marked.where(done).drop("_stuck"))
+            groups = packer.groups(marked.where(~done), last_block)
+            parts = self._summarize_parts(groups, keys, "reduce")
+            before = totals.selectExpr(*keys, "total AS was")
         fitting_text = F.when(F.isnull("last_block"), join_whole(F.col("parts.text")))
         return (
             reduce(DataFrame.unionByName, finished)
@@ -116,6 +143,25 @@ class Summaries:
             )
         )
 
+    def _measured(self, parts: DataFrame) -> DataFrame:
+        return parts.withColumn("n_tokens", once(self.tokenizer.count("text")))
+
+    def _chunked(self, paragraphs: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each key's measured paragraphs as the chunks that one text of them all would have."""
+        packer = GroupPacker(keys, self.limits.chunk)
+        blocks = write_down(packer.blocks(paragraphs))
+        last_block = packer.totals(blocks).agg(F.max("last_block")).first()[0] or 0
+        marked = packer.marked(blocks, last_block)
+        single = (
+            marked.where("last_block IS NULL")
+            .withColumn("text", join_whole(F.col("parts.text")))
+            .groupBy(*keys)
+            .agg(F.lit(0).alias("part_no"), whole_text("block").alias("text"))
+        )
+        packed = write_down(packer.groups(marked, last_block).unionByName(single))
+        cut = self.tokenizer.chunks("text", self.limits.chunk, self.limits.overlap)
+        return _numbered(chunk_rows(packed, cut, [*keys, "part_no"]), keys, ["part_no", "chunk_no"])
+
     def _checked(self, articles: DataFrame, text: str) -> DataFrame:
         return articles.withColumn(_LONG_ENOUGH, once(has_words(text, self.limits.min_words)))
 
@@ -140,6 +186,11 @@ class Summaries:
         return requests.select("_article.*", "n_mapped", "n_rounds", "stage", "text")
 
 
+def _numbered(texts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    counted = OrderedGroups.of(texts, keys, order).with_running_sum("_count", F.lit(1)).rows
+    return counted.selectExpr(*keys, "_count - 1 AS part_no", "text")
+
+
 def _article_requests(checked: DataFrame, text: str) -> DataFrame:
     """A request per article. One that is too short gets a null text, and so a null summary."""
     kept = [name for name in checked.columns if name != text]

@@ -138,3 +138,38 @@ def test_a_failed_chunk_fails_its_article_instead_of_leaving_a_gap(spark):
         ("map_reduce", "ok", "reduce:map:a"),
         ("map_reduce", "failed", None),
     ]
+
+
+def test_a_key_that_needs_two_rounds_finishes_beside_one_that_grows(spark):
+    parts = [("healthy", number, "a b c") for number in range(8)] + [("growing", 0, "a b c d e")]
+    summarizer = from_expression("if(key = 'growing', repeat('x ', 1000), 'x')")
+    summaries = Summaries(summarizer, limits=SummaryLimits(collapse=4))
+    collapsed = rows_of(summaries.collapsed(frame(spark, PARTS, parts), ["key"]))
+    assert {row["key"]: (row["n_rounds"], row["text"]) for row in collapsed} == {
+        "healthy": (2, "x\n\nx"),
+        "growing": (1, None),
+    }
+
+
+def test_many_texts_are_summarized_as_if_they_were_one(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "BLOCK_PARTS", 100)
+    chance = random.Random(5)
+    pieces = ["the ", "rain ", "sun ", "wind. ", "fog ", "hail! ", "snow ", "\n", "\n\n"]
+    texts = {
+        key: ["".join(chance.choices(pieces, k=30)) for _ in range(count)]
+        for key, count in {"short": 2, "long": 50}.items()
+    } | {"blank": [""]}
+    parts = [(key, *part) for key, sequence in texts.items() for part in enumerate(sequence)]
+    limits = SummaryLimits(100, chunk=15, overlap=2, collapse=1_000, min_words=1)
+
+    found = Summaries(extractive(9), limits=limits).joined(
+        frame(spark, PARTS, parts), ["key"], ["part_no"]
+    )
+
+    short, long = ("\n\n".join(texts[key]) for key in ("short", "long"))
+    partial = [plain.summarize(c, {"the"}, 9) for c in plain.chunks(long, limit=15, overlap=2)]
+    assert dict(found.collect()) == {
+        "short": plain.summarize(short, {"the"}, 9),
+        "long": plain.merge(partial, {"the"}, 1_000, 9)[0],
+        "blank": "",
+    }
