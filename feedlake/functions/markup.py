@@ -27,7 +27,9 @@ def _only_tags(html: ColumnOrName, kept: str) -> Column:
     linear, since no search for a closing mark is ever repeated.
     """
     tag = rf"(?!(?:{kept}){_NAME_END}){_TAG_INSIDE}>|{_TAG_INSIDE}\z"
-    return F.regexp_replace(html, f"(?is)<(?:{_COMMENT}|{_SCRIPT_OR_STYLE}|{tag})", "")
+    # A '<' that is text must not become a tag once the tag behind it is gone.
+    escaped = F.regexp_replace(html, "<(?=/?<)", "&lt;")
+    return F.regexp_replace(escaped, f"(?is)<(?:{_COMMENT}|{_SCRIPT_OR_STYLE}|{tag})", "")
 
 
 def _raw_paragraphs(html: ColumnOrName) -> Column:
@@ -72,7 +74,12 @@ def page_title(html: ColumnOrName, url: ColumnOrName, forum_markers: Sequence[st
 
     A forum's title element names the forum, so there all h1 headings are joined instead.
     """
+    return title_of(html, contains_any(url, forum_markers))
+
+
+def title_of(html: ColumnOrName, on_forum: Column) -> Column:
+    """`page_title` for a page that is known to be on a forum, or not to be."""
     headings = F.array(F.array_join(_raw_elements(html, "h1"), ""))
     titles = F.slice(_raw_elements(html, "title"), 1, 1)
-    chosen = F.when(contains_any(url, forum_markers), headings).otherwise(titles)
+    chosen = F.when(on_forum, headings).otherwise(titles)
     return F.get(F.transform(chosen, decode_entities), 0)

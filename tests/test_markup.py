@@ -24,6 +24,7 @@ def test_page_text(spark):
         "<p>a</link>b</li>c": "ab",
         "<p>a<script>cut off": "a",
         "<p>a<img src='cut off": "a",
+        "<p>a <<b>p> b <<!-- -->/p> c</p>": "a <p> b </p> c",
         "plain text": "",
         None: None,
     }
