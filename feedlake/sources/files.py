@@ -1,6 +1,8 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 import re
+import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +41,24 @@ def read(spark: SparkSession, path: str) -> bytes | None:
         return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def publish(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file in one step, so that no reader sees it half written."""
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    write(spark, draft, content)
+    system, location = _locate(spark, draft)
+    system.rename(location, _locate(spark, path)[1])
+
+
+def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The URI and modification time, in milliseconds, of each visible file of zero bytes."""
+    system, location = _locate(spark, folder)
+    for status in system.listStatus(location):
+        path = status.getPath()
+        if path.getName().startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            yield from empty_files(spark, path.toString())
+        elif not status.getLen():
+            yield path.toUri().toString(), status.getModificationTime()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlake.schemas import INPUT_TABLES
+from feedlake.sources import files
 from feedlake.sources.table import Table
 
 
@@ -29,14 +30,18 @@ def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Saved feeds, one UTF-8 file per download, as a table of feed documents.
 
     Each file lies in a folder named by its percent-encoded feed url, and was last modified
-    when it was fetched. Spark skips files of zero bytes.
+    when it was fetched. A file of zero bytes, which Spark's readers skip, gives an empty `xml`.
     """
-    saved = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    filled = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_modification_time AS fetched_at", "value"
+    )
+    empty = spark.createDataFrame(list(files.empty_files(spark, folder)), "path string, at bigint")
+    saved = filled.union(empty.selectExpr("path", "timestamp_millis(at)", "''"))
     # The path is a URI, in which the folder's name is percent-encoded once more.
-    name = F.url_decode(F.regexp_extract("_metadata.file_path", "([^/]*)/[^/]*$", 1))
+    name = F.url_decode(F.regexp_extract("path", "([^/]*)/[^/]*$", 1))
     return saved.select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("fetch_id"),
+        F.xxhash64("path", "fetched_at").alias("fetch_id"),
         F.coalesce(F.try_url_decode(name), name).alias("feed_url"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        "fetched_at",
         F.col("value").alias("xml"),
     )

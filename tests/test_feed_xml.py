@@ -95,3 +95,12 @@ def test_a_folder_of_saved_feeds(spark, tmp_path):
         (feed_url, NOON, "Title 1"),
         (feed_url, NOON, "Café"),
     ]
+
+
+def test_a_saved_feed_of_zero_bytes_counts_as_missing(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    for name, content in {"empty.xml": "", "whole.xml": "<rss/>", "_SUCCESS": ""}.items():
+        (tmp_path / "feed" / name).write_text(content)
+    parsed = parse_documents(read_feed_files(spark, str(tmp_path)))
+    found = sorted((row["feed_url"], row["verdict"]) for row in rows_of(parsed))
+    assert found == [("feed", "missing"), ("feed", "rss")]
