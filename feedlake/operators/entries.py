@@ -10,7 +10,7 @@ from feedlake.functions.binding import ColumnOrName, once
 from feedlake.functions.dates import is_recent, local_date, local_time, parse_published
 from feedlake.functions.text import contains_any
 from feedlake.functions.urls import is_valid_url
-from feedlake.operators.pages import PageSource, is_good_response
+from feedlake.operators.pages import PageSource, page_fields
 from feedlake.operators.skew import per_key
 from feedlake.settings import (
     DEFAULT_RULES,
@@ -136,8 +136,7 @@ def _from_pages(
     """Add `fields` of the linked page to the `wanted` entries, parsing each page once."""
 
     def extract(urls: DataFrame) -> DataFrame:
-        good = pages(urls).where(is_good_response())
-        return good.withColumns(dict(fields)).select(*urls.columns, *fields)
+        return page_fields(urls, pages, fields)
 
     asking = entries.withColumn("url", F.when(wanted & is_valid_url("link"), F.col("link")))
     return per_key(asking, ["url"], extract, ENTRY_PLACE).drop("url")

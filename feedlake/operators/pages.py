@@ -1,13 +1,15 @@
 """Getting the pages that entries link to, from any source of responses."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.functions.binding import once
 from feedlake.functions.urls import is_valid_url
-from feedlake.operators.partitioning import fits_broadcast
+from feedlake.operators.partitioning import fits_broadcast, spread
+from feedlake.session import write_down
 
 PageSource = Callable[[DataFrame], DataFrame]
 """Takes one row per valid `url` and adds `status` and `html`, both null without a response."""
@@ -28,16 +30,39 @@ class StoredPages:
     responses: DataFrame
 
     def __call__(self, urls: DataFrame) -> DataFrame:
-        responses = self.responses
-        if not fits_broadcast(responses) and fits_broadcast(urls):
-            # A small increment must not make the whole store go through a shuffle.
-            responses = responses.join(F.broadcast(urls), "url", "left_semi")
         preference = F.struct(is_good_response(), "fetched_at", "response_id")
-        best = responses.groupBy("url").agg(
-            F.max_by(F.struct("status", "html"), preference).alias("response")
-        )
+        wanted = self._narrowed(urls).groupBy("url")
+        best = wanted.agg(F.max_by(F.struct("status", "html"), preference).alias("response"))
         return urls.join(best.select("url", "response.*"), "url", "left")
 
+    def extract(self, urls: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
+        """`page_fields`, taken from the pages as they are scanned, so that no HTML is shuffled."""
+        good = spread(self._narrowed(urls).where("status = 200 AND html IS NOT NULL"), "url")
+        page = once(F.struct(*(value.alias(name) for name, value in fields.items())))
+        latest = (
+            good.select("url", "fetched_at", "response_id", page.alias("page"))
+            .groupBy("url")
+            .agg(F.max_by("page", F.struct("fetched_at", "response_id")).alias("page"))
+        )
+        return urls.join(latest.select("url", "page.*"), "url")
+
+    def _narrowed(self, urls: DataFrame) -> DataFrame:
+        """The responses, less those for other urls if these can be dropped right at the scan."""
+        if fits_broadcast(self.responses):
+            return self.responses
+        hashes = write_down(urls.select(F.xxhash64("url").alias("wanted")))
+        if not fits_broadcast(hashes):
+            return self.responses
+        return self.responses.join(F.broadcast(hashes), F.expr("xxhash64(url) = wanted"), "semi")
+
+
+def page_fields(urls: DataFrame, source: PageSource, fields: Mapping[str, Column]) -> DataFrame:
+    """The urls that have a good response, with `fields` computed from its `url` and `html`."""
+    if isinstance(source, StoredPages):
+        return source.extract(urls, fields)
+    good = source(urls).where(is_good_response())
+    return good.withColumns(dict(fields)).select(*urls.columns, *fields)
+
 
 def fetch_pages(links: DataFrame, source: PageSource) -> DataFrame:
     """One row per distinct non-null `url`, with its `status` and either a `body` or an `error`.
