@@ -99,7 +99,7 @@ def among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
 
     The keys are written down first, so that it is their real size that decides.
     """
-    stored = write_down(keys.select(*on))
+    stored = write_down(keys.select(*on).distinct())
     return rows.join(F.broadcast(stored) if fits_broadcast(stored) else stored, list(on), "semi")
 
 

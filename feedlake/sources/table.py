@@ -28,6 +28,7 @@ ADD, REPLACE_ALL, REPLACE_DAYS = "add", "all", "days"
 MAX_MERGED_LOADS = 24
 
 _DEFINITION = "_table.json"
+_NOTICES = "_finished"
 _LOAD = "load"
 _PLAIN_NAME = re.compile(r"[\w.-]*")
 
@@ -61,7 +62,7 @@ class Table:
     """A table at `path` with a declared schema.
 
     With a `key`, later loads win over earlier rows of the same key. With `partition_by`, a
-    filter on that column reads only its folders.
+    filter on that column reads only its folders; a key then has to stay in its partition.
     """
 
     def __init__(
@@ -136,22 +137,30 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the result."""
-        folders = self._live_folders()
-        if not self.key or len(folders) < 2:
-            return self._scan(folders).drop(_LOAD)
-        base, changes = self._scan(folders[:1]).drop(_LOAD), self._scan(folders[1:])
-        newest = F.max_by(F.struct(*self.schema.names), _LOAD).alias("row")
-        changed = changes.groupBy(*self.key).agg(newest).select("row.*")
-        return changed.unionByName(base.join(changes, self.key, "left_anti"))
+        return self._merged(self._live_folders())
 
     def read_partitions(self, wanted: Callable[[str], bool]) -> DataFrame:
         """The partitions whose value, as text, is `wanted`. Files of the others are not listed."""
         folders = [folder for folder in self._live_partitions() if wanted(_value(folder))]
-        return self._scan(folders).drop(_LOAD)
-
-    def partitions(self) -> set[str]:
-        """The values, as text, of the partitions that have rows."""
-        return set(map(_value, self._live_partitions()))
+        return self._merged(folders)
+
+    def partitions(self, name: str | None = None) -> set[str]:
+        """The values, as text, of the partitions that have rows; or rows from the named load."""
+        return {_value(f) for f in self._live_partitions() if name in (None, Load.at(f).name)}
+
+    def announce(self) -> str:
+        """Give every finished append a notice that holds its name; return the notices' folder.
+
+        A stream that follows these sees no load that was abandoned or is still being written.
+        """
+        folder = f"{self.path}/{_NOTICES}"
+        announced = set(files.find(self.spark, folder, "*"))
+        if not announced:
+            files.publish(self.spark, f"{folder}/_begun", b"")
+        for load in self.loads():
+            if load.kind == ADD and str(load.number) not in announced:
+                files.publish(self.spark, f"{folder}/{load.number}", load.name.encode())
+        return folder
 
     def read_loads(self, *names: str) -> DataFrame:
         """Only the rows that the named loads wrote."""
@@ -196,6 +205,14 @@ class Table:
         partitions = files.find(self.spark, self.path, f"{_LOAD}=*/{self.partition_by}=*")
         return list(filter(is_live, partitions))
 
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        if not self.key or len(folders) < 2:
+            return self._scan(folders).drop(_LOAD)
+        base, changes = self._scan(folders[:1]).drop(_LOAD), self._scan(folders[1:])
+        newest = F.max_by(F.struct(*self.schema.names), _LOAD).alias("row")
+        changed = changes.groupBy(*self.key).agg(newest).select("row.*")
+        return changed.unionByName(base.join(changes, self.key, "left_anti"))
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_LOAD, StringType())])
         if not folders:
@@ -208,8 +225,12 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, name: str | None, note: str) -> None:
         if not _PLAIN_NAME.fullmatch(f"{name or ''}{note}"):
             raise ValueError("names and notes may hold only letters, digits, '_', '.' and '-'")
-        if name and self.has(name):
-            return
+        if not (name and self.has(name)):
+            self._write_load(rows, kind, name, note)
+        if files.find(self.spark, self.path, _NOTICES):
+            self.announce()
+
+    def _write_load(self, rows: DataFrame, kind: str, name: str | None, note: str) -> None:
         self.create()
         number = max((load.number for load in self._begun_loads()), default=0) + 1
         load = Load(number, kind, name or uuid.uuid4().hex, note)

@@ -34,7 +34,7 @@ def latest_batch_table(spark: SparkSession, path: str) -> Table:
 
 def ingest_arrivals(documents: Arrivals, ingest: Ingest, progress: Progress) -> StreamingQuery:
     """Append the recent entries of every arriving feed document to the landing table, once."""
-    return progress.start(documents.read(ingest.landing.spark, FEED_DOCUMENTS), ingest.run)
+    return progress.follow(ingest.landing.spark, documents, FEED_DOCUMENTS, ingest.run)
 
 
 def insert_new_arrivals(
@@ -46,8 +46,10 @@ def insert_new_arrivals(
     rules: IngestRules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """`insert_new_urls` for arriving entries: each url lands once, from its first increment."""
-    return progress.start(
-        entries.read(landing.spark, FEED_ENTRIES),
+    return progress.follow(
+        landing.spark,
+        entries,
+        FEED_ENTRIES,
         lambda increment, _: insert_new_urls(increment, pages, landing, ledger, rules),
     )
 
@@ -72,7 +74,7 @@ def keep_latest_batch(
         write = target.append if day.isoformat() == stored_day else target.replace
         write(clean(newest, prefixes), name, note=day.isoformat())
 
-    return progress.start(landing.read(target.spark, LANDING), step)
+    return progress.follow(target.spark, landing, LANDING, step)
 
 
 def annotate_arrivals(
@@ -86,7 +88,7 @@ def annotate_arrivals(
 
     def step(increment: DataFrame, name: str) -> None:
         if not target.has(name):
-            articles = clean(spread(increment, "table_id"), prefixes)
+            articles = clean(spread(populated(increment, prefixes), "table_id"), prefixes)
             target.append(into_files(annotate(articles)), name)
 
-    return progress.start(populated(landing.read(target.spark, LANDING), prefixes), step)
+    return progress.follow(target.spark, landing, LANDING, step)

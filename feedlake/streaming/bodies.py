@@ -15,8 +15,9 @@ from feedlake.functions.urls import is_valid_url
 from feedlake.operators.entries import content_route
 from feedlake.operators.pages import is_good_response
 from feedlake.operators.partitioning import into_files, spread
-from feedlake.operators.skew import OrderedGroups, lookup_small
+from feedlake.operators.skew import OrderedGroups, among, lookup
 from feedlake.schemas import FEED_ENTRIES, WEB_PAGES
+from feedlake.session import write_down
 from feedlake.settings import DEFAULT_RULES, IngestRules
 from feedlake.sources.table import Table
 from feedlake.streaming.increments import Arrivals, Progress
@@ -54,7 +55,8 @@ def fill_bodies(
     """Keep a `body_table` current for the entries whose body is their page's.
 
     An entry is written when it arrives and corrected when a better response does. An increment
-    reads only the ledger's periods next to its own.
+    reads only the ledger's periods next to its own, matches on ids and times alone, and fetches
+    the texts of the matched pages last.
     """
     spark = ledger.spark
     waiting = (
@@ -75,20 +77,22 @@ def fill_bodies(
 
     def step(increment: DataFrame, name: str) -> None:
         extracted = spread(increment).withColumn("content", page_text("html")).drop("html")
-        # Exact copies have no order among themselves, so no range could split them later.
-        distinct = extracted.distinct().withColumn("increment", F.lit(name))
-        ledger.append(into_files(distinct, "period_no"), name)
-        arrived = ledger.read_loads(name)
-        first, last = arrived.agg(F.min("period_no"), F.max("period_no")).first()
-        if first is None:
+        labelled = extracted.withColumn("increment", F.lit(name))
+        ledger.append(into_files(labelled, "period_no"), name)
+        near = {int(period) + side for period in ledger.partitions(name) for side in (-1, 0, 1)}
+        if not near:
             return
-        touched = arrived.select("url", F.lit(True).alias("touched")).distinct()
-        nearby = ledger.read_partitions(lambda period: first - 1 <= int(period) <= last + 1)
-        # Entries before the increment keep their page; responses there may serve new entries.
-        relevant = nearby.where(f"entry_id IS NULL OR period_no >= {first}")
-        marked = lookup_small(relevant, touched, ["url"], ["instant"])
-        affected = marked.where("touched").withColumn("is_new", F.col("increment") == name)
-        bodies.upsert(_match(affected.drop("increment")), name)
+        nearby = ledger.read_partitions(lambda period: int(period) in near)
+        touched = among(nearby, ledger.read_loads(name), ["url"])
+        # Exact copies have no order among themselves, so no range could split them later.
+        timeline = touched.groupBy("url", "instant", "entry_id", "response_id").agg(
+            F.bool_or(F.col("increment") == name).alias("is_new")
+        )
+        matches = write_down(_match(timeline))
+        texts = among(nearby.select("response_id", "content"), matches, ["response_id"])
+        unique = texts.dropDuplicates(["response_id"])
+        filled = lookup(matches, unique, ["response_id"], ["entry_id"]).fillna("", "content")
+        bodies.upsert(filled, name)
 
     return progress.start(events.withColumn("period_no", period_no("instant", _REACH_HOURS)), step)
 
@@ -97,16 +101,10 @@ def _match(events: DataFrame) -> DataFrame:
     """Give entries the last response before them, if recent enough, where either is new."""
     # At equal instants responses come first, since their entry_id is null.
     timeline = OrderedGroups.of(events, ["url"], ["instant", "entry_id", "response_id"])
-    response = F.when(F.isnull("entry_id"), F.struct("instant", "response_id", "content", "is_new"))
+    response = F.when(F.isnull("entry_id"), F.struct("instant", "response_id", "is_new"))
     matched = F.when(is_recent("page.instant", "instant", _REACH_HOURS), F.col("page"))
     return (
         timeline.with_previous("page", response)
-        .rows.where("entry_id IS NOT NULL AND (is_new OR page.is_new)")
-        .select(
-            "entry_id",
-            F.col("url").alias("link"),
-            matched["response_id"].alias("response_id"),
-            F.coalesce(matched["content"], F.lit("")).alias("content"),
-        )
-        .dropDuplicates(["entry_id"])
+        .rows.where(F.isnotnull("entry_id") & (F.col("is_new") | matched["is_new"]))
+        .select("entry_id", F.col("url").alias("link"), matched["response_id"].alias("response_id"))
     )

@@ -1,8 +1,9 @@
 """Spotting feeds that went without a readable pull for longer than the lookback window.
 
-Per feed, the stored table holds its *stretches*: runs of good pulls with no gap inside. They are
-all that a late pull needs in order to shorten, split or close a gap, and a feed has at most one
-for every lookback window, however often it is pulled.
+Time is cut into periods as long as that window, so no gap lies between two good pulls of one
+period. Per feed and period, the stored table holds the first and last good pull and how many pulls
+failed before and after them. Those rows are all that a late pull needs in order to shorten, split
+or close a gap, however often the feed is pulled.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,32 +13,34 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlake.functions.dates import add_hours, period_no
 from feedlake.operators.feeds import parse_documents
 from feedlake.operators.partitioning import into_files, spread
-from feedlake.operators.skew import lookup
+from feedlake.operators.skew import among, with_aggregates
 from feedlake.schemas import FEED_DOCUMENTS
-from feedlake.session import checkpoint
 from feedlake.settings import DEFAULT_RULES
 from feedlake.sources.table import Table
 from feedlake.streaming.increments import Arrivals, Progress
 
+_PERIOD = ["feed_url", "period_no"]
+
 
 def verdict_ledger(spark: SparkSession, path: str) -> Table:
-    """The table of pulls seen so far. Of earlier increments only the failed ones are read again."""
-    schema = "feed_url string, fetched_at timestamp, readable boolean"
-    return Table(spark, path, schema, partition_by="readable")
+    """The table of pulls seen so far. Only the periods that an increment touches are read again."""
+    schema = "feed_url string, fetched_at timestamp, readable boolean, period_no bigint"
+    return Table(spark, path, schema, partition_by="period_no")
 
 
 def coverage_table(spark: SparkSession, path: str) -> Table:
-    """The table of each feed's stretches, and of the gaps between them."""
+    """The table of each feed's periods, with the gap that ends in each, if one does."""
     schema = (
-        "feed_url string, stretches array<struct<since: timestamp, until: timestamp>>,"
-        " gaps array<struct<gap_start: timestamp, gap_end: timestamp, n_failed: bigint>>"
+        "feed_url string, period_no bigint, first_good timestamp, last_good timestamp,"
+        " n_before bigint, n_after bigint, gap_start timestamp, n_failed bigint"
     )
-    return Table(spark, path, schema, key=["feed_url"])
+    return Table(spark, path, schema, key=_PERIOD)
 
 
 def read_gaps(coverage: Table) -> DataFrame:
     """One row per gap: `feed_url`, `gap_start`, `gap_end` and the `n_failed` pulls in between."""
-    return coverage.read().select("feed_url", F.inline("gaps"))
+    ends = coverage.read().dropna(subset=["gap_start"])
+    return ends.selectExpr("feed_url", "gap_start", "first_good AS gap_end", "n_failed")
 
 
 def track_gaps(
@@ -47,62 +50,48 @@ def track_gaps(
     progress: Progress,
     hours: int = DEFAULT_RULES.lookback_hours,
 ) -> StreamingQuery:
-    """Keep a `coverage_table` current, rewriting only the feeds that an increment touches."""
+    """Keep a `coverage_table` current, writing only the rows that an increment changes."""
 
     def step(increment: DataFrame, name: str) -> None:
-        parsed = parse_documents(spread(increment, "fetch_id")).select(*ledger.schema.names)
-        ledger.append(into_files(parsed, "readable"), name)
-        pulls = ledger.read_loads(name)
-        touched = pulls.select("feed_url").distinct()
-        known = coverage.read().join(touched, "feed_url", "left_semi")
-        # Good pulls within one period of `hours` cannot have a gap between them.
-        fresh = (
-            pulls.where("readable")
-            .groupBy("feed_url", period_no("fetched_at", hours))
-            .agg(F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until"))
-            .select("feed_url", "since", "until")
-        )
-        pieces = known.select("feed_url", F.inline("stretches")).unionByName(fresh)
-        feeds = checkpoint(_merge_stretches(pieces, hours))
-        coverage.upsert(_with_gaps(feeds, ledger.read().where("NOT readable")), name)
-
-    return progress.start(documents.read(ledger.spark, FEED_DOCUMENTS), step)
-
-
-def _merge_stretches(pieces: DataFrame, hours: int) -> DataFrame:
-    """Per feed, the sorted `stretches` left after joining those at most `hours` apart."""
-    in_order = Window.partitionBy("feed_url").orderBy("since", "until")
-    reached = F.max("until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        parsed = parse_documents(spread(increment, "fetch_id"))
+        dated = parsed.withColumn("period_no", period_no("fetched_at", hours))
+        ledger.append(into_files(dated.select(*ledger.schema.names), "period_no"), name)
+        arrived, touched = ledger.read_loads(name), ledger.partitions(name)
+        fresh = _summed_up(among(ledger.read_partitions(touched.__contains__), arrived, _PERIOD))
+        known = among(coverage.read(), arrived, ["feed_url"]).select(*coverage.schema.names)
+        periods = known.join(fresh, _PERIOD, "anti").select(*fresh.columns).union(fresh)
+        coverage.upsert(_with_gaps(periods, hours).subtract(known), name)
+
+    return progress.follow(ledger.spark, documents, FEED_DOCUMENTS, step)
+
+
+def _summed_up(pulls: DataFrame) -> DataFrame:
+    """One row per period. Without a good pull, all its failures count as `n_before`."""
+    good = F.when(F.col("readable"), F.col("fetched_at"))
+    extremes = [F.min(good).alias("first_good"), F.max(good).alias("last_good")]
     return (
-        pieces.withColumn("after_gap", F.col("since") > add_hours(reached, hours))
-        .withColumn("stretch_no", F.count_if("after_gap").over(in_order))
-        .groupBy("feed_url", "stretch_no")
-        .agg(F.expr("struct(min(since) AS since, max(until) AS until) AS stretch"))
-        .groupBy("feed_url")
-        .agg(F.sort_array(F.collect_list("stretch")).alias("stretches"))
+        with_aggregates(pulls, _PERIOD, extremes, ["fetched_at"])
+        .groupBy(*_PERIOD, "first_good", "last_good")
+        .agg(
+            F.expr("count_if(first_good IS NULL OR fetched_at < first_good) AS n_before"),
+            F.expr("count_if(fetched_at > last_good) AS n_after"),
+        )
     )
 
 
-def _with_gaps(feeds: DataFrame, failures: DataFrame) -> DataFrame:
-    """Add the `gaps` between each feed's stretches, counting the failures strictly inside."""
-    passed = "array_size(filter(stretches, s -> s.until < fetched_at))"
-    counts = (
-        lookup(failures, feeds, ["feed_url"], ["fetched_at"])
-        .withColumn("gap_no", F.expr(passed))
-        .where("fetched_at < get(stretches, gap_no).since")
-        .groupBy("feed_url", "gap_no")
-        .count()
-        .groupBy("feed_url")
-        .agg(F.expr("map_from_entries(collect_list(struct(gap_no, count))) AS failed"))
-    )
-    gaps = """
-        transform(
-            slice(stretches, 2, array_size(stretches)),
-            (next, i) -> struct(
-                stretches[i].until AS gap_start,
-                next.since AS gap_end,
-                coalesce(failed[i + 1], 0) AS n_failed
-            )
+def _with_gaps(periods: DataFrame, hours: int) -> DataFrame:
+    """Add `gap_start` and `n_failed` to the periods whose first good pull ends a gap."""
+    in_order = Window.partitionBy("feed_url").orderBy("period_no")
+    n_earlier = F.sum(F.expr("n_before + n_after")).over(in_order) - F.col("n_after")
+    good = F.when(F.isnotnull("last_good"), F.struct("last_good", "n_earlier"))
+    previous = F.max(good).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    is_gap = F.col("first_good") > add_hours("previous.last_good", hours)
+    return (
+        periods.withColumn("n_earlier", n_earlier)
+        .withColumn("previous", previous)
+        .select(
+            *periods.columns,
+            F.when(is_gap, F.col("previous.last_good")).alias("gap_start"),
+            F.when(is_gap, F.expr("n_earlier - previous.n_earlier")).alias("n_failed"),
         )
-    """
-    return feeds.join(counts, "feed_url", "left").withColumn("gaps", F.expr(gaps))
+    )

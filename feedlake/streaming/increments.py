@@ -5,10 +5,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedlake.operators.partitioning import input_bytes
+from feedlake.sources.table import Table
 
 Step = Callable[[DataFrame, str], object]
 """Processes an increment. Its name is the same if the increment is replayed, and else unique."""
@@ -18,17 +19,24 @@ _FILE_BYTES = 32 * 2**20
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A folder into which Parquet files arrive, and how many of them make one increment."""
+    """A folder into which Parquet files arrive, and how many of them make one increment.
+
+    It may also be a `Table`. What arrives then is each of its appends, once it has finished.
+    """
 
     folder: str
     files_per_increment: int = 1_000
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The files as a stream with a declared schema. A file counts however old it is."""
-        reader = spark.readStream.schema(schema).options(
-            maxFilesPerTrigger=self.files_per_increment, maxFileAge="36500d"
-        )
-        return reader.parquet(self.folder)
+        if Table.open(spark, self.folder):
+            raise ValueError(f"{self.folder} is a table; its files include unfinished loads")
+        return self.reader(spark).schema(schema).parquet(self.folder)
+
+    def reader(self, spark: SparkSession) -> DataStreamReader:
+        """A reader that takes `files_per_increment` files at a time."""
+        limits = {"maxFilesPerTrigger": self.files_per_increment, "maxFileAge": "36500d"}
+        return spark.readStream.options(**limits)
 
 
 def replay(history: DataFrame, folder: str, increments: int) -> Arrivals:
@@ -48,7 +56,22 @@ class Progress:
     folder: str
     interval: str | None = None
 
-    def start(self, stream: DataFrame, step: Step, mode: str = "append") -> StreamingQuery:
+    def follow(
+        self, spark: SparkSession, source: Arrivals, schema: StructType, step: Step
+    ) -> StreamingQuery:
+        """`start` on the rows that arrive in a folder or in a table."""
+        table = Table.open(spark, source.folder)
+        if table is None:
+            return self.start(source.read(spark, schema), step)
+
+        def take_loads(notices: DataFrame, name: str) -> None:
+            # There is one name for each of at most `files_per_increment` loads.
+            rows = table.read_loads(*(notice.value for notice in notices.collect()))
+            step(rows.select(*schema.names), name)
+
+        return self.start(source.reader(spark).text(table.announce()), take_loads)
+
+    def start(self, stream: DataFrame, step: Step) -> StreamingQuery:
         """Start the stream, or resume it, calling `step` for every increment."""
         context = stream.sparkSession.sparkContext
 
@@ -57,5 +80,5 @@ class Progress:
             step(increment, f"{context.getLocalProperty('sql.streaming.queryId')}-{number}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).foreachBatch(process).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
         return writer.option("checkpointLocation", self.folder).start()

@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlake.functions.dates import period_no
 from feedlake.operators.entries import recent_entries
 from feedlake.operators.partitioning import into_files
-from feedlake.operators.skew import without_keys
+from feedlake.operators.skew import among
 from feedlake.schemas import FEED_ENTRIES
-from feedlake.session import session_settings
+from feedlake.session import write_down
 from feedlake.settings import DEFAULT_RULES, IngestRules
 from feedlake.sources.table import Table
 from feedlake.streaming.increments import Arrivals, Progress
@@ -17,14 +17,6 @@ from feedlake.streaming.increments import Arrivals, Progress
 WINDOW_HOURS = 24
 SLIDE_HOURS = 6
 
-# The register keeps a row of state for every link ever seen, so the state belongs on disk.
-_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def link_register(spark: SparkSession, path: str) -> Table:
     """The table of links, each with its first sighting and the time of its last."""
@@ -47,35 +39,32 @@ def volume_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema, key=["feed_url", "window_start"])
 
 
-def _sightings(spark: SparkSession, entries: Arrivals, rules: IngestRules) -> DataFrame:
-    return recent_entries(entries.read(spark, FEED_ENTRIES).dropna(subset=["link"]), rules)
+def _sightings(entries: DataFrame, rules: IngestRules) -> DataFrame:
+    return recent_entries(entries.dropna(subset=["link"]), rules)
 
 
 def register_links(
-    entries: Arrivals,
-    register: Table,
-    progress: Progress,
-    rules: IngestRules = DEFAULT_RULES,
-    state_partitions: int | None = None,
+    entries: Arrivals, register: Table, progress: Progress, rules: IngestRules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Keep a `link_register` current.
 
     First and last sighting are a minimum and a maximum, so late, repeated and replayed rows all
-    give the same result. An increment reads and writes only the links it touches.
-    `state_partitions`, by default the number of cores, is fixed when the stream first starts.
+    give the same result. The register is the only state: an increment merges the links that it
+    touches with their stored rows, and writes just those.
     """
-    spark = register.spark
-    first = F.min(F.struct("fetched_at", "entry_id", "feed_url", "title", "published_ts"))
-    links = (
-        _sightings(spark, entries, rules)
-        .groupBy("link")
-        .agg(first.alias("first"), F.max("fetched_at").alias("last_seen"))
-        .select("link", "first.*", "last_seen")
-        .withColumnsRenamed({"fetched_at": "first_seen", "published_ts": "published_date"})
-    )
-    partitions = str(state_partitions or spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {**_DISK_STATE, "spark.sql.shuffle.partitions": partitions}):
-        return progress.start(links, lambda changed, _: register.upsert(changed), mode="update")
+
+    def merged(sightings: DataFrame) -> DataFrame:
+        first = F.min(F.struct("first_seen", "entry_id", "feed_url", "title", "published_date"))
+        extremes = first.alias("first"), F.max("last_seen").alias("last_seen")
+        return sightings.groupBy("link").agg(*extremes).select("link", "first.*", "last_seen")
+
+    def step(increment: DataFrame, name: str) -> None:
+        seen = _sightings(increment, rules).withColumn("last_seen", F.col("fetched_at"))
+        names = {"fetched_at": "first_seen", "published_ts": "published_date"}
+        fresh = write_down(merged(seen.withColumnsRenamed(names)))
+        register.upsert(merged(among(register.read(), fresh, ["link"]).unionByName(fresh)), name)
+
+    return progress.follow(register.spark, entries, FEED_ENTRIES, step)
 
 
 def count_publications(
@@ -89,27 +78,24 @@ def count_publications(
 
     A publication is a distinct feed, link and instant. Those seen so far are kept in a
     `publication_ledger` rather than in streaming state, which would have to either grow forever
-    or lose late rows. An increment reads only the ledger's days around its own.
+    or lose late rows. An increment reads only its own days and the ones next to them, and
+    counts only its own feeds.
     """
     publication = ["feed_url", "link", "published_ts", "day_no"]
 
     def step(increment: DataFrame, name: str) -> None:
-        first, last = increment.agg(F.min("day_no"), F.max("day_no")).first()
-        if first is None:
-            return
-
-        def nearby() -> DataFrame:
-            return ledger.read_partitions(lambda day_no: first - 1 <= int(day_no) <= last + 1)
-
-        unseen = without_keys(increment.distinct(), nearby(), publication)
-        ledger.append(into_files(unseen, "day_no"), name)
+        day_no = period_no("published_ts", WINDOW_HOURS)
+        dated = _sightings(increment, rules).withColumn("day_no", day_no)
+        seen = write_down(dated.select(*publication).distinct())
+        days = [row.day_no for row in seen.select("day_no").distinct().collect()]
+        near = {str(day + offset) for day in days for offset in (-1, 0, 1)}
+        stored = among(ledger.read_partitions(near.__contains__), seen, ["feed_url"])
+        ledger.append(into_files(seen.join(stored, publication, "anti"), "day_no"), name)
         changed = _window_counts(ledger.read_loads(name)).select(*volumes.key)
-        counts = _window_counts(nearby())
+        counts = _window_counts(stored.unionByName(seen).distinct())
         volumes.upsert(counts.join(changed, volumes.key), name)
 
-    sightings = _sightings(ledger.spark, entries, rules)
-    dated = sightings.withColumn("day_no", period_no("published_ts", WINDOW_HOURS))
-    return progress.start(dated.select(*publication), step)
+    return progress.follow(ledger.spark, entries, FEED_ENTRIES, step)
 
 
 def _window_counts(publications: DataFrame) -> DataFrame:

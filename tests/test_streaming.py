@@ -1,6 +1,7 @@
 """Streams that get late rows, and that are killed after every single write and started again."""
 
 import datetime
+import shutil
 import uuid
 
 import pytest
@@ -132,7 +133,7 @@ def test_annotations_are_appended_once_per_stream(spark, tmp_path, arrive, progr
 def test_a_late_sighting_replaces_the_first(spark, tmp_path, arrive, progress, with_stops):
     register = links.link_register(spark, str(tmp_path / "links"))
     source = arrive(FEED_ENTRIES, entry(1, link="same"), entry(2))
-    with_stops(lambda: links.register_links(source, register, progress, state_partitions=2), 1)
+    with_stops(lambda: links.register_links(source, register, progress), writes=1)
     arrive(FEED_ENTRIES, entry(3, link="same", fetched_at=NOON - hours(500), title=None), entry(2))
     with_stops(lambda: links.register_links(source, register, progress), writes=1)
 
@@ -194,3 +195,37 @@ def test_pages_and_entries_meet_in_either_order(spark, tmp_path, arrive, progres
     assert after(pages=[(12, NOON - hours(24))], writes=2) == {1: "12"}
     assert after(entries=[(1, NOON), (2, NOON + hours(25))]) == {1: "12", 2: "11"}
     assert after(pages=[(14, NOON + hours(1)), (13, NOON + hours(1))]) == {1: "14", 2: "11"}
+    assert after(pages=[(15, NOON - hours(2_000)), (16, NOON + hours(50))]) == {1: "14", 2: "11"}
+
+
+def test_a_table_is_followed_by_its_finished_loads_alone(spark, tmp_path, progress):
+    landing = LandingTable(spark, str(tmp_path / "landing"))
+    latest = articles.latest_batch_table(spark, str(tmp_path / "latest"))
+    annotations = annotation_table(spark, str(tmp_path / "annotations"))
+
+    def follow():
+        source, other = Arrivals(landing.path), Progress(str(tmp_path / "other"))
+        articles.keep_latest_batch(source, latest, progress).awaitTermination()
+        articles.annotate_arrivals(source, annotate, annotations, other).awaitTermination()
+        return [column(table.read(), "table_id") for table in (latest, annotations)]
+
+    landing.append(frame(spark, LANDING, [article(1)]), "first")
+    (finished,) = (tmp_path / "landing").glob("load=*")
+    abandoned = finished.with_name("load=000000002~add~second~")
+    shutil.copytree(finished, abandoned, ignore=shutil.ignore_patterns("*_SUCCESS*"))
+    assert follow() == [[1], [1]]
+    landing.append(frame(spark, LANDING, [article(2)]), "second")
+    assert follow() == [[1, 2], [1, 2]]
+
+
+def test_a_very_late_row_reads_no_day_in_between(spark, tmp_path, arrive, progress):
+    ledger = links.publication_ledger(spark, str(tmp_path / "ledger"))
+    volumes = links.volume_table(spark, str(tmp_path / "volumes"))
+    source = arrive(FEED_ENTRIES, entry(1))
+    links.count_publications(source, ledger, volumes, progress).awaitTermination()
+    # The stored day is ruined on purpose, so that reading it would fail.
+    for path in (tmp_path / "ledger").rglob("*.parquet"):
+        path.write_bytes(b"ruined")
+    arrive(FEED_ENTRIES, *(entry(2, fetched_at=NOON + hours(at)) for at in (-500, 500)))
+    links.count_publications(source, ledger, volumes, progress).awaitTermination()
+    assert column(volumes.read(), "n_publications") == [1] * 12
