@@ -3,46 +3,70 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedlake.functions.binding import ColumnOrName, let
+from feedlake.functions.binding import let
 
 # The function that the model is made to call, and its one required argument.
 FUNCTION_NAME = "summarize"
 SUMMARY_FIELD = "summary"
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MAX_TOKENS = 2**31 - 1
 
-def _whole_json(text: ColumnOrName) -> Column:
-    """The text as a variant, or null unless all of it is one JSON value.
+
+def _is_json_object(text: Column) -> Column:
+    """Whether all of the text is one JSON object. Its keys may repeat.
 
     Spark's parsers stop after the first value. The text is therefore parsed as the first of two
-    array elements, and the second is reached only if nothing trails the value.
+    array elements. The second holds the text's own hash, which the text cannot have brought along.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
 
-    def first_element(array: Column) -> Column:
-        ended = F.try_variant_get(array, "$[1]", "string") == "end"
-        return F.when(ended, F.try_variant_get(array, "$[0]", "variant"))
+    def sealed_by(seal: Column) -> Column:
+        framed = F.concat(F.lit('{"both":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+        options = _STRICT | {"columnNameOfCorruptRecord": "broken"}
+        return let(
+            F.from_json(framed, "both array<struct<seal: string>>, broken string", options),
+            lambda found: found["broken"].isNull() & (F.get(found["both"], 1)["seal"] == seal),
+        )
 
-    return let(framed, first_element)
+    return let(F.sha2(text, 256), sealed_by)
 
 
-def _string_at(document: Column, path: str) -> Column:
-    """The value at `path` if it is a JSON string; numbers, lists and objects give null."""
-    return let(
-        F.try_variant_get(document, path, "variant"),
-        lambda value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string")),
-    )
+def _of_type(value: Column, kind: str) -> Column:
+    """A variant's value if it is of this kind; nothing is converted."""
+    return let(value, lambda v: F.when(F.schema_of_variant(v) == kind, v.try_cast(kind)))
 
 
-def reply_summary(status: Column, body: ColumnOrName) -> Column:
+def reply_summary(status: Column, body: str) -> Column:
     """The summary in a successful reply that calls the summary function properly, else null."""
+    text = F.col(body)
+
+    def summary(arguments: Column) -> Column:
+        value = F.from_json(arguments, f"{SUMMARY_FIELD} variant")[SUMMARY_FIELD]
+        return F.when(_is_json_object(arguments), _of_type(value, "STRING"))
+
+    def called(call: Column) -> Column:
+        named = _of_type(call["name"], "STRING") == FUNCTION_NAME
+        return F.when(named, let(_of_type(call["arguments"], "STRING"), summary))
+
+    message = F.get_json_object(text, "$.choices[0].message")
+    call = F.from_json(message, "function_call struct<name: variant, arguments: variant>")
+    # This tells a message that is an object from a string that spells one out.
+    nested = F.get_json_object(text, "$.choices[0].message.function_call.name").isNotNull()
+    whole = (status == 200) & nested & _is_json_object(text)
+    return F.when(whole, let(call["function_call"], called))
+
+
+def reply_usage(body: str) -> Column:
+    """A whole reply's `prompt_tokens` and `completion_tokens`; null unless both are counts."""
+    text, names = F.col(body), ("prompt_tokens", "completion_tokens")
 
-    def summary(call: Column) -> Column:
-        arguments = _whole_json(_string_at(call, "$.arguments"))
-        named = _string_at(call, "$.name") == FUNCTION_NAME
-        return F.when(named, _string_at(arguments, f"$.{SUMMARY_FIELD}"))
+    def counts(usage: Column) -> Column:
+        prompt, completion = (_of_type(usage[name], "BIGINT") for name in names)
+        sound = prompt.between(0, _MAX_TOKENS) & completion.between(0, _MAX_TOKENS)
+        return F.when(sound, F.struct(prompt.alias(names[0]), completion.alias(names[1])))
 
-    call = F.try_variant_get(_whole_json(body), "$.choices[0].message.function_call", "variant")
-    return F.when(status == 200, let(call, summary))
+    parsed = F.from_json(text, "usage struct<{}: variant, {}: variant>".format(*names))
+    return F.when(_is_json_object(text), let(parsed["usage"], counts))
 
 
 def reply_error(status: Column, summary: Column) -> Column:
