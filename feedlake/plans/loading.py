@@ -1,4 +1,4 @@
-"""Loading entries that are parsed already: pull by pull, only if new, or as a merge."""
+"""Loading any rows by name, and parsed entries pull by pull, only if new, or as a merge."""
 
 import uuid
 
@@ -20,6 +20,7 @@ from feedlake.operators.skew import lookup, without_keys
 from feedlake.schemas import LANDING, REQUIRED_COLUMNS
 from feedlake.session import checkpoint
 from feedlake.settings import DEFAULT_RULES, UNKNOWN_LINK, IngestRules
+from feedlake.sources.database import Database
 from feedlake.sources.landing import LandingTable, top_key
 from feedlake.sources.table import Table
 
@@ -46,6 +47,28 @@ def article_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, LANDING, key=["url"])
 
 
+def insert_rows(rows: DataFrame, table: str, database: Database | None = None) -> None:
+    """Append all rows or none to the `Table` at a path, or to a table of the `database`.
+
+    Columns are matched by name; one that the rows lack is generated, or takes its default, or is
+    null. An unknown table or column, or a null in a required column, raises and inserts nothing.
+    """
+    if database:
+        database.insert(table, rows)
+        return
+    target = Table.open(rows.sparkSession, table)
+    if target is None:
+        raise ValueError(f"there is no table at {table}")
+    if unknown := [name for name in rows.columns if name not in target.schema.names]:
+        raise ValueError(f"{table} has no column {', '.join(unknown)}")
+    lacking = (field for field in target.schema if field.name not in rows.columns)
+    whole = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
+    if target.schema == LANDING and not target.key and "table_id" not in rows.columns:
+        LandingTable(target.spark, table).insert(whole.drop("table_id"))
+    else:
+        target.append(whole)
+
+
 def insert_complete_pulls(
     entries: DataFrame, landing: LandingTable, quarantine: Table, rules: IngestRules = DEFAULT_RULES
 ) -> DataFrame:
