@@ -1,7 +1,11 @@
 """Partitioning and broadcast decisions that depend on how much input there is."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 
+from feedlake.session import scratch_folder
+
 # Below this much input per core, a scan may have too few splits to keep the cores busy.
 SPLIT_BYTES = 128 * 2**20
 
@@ -44,5 +48,26 @@ def into_files(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
+def in_portions(rows: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The rows, computed once and without a shuffle, in portions of at most `size`.
+
+    A job that stores its results after each portion loses no more than one when it is stopped.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "portions")
+    rows.write.option("maxRecordsPerFile", size).parquet(folder)
+    reader = spark.read.schema(rows.schema)
+    counts = reader.parquet(folder).groupBy("_metadata.file_name").count()
+    portion, filled = [], 0
+    for name, count in sorted(counts.collect()):
+        if filled + count > size:
+            yield reader.parquet(*portion)
+            portion, filled = [], 0
+        portion.append(f"{folder}/{name}")
+        filled += count
+    if portion:
+        yield reader.parquet(*portion)
+
+
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism

@@ -1,17 +1,20 @@
 """The whole day's work, from feed documents to stored annotations and summaries."""
 
+import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlake.operators.annotations import Annotator
+from feedlake.operators.cleaning import clean, populated
 from feedlake.operators.pages import PageSource
-from feedlake.operators.partitioning import into_files
+from feedlake.operators.partitioning import into_files, spread
 from feedlake.operators.summaries import Summaries
-from feedlake.plans.clean import clean_latest_batch
 from feedlake.plans.enrich import annotation_table
 from feedlake.plans.ingest import Ingest, document_quarantine, pull_ledger
+from feedlake.session import write_down
 from feedlake.settings import BOILERPLATE_PREFIXES, DEFAULT_RULES, IngestRules
 from feedlake.sources.landing import LandingTable
 from feedlake.sources.table import Table
@@ -24,17 +27,16 @@ def edition_table(spark: SparkSession, path: str) -> Table:
         " cleaned_title string, content_nouns array<string>, keywords array<string>,"
         " emotion string, route string, status string, summary string"
     )
-    return Table(spark, path, schema, partition_by="extraction_date")
+    return Table(spark, path, schema, partition_by="extraction_date", key=["table_id"])
 
 
 @dataclass(frozen=True)
 class DailyRun:
     """Ingests new pulls, then cleans, annotates and summarizes the newest batch.
 
-    All tables lie in `folder`. Every stage ends in one load, named after the state of the
-    landing table that it worked on. A run that is started again, after a stop or not, skips the
-    stages whose load exists and appends no pull twice. Only summarizing is repeated, and only
-    while some article's summary has failed.
+    All tables lie in `folder`, and every stage ends in one load. A run that is started again,
+    after a stop or for a new pull, appends no pull twice. It annotates only the articles that
+    have no annotations, and summarizes only those that have no summary or a failed one.
     """
 
     spark: SparkSession
@@ -61,24 +63,23 @@ class DailyRun:
         day = landing.newest_day()
         if day is None:
             return editions.read_loads()
-        state = landing.loads()[-1].name
-        written = [load.name for load in editions.loads() if load.name.startswith(f"{state}.")]
-        stored = editions.read_loads(*written[-1:])
-        if written and stored.where("status = 'failed'").isEmpty():
-            return stored
-        articles = clean_latest_batch(spark, landing.path, self.prefixes)
-        edition = articles.join(self._annotations(articles, state), "table_id").join(
-            self.summaries.routed(articles.select("table_id", "content")), "table_id"
-        )
-        name = f"{state}.{len(written)}"
-        editions.replace_days(into_files(edition), day, day, name)
-        return editions.read_loads(name)
+        settled = editions.read_partitions(str(day).__eq__).where("status != 'failed'")
+        unsettled = landing.read_latest().join(settled, "table_id", "anti")
+        pending = write_down(clean(populated(unsettled, self.prefixes), self.prefixes))
+        if not pending.isEmpty():
+            texts = spread(pending.select("table_id", "content"), "table_id")
+            annotated = pending.join(self._annotations(pending, day), "table_id")
+            editions.append(into_files(annotated.join(self.summaries.routed(texts), "table_id")))
+        return editions.read_partitions(str(day).__eq__)
 
-    def _annotations(self, articles: DataFrame, state: str) -> DataFrame:
+    def _annotations(self, articles: DataFrame, day: datetime.date) -> DataFrame:
         annotations = annotation_table(self.spark, f"{self.folder}/annotations")
-        if not annotations.has(state):
-            annotations.append(into_files(self.annotate(articles)), state)
-        return annotations.read_loads(state).selectExpr(
+        of_day = F.col("extraction_date") == day
+        missing = articles.join(annotations.read().where(of_day), "table_id", "anti")
+        if not missing.isEmpty():
+            annotations.append(into_files(self.annotate(missing)))
+        stored = annotations.read().where(of_day)
+        return stored.selectExpr(
             "table_id",
             "content_nouns",
             "content_keywords.keyword AS keywords",

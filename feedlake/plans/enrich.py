@@ -41,10 +41,10 @@ def read_annotator(spark: SparkSession, models: str) -> TableAnnotator:
 
 def enrich_latest_batch(
     spark: SparkSession,
-    landing_path: str,
+    landing: str | DataFrame,
     annotate: Annotator,
     prefixes: Sequence[str] = BOILERPLATE_PREFIXES,
 ) -> DataFrame:
     """Annotate every populated article of the newest batch."""
-    articles = clean_latest_batch(spark, landing_path, prefixes)
+    articles = clean_latest_batch(spark, landing, prefixes)
     return annotate(articles).select("table_id", "url", "cleaned_title", *ANNOTATION_COLUMNS)

@@ -1,18 +1,18 @@
 """The summary jobs: the newest batch, and the whole history in resumable increments."""
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedlake.operators.cleaning import populated
-from feedlake.operators.partitioning import into_files, spread
+from feedlake.operators.partitioning import in_portions, into_files, spread
 from feedlake.operators.summaries import Summaries
 from feedlake.plans.clean import clean_latest_batch
 from feedlake.settings import BOILERPLATE_PREFIXES
 from feedlake.sources.table import Table
 
+ARTICLES_PER_INCREMENT = 200_000
+
 
 def summary_table(spark: SparkSession, path: str) -> Table:
     """The table of articles' summaries."""
@@ -22,7 +22,7 @@ def summary_table(spark: SparkSession, path: str) -> Table:
 
 def summarize_latest_batch(
     spark: SparkSession,
-    landing_path: str,
+    landing: str | DataFrame,
     summaries: Summaries,
     prefixes: Sequence[str] = BOILERPLATE_PREFIXES,
     text: str = "content",
@@ -31,9 +31,10 @@ def summarize_latest_batch(
 
     `summaries` brings the summarizer, the tokenizer and the limits.
     """
-    chunks = summaries.tokenizer.chunks(text, summaries.limits.chunk, summaries.limits.overlap)
-    articles = clean_latest_batch(spark, landing_path, prefixes).select(
-        "table_id", F.array_size(chunks).alias("n_chunks"), text
+    limits = summaries.limits
+    n_chunks = summaries.tokenizer.count_chunks(text, limits.chunk, limits.overlap)
+    articles = clean_latest_batch(spark, landing, prefixes).select(
+        "table_id", n_chunks.alias("n_chunks"), text
     )
     return summaries.routed(articles, text).select(
         "table_id", "n_tokens", "n_chunks", "route", "status", "summary"
@@ -44,18 +45,16 @@ def backfill_summaries(
     landing: DataFrame,
     summaries: Summaries,
     target: Table,
-    days_per_increment: int = 7,
+    articles_per_increment: int = ARTICLES_PER_INCREMENT,
     prefixes: Sequence[str] = BOILERPLATE_PREFIXES,
 ) -> None:
-    """Summarize the populated articles that a `summary_table` lacks, a few days per load.
+    """Summarize the populated articles that a `summary_table` lacks, one load per increment.
 
     A stop loses only the increment under way. Failed articles are not stored, so the next run
     tries them again.
     """
     articles = populated(landing, prefixes).select("table_id", "extraction_date", "content")
     pending = articles.join(target.read(), ["table_id", "extraction_date"], "left_anti")
-    days = sorted(row[0] for row in pending.select("extraction_date").distinct().collect())
-    for increment in itertools.batched(days, days_per_increment):
-        chosen = pending.where(F.col("extraction_date").between(increment[0], increment[-1]))
+    for chosen in in_portions(pending, articles_per_increment):
         done = summaries.routed(spread(chosen, "table_id")).where("status != 'failed'")
         target.append(into_files(done))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.replies import FUNCTION_NAME, SUMMARY_FIELD, reply_summary
 from feedlake.functions.text import fingerprint
+from feedlake.operators.partitioning import in_portions
 from feedlake.operators.prompts import Instructions
 from feedlake.operators.skew import lookup_small, without_keys
 from feedlake.session import write_down
@@ -97,11 +98,12 @@ def reply_log(spark: SparkSession, path: str) -> Table:
 
 @dataclass(frozen=True)
 class HostedSummarizer:
-    """A `Summarizer` that asks a chat model, and pays for no prompt twice.
+    """A `Summarizer` that asks a chat model, and pays for no logged reply twice.
 
     Replies are written to `log` before they are used. A prompt with a valid reply there, from
     an equal article or from a run that stopped, is not sent again. The others are sent up to
-    `attempts` times, with a growing pause in between.
+    `attempts` times, with a growing pause in between. Replies are logged `prompts_per_load` at
+    a time, which is therefore the most that a stop can lose.
     """
 
     model: ChatModel
@@ -109,6 +111,7 @@ class HostedSummarizer:
     instructions: Instructions = NEWSROOM_INSTRUCTIONS
     attempts: int = 3
     pause_seconds: float = 5.0
+    prompts_per_load: int = 5_000
 
     def __call__(self, texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         request = F.when(F.isnotnull("prompt"), fingerprint(F.lit(self.model.name), "prompt"))
@@ -120,7 +123,8 @@ class HostedSummarizer:
         prompts = rows.select("request", "prompt").dropna().dropDuplicates(["request"])
         for attempt in range(self.attempts):
             time.sleep(self.pause_seconds * attempt)
-            if self._ask(without_keys(prompts, self._valid_replies(), ["request"])):
+            unanswered = without_keys(prompts, self._valid_replies(), ["request"])
+            if all([self._ask(some) for some in in_portions(unanswered, self.prompts_per_load)]):
                 break
         first = F.min_by("summary", F.struct("received_at", "reply_id")).alias("summary")
         answers = self._valid_replies().groupBy("request").agg(first)

@@ -27,10 +27,13 @@ def decode_body(content: bytes, content_type: str) -> str:
 
 @dataclass(frozen=True)
 class HttpGet:
-    """A `Call` that follows redirects, and gives up on a download that is too slow or too large."""
+    """A `Call` that follows redirects, and gives up on a download that is too slow.
+
+    Downloads may have any size, unless `max_bytes` is given.
+    """
 
     timeout_seconds: float = 30.0
-    max_bytes: int = 64 * 2**20
+    max_bytes: int | None = None
     user_agent: str = "feedlake"
 
     def __call__(self, url: str) -> tuple[int, str]:
@@ -42,7 +45,7 @@ class HttpGet:
                 content += piece
                 if time.monotonic() > deadline:
                     raise TimeoutError(f"not finished after {self.timeout_seconds} seconds")
-                if len(content) > self.max_bytes:
+                if self.max_bytes is not None and len(content) > self.max_bytes:
                     raise ValueError(f"larger than {self.max_bytes} bytes")
             content_type = reply.headers.get("Content-Type", "")
             return reply.status_code, decode_body(bytes(content), content_type)

@@ -3,6 +3,7 @@
 import datetime
 import io
 import json
+import os
 import uuid
 from collections import Counter
 
@@ -141,6 +142,16 @@ def test_only_whole_replies_with_a_string_summary_are_valid(spark):
         reply_body('{"summary": "a"} and more'): None,
         reply_body('{"Summary": "a"}'): None,
         reply_body('{"summary": "a"}', name="Summarize"): None,
+        summary_body("a") + ',"end"] <html>': None,
+        summary_body("a") + ',{"seal": "end"}]}': None,
+        reply_body('{"summary":"s"},"end"'): None,
+        reply_body('{"summary":"s","x":1,"x":2}'): "s",
+        summary_body("a")[:-1] + ', "usage": {"n": 1, "n": 2}}': "a",
+        summary_body("a")[:-2] + ", 7]}": "a",
+        summary_body("a")[:-1] + ', "x": [1,]}': None,
+        summary_body("a")[:-1] + ', "x": NaN}': None,
+        reply_body("{'summary': 'a'}"): None,
+        reply_body({"summary": "a"}): None,
     }
     check(spark, reply_summary(F.lit(200), "value"), cases)
 
@@ -172,3 +183,23 @@ def test_the_hosted_summarizer_retries_failures_and_pays_for_nothing_twice(spark
     assert requests_in(calls) == {"fine": 1, "flaky": 2, "hopeless": 2}
     assert run(attempts=1) == wanted
     assert requests_in(calls) == {"fine": 1, "flaky": 2, "hopeless": 3}
+
+
+def test_a_stop_while_sending_costs_at_most_one_load_of_replies(spark, tmp_path, calls):
+    template, fuse = summary_body("done"), tmp_path / "blown"
+
+    def post(payload):
+        if len(list(calls.iterdir())) == 15 and not fuse.exists():
+            fuse.touch()
+            os._exit(1)
+        (calls / uuid.uuid4().hex).write_text(payload)
+        return 200, template
+
+    texts = spark.range(20).selectExpr("id", "'map' AS stage", "string(id) AS text")
+    log = reply_log(spark, str(tmp_path / "log"))
+    hosted = HostedSummarizer(ChatModel("test", post, tasks=1, threads=1), log, prompts_per_load=10)
+    with pytest.raises(Exception, match="crashed"):
+        hosted(texts, ["id"])
+    assert log.read().count() == 10
+    assert column(hosted(texts, ["id"]), "summary") == ["done"] * 20
+    assert requests_in(calls).total() == 25

@@ -58,6 +58,16 @@ def test_the_daily_run_summarizes_again_only_after_a_failure(spark, tmp_path):
     assert run("'second run'") == run("'third run'") == [("ok", "second run")]
 
 
+def test_a_second_pull_of_the_day_processes_only_its_own_rows(spark, tmp_path):
+    feeds, pages = frame(spark, FEEDS, [(FEED,)]), StoredPages(frame(spark, WEB_PAGES, []))
+    for number in (1, 2):
+        summaries = Summaries(from_expression(f"'run {number}'"), limits=LIMITS)
+        documents = frame(spark, FEED_DOCUMENTS, [document(number, entry(number))])
+        edition = DailyRun(spark, str(tmp_path), annotate, summaries).run(feeds, documents, pages)
+    assert column(edition, "summary") == ["run 1", "run 2"]
+    assert Table.open(spark, f"{tmp_path}/annotations").read().count() == 2
+
+
 def test_the_backfill_summarizes_only_what_is_missing(spark, tmp_path, monkeypatch):
     days = [TODAY + datetime.timedelta(days=number // 2) for number in range(4)]
     landing = frame(spark, LANDING, [article(n, extraction_date=day) for n, day in enumerate(days)])
@@ -65,7 +75,7 @@ def test_the_backfill_summarizes_only_what_is_missing(spark, tmp_path, monkeypat
 
     def run(summary):
         summaries = Summaries(from_expression(summary), limits=LIMITS)
-        backfill_summaries(landing, summaries, target, days_per_increment=1)
+        backfill_summaries(landing, summaries, target, articles_per_increment=2)
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         stop_after_each_load(patch)
