@@ -1,5 +1,7 @@
 """The table of requests that summarizing with a chat model takes."""
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,24 +13,56 @@ from feedlake.functions.tokenizers import Tokenizer
 from feedlake.operators.summaries import may_exceed_context, summary_route
 from feedlake.settings import DEFAULT_LIMITS, SummaryLimits
 
+_TEMPLATE_PART = re.compile(r"(?P<text>[^{}]+)|(?P<brace>[{}])(?P=brace)|\{(?P<name>[^{}]*)\}|[{}]")
+
+
+def fill_template(rows: DataFrame, template: str) -> DataFrame:
+    """Add `prompt`: the template with each {name} replaced by the row's string column of that name.
+
+    Doubled braces stand for single ones; any other brace, or an unknown name, raises at once.
+    Values go in as they are, and a null among them makes the prompt null.
+    """
+    names = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumn("prompt", _filled(template, names))
+
+
+def _filled(template: str, names: Sequence[str]) -> Column:
+    def part(found: re.Match) -> Column:
+        if found["name"] in names:
+            return F.col("`" + found["name"].replace("`", "``") + "`")
+        if not (plain := found["text"] or found["brace"]):
+            raise ValueError(f"{found[0]!r} in the template names no string column")
+        return F.lit(plain)
+
+    return F.concat(F.lit(""), *map(part, _TEMPLATE_PART.finditer(template)))
+
 
 @dataclass(frozen=True)
 class Instructions:
-    """What the model is told to do with a whole article, with one chunk, and with summaries."""
+    """What the model is told to do with a whole article, with one chunk, and with summaries.
+
+    An instruction that holds {text} is a template for the whole prompt, as in `fill_template`.
+    Any other is taken literally, and followed by a blank line and the text.
+    """
 
     article: str = "Summarize this article in 250-300 words:"
     map: str = "Name the main themes of this passage:"
     reduce: str = "Merge these summaries into one:"
 
     def prompt(self) -> Column:
-        """The instruction for a row's `stage`, a blank line, and its `text` verbatim."""
+        """The prompt for a row's `stage`, with its `text` verbatim."""
+
+        def around_text(instruction: str) -> Column:
+            if "{text}" in instruction:
+                return _filled(instruction, ["text"])
+            return F.concat(F.lit(instruction + BLANK_LINE), "text")
+
         stage = F.col("stage")
-        instruction = (
-            F.when(stage == "article", self.article)
-            .when(stage == "map", self.map)
-            .when(stage == "reduce", self.reduce)
+        return (
+            F.when(stage == "article", around_text(self.article))
+            .when(stage == "map", around_text(self.map))
+            .when(stage == "reduce", around_text(self.reduce))
         )
-        return F.concat(instruction, F.lit(BLANK_LINE), "text")
 
 
 DEFAULT_INSTRUCTIONS = Instructions()

@@ -1,16 +1,19 @@
 """Queries that fill, read and clean the landing table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlake.functions.dates import local_date
 from feedlake.functions.text import unescape
 from feedlake.operators import cleaning
 from feedlake.operators.admission import assign_keys, greatest_key
+from feedlake.operators.skew import lookup_small
 from feedlake.plans import clean, loading
-from feedlake.plans.ingest import Ingest, document_quarantine
+from feedlake.plans.ingest import Ingest, document_quarantine, ingest_into_database
+from feedlake.plans.repair import repair_landing
 from feedlake.queries.feeds import stored_pages
 from feedlake.schemas import ARTICLE_COLUMNS
-from feedlake.session import checkpoint, scratch_folder
+from feedlake.session import checkpoint, scratch_folder, write_down
 from feedlake.sources.database import LandingDatabase, embedded_database
 from feedlake.sources.inputs import input_path, read_input
 from feedlake.sources.landing import LandingTable, read_latest_batch
@@ -32,6 +35,11 @@ NEWEST_BATCH_NAMES = (
     "body",
 )
 
+REPLY_LOG_COLUMNS = (
+    "table_id bigint NOT NULL, reply_id bigint NOT NULL, note string, body string, status int,"
+    " received_at timestamp NOT NULL, chunk_no int NOT NULL, stage string NOT NULL"
+)
+
 
 def _history(spark: SparkSession, data: str) -> DataFrame:
     return read_input(spark, data, "landing")
@@ -136,6 +144,46 @@ def database_roundtrip(spark: SparkSession, data: str) -> DataFrame:
         return checkpoint(landing.read_latest())
 
 
+def database_ingest(spark: SparkSession, data: str) -> DataFrame:
+    """The cleaned newest batch of an embedded database, after each day's pulls went into it."""
+    feeds, documents = (read_input(spark, data, name) for name in ("feeds", "feed_documents"))
+    pages = stored_pages(spark, data)
+    quarantine = document_quarantine(spark, scratch_folder(spark, "quarantine"))
+    days = sorted(row[0] for row in documents.select(local_date("fetched_at")).distinct().collect())
+    columns = cleaning.clean(_history(spark, data)).schema.toNullable().toDDL()
+    batches = Table(
+        spark, scratch_folder(spark, "batches"), f"load_date date, n_stored bigint, {columns}"
+    )
+    with embedded_database(spark) as database:
+        landing = LandingDatabase(database)
+        landing.create()
+        landing.insert(_history(spark, data))
+        for day in days:
+            if ingest_into_database(feeds, documents, pages, landing, quarantine, day):
+                stored = database.query(f"SELECT COUNT(*) n FROM {landing.table}", ["n"]).first().n
+                batch = clean.clean_latest_batch(spark, write_down(landing.read_latest()))
+                facts = {"load_date": F.lit(day), "n_stored": F.lit(stored)}
+                batches.append(batch.withColumns(facts))
+    return batches.read()
+
+
+def table_insert(spark: SparkSession, data: str) -> DataFrame:
+    """A new table for the chat model's reply log, filled by the names of the replies' columns."""
+    log = Table(spark, f"{scratch_folder(spark, 'tables')}/reply_log", REPLY_LOG_COLUMNS)
+    log.create()
+    loading.insert_rows(read_input(spark, data, "model_replies"), log.path)
+    return log.read()
+
+
+def landing_repair(spark: SparkSession, data: str) -> DataFrame:
+    """The history after mending missing titles and bodies from the stored pages."""
+    landing = landing_copy(spark, data)
+    repairs = repair_landing(landing, stored_pages(spark, data))
+    flags = (F.isnotnull(f"new_{name}").alias(f"{name}_repaired") for name in ("title", "content"))
+    flagged = lookup_small(landing.read(), repairs, ["table_id"], ["url"])
+    return flagged.select("table_id", *ARTICLE_COLUMNS, *flags)
+
+
 def latest_batch(spark: SparkSession, data: str) -> DataFrame:
     """All rows of the newest extraction date."""
     return read_latest_batch(spark, input_path(data, "landing"))

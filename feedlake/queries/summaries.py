@@ -11,9 +11,15 @@ from feedlake.operators.chunking import chunk_rows
 from feedlake.operators.cleaning import populated
 from feedlake.operators.extractive import ExtractiveSummarizer
 from feedlake.operators.partitioning import spread
+from feedlake.plans.briefing import briefing_table, publish_briefing
 from feedlake.plans.daily import DailyRun
 from feedlake.plans.enrich import read_annotator
-from feedlake.plans.summarize import backfill_summaries, summarize_latest_batch, summary_table
+from feedlake.plans.summarize import (
+    ARTICLES_PER_INCREMENT,
+    backfill_summaries,
+    summarize_latest_batch,
+    summary_table,
+)
 from feedlake.queries.feeds import stored_pages
 from feedlake.reports import summaries as reports
 from feedlake.session import scratch_folder
@@ -21,6 +27,12 @@ from feedlake.settings import DEFAULT_LIMITS
 from feedlake.sources.inputs import input_path, read_input
 from feedlake.sources.table import Table
 
+ARTICLE_TEMPLATE = (
+    'Article "{title}" by {author}:\n'
+    "{content}\n"
+    'Summarize "{title}" in 250-300 words as {{"summary": "..."}}. Answer:'
+)
+
 
 def _texts(spark: SparkSession, data: str, *kept: str) -> DataFrame:
     landing = read_input(spark, data, "landing")
@@ -114,9 +126,11 @@ def summarize_latest(spark: SparkSession, data: str) -> DataFrame:
 
 
 def summary_backfill(spark: SparkSession, data: str) -> DataFrame:
-    """The stored summaries of the whole history, written a week at a time."""
+    """The stored summaries of the whole history, written in two or more increments."""
     target = summary_table(spark, scratch_folder(spark, "summaries"))
-    backfill_summaries(read_input(spark, data, "landing"), _extractive(spark, data), target)
+    landing = read_input(spark, data, "landing")
+    increment = min(ARTICLES_PER_INCREMENT, landing.count() // 2 + 1)
+    backfill_summaries(landing, _extractive(spark, data), target, increment)
     return target.read()
 
 
@@ -147,3 +161,27 @@ def summary_token_budget(spark: SparkSession, data: str) -> DataFrame:
 def summary_progress(spark: SparkSession, data: str) -> DataFrame:
     """Which populated articles the logged replies settle, and which must be sent or retried."""
     return reports.progress(populated(_texts(spark, data)), _replies(spark, data))
+
+
+def template_fill(spark: SparkSession, data: str) -> DataFrame:
+    """Each article's prompt, with instructions before and after its title, author and content."""
+    filled = prompts.fill_template(read_input(spark, data, "landing"), ARTICLE_TEMPLATE)
+    return filled.select("table_id", "prompt")
+
+
+def summary_audit(spark: SparkSession, data: str) -> DataFrame:
+    """Whether the logged summaries keep their length, and how much of them their articles back."""
+    return reports.summary_audit(read_input(spark, data, "landing"), _replies(spark, data))
+
+
+def model_usage(spark: SparkSession, data: str) -> DataFrame:
+    """The tokens that the chat model reported each day, for used, surplus and failed replies."""
+    return reports.model_usage(_replies(spark, data))
+
+
+def daily_briefing(spark: SparkSession, data: str) -> DataFrame:
+    """Each day's ten most widely covered stories, with a headline, an emotion and a summary."""
+    target = briefing_table(spark, scratch_folder(spark, "briefing"))
+    landing, models = read_input(spark, data, "landing"), read_annotator(spark, data)
+    publish_briefing(landing, models, _extractive(spark, data), target)
+    return target.read()

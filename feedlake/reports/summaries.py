@@ -1,17 +1,23 @@
-"""Reports around summarizing: digests per site, what a run will cost, and how far one got."""
+"""Reports around summarizing: digests per site, what runs cost, how far and how well they went."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions.text import fingerprint, has_words
+from feedlake.functions.binding import once
+from feedlake.functions.dates import local_date
+from feedlake.functions.replies import reply_summary, reply_usage
+from feedlake.functions.text import fingerprint, has_words, line_terms, term_line
 from feedlake.functions.tokenizers import Tokenizer
 from feedlake.functions.urls import is_valid_url, url_host
-from feedlake.operators.completions import all_chunks_summarized, completions
+from feedlake.operators.completions import REQUEST_KEY, all_chunks_summarized, completions
 from feedlake.operators.partitioning import spread
-from feedlake.operators.skew import OrderedGroups
+from feedlake.operators.skew import OrderedGroups, among, lookup, with_aggregates
 from feedlake.operators.summaries import Summaries
-from feedlake.session import checkpoint
-from feedlake.settings import DEFAULT_LIMITS
+from feedlake.session import checkpoint, write_down
+from feedlake.settings import DEFAULT_LIMITS, LOCAL_ZONE
+
+# The least and the most words that the model is asked to summarize an article in.
+SUMMARY_WORDS = (250, 300)
 
 
 def site_digests(landing: DataFrame, summaries: Summaries) -> DataFrame:
@@ -89,3 +95,92 @@ def progress(
         .fillna(0, ["n_requests", "n_failed"])
         .select("table_id", "n_requests", "n_failed", state.alias("progress"))
     )
+
+
+def model_usage(replies: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Per day, stage and outcome, the replies and the tokens that the model reported for them.
+
+    A reply is 'used' if it is its request's first valid one, 'surplus' if it is another valid
+    one, and else 'failed'. Replies without sound token counts add none; nothing is estimated.
+    """
+    attempt = F.struct("received_at", "reply_id")
+    judged = write_down(
+        spread(replies, "reply_id")
+        .select(
+            *REQUEST_KEY,
+            "received_at",
+            "reply_id",
+            reply_summary(F.col("status"), "body").isNotNull().alias("valid"),
+            reply_usage("body").alias("usage"),
+        )
+        .distinct()
+    )
+    chosen = F.min(F.when(F.col("valid"), attempt)).alias("chosen")
+    outcome = F.when(~F.col("valid"), "failed").when(F.expr("reply_id = chosen.reply_id"), "used")
+    tokens = F.expr("prompt_tokens + completion_tokens")
+    of_day = F.sum(tokens).over(Window.partitionBy("local_date"))
+    return (
+        with_aggregates(judged, REQUEST_KEY, [chosen], ["reply_id"])
+        .withColumn("local_date", local_date("received_at", zone))
+        .groupBy("local_date", "stage", outcome.otherwise("surplus").alias("outcome"))
+        .agg(
+            F.count("*").alias("n_replies"),
+            F.count("usage").alias("n_metered"),
+            F.expr("coalesce(sum(usage.prompt_tokens), 0) AS prompt_tokens"),
+            F.expr("coalesce(sum(usage.completion_tokens), 0) AS completion_tokens"),
+        )
+        .withColumn("token_share", F.try_divide(tokens, of_day))
+    )
+
+
+def summary_audit(landing: DataFrame, replies: DataFrame) -> DataFrame:
+    """Per logged summary, whether it has the length asked for, and how much its article supports.
+
+    `word_support` and `pair_support` are the shares of its words, and of its pairs of consecutive
+    words, that the article has too. Only summaries of whole articles get a `verdict`.
+    """
+
+    def with_grams(texts: DataFrame, text: str, count: str) -> DataFrame:
+        terms = F.col("terms")
+        pairs = F.transform(terms, lambda term, i: F.concat(term, F.lit(" "), F.get(terms, i + 1)))
+        return (
+            texts.withColumn("terms", once(line_terms(term_line(F.coalesce(text, F.lit(""))))))
+            .withColumn(count, F.array_size(terms).cast("long"))
+            .withColumn("grams", F.concat(terms, F.array_compact(pairs)))
+        )
+
+    summaries = write_down(completions(spread(replies, "table_id")).dropna(subset=["summary"]))
+    audited = among(landing.select("table_id", "content"), summaries, ["table_id"])
+    articles = with_grams(spread(audited, "table_id"), "content", "article_words")
+    known = articles.selectExpr("table_id", "explode(array_distinct(grams)) AS gram", "1 AS found")
+    asked = with_grams(summaries, "summary", "summary_words").select(
+        *REQUEST_KEY, "summary_words", F.explode_outer("grams").alias("gram")
+    )
+    supported = write_down(
+        lookup(asked, known, ["table_id", "gram"], ["chunk_no"])
+        .groupBy(*REQUEST_KEY, "summary_words")
+        .agg(
+            F.expr("count(found) FILTER (WHERE NOT contains(gram, ' ')) AS n_words"),
+            F.expr("count(found) FILTER (WHERE contains(gram, ' ')) AS n_pairs"),
+        )
+    )
+    shortest, longest = SUMMARY_WORDS
+    verdict = f"""
+        CASE WHEN stage != 'article' THEN NULL
+             WHEN article_words < {DEFAULT_LIMITS.min_words}
+                 THEN if(summary_words = 0, 'ok', 'unwanted')
+             WHEN summary_words < {shortest} THEN 'short'
+             WHEN summary_words > {longest} THEN 'long'
+             ELSE 'ok'
+        END AS verdict
+    """
+    sizes = articles.select("table_id", "article_words")
+    return (
+        lookup(supported, sizes, ["table_id"], ["chunk_no"])
+        .dropna(subset=["article_words"])
+        .selectExpr(
+            *(*REQUEST_KEY, "article_words", "summary_words", verdict),
+            "try_divide(n_words, summary_words) AS word_support",
+            "try_divide(n_pairs, greatest(summary_words - 1, 0)) AS pair_support",
+        )
+    )

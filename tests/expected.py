@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from feedlake.operators.prompts import DEFAULT_INSTRUCTIONS
-from feedlake.queries import annotations_sql, landing_sql, shared_sql, summaries_sql
+from feedlake.queries import annotations_sql, feeds_sql, landing_sql, shared_sql, summaries_sql
+from feedlake.queries.summaries import ARTICLE_TEMPLATE
 from feedlake.schemas import INPUT_TABLES, LANDING
 from tests import brute_force as plain
 from tests.brute_force import DAY
@@ -485,3 +486,125 @@ class Expected:
             for row in after.populated
             for notes in [after.annotations[row["table_id"]]]
         ]
+
+    def template_fill(self):
+        def prompt(row):
+            return None if row["content"] is None else ARTICLE_TEMPLATE.format(**row)
+
+        return [pick(row, "table_id", prompt=prompt(row)) for row in self.table("landing")]
+
+    def table_insert(self):
+        return [{**row, "note": None} for row in self.table("model_replies")]
+
+    def database_ingest(self):
+        stored, rows = list(self.landing_append()), []
+        for day, load in sorted(group(self.ingest_feeds(), lambda r: r["extraction_date"]).items()):
+            stored += load
+            newest = max(row["extraction_date"] for row in stored)
+            rows += [
+                {**row, "load_date": day, "n_stored": len(stored), "cleaned_content": content}
+                | {"cleaned_title": plain.clean_title(row["title"])}
+                for row in stored
+                if row["extraction_date"] == newest
+                if (content := plain.clean_content(row["content"]))
+            ]
+        return rows
+
+    def landing_repair(self):
+        resolved = self.sql(feeds_sql.RESOLVED_REDIRECTS)
+        ends = {row["url"]: row["final_url"] for row in resolved if row["outcome"] == "ok"}
+        responses = self.sql(
+            "FROM web_pages WHERE status = 200 AND html NOT NULL ORDER BY fetched_at, response_id"
+        )
+        good = {row["url"]: row["html"] for row in responses}
+
+        def repaired(row):
+            url, new = row["url"], dict(row)
+            html = good.get(url, good.get(ends.get(url), "")) if plain.host(url) else ""
+            title, text = plain.page_title(html, url) or "", plain.page_text(html)
+            if row["title"] == "Unknown title" and plain.clean_title(title):
+                new["title"] = title
+            if not plain.clean_content(row["content"]) and plain.clean_content(text):
+                new["content"] = text
+            return new | {f"{key}_repaired": new[key] != row[key] for key in ("title", "content")}
+
+        return list(map(repaired, self.table("landing")))
+
+    def model_usage(self):
+        chosen = self.sql(summaries_sql.COMPLETIONS)
+        used = {row["reply_id"] for row in chosen if row["summary"] is not None}
+
+        def outcome(reply):
+            call = plain.json_at(reply["body"], "choices", 0, "message", "function_call") or {}
+            summary = plain.json_at(call.get("arguments"), "summary")
+            if (reply["status"], call.get("name"), type(summary)) != (200, "summarize", str):
+                return "failed"
+            return "used" if reply["reply_id"] in used else "surplus"
+
+        names, rows, totals = ("prompt_tokens", "completion_tokens"), [], defaultdict(int)
+        replies = self.sql("SELECT DISTINCT * FROM model_replies")
+        cells = group(
+            replies, lambda r: (plain.local_date(r["received_at"]), r["stage"], outcome(r))
+        )
+        for (day, stage, fate), members in cells.items():
+            usages = [[plain.json_at(r["body"], "usage", name) for name in names] for r in members]
+            metered = [u for u in usages if all(type(n) is int and 0 <= n < 2**31 for n in u)]
+            totals[day] += sum(map(sum, metered))
+            rows.append(
+                {"local_date": day, "stage": stage, "outcome": fate}
+                | {"n_replies": len(members), "n_metered": len(metered)}
+                | {name: sum(usage[i] for usage in metered) for i, name in enumerate(names)}
+            )
+        for row in rows:
+            total = totals[row["local_date"]]
+            row["token_share"] = sum(row[name] for name in names) / total if total else None
+        return rows
+
+    def summary_audit(self):
+        def terms(text):
+            return [word.lower() for word in plain.WORD.findall(text or "")]
+
+        def share(asked, known):
+            return sum(item in known for item in asked) / len(asked) if asked else None
+
+        def verdict(n_article, n_summary):
+            if n_article < 250:
+                return "unwanted" if n_summary else "ok"
+            return "short" if n_summary < 250 else "long" if n_summary > 300 else "ok"
+
+        logged = (row for row in self.sql(summaries_sql.COMPLETIONS) if row["summary"] is not None)
+        summaries, rows = group(logged, lambda row: row["table_id"]), []
+        for article in self.table("landing"):
+            source = terms(article["content"])
+            known = {*source, *itertools.pairwise(source)}
+            for row in summaries[article["table_id"]]:
+                own, whole = terms(row["summary"]), row["stage"] == "article"
+                rows.append(
+                    pick(row, "table_id", "stage", "chunk_no", word_support=share(own, known))
+                    | {"article_words": len(source), "summary_words": len(own)}
+                    | {"verdict": verdict(len(source), len(own)) if whole else None}
+                    | {"pair_support": share(list(itertools.pairwise(own)), known)}
+                )
+        return rows
+
+    def daily_briefing(self):
+        stories = {row["table_id"]: row["story_id"] for row in self.story_groups()}
+        told = (row for row in self.populated if row["table_id"] in stories)
+        in_order = sorted(told, key=lambda row: (row["published_date"], row["table_id"]))
+        rows, days = [], group(in_order, lambda row: plain.local_date(row["published_date"]))
+        for day, articles in days.items():
+            items = group(articles, lambda row: stories[row["table_id"]])
+            hosts = {key: {plain.host(r["url"]) for r in items[key]} - {None} for key in items}
+            ranked = sorted(items, key=lambda key: (-len(hosts[key]), -len(items[key]), key))
+            for rank_no, key in enumerate(ranked[:10], 1):
+                own = items[key]
+                moods = [self.annotations[r["table_id"]]["content_emotions"]["label"] for r in own]
+                text = "\n\n".join(row["content"] for row in own)
+                summary = self.routed(text)["summary"] or plain.summarize(text, self.stop_words)
+                rows.append(
+                    pick(own[0], "url", local_date=day, rank_no=rank_no, story_id=key)
+                    | {"n_articles": len(own), "n_hosts": len(hosts[key]), "summary": summary}
+                    | {"cleaned_title": plain.clean_title(own[0]["title"])}
+                    | {"emotion": max(sorted(moods), key=moods.count)}
+                )
+        return rows
