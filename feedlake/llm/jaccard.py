@@ -112,6 +112,20 @@ class JaccardJoin:
         pairs = self._candidates(self.prefixes.withColumn("component", F.col("id")))
         return self._verified(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b"))
 
+    def link_counts(self) -> DataFrame:
+        """Per document `id`, its `n_links` to others, copies included. This costs all `links`."""
+        members = self.members
+        copies = write_down(members.groupBy("set_id").agg(F.count("*").alias("n_copies")))
+        ends = write_down(self.links().selectExpr("stack(2, a, b, b, a) AS (own, set_id)"))
+        totals = (
+            lookup(ends, copies, ["set_id"], ["own"])
+            .selectExpr("own AS set_id", "n_copies")
+            .union(copies)
+            .groupBy("set_id")
+            .agg((F.sum("n_copies") - 1).alias("n_links"))
+        )
+        return lookup(members, totals, ["set_id"], ["id"]).select("id", "n_links")
+
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs that link: their overlaps are counted fragment by fragment, then summed."""
         left, right = (

@@ -74,6 +74,12 @@ def test_a_large_group_of_near_copies_takes_linearly_many_comparisons(spark, mon
     assert sum(compared) < 30 * len(texts)
 
 
+def test_link_counts_include_copies(spark):
+    texts = ["a b c d"] * 2 + ["a b c d e", "a b c d e f", "x", "", ""]
+    counts = JaccardJoin.of(documents(spark, texts), words=1).link_counts()
+    assert [n_links for _, n_links in sorted(counts.collect())] == [2, 2, 3, 1, 0, 0, 0]
+
+
 def test_one_row_of_each_group_stays(spark):
     words = prose(4, 14).split()
     whole, just_enough, too_little = (" ".join(part) for part in (words, words[:12], words[3:]))
