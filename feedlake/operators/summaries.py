@@ -53,8 +53,13 @@ class Summaries:
     tokenizer: Tokenizer = WORDS
     limits: SummaryLimits = DEFAULT_LIMITS
 
-    def routed(self, articles: DataFrame, text: str = "content") -> DataFrame:
-        """Add `n_tokens`, `route`, `status` and `summary`, by the route that the size allows."""
+    def routed(
+        self, articles: DataFrame, text: str = "content", count_chunks: bool = False
+    ) -> DataFrame:
+        """Add `n_tokens`, `route`, `status` and `summary`, by the route that the size allows.
+
+        `count_chunks` adds `n_chunks` too, without cutting any article up a second time.
+        """
         limits, checked = self.limits, self._checked(articles, text)
 
         def measured(rows: DataFrame) -> DataFrame:
@@ -62,10 +67,17 @@ class Summaries:
             return counted.withColumn("route", summary_route(F.col("n_tokens"), limits))
 
         in_steps = F.expr(f"route = 'map_reduce' AND {_LONG_ENOUGH}")
-        requests = _article_requests(measured(checked).where(~in_steps), text)
+        short = measured(checked).where(~in_steps)
+        if count_chunks:
+            n_chunks = self.tokenizer.count_chunks(text, limits.chunk, limits.overlap)
+            short = short.withColumn("n_chunks", once(n_chunks))
+        requests = _article_requests(short, text)
         # Most articles are too short for this route on sight, and are not counted a second time.
         long = measured(checked.where(may_exceed_context(text, limits))).where(in_steps)
-        merged = self._merge_requests(long, text).select(*requests.columns)
+        stepped = self._merge_requests(long, text)
+        if count_chunks:
+            stepped = stepped.withColumnRenamed("n_mapped", "n_chunks")
+        merged = stepped.select(*requests.columns)
         return _with_status(self.summarizer(requests.unionByName(merged), ["table_id"]))
 
     def stuffed(self, articles: DataFrame, text: str = "content") -> DataFrame:

@@ -31,12 +31,8 @@ def summarize_latest_batch(
 
     `summaries` brings the summarizer, the tokenizer and the limits.
     """
-    limits = summaries.limits
-    n_chunks = summaries.tokenizer.count_chunks(text, limits.chunk, limits.overlap)
-    articles = clean_latest_batch(spark, landing, prefixes).select(
-        "table_id", n_chunks.alias("n_chunks"), text
-    )
-    return summaries.routed(articles, text).select(
+    articles = clean_latest_batch(spark, landing, prefixes).select("table_id", text)
+    return summaries.routed(articles, text, count_chunks=True).select(
         "table_id", "n_tokens", "n_chunks", "route", "status", "summary"
     )
 
