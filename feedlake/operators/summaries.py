@@ -1,7 +1,6 @@
 """Summaries of texts of any length: in one step, or by summarizing chunks and merging them."""
 
 import itertools
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
