@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.binding import once
 from feedlake.functions.urls import is_valid_url
 from feedlake.operators.partitioning import fits_broadcast, spread
-from feedlake.session import write_down
+from feedlake.operators.skew import maybe_among
 
 PageSource = Callable[[DataFrame], DataFrame]
 """Takes one row per valid `url` and adds `status` and `html`, both null without a response."""
@@ -47,13 +47,10 @@ class StoredPages:
         return urls.join(latest.select("url", "page.*"), "url")
 
     def _narrowed(self, urls: DataFrame) -> DataFrame:
-        """The responses, less those for other urls if these can be dropped right at the scan."""
+        """The responses; of a large store, those for other urls are mostly dropped at the scan."""
         if fits_broadcast(self.responses):
             return self.responses
-        hashes = write_down(urls.select(F.xxhash64("url").alias("wanted")))
-        if not fits_broadcast(hashes):
-            return self.responses
-        return self.responses.join(F.broadcast(hashes), F.expr("xxhash64(url) = wanted"), "semi")
+        return maybe_among(self.responses, urls, ["url"])
 
 
 def page_fields(urls: DataFrame, source: PageSource, fields: Mapping[str, Column]) -> DataFrame:

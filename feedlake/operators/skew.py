@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,10 @@ MAX_SHARES = 10_000
 # the rows and is joined whole; the result is the same either way.
 HOT_KEYS = 10_000
 
+# The Bloom filter of `maybe_among` has at most this many 64-bit words, 32 MiB with their numbers.
+FILTER_WORDS = 2**21
+_BITS_PER_KEY = 3
+
 _SHARE, _N_SHARES, _N_ROWS = "_share", "_n_shares", "_n_rows"
 _RANGE, _CARRIED = "_range", "_carried"
 
@@ -103,6 +108,22 @@ def among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     return rows.join(F.broadcast(stored) if fits_broadcast(stored) else stored, list(on), "semi")
 
 
+def maybe_among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows whose key is one of `keys`, and a few others, without shuffling any of the rows.
+
+    The keys are folded into a blocked Bloom filter (Putze et al., 2007), a table whose size is
+    bounded however many they are. More keys only let more other rows through: about one in a
+    hundred at ten million keys, and one in three at fifty million.
+    """
+    digest = F.xxhash64(*on)
+    places = (F.shiftright(digest, 58 - 6 * i).bitwiseAND(63) for i in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
+    word, mask = F.pmod(digest, FILTER_WORDS), reduce(lambda a, b: a.bitwiseOR(b), bits)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), all_set, "semi")
+
+
 def without_keys(grouped: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of an aggregate by `on` whose key does not occur in `others`.
 

@@ -11,6 +11,7 @@ from feedlake.operators.skew import (
     among,
     lookup,
     lookup_small,
+    maybe_among,
     with_aggregates,
     without_keys,
 )
@@ -112,3 +113,13 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
         map(sorted, wanted)
     )
     assert all(rows[0]["component"] == min(row["node"] for row in rows) for rows in members)
+
+
+@pytest.mark.parametrize(("n_words", "most_others"), [(1, 9_000), (256, 180), (2**21, 0)])
+def test_a_filter_of_any_size_keeps_every_wanted_row(spark, monkeypatch, n_words, most_others):
+    monkeypatch.setattr(skew, "FILTER_WORDS", n_words)
+    rows = spark.range(10_000).selectExpr("id", "concat('key ', id) AS key")
+    kept = [row.id for row in maybe_among(rows, rows.where("id < 1000"), ["key"]).collect()]
+    assert sorted(kept)[:1_000] == list(range(1_000))
+    assert len(kept) <= 1_000 + most_others
+    assert maybe_among(rows, rows.limit(0), ["key"]).isEmpty()
