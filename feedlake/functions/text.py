@@ -18,6 +18,9 @@ WORD_CLASS = r"\p{L}\p{N}"
 WORD = f"[{WORD_CLASS}]+"
 BETWEEN_WORDS = f"[^{WORD_CLASS}]+"
 
+# Whole stretches of words are matched at once. Listed characters are tested fastest.
+_STRETCH = f"(?:[{string.ascii_lowercase} ]+|[{WORD_CLASS}])++"
+
 BLANK_LINE = "\n\n"
 
 
@@ -106,13 +109,16 @@ def has_words(text: ColumnOrName, count: int) -> Column:
 
 def term_line(text: ColumnOrName) -> Column:
     """The lower-cased words with only spaces between them: a tokenized text at its most compact."""
-    # Whole stretches of words are matched at once. Listed characters are tested fastest.
-    stretch = f"(?:[{string.ascii_lowercase} ]+|[{WORD_CLASS}])++"
-    return F.lower(F.array_join(F.regexp_extract_all(text, F.lit(stretch), 0), " "))
+    return F.lower(F.array_join(F.regexp_extract_all(text, F.lit(_STRETCH), 0), " "))
+
+
+def word_line(text: ColumnOrName) -> Column:
+    """The words as written: one space apart where only white space parted them, else several."""
+    return F.array_join(F.regexp_extract_all(collapse_spaces(text), F.lit(_STRETCH), 0), "  ")
 
 
 def line_terms(line: ColumnOrName) -> Column:
-    """The terms of a `term_line`."""
+    """The words of a `term_line` or a `word_line`."""
     return F.array_remove(F.split(line, " "), "")
 
 

@@ -7,10 +7,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.operators.emotions import emotion_labels
-from feedlake.operators.keywords import TermEncoder, keyword_lists, seeded_keywords
-from feedlake.operators.partitioning import cluster
-from feedlake.operators.phrases import noun_phrases
+from feedlake.functions.text import line_terms
+from feedlake.operators.emotions import emotions_of_words
+from feedlake.operators.keywords import TermEncoder, keyword_lists, keywords_of_lines
+from feedlake.operators.phrases import phrases_of_lines
+from feedlake.operators.terms import word_lines
+from feedlake.settings import CLASSIFIER_TOKENS
 
 Annotator = Callable[[DataFrame], DataFrame]
 """Adds the `ANNOTATION_COLUMNS` to articles with a unique `table_id`, dropping none."""
@@ -20,7 +22,7 @@ ANNOTATION_COLUMNS = ("content_nouns", "content_keywords", "content_emotions")
 
 @dataclass(frozen=True)
 class TableAnnotator:
-    """An `Annotator` whose models are tables, applied by joins on one shuffle of the texts."""
+    """An `Annotator` whose models are tables, joined to texts tokenized and shuffled once."""
 
     lexicon: DataFrame
     encoder: TermEncoder
@@ -34,12 +36,13 @@ class TableAnnotator:
         return self.encoder.seed_vector(self.seed_terms)
 
     def __call__(self, articles: DataFrame) -> DataFrame:
-        texts = cluster(articles.select("table_id", self.text), "table_id")
+        lines = word_lines(articles, self.text)
+        opening = F.slice(line_terms("line"), 1, CLASSIFIER_TOKENS)
         return join_annotations(
             articles,
-            noun_phrases(texts, self.lexicon, self.text),
-            seeded_keywords(texts, self.encoder, self.seed, text=self.text),
-            emotion_labels(texts, self.emotion_weights, text=self.text),
+            phrases_of_lines(lines, self.lexicon),
+            keywords_of_lines(lines, self.encoder, self.seed),
+            emotions_of_words(lines, opening, self.emotion_weights),
         )
 
 

@@ -42,8 +42,13 @@ def emotion_labels(
 
     An article in which no term matches is 'neutral' with a score of one half.
     """
+    return emotions_of_words(articles, first_words(text, max_tokens), weights)
+
+
+def emotions_of_words(articles: DataFrame, words: Column, weights: DataFrame) -> DataFrame:
+    """`emotion_labels` for articles of which the words that count are given as an array."""
     return (
-        label_sums(articles, first_words(text, max_tokens), weights)
+        label_sums(articles, words, weights)
         .groupBy("table_id")
         .agg(
             F.coalesce(top_label("total"), F.lit(NEUTRAL)).alias("label"),

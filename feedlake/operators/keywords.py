@@ -3,14 +3,13 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions import vectors
-from feedlake.functions.text import term_line, words
-from feedlake.operators.partitioning import cluster
+from feedlake.functions.text import line_terms, words
 from feedlake.operators.skew import lookup_small
-from feedlake.operators.terms import match_words
+from feedlake.operators.terms import match_words, word_lines
 from feedlake.settings import KEYWORDS_PER_ARTICLE, VECTOR_SIZE
 
 # How far the seed terms pull the vector that keywords are compared with.
@@ -49,8 +48,12 @@ class TermEncoder:
 
     def encode(self, articles: DataFrame, text: str = "content") -> DataFrame:
         """Per `table_id`, its `n_terms` with repeats, and their mean `vector`, null without any."""
+        return self.encode_words(articles, words(text))
+
+    def encode_words(self, articles: DataFrame, tokens: Column) -> DataFrame:
+        """`encode` for articles whose words are given as an array."""
         sums = (
-            match_words(articles, words(text), self.vocabulary, "vector")
+            match_words(articles, tokens, self.vocabulary, "vector")
             .groupBy("table_id")
             .agg(
                 F.count("vector").alias("n_terms"),
@@ -86,11 +89,16 @@ def seeded_keywords(
     text: str = "content",
 ) -> DataFrame:
     """Each article's `count` terms closest to its own vector, pulled a little towards `seed`."""
-    # Both passes over the texts read this one shuffle, and nothing after it needs another.
-    texts = cluster(articles.select("table_id", text), "table_id")
-    encoded = texts.join(encoder.encode(texts, text).hint("merge"), "table_id")
-    lines = encoded.withColumn("line", term_line(text))
-    return rank_keywords(lines, encoder.vocabulary, seed, count)
+    return keywords_of_lines(word_lines(articles, text), encoder, seed, count)
+
+
+def keywords_of_lines(
+    lines: DataFrame, encoder: TermEncoder, seed: list[float], count: int = KEYWORDS_PER_ARTICLE
+) -> DataFrame:
+    """`seeded_keywords` of articles that are `word_lines` already."""
+    encoded = lines.join(encoder.encode_words(lines, line_terms("line")).hint("merge"), "table_id")
+    lowered = encoded.withColumn("line", F.lower("line"))
+    return rank_keywords(lowered, encoder.vocabulary, seed, count)
 
 
 def rank_keywords(

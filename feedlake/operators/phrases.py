@@ -4,13 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.binding import let
-from feedlake.functions.text import SPACE_CLASS, WORD, WORD_CLASS
+from feedlake.functions.text import word_line
 from feedlake.operators.partitioning import cluster
 from feedlake.operators.skew import lookup_small
 
-# Punctuation takes a place too, so two words are adjacent exactly if their places are.
-_WORD_OR_PUNCTUATION = f"({WORD})|[^{WORD_CLASS}{SPACE_CLASS}]+"
-
 # The word classes that phrases are made of, as one letter each. A word that the lexicon lacks
 # is a name if it is capitalized, else a noun.
 _MARK = r"""
@@ -29,12 +26,17 @@ def noun_phrases(articles: DataFrame, lexicon: DataFrame, text: str = "content")
     A phrase is a run of proper nouns, or a run of two or more words that is any adjectives
     followed by nouns. Only white space may lie between its words.
     """
-    tokens = F.regexp_extract_all(text, F.lit(_WORD_OR_PUNCTUATION), 1)
-    first = "coalesce(place, 0) = 0"
     # The texts are shuffled rather than their tagged words, which take twice the space.
+    texts = cluster(articles.select("table_id", text), "table_id")
+    return phrases_of_lines(texts.withColumn("line", word_line(text)), lexicon)
+
+
+def phrases_of_lines(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """`noun_phrases` of articles that are `word_lines` already."""
+    first = "coalesce(place, 0) = 0"
+    # Punctuation leaves empty pieces, so two words are adjacent exactly if their places are.
     words = (
-        cluster(articles.select("table_id", text), "table_id")
-        .select("table_id", F.posexplode_outer(tokens).alias("place", "word"))
+        lines.select("table_id", F.posexplode_outer(F.split("line", " ")).alias("place", "word"))
         .where(f"word != '' OR {first}")
         .withColumn("term", F.expr("lower(nullif(word, ''))"))
     )

@@ -3,9 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.functions.text import word_line
+from feedlake.operators.partitioning import cluster, spread
 from feedlake.operators.skew import lookup_small
 
 
+def word_lines(articles: DataFrame, text: str = "content") -> DataFrame:
+    """Each `table_id` with the `word_line` of its text as `line`, clustered by article.
+
+    The texts are tokenized in front of the shuffle, so any number of passes over the result share
+    that work, and nothing that they do per article needs another shuffle.
+    """
+    texts = spread(articles.select("table_id", text))
+    return cluster(texts.select("table_id", word_line(text).alias("line")), "table_id")
+
+
 def match_words(articles: DataFrame, words: Column, model: DataFrame, value: str) -> DataFrame:
     """One row per word whose lower-cased form has a `value` in a model that is unique in `term`.
 

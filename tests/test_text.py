@@ -79,6 +79,11 @@ def test_words_are_found_before_they_are_lowered(spark):
     check(spark, terms, {"İzmir ΟΔΟΣ.Α": ["İzmir".lower(), "οδος", "α"]})
 
 
+def test_a_word_line_keeps_case_and_tells_white_space_from_punctuation(spark):
+    cases = {"Ann\xa0\nLee": "Ann Lee", "Ann_Lee": "Ann  Lee", "a, b": "a   b", "…": "", None: None}
+    check(spark, text.word_line("value"), cases)
+
+
 def test_cutting_after_a_word(spark):
     check(spark, text.through_word("value", 2), {"“ab, cd” ef": "“ab, cd", "ab.": "ab", "…": ""})
 
