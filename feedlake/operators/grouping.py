@@ -11,14 +11,16 @@ A position is `group number * (limit + 2) + fill`. A fill of `limit + 1` means '
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedlake.functions.binding import let, once
 from feedlake.functions.packing import pack, pieces_of
 from feedlake.operators.chunking import join_whole, whole_text
 from feedlake.operators.skew import lookup
+from feedlake.session import write_down
 
 # No task holds more parts of one key than this in memory, nor more tables than FAN_IN.
 BLOCK_PARTS = 1_024
@@ -47,6 +49,16 @@ class GroupPacker:
             F.sum("n_tokens").alias("n_tokens"),
         )
 
+    def stored_blocks(self, parts: DataFrame) -> tuple[DataFrame, int | None]:
+        """The `blocks`, written down, with their `last_block`; None if no key is over the limit."""
+        greatest = Observation()
+        measures = (F.max(name).alias(name) for name in ("block", "n_tokens"))
+        blocks = write_down(self.blocks(parts).observe(greatest, *measures))
+        if greatest.get["block"]:
+            return blocks, self.totals(blocks).agg(F.max("last_block")).first()[0]
+        # Every key has just one block, so the write has seen their totals already.
+        return blocks, 0 if (greatest.get["n_tokens"] or 0) > self.limit else None
+
     def totals(self, blocks: DataFrame) -> DataFrame:
         """Per key that is over the limit, its `total` of tokens and its `last_block`."""
         return (
@@ -67,7 +79,7 @@ class GroupPacker:
         """The keys over the limit, packed: `part_no` from 0, and `text`, null if a member's is."""
         blocks = marked.where("last_block IS NOT NULL")
         if not last_block:
-            return blocks.select(*self.keys, F.inline(self._segments(self._origin())))
+            return blocks.select(*self.keys, F.inline(self._whole_groups))
         table = F.when(F.expr("block < last_block"), let(F.col("parts.n_tokens"), self._table))
         tables = blocks.where("last_block > 0").select(*self.keys, "block", table.alias("table"))
         segments = self._segments(F.coalesce("start", self._origin()))
@@ -78,6 +90,11 @@ class GroupPacker:
             .agg(whole_text("block").alias("text"))
         )
 
+    @cached_property
+    def _whole_groups(self) -> Column:
+        """The groups of a key that has one block; the same expression in every round."""
+        return self._segments(self._origin())
+
     @property
     def _stride(self) -> int:
         return self.limit + 2

@@ -14,7 +14,7 @@ from feedlake.functions.text import BLANK_LINE, has_words
 from feedlake.functions.tokenizers import WORDS, Tokenizer
 from feedlake.operators.chunking import chunk_rows, join_whole, whole_text
 from feedlake.operators.grouping import GroupPacker
-from feedlake.operators.skew import OrderedGroups, lookup
+from feedlake.operators.skew import OrderedGroups, lookup, lookup_small
 from feedlake.session import write_down
 from feedlake.settings import DEFAULT_LIMITS, SummaryLimits
 
@@ -127,17 +127,15 @@ class Summaries:
         finished, before = [], None
         for n_rounds in itertools.count():
             # Written down because they are read several times, and a model call must not repeat.
-            blocks = write_down(packer.blocks(self._measured(parts)))
-            totals = packer.totals(blocks)
-            last_block = totals.agg(F.max("last_block")).first()[0]
+            blocks, last_block = packer.stored_blocks(self._measured(parts))
             marked = packer.marked(blocks, last_block or 0).withColumn("n_rounds", F.lit(n_rounds))
             if last_block is None:
                 finished.append(marked)
                 break
-            done = F.isnull("last_block")
+            totals, done = packer.totals(blocks), F.isnull("last_block")
             if before is not None:
                 stuck = totals.join(before, list(keys)).selectExpr(*keys, "total >= was AS _stuck")
-                marked, done = lookup(marked, stuck, keys, ["block"]), done | F.col("_stuck")
+                marked, done = lookup_small(marked, stuck, keys, ["block"]), done | F.col("_stuck")
             finished.append(marked.where(done).drop("_stuck"))
             groups = packer.groups(marked.where(~done), last_block)
             parts = self._summarize_parts(groups, keys, "reduce")
@@ -160,8 +158,8 @@ class Summaries:
     def _chunked(self, paragraphs: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Each key's measured paragraphs as the chunks that one text of them all would have."""
         packer = GroupPacker(keys, self.limits.chunk)
-        blocks = write_down(packer.blocks(paragraphs))
-        last_block = packer.totals(blocks).agg(F.max("last_block")).first()[0] or 0
+        blocks, last_block = packer.stored_blocks(paragraphs)
+        last_block = last_block or 0
         marked = packer.marked(blocks, last_block)
         single = (
             marked.where("last_block IS NULL")

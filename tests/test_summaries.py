@@ -173,3 +173,15 @@ def test_many_texts_are_summarized_as_if_they_were_one(spark, monkeypatch):
         "long": plain.merge(partial, {"the"}, 1_000, 9)[0],
         "blank": "",
     }
+
+
+@pytest.mark.parametrize(
+    ("sizes", "last_block"),
+    [([], None), ([5, 5], None), ([5, 6], 0), ([3, 3, 4], None), ([3, 3, 5], 1)],
+)
+def test_storing_blocks_tells_how_far_packing_must_go(spark, monkeypatch, sizes, last_block):
+    monkeypatch.setattr(grouping, "BLOCK_PARTS", 2)
+    parts = [("a", place, "part", size) for place, size in enumerate(sizes)]
+    packer = GroupPacker(["key"], limit=10)
+    _, found = packer.stored_blocks(frame(spark, f"{PARTS}, n_tokens bigint", parts))
+    assert found == last_block
