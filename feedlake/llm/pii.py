@@ -1,9 +1,9 @@
 """Finding and masking personal data by expanding from anchors.
 
 One Aho-Corasick pass finds the places where something personal could be: at-signs, digits, url
-schemes and words such as 'iban' or 'password'. At each, a small parser reads outwards to the
-item's boundaries and validates it. No parser reads the same stretch twice, so the time is linear
-in the text whatever it holds, and prose without anchors costs only the one pass.
+schemes and words such as 'iban', 'street' or 'password'. At each, a small parser reads outwards to
+the item's boundaries and validates it. No parser reads the same stretch twice, so the time is
+linear in the text whatever it holds, and prose without anchors costs only the one pass.
 """
 
 import ipaddress
@@ -24,21 +24,41 @@ from feedlake.llm.batches import map_texts
 
 # Kinds that their form alone gives away, and those that take a cue or a second look.
 PLAIN_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*PLAIN_KINDS, "telephone", "account", "ipv6", "login", "secret")
+KINDS = (*PLAIN_KINDS, "mailbox", "telephone", "street", "account", "ipv6", "login", "secret")
 
 _DIGITS = frozenset(string.digits)
-_ALPHANUMERIC = _DIGITS | set(string.ascii_lowercase)
+_ALPHANUMERIC = _DIGITS | set(string.ascii_letters)
 _DOMAIN = _ALPHANUMERIC | {"-"}
 _MAILBOX = _DOMAIN | set("._%+")
+# Combining accents, and the letters of scripts that have case and so put spaces between words.
+_FOREIGN = frozenset(map(chr, range(0x300, 0x370))) | {
+    letter for letter in map(chr, range(0xC0, 0x2000)) if letter.lower() != letter.upper()
+}
+_FOREIGN_DOMAIN = _DOMAIN | _FOREIGN
+_FOREIGN_MAILBOX = _MAILBOX | _FOREIGN
+_NAME = _FOREIGN_DOMAIN | set(".'")
+_BLANK = frozenset(" ")
 _DIAL_MARKS = frozenset(" ().-")
 _DIALLED = _DIGITS | _DIAL_MARKS
-_IPV6 = _DIGITS | set("abcdef:")
+_IPV6 = frozenset(string.hexdigits + ":")
 _USER_INFO = _MAILBOX | set("~!$&'()*,;=:")
 _SECRET = _MAILBOX | set("~!$&*=/#@^")
 _QUOTES = frozenset("\"'")
-_PADDING = _QUOTES | {" "}
+_PADDING = _QUOTES | _BLANK
 _AFTER_CUE = _PADDING | set(":=#.")
 
+_DOTS = (".", "[dot]", " [dot] ", "(dot)", " (dot) ")
+_STREET_NAME_WORDS = 3
+
+# How North American telephone and social security numbers are written.
+_NUMBER_SHAPES = {
+    "(000) 000-0000": "telephone",
+    "000-000-0000": "telephone",
+    "000.000.0000": "telephone",
+    "000-00-0000": "account",
+}
+_ZEROED = str.maketrans(string.digits, "0" * 10)
+
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
@@ -67,7 +87,7 @@ def find_personal_data(text: ColumnOrName) -> Column:
     """All items in a whole text as an array of `kind`, `start` and `end`; empty for a null.
 
     Items are in the order of `KINDS`, then of their start. Those of one plain kind never overlap,
-    but those of different kinds may.
+    but those of different kinds may. An item within another is listed only if its kind is plain.
     """
 
     def find(texts: pa.Array) -> pa.Array:
@@ -100,30 +120,42 @@ def _masked(text: str | None, spans: list[Span]) -> str | None:
 
 
 def _spans_of(texts: pa.Array) -> list[list[Span]]:
-    return [_spans(text or "") for text in pc.ascii_lower(texts).to_pylist()]
+    filled = texts.fill_null("")
+    return list(map(_spans, filled.to_pylist(), pc.ascii_lower(filled).to_pylist()))
 
 
-def _spans(text: str) -> list[Span]:
+def _spans(text: str, lowered: str) -> list[Span]:
     found: set[Span] = set()
     read: dict[Callable, int] = defaultdict(int)
-    for last, (length, parsers) in _automaton().iter(text):
+    for last, (length, parsers) in _automaton().iter(lowered):
         start = last + 1 - length
         for parse in parsers:
             if start >= read[parse]:
                 read[parse], spans = parse(text, _Anchor(start, last + 1, read[parse]))
                 found.update(spans)
-    return sorted(found, key=lambda span: (KINDS.index(span.kind), span.start, span.end))
+    return sorted(_telling(found), key=lambda span: (KINDS.index(span.kind), span.start, span.end))
+
+
+def _telling(spans: set[Span]) -> Iterator[Span]:
+    """All items of the plain kinds, and those of the others that lie within no other item."""
+    covered = 0
+    for span in sorted(spans, key=lambda span: (span.start, -span.end, KINDS.index(span.kind))):
+        if span.kind in PLAIN_KINDS or span.end > covered:
+            yield span
+        covered = max(covered, span.end)
 
 
 @cache
 def _automaton() -> ahocorasick.Automaton:
     anchors = {
-        ("@",): [_email],
-        tuple(string.digits): [_ip, _card],
+        ("@",): [_email, _foreign_email],
+        ("[at]", "(at)"): [_spelled_email],
+        tuple(string.digits): [_ip, _card, _shaped_number, _bare_iban],
         ("+",): [_phone],
         (":",): [_ipv6],
         ("://",): [_login],
         ("tel:", "phone", "mobile", "fax"): [_telephone],
+        (" avenue", " boulevard", " drive", " lane", " road", " street"): [_street],
         ("iban",): [_iban],
         ("account", "acct", "passport", "ssn"): [_account],
         ("access_key", "api_key", "apikey", "passwd", "password", "secret", "token"): [_secret],
@@ -163,18 +195,48 @@ def _digits(text: str) -> str:
     return "".join(filter(_DIGITS.__contains__, text))
 
 
+def _opening(text: str, at: int, choices: tuple[str, ...]) -> str:
+    """The first of some lower-case `choices` that stands at this place in any case; else ''."""
+    return next((word for word in choices if text[at : at + len(word)].lower() == word), "")
+
+
+def _starts_word(text: str, at: int) -> bool:
+    return at == 0 or text[at - 1] not in _ALPHANUMERIC
+
+
 def _reading(kind: str, start: int, end: int, valid: bool) -> _Reading:
     return end, [Span(kind, start, end)] if valid else []
 
 
-def _email(text: str, anchor: _Anchor) -> _Reading:
-    start = _backward(text, anchor.start, anchor.floor, _MAILBOX)
-    labels = list(_groups(text, anchor.end, _DOMAIN, "."))
+def _email(
+    text: str, anchor: _Anchor, mailbox: frozenset[str] = _MAILBOX, domain: frozenset[str] = _DOMAIN
+) -> _Reading:
+    start = _backward(text, anchor.start, anchor.floor, mailbox)
+    labels = list(_groups(text, anchor.end, domain, "."))
     if start == anchor.start or len(labels) < 2:
         return anchor.end, []
     return _reading("email", start, labels[-1].stop, True)
 
 
+def _foreign_email(text: str, anchor: _Anchor) -> _Reading:
+    """An address with letters beyond ASCII, of which `_email` alone finds a part or nothing."""
+    end, found = _email(text, anchor, _FOREIGN_MAILBOX, _FOREIGN_DOMAIN)
+    return end, [Span("mailbox", a, b) for _, a, b in found if not text[a:b].isascii()]
+
+
+def _spelled_email(text: str, anchor: _Anchor) -> _Reading:
+    """An address that is disguised as in 'jo [at] mail [dot] example'."""
+    before = _backward(text, anchor.start, anchor.floor, _BLANK)
+    start = _backward(text, before, anchor.floor, _FOREIGN_MAILBOX)
+    at, ends = _forward(text, anchor.end, _BLANK), []
+    while (end := _forward(text, at, _FOREIGN_DOMAIN)) > at:
+        ends.append(end)
+        at = end + len(_opening(text, end, _DOTS))
+    if start == before or len(ends) < 2:
+        return anchor.end, []
+    return _reading("mailbox", start, ends[-1], True)
+
+
 def _ip(text: str, anchor: _Anchor) -> _Reading:
     parts = list(itertools.islice(_groups(text, anchor.start, _DIGITS, "."), 4))
     numbers = (text[part.start : part.stop].lstrip("0") for part in parts)
@@ -222,10 +284,34 @@ def _phone(text: str, anchor: _Anchor) -> _Reading:
     return end, [Span("telephone", anchor.start, anchor.start + len(n)) for n in numbers[-1:]]
 
 
+def _shaped_number(text: str, anchor: _Anchor) -> _Reading:
+    """A number without a cue that is written in one of the `_NUMBER_SHAPES`."""
+    start = rest = anchor.start
+    if text[max(start - 1, 0) : start + 6].translate(_ZEROED) == "(000) 0":
+        start, rest = start - 1, start + 5
+    *_, last = _groups(text, rest, _DIGITS, "-.")
+    kind = _NUMBER_SHAPES.get(text[start : last.stop].translate(_ZEROED))
+    return _reading(kind, start, last.stop, kind is not None and _starts_word(text, anchor.start))
+
+
+def _street(text: str, anchor: _Anchor) -> _Reading:
+    """A house number and a capitalized name that ends in a word such as 'Street'."""
+    start = anchor.start + 1
+    if text[anchor.end : anchor.end + 1].isalnum():
+        return anchor.end, []
+    for n_words in range(_STREET_NAME_WORDS + 1):
+        if not (text[start].isupper() or text[start].isdigit()) or not text.endswith(" ", 0, start):
+            break
+        start, end = _backward(text, start - 1, anchor.floor, _NAME), start - 1
+        if n_words and text[start:end].rstrip(string.ascii_uppercase).isdigit():
+            return _reading("street", start, anchor.end, True)
+    return anchor.end, []
+
+
 def _value_start(text: str, anchor: _Anchor) -> int:
     """Where the value after a cue begins, as in 'Account no.: 123'."""
     at = _forward(text, anchor.end, _AFTER_CUE)
-    filler = next((word for word in ("number", "no", "nr") if text.startswith(word, at)), "")
+    filler = _opening(text, at, ("number", "no", "nr"))
     return _forward(text, at + len(filler), _AFTER_CUE)
 
 
@@ -242,7 +328,21 @@ def _account(text: str, anchor: _Anchor) -> _Reading:
 
 
 def _iban(text: str, anchor: _Anchor) -> _Reading:
-    start, number = _forward(text, anchor.end, _AFTER_CUE), ""
+    return _iban_at(text, _forward(text, anchor.end, _AFTER_CUE))
+
+
+def _bare_iban(text: str, anchor: _Anchor) -> _Reading:
+    """An IBAN without a cue, found from its check digits. It has to be in capitals."""
+    start = anchor.start - 2
+    if start >= anchor.floor and text[start].isupper() and _starts_word(text, start):
+        end, found = _iban_at(text, start)
+        if text[start:end].isupper():
+            return end, found
+    return _forward(text, anchor.end, _ALPHANUMERIC), []
+
+
+def _iban_at(text: str, start: int) -> _Reading:
+    number = ""
     for group in _groups(text[start : start + 44], 0, _ALPHANUMERIC, " "):
         number += text[start + group.start : start + group.stop]
         if 15 <= len(number) <= 34 and number[:2].isalpha() and number[2:4].isdigit():
@@ -292,5 +392,5 @@ def _bearer(text: str, anchor: _Anchor) -> _Reading:
 def _issued_key(text: str, anchor: _Anchor) -> _Reading:
     """An access key that begins with its issuer's well-known prefix."""
     end = _forward(text, anchor.end, _DOMAIN | {"_"})
-    starts_word = text[max(anchor.start - 1, 0) : anchor.start] not in _ALPHANUMERIC
-    return _reading("secret", anchor.start, end, starts_word and end - anchor.end >= 16)
+    valid = _starts_word(text, anchor.start) and end - anchor.end >= 16
+    return _reading("secret", anchor.start, end, valid)
