@@ -7,11 +7,15 @@ The search does not need all group sizes in one place. It runs on *blocks*, tota
 groups, and pretends that a block can be cut anywhere, which can only make the capacity too small.
 Spark then splits just the blocks in which a cut fell, and the search runs again. Once all cuts
 fall between groups, that lower bound has been reached and so is the optimum.
+
+Groups of equal size can let that capacity do with fewer shards than were asked for. The spare ones
+then halve the fullest shards, so that no reader of the result is left without work.
 """
 
 import bisect
+import heapq
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -46,7 +50,7 @@ def assign_shards(
     `order` is an integer. Groups follow each other by their least `order`, and groups that tie in
     it stay together; a group without any gets a place from its hash. A null `group` is a group
     like any other, and a null or negative `size` counts as 0. A group that is larger than the
-    others' capacity gets a shard to itself. With too few groups the last shards stay empty.
+    others' capacity gets a shard to itself. Shards stay empty only if there are fewer groups.
     The rows are read three times, so write down any that are costly to compute.
     """
     if n_shards < 1:
@@ -83,9 +87,10 @@ def _shard_starts(groups: DataFrame, n_shards: int) -> list[int]:
     blocks = _totals(groups, F.lit(True))
     while True:
         cuts = _tightest_cuts(blocks, n_shards)
-        coarse = {block for block in cuts if not block.atomic}
+        divided = cuts if len(blocks) >= n_shards else blocks
+        coarse = {block for block in divided if not block.atomic}
         if not coarse:
-            return [block.first for block in cuts]
+            return sorted(block.first for block in [*cuts, *_spare_cuts(blocks, cuts, n_shards)])
         blocks = sorted({*blocks, *_split(groups, sorted(coarse))} - coarse)
 
 
@@ -113,6 +118,22 @@ def _tightest_cuts(blocks: Sequence[_Block], n_shards: int) -> list[_Block]:
     return fill(bisect.bisect_left(range(offsets[-1]), True, key=lambda c: fill(c) is not None))
 
 
+def _spare_cuts(blocks: Sequence[_Block], cuts: list[_Block], n_shards: int) -> Iterator[_Block]:
+    """A block for each shard that `cuts` leave unused, in the middle of the fullest one by then."""
+    offsets = [0, *itertools.accumulate(block.size for block in blocks)]
+    edges = [0, *(bisect.bisect_left(blocks, cut) for cut in cuts), len(blocks)]
+    divisible: list[tuple[int, int, int]] = []
+    for _ in range(min(n_shards, len(blocks)) - len(cuts) - 1):
+        for first, last in itertools.pairwise(edges):
+            if last - first > 1:
+                heapq.heappush(divisible, (offsets[first] - offsets[last], first, last))
+        _, first, last = heapq.heappop(divisible)
+        half = (offsets[first] + offsets[last]) / 2
+        _, middle = min((abs(offsets[at] - half), at) for at in range(first + 1, last))
+        edges = [first, middle, last]
+        yield blocks[middle]
+
+
 def _split(groups: DataFrame, coarse: Sequence[_Block]) -> list[_Block]:
     """Finer blocks in place of these."""
     parts = max(BLOCKS_PER_ROUND // len(coarse), _MIN_PARTS)
