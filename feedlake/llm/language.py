@@ -5,6 +5,7 @@ text is then cut into windows of one length that cover all of it, and their prob
 averaged, each weighted by its letters. Prediction shuffles nothing and reads only the text.
 """
 
+import io
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.binding import ColumnOrName, once
@@ -21,6 +22,7 @@ from feedlake.llm.byte_network import PAD, ByteNetwork
 from feedlake.llm.columns import bring_back, set_aside
 from feedlake.operators.skew import lookup_small
 from feedlake.session import write_down
+from feedlake.sources import files
 
 UNDETERMINED = "und"
 
@@ -83,6 +85,21 @@ class LanguageModel:
         network = ByteNetwork.train(windows, labels, widths, training.steps, training.seed)
         return cls(languages.tolist(), network, training.window_bytes)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that `save` wrote to a file."""
+        if (content := files.read(spark, path)) is None:
+            raise FileNotFoundError(path)
+        stored = dict(np.load(io.BytesIO(content)))
+        languages, window_bytes = stored.pop("languages").tolist(), int(stored.pop("window_bytes"))
+        return cls(languages, ByteNetwork(**stored) if stored else None, window_bytes)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file, so that later jobs can judge texts that have no labels."""
+        content, weights = io.BytesIO(), self.network._asdict() if self.network else {}
+        np.savez(content, languages=self.languages, window_bytes=self.window_bytes, **weights)
+        files.write(spark, path, content.getvalue())
+
     def predict(self, text: ColumnOrName) -> Column:
         """The likeliest language of a whole text as a struct of `lang_pred` and `score`, 0 to 1.
 

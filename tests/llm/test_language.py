@@ -79,6 +79,16 @@ def test_filtering_keeps_wanted_languages_with_their_columns(spark, model):
     assert kept["doc_id"] == 1 and has_clashing_columns(kept)
 
 
+def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
+    texts = [prose(97, 20, letters) for letters in LETTERS.values()]
+    for name, saved in {"learned": model, "blank": LanguageModel((), None, 128)}.items():
+        saved.save(spark, f"{tmp_path}/{name}")
+        loaded = LanguageModel.load(spark, f"{tmp_path}/{name}")
+        assert all(evaluate(spark, loaded.predict("value") == saved.predict("value"), texts))
+    with pytest.raises(FileNotFoundError):
+        LanguageModel.load(spark, f"{tmp_path}/absent")
+
+
 def test_without_labels_no_language_is_known(spark):
     blank = LanguageModel.fit(documents(spark, []))
     assert evaluate(spark, blank.predict("value"), ["word"]) == [{"lang_pred": "und", "score": 0.0}]
