@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from feedlake.session import scratch_folder
+from feedlake.session import write_scratch
 
 # Below this much input per core, a scan may have too few splits to keep the cores busy.
 SPLIT_BYTES = 128 * 2**20
@@ -53,10 +53,8 @@ def in_portions(rows: DataFrame, size: int) -> Iterator[DataFrame]:
 
     A job that stores its results after each portion loses no more than one when it is stopped.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "portions")
-    rows.write.option("maxRecordsPerFile", size).parquet(folder)
-    reader = spark.read.schema(rows.schema)
+    folder = write_scratch(rows, maxRecordsPerFile=size)
+    reader = rows.sparkSession.read.schema(rows.schema)
     counts = reader.parquet(folder).groupBy("_metadata.file_name").count()
     portion, filled = [], 0
     for name, count in sorted(counts.collect()):

@@ -6,7 +6,8 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark import SparkContext
@@ -28,6 +29,7 @@ SESSION_DEFAULTS = {
 }
 
 _contexts_with_package: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(
@@ -72,10 +74,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def write_down(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet, so that the size is known and columns can be skipped."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows))
+
+
+def write_scratch(rows: DataFrame, **options: int | str) -> str:
+    """Write Parquet to a new folder, which is removed when its `scratch_scope` or the job ends."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    # The writer refuses a folder that exists, so only what it has just made is ever removed.
+    rows.write.options(**options).parquet(folder)
+    system, made = files.locate(rows.sparkSession, folder)
+    if scope := _open_scope.get():
+        scope.callback(system.delete, made, True)
+    else:
+        system.deleteOnExit(made)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Keep the rows that are written down in a `with` block only until that block ends."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
 
 
 def ship_package(spark: SparkSession) -> None:

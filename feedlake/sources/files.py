@@ -7,7 +7,8 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's objects for a path: its file system, and the path itself."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -15,7 +16,7 @@ def _locate(spark: SparkSession, path: str):
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to `folder`, that match a glob pattern inside it."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    system, glob = _locate(spark, f"{literal_folder}/{pattern}")
+    system, glob = locate(spark, f"{literal_folder}/{pattern}")
     depth = pattern.count("/") + 1
     paths = (status.getPath().toString() for status in system.globStatus(glob) or ())
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
@@ -23,7 +24,7 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def write(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file; an existing one is an error."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(content)
@@ -33,7 +34,7 @@ def write(spark: SparkSession, path: str, content: bytes) -> None:
 
 def read(spark: SparkSession, path: str) -> bytes | None:
     """The content of a small file, or None if there is no such file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.isFile(location):
         return None
     stream = system.open(location)
@@ -47,13 +48,13 @@ def publish(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file in one step, so that no reader sees it half written."""
     draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
     write(spark, draft, content)
-    system, location = _locate(spark, draft)
-    system.rename(location, _locate(spark, path)[1])
+    system, location = locate(spark, draft)
+    system.rename(location, locate(spark, path)[1])
 
 
 def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
     """The URI and modification time, in milliseconds, of each visible file of zero bytes."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     for status in system.listStatus(location):
         path = status.getPath()
         if path.getName().startswith(("_", ".")):

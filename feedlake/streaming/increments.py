@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedlake.operators.partitioning import input_bytes
+from feedlake.session import scratch_scope
 from feedlake.sources.table import Table
 
 Step = Callable[[DataFrame, str], object]
@@ -72,12 +73,17 @@ class Progress:
         return self.start(source.reader(spark).text(table.announce()), take_loads)
 
     def start(self, stream: DataFrame, step: Step) -> StreamingQuery:
-        """Start the stream, or resume it, calling `step` for every increment."""
+        """Start the stream, or resume it, calling `step` for every increment.
+
+        What a step writes down is removed after it, so a stream's scratch space does not grow.
+        """
         context = stream.sparkSession.sparkContext
 
         def process(increment: DataFrame, number: int) -> None:
             # The stream's id lives with its progress: starting afresh cannot reuse old names.
-            step(increment, f"{context.getLocalProperty('sql.streaming.queryId')}-{number}")
+            name = f"{context.getLocalProperty('sql.streaming.queryId')}-{number}"
+            with scratch_scope():
+                step(increment, name)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
