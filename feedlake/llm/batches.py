@@ -28,15 +28,22 @@ def map_texts(text: ColumnOrName, start: Callable[[], Kernel], returns: str) ->
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = start()
         for texts in batches:
-            starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-            cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
-            for first, last in itertools.pairwise([0, *cuts.tolist(), len(texts)]):
-                yield kernel(texts[first:last])
+            for some in slices_of(texts, pc.binary_length(texts), SLICE_BYTES):
+                yield kernel(some)
+                # What Arrow has freed is of no use to numpy until the system has it back.
+                pa.default_memory_pool().release_unused()
 
     ship_package(SparkSession.active())
     return F.arrow_udf(apply, returns)(F.make_valid_utf8(text))
 
 
+def slices_of(values: pa.Array, sizes: pa.Array, limit: int) -> list[pa.Array]:
+    """One or more slices whose `sizes` exceed `limit` by at most their last value's."""
+    starts = offsets_of(sizes.fill_null(0).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // limit)) + 1
+    return [values[a:b] for a, b in itertools.pairwise([0, *cuts.tolist(), len(values)])]
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in one array, and the offsets between them. A null has no bytes."""
     filled = texts.cast(pa.large_binary()).fill_null(b"")

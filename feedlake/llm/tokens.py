@@ -5,7 +5,6 @@ pre-token once: by suffix-array matching (`lattice`) to encode, and by array mer
 count. Nothing is shuffled, and only the model file travels to the executors.
 """
 
-import itertools
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -17,8 +16,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.binding import ColumnOrName
-from feedlake.llm.batches import list_offsets, lists_of, map_texts, offsets_of
-from feedlake.llm.lattice import lattice_of
+from feedlake.llm.batches import list_offsets, lists_of, map_texts, offsets_of, slices_of
+from feedlake.llm.lattice import INDEX_SYMBOLS, lattice_of
 from feedlake.llm.merging import merger_of
 from feedlake.llm.vocabulary import Vocabulary, vocabulary_of
 from feedlake.session import ship_package
@@ -30,6 +29,9 @@ MEMO_BYTES = 8 * 2**20
 # longer than this, such as a page of blanks, go to the lattice, which gives the same pieces.
 LONG_PRE_TOKEN_BYTES = 1_024
 
+# Pre-tokens are matched in slices that just fit one suffix array.
+_MATCHED_BYTES = INDEX_SYMBOLS - LONG_PRE_TOKEN_BYTES
+
 _DECODED_TOKENS = 2**20
 
 _Segmenter = Callable[[Vocabulary, pa.Array], pa.ListArray]
@@ -76,10 +78,8 @@ class SentencePieces:
         """
 
         def decode_ids(lists: pa.Array) -> pa.Array:
-            cuts = np.flatnonzero(np.diff(list_offsets(lists)[:-1] // _DECODED_TOKENS)) + 1
-            slices = itertools.pairwise([0, *cuts.tolist(), len(lists)])
-            decode = vocabulary_of(self.model).decode
-            return pa.concat_arrays([decode(lists[first:last]) for first, last in slices])
+            slices = slices_of(lists, pc.list_value_length(lists), _DECODED_TOKENS)
+            return pa.concat_arrays(map(vocabulary_of(self.model).decode, slices))
 
         ship_package(SparkSession.active())
         return F.make_valid_utf8(F.arrow_udf(decode_ids, "binary")(ids).cast("string"))
@@ -123,8 +123,10 @@ class _Memo:
 
 def _match(vocabulary: Vocabulary, pre_tokens: pa.Array) -> pa.ListArray:
     order = pc.sort_indices(pre_tokens).to_numpy()
-    pieces = lattice_of(vocabulary)(vocabulary.symbols(pre_tokens.take(order)))
-    return lists_of(*pieces).take(np.argsort(order))
+    ordered, lattice = pre_tokens.take(order), lattice_of(vocabulary)
+    slices = slices_of(ordered, pc.add(pc.binary_length(ordered), 1), _MATCHED_BYTES)
+    pieces = [lists_of(*lattice(vocabulary.symbols(some))) for some in slices]
+    return pa.concat_arrays(pieces).take(np.argsort(order))
 
 
 def _merge(vocabulary: Vocabulary, pre_tokens: pa.Array) -> pa.ListArray:
