@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feedlake.llm.columns import aside, bring_back, count_up_to, long_array, set_aside
 from feedlake.session import write_down
 
-# Buckets are numbered in cells of about equal size, this many for every shuffle partition.
+# Buckets are numbered in cells, of which at least this many make up a shuffle partition.
 _CELLS_PER_PARTITION = 8
 
 _PLACEMENT = ("part_no", "token_start", "length", "bucket", "padded_length", "batch_id", "slot")
@@ -76,7 +76,7 @@ def pack(
 
     bucketed = sequences.withColumn("bucket", count_up_to(limits, F.col("length") - 1))
     placed = (
-        _numbered(bucketed, counts)
+        _numbered(bucketed, counts, limits)
         .withColumn("padded_length", F.get(long_array(limits), "bucket").cast("int"))
         .withColumn("batch_size", F.get(long_array(batch_sizes), "bucket"))
         .withColumn("first_batch", F.get(long_array(first_batches), "bucket"))
@@ -161,14 +161,17 @@ def _sequences(
     return parts.withColumn(aside(tokens), own)
 
 
-def _numbered(sequences: DataFrame, counts: Sequence[int]) -> DataFrame:
+def _numbered(sequences: DataFrame, counts: Sequence[int], limits: Sequence[int]) -> DataFrame:
     """Add each sequence's `number` in its bucket, in the order of their `draw`.
 
-    One bucket may hold most of the corpus. It is therefore cut into cells, ranges of draws that
-    are numbered on their own and then shifted by the size of the cells before them.
+    One bucket may hold most of the rows, and another most of the tokens. Each is therefore cut
+    into cells by the greater of its two shares: ranges of draws that are numbered on their own and
+    then shifted by the size of the cells before them.
     """
     partitions = int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_cells = [math.ceil(_CELLS_PER_PARTITION * partitions * n / sum(counts)) for n in counts]
+    tokens = [count * limit for count, limit in zip(counts, limits, strict=True)]
+    shares = (max(n / sum(counts), t / sum(tokens)) for n, t in zip(counts, tokens, strict=True))
+    n_cells = [math.ceil(_CELLS_PER_PARTITION * partitions * share) for share in shares]
     cell = F.shiftright(F.col("draw") * F.get(long_array(n_cells), "bucket"), 32)
     celled = sequences.withColumn("cell", cell)
     through = F.sum("count").over(Window.partitionBy("bucket").orderBy("cell"))

@@ -4,6 +4,7 @@ import random
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from feedlake.llm import queries
 from feedlake.llm.packing import DEFAULT_SHAPE, BatchShape, collate, optimal_boundaries, pack
@@ -68,6 +69,14 @@ def test_every_token_is_packed_once_whatever_the_partitioning(spark):
     assert_same_rows(rows_of(pack(documents.repartition(5), "n", shape=SHAPE)), rows)
 
 
+def test_neither_many_short_nor_a_few_long_sequences_meet_in_one_task(spark, distributed):
+    documents = spark.range(20_000).selectExpr("id AS doc_id", "if(id % 100 = 0, 4000, 1) AS n")
+    tasks = pack(documents, "n").withColumn("task", F.spark_partition_id()).groupBy("task")
+    _, n_rows, n_tokens = zip(*tasks.agg(F.count("slot"), F.sum("length")).collect())
+    assert max(n_rows) < 0.3 * sum(n_rows)
+    assert max(n_tokens) < 0.3 * sum(n_tokens)
+
+
 def test_token_arrays_are_cut_up_and_collated_into_rectangles(spark):
     arrays = [(1, list(range(1, 121))), (2, [7] * 19), (3, None), (4, [])]
     documents = frame(spark, "doc_id bigint, ids array<int>", arrays)
