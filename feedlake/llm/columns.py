@@ -14,6 +14,11 @@ def aside(name: str) -> str:
     return _ASIDE + name.encode().hex()
 
 
+def spelled(rows: DataFrame, name: str) -> str:
+    """A column's name as the rows spell it. Like Spark, this does not tell cases apart."""
+    return next((own for own in rows.columns if own.lower() == name.lower()), name)
+
+
 def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
     """The `working` columns, beside those the rows came with under names that cannot clash."""
     return rows.select("*", *working.values()).toDF(*map(aside, rows.columns), *working)
