@@ -19,6 +19,9 @@ QUERIES = (
     queries.predicted_languages,
     queries.token_counts,
     queries.near_duplicate_groups,
+    queries.deduplicated_lines,
+    queries.filter_interactions,
+    queries.vector_clusters,
 )
 
 

@@ -1,7 +1,7 @@
 """The corpus operators as functions of a session and a data folder, with production settings.
 
-The folder holds `documents`, `pages` and `embeddings` as `<name>.parquet`. Each query reads its
-whole table. The tokenizer's model file is looked for in the folder that TOKENIZER_DIR names.
+The folder holds the `CORPUS_TABLES` as `<name>.parquet`. Each query reads its whole tables. The
+tokenizer's model file is looked for in the folder that TOKENIZER_DIR names.
 """
 
 import os
@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.binding import once
-from feedlake.llm import packing, pii, quality, search, sharding, url_filter
+from feedlake.llm import audit, lines, packing, pii, quality, search, sharding, url_filter
+from feedlake.llm.clustering import KMeans, cluster_vectors
 from feedlake.llm.jaccard import JaccardJoin
 from feedlake.llm.language import LanguageModel
 from feedlake.llm.tokens import SentencePieces
+from feedlake.operators.skew import lookup_small
 from feedlake.session import write_down
 from feedlake.sources.inputs import input_path
 
@@ -22,6 +24,7 @@ CORPUS_TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<double>",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
 }
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
@@ -166,3 +169,42 @@ def near_duplicate_groups(spark: SparkSession, data: str) -> DataFrame:
     """Each document's group, where links take 85% of two texts' four-word shingles in common."""
     join = JaccardJoin.of(read_corpus(spark, data), words=4, percent=85)
     return join.components().withColumnRenamed("id", "doc_id")
+
+
+def deduplicated_lines(spark: SparkSession, data: str) -> DataFrame:
+    """How many lines each document loses to those that three or more share, and what is left."""
+    return lines.drop_repeated_lines(read_corpus(spark, data)).select(
+        "doc_id",
+        "n_lines",
+        F.array_size("dropped_lines").cast("long").alias("n_dropped"),
+        F.sha2(F.coalesce("kept_text", F.lit("")), 256).alias("kept_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data: str) -> DataFrame:
+    """Per source, what five filters remove in each of their orders, and which labels go with it."""
+    measured = audit.measure(read_corpus(spark, data).select("doc_id", "source", "text"))
+    labels = (
+        read_corpus(spark, data, "labels")
+        .groupBy("doc_id")
+        .agg(F.expr("bool_or(quality = 1) AS good"), F.expr("bool_or(toxic = 1) AS toxic"))
+    )
+    labelled = lookup_small(measured, labels, ["doc_id"], ["source"])
+    tallies = {"good_lost": "good", "toxic_lost": "toxic"}
+    return audit.FilterAudit.of(labelled, tallies=tallies).steps()
+
+
+def vector_clusters(spark: SparkSession, data: str) -> DataFrame:
+    """Each embedding's place among eight clusters after ten rounds of exact k-means."""
+    vectors = read_corpus(spark, data, "embeddings").select(
+        "vec_id", once(search.quantize("embedding", 1024)).alias("vector")
+    )
+    found = cluster_vectors(vectors, KMeans(dimensions=64, n_clusters=8, rounds=10, seed=3))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    # There are at most eight rows.
+    clusters = F.broadcast(found.clusters.withColumn("centroid_sha256", digest))
+    return found.members.join(clusters, "cluster").select(
+        *("vec_id", "cluster", "distance", "cluster_inertia"),
+        F.lit(found.inertia).cast("long").alias("inertia"),
+        "centroid_sha256",
+    )
