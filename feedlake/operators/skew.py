@@ -104,8 +104,15 @@ def among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
 
     The keys are written down first, so that it is their real size that decides.
     """
-    stored = write_down(keys.select(*on).distinct())
-    return rows.join(F.broadcast(stored) if fits_broadcast(stored) else stored, list(on), "semi")
+    return among_stored(rows, write_down(keys.select(*on).distinct()), on)
+
+
+def among_stored(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """`among` keys that are written down already. If they are many, a Bloom filter goes first."""
+    wanted = keys.select(*on)
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), list(on), "semi")
+    return maybe_among(rows, wanted, on).join(wanted, list(on), "semi")
 
 
 def maybe_among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -166,6 +173,12 @@ class OrderedGroups:
         total = F.coalesce(_CARRIED, zero) + F.coalesce(local, zero) + value
         return replace(self, ranged=rows.withColumn(name, total).drop(_CARRIED))
 
+    def with_running_max(self, name: str, value: Column) -> "OrderedGroups":
+        """Add the greatest `value` among the group's rows up to and including each row."""
+        rows, local = self._preceding(F.max, value)
+        greatest = F.greatest(_CARRIED, local, value)
+        return replace(self, ranged=rows.withColumn(name, greatest).drop(_CARRIED))
+
     def with_previous(self, name: str, value: Column) -> "OrderedGroups":
         """Add the last non-null `value` among the group's rows before each row."""
         placed = F.when(value.isNotNull(), F.struct(*self.order, value.alias("_value")))

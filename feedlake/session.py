@@ -77,11 +77,11 @@ def write_down(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(write_scratch(rows))
 
 
-def write_scratch(rows: DataFrame, **options: int | str) -> str:
+def write_scratch(rows: DataFrame, *partition_by: str, **options: int | str) -> str:
     """Write Parquet to a new folder, which is removed when its `scratch_scope` or the job ends."""
     folder = scratch_folder(rows.sparkSession, "rows")
     # The writer refuses a folder that exists, so only what it has just made is ever removed.
-    rows.write.options(**options).parquet(folder)
+    rows.write.options(**options).parquet(folder, partitionBy=list(partition_by) or None)
     system, made = files.locate(rows.sparkSession, folder)
     if scope := _open_scope.get():
         scope.callback(system.delete, made, True)

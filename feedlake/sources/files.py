@@ -2,14 +2,13 @@
 
 import re
 import uuid
-from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's objects for a path: its file system, and the path itself."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -18,10 +17,19 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     system, glob = locate(spark, f"{literal_folder}/{pattern}")
     depth = pattern.count("/") + 1
-    paths = (status.getPath().toString() for status in system.globStatus(glob) or ())
+    # One call into the JVM for all paths, and not several for each.
+    found = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(glob))
+    paths = _sequence(spark, found).mkString("\0").split("\0") if found else ()
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if it is absent, and return its full path."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
 def write(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file; an existing one is an error."""
     system, location = locate(spark, path)
@@ -52,14 +60,23 @@ def publish(spark: SparkSession, path: str, content: bytes) -> None:
     system.rename(location, locate(spark, path)[1])
 
 
-def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
-    """The URI and modification time, in milliseconds, of each visible file of zero bytes."""
-    system, location = locate(spark, folder)
-    for status in system.listStatus(location):
-        path = status.getPath()
-        if path.getName().startswith(("_", ".")):
-            continue
-        if status.isDirectory():
-            yield from empty_files(spark, path.toString())
-        elif not status.getLen():
-            yield path.toUri().toString(), status.getModificationTime()
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The URI, as `path`, of every file that Spark listed for a scan, even of those it skips."""
+    spark = scan.sparkSession
+    paths = _sequence(spark, scan._jdf.inputFiles())
+    strings = _java(spark, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).toDF("path")
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last changed, in milliseconds since 1970."""
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
+def _sequence(spark: SparkSession, array):
+    return _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array)
