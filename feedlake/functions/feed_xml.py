@@ -22,11 +22,9 @@ from feedlake.session import ship_package
 ENTRY_FIELDS = ("published", "author", "link", "title", "content")
 READABLE_VERDICTS = ("rss", "atom")
 
-_FEED = (
-    StructType()
-    .add("verdict", StringType())
-    .add("entries", ArrayType(StructType([FEED_ENTRIES[name] for name in ENTRY_FIELDS])))
-)
+ENTRIES = ArrayType(StructType([FEED_ENTRIES[name] for name in ENTRY_FIELDS]))
+
+_FEED = StructType().add("verdict", StringType()).add("entries", ENTRIES)
 _XML_SPACE = " \t\r\n"
 _BARE_AMPERSAND = re.compile(r"&(?!(?:amp|lt|gt|quot|apos|#[0-9]+|#x[0-9A-Fa-f]+);)")
 _VERBATIM_SECTION = re.compile(r"(<!\[CDATA\[.*?(?:\]\]>|\Z)|<!--.*?(?:-->|\Z))", re.DOTALL)
@@ -87,6 +85,15 @@ def _atom_entry(entry: list[Element]) -> dict:
     }
 
 
+def read_entry(xml: str) -> dict | None:
+    """The fields of a lone RSS `item` or Atom `entry`, or None if it is not well-formed."""
+    try:
+        root = _root(xml)
+    except expat.ExpatError:
+        return None
+    return _rss_entry([root]) if root.tag == "item" else _atom_entry([root])
+
+
 def _read_document(xml: str | None) -> tuple[str, list[dict]]:
     if not xml:
         return "missing", []

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.binding import once
+from feedlake.functions.charsets import decode_feed
+from feedlake.functions.feed_recovery import recover_entries
 from feedlake.functions.feed_xml import ENTRY_FIELDS, READABLE_VERDICTS, read_feed
 from feedlake.operators.entries import stamp_extraction_date, with_defaults
 from feedlake.operators.skew import lookup_small
@@ -17,6 +19,12 @@ def listed_documents(documents: DataFrame, feeds: DataFrame) -> DataFrame:
     return marked.where("_listed").select(*documents.columns)
 
 
+def decode_documents(saved: DataFrame) -> DataFrame:
+    """Add the `encoding` that each document's `raw` bytes turn out to have, and its `xml`."""
+    decoded = saved.withColumn("_decoded", once(decode_feed(F.col("raw"))))
+    return decoded.select(*saved.columns, "_decoded.*")
+
+
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Add each document's `verdict`, whether it is `readable`, and its `entries`."""
     return documents.withColumn("_feed", once(read_feed("xml"))).select(
@@ -27,12 +35,26 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     )
 
 
-def document_entries(parsed: DataFrame) -> DataFrame:
+def recover_documents(parsed: DataFrame) -> DataFrame:
+    """Give malformed documents the `entries` they still hold; add `recovered` and `n_lost`.
+
+    Other documents stay as they are. `n_lost` counts the entries that begin but cannot be read.
+    """
+    malformed, begun = F.col("verdict") == "malformed", F.col("_begun")
+    tried = parsed.withColumn("_begun", once(recover_entries(F.when(malformed, F.col("xml")))))
+    outcome = {
+        "entries": F.when(malformed, F.array_compact(begun)).otherwise(F.col("entries")),
+        "recovered": malformed,
+        "n_lost": F.array_size(F.filter(begun, F.isnull)),
+    }
+    return tried.withColumns(outcome).drop("_begun")
+
+
+def document_entries(parsed: DataFrame, *kept: str) -> DataFrame:
     """One row per entry of the parsed documents, numbered from 0 in document order."""
-    entries = parsed.select(
-        "fetch_id", "feed_url", "fetched_at", F.posexplode("entries").alias("entry_no", "entry")
-    )
-    return entries.select("fetch_id", "entry_no", "feed_url", "fetched_at", "entry.*")
+    numbered = F.posexplode("entries").alias("entry_no", "entry")
+    entries = parsed.select("fetch_id", "feed_url", "fetched_at", *kept, numbered)
+    return entries.select("fetch_id", "entry_no", "feed_url", "fetched_at", "entry.*", *kept)
 
 
 def raw_batch(scanned: DataFrame, entries: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

@@ -15,7 +15,7 @@ from feedlake.operators.entries import (
     resolve_contents,
     with_published_instant,
 )
-from feedlake.operators.feeds import parse_documents
+from feedlake.operators.feeds import parse_documents, recover_documents
 from feedlake.operators.pages import PageSource, is_good_response
 from feedlake.operators.partitioning import spread
 from feedlake.operators.skew import OrderedGroups, without_keys
@@ -196,3 +196,20 @@ def fetch_plan(
     return queues.with_running_sum("place", F.lit(1)).rows.selectExpr(
         "url", "host", "first_needed", "n_entries", "stored", "if(stored, NULL, place) AS queue_no"
     )
+
+
+def feed_damage(documents: DataFrame) -> DataFrame:
+    """Per feed with a malformed pull: how many it had, and how many entries these keep and lose."""
+    entries = F.array_size("entries")
+    return (
+        recover_documents(parse_documents(documents))
+        .groupBy("feed_url")
+        .agg(
+            F.count("*").alias("n_pulls"),
+            F.count_if("recovered").alias("n_malformed"),
+            F.count_if(F.col("recovered") & (entries == 0)).alias("n_beyond_recovery"),
+            F.sum(F.when(F.col("recovered"), entries)).alias("n_recovered"),
+            F.sum("n_lost").alias("n_lost"),
+        )
+        .where("n_malformed > 0")
+    )

@@ -33,6 +33,7 @@ class IngestRules:
         forum_markers: a link containing one of these is a forum post.
         teaser_markers: a link containing one of these has only a teaser in its feed.
         whole_posts: keep every paragraph of a forum post instead of the last one.
+        lenient: land what malformed documents still hold at once, instead of by a later replay.
     """
 
     zone: str = LOCAL_ZONE
@@ -41,6 +42,7 @@ class IngestRules:
     forum_markers: tuple[str, ...] = ("townforum",)
     teaser_markers: tuple[str, ...] = ("tv77",)
     whole_posts: bool = False
+    lenient: bool = False
 
 
 @dataclass(frozen=True)

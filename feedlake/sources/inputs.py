@@ -1,9 +1,12 @@
 """Reading the input tables with their declared schemas."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedlake.operators.feeds import decode_documents
 from feedlake.schemas import INPUT_TABLES
 from feedlake.sources import files
 from feedlake.sources.table import Table
@@ -27,21 +30,32 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Saved feeds, one UTF-8 file per download, as a table of feed documents.
+    """Saved feeds, one file per download in any common encoding, as a table of feed documents.
 
-    Each file lies in a folder named by its percent-encoded feed url, and was last modified
-    when it was fetched. A file of zero bytes, which Spark's readers skip, gives an empty `xml`.
+    Each file lies in a folder named by its percent-encoded feed url, and was last modified when it
+    was fetched. A document also has its `raw` bytes and their `encoding`. A file of zero bytes has
+    no `xml`. The folders are listed once, by the executors if there are more than a few.
     """
-    filled = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS path", "_metadata.file_modification_time AS fetched_at", "value"
+    scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    filled = scan.selectExpr(
+        "_metadata.file_path AS path", "modificationTime AS fetched_at", "content AS raw"
     )
-    empty = spark.createDataFrame(list(files.empty_files(spark, folder)), "path string, at bigint")
-    saved = filled.union(empty.selectExpr("path", "timestamp_millis(at)", "''"))
     # The path is a URI, in which the folder's name is percent-encoded once more.
     name = F.url_decode(F.regexp_extract("path", "([^/]*)/[^/]*$", 1))
-    return saved.select(
+    saved = filled.union(_skipped_files(filled)).select(
         F.xxhash64("path", "fetched_at").alias("fetch_id"),
         F.coalesce(F.try_url_decode(name), name).alias("feed_url"),
         "fetched_at",
-        F.col("value").alias("xml"),
+        "raw",
     )
+    return decode_documents(saved)
+
+
+def _skipped_files(filled: DataFrame) -> DataFrame:
+    """The files of zero bytes, which Spark's readers list but give no row for."""
+    spark = filled.sparkSession
+    listed = files.listed_paths(filled).select(F.replace("path", F.lit(":///"), F.lit(":/")))
+    paths = [row[0] for row in listed.subtract(filled.select("path")).collect()]
+    stamped = [(path, files.modified_at(spark, unquote(path))) for path in paths]
+    empty = spark.createDataFrame(stamped, "path string, at bigint")
+    return empty.selectExpr("path", "timestamp_millis(at)", "binary('')")

@@ -1,6 +1,7 @@
 """The landing table, to which every pull's articles are appended."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from feedlake.schemas import LANDING, REQUIRED_COLUMNS
 from feedlake.sources.inputs import read_rows
 from feedlake.sources.table import Table
 
+# Where in which pull an article stood.
+ORIGIN = ("fetch_id", "entry_no")
+
 
 class LandingTable(Table):
     """Articles partitioned by `extraction_date`, with generated keys and required columns.
@@ -39,6 +43,24 @@ class LandingTable(Table):
         self.append(into_files(keyed.rows, "extraction_date"), name, str(keyed.top_key))
         return keyed.rows
 
+    def insert_traced(self, rows: DataFrame, name: str) -> None:
+        """`insert` rows that have an `ORIGIN`, and keep that on record under their keys."""
+        if self.has(name):
+            return
+        keyed = assign_keys(rows, top_key(self), REQUIRED_COLUMNS)
+        self.create()
+        self._origin_log().append(into_files(keyed.rows.select("table_id", *ORIGIN)), note=name)
+        self.append(into_files(keyed.rows, "extraction_date"), name, str(keyed.top_key))
+
+    def origins(self, *names: str) -> DataFrame:
+        """`table_id` and `ORIGIN` of the rows of the named traced loads, by default of all."""
+        return self._origin_log().read_loads(*self._traced_loads(names).values())
+
+    def read_traced(self, *names: str) -> DataFrame:
+        """The rows that the named traced loads wrote, by default all, each with its `ORIGIN`."""
+        traced = self.read_loads(*self._traced_loads(names)).join(self.origins(*names), "table_id")
+        return traced.select(*ORIGIN, *LANDING.names)
+
     def load_history(self, history: DataFrame) -> None:
         """Append rows under their own keys, skipping the keys that are stored already."""
         checks = any_null_columns(["table_id", *REQUIRED_COLUMNS]), F.max("table_id")
@@ -58,6 +80,18 @@ class LandingTable(Table):
         newest = str(self.newest_day())
         return self.read_partitions(lambda day: day == newest)
 
+    def _origin_log(self) -> Table:
+        schema = "table_id bigint, fetch_id bigint, entry_no int"
+        return Table(self.spark, f"{self.path}/_origins", schema)
+
+    def _traced_loads(self, names: Sequence[str]) -> dict[str, str]:
+        """For each finished traced load, the name of its record in the origin log.
+
+        A record is written before its load, so a stop can leave earlier attempts. The last counts.
+        """
+        wanted = {load.name for load in self.loads() if load.name in names or not names}
+        return {load.note: load.name for load in self._origin_log().loads() if load.note in wanted}
+
 
 def top_key(table: Table) -> int:
     """A number that no `table_id` ever given out in the table exceeds.

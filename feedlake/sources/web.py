@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 import requests
 from pyspark.sql import DataFrame
 
+from feedlake.functions.charsets import marked_encoding
 from feedlake.sources.remote import Call, call_each
 
 Downloader = Callable[[DataFrame], DataFrame]
@@ -17,7 +18,9 @@ _DECLARED_CHARSET = re.compile(rb"""(?:charset|encoding)\s*=\s*["']?([\w.:-]+)""
 
 
 def decode_body(content: bytes, content_type: str) -> str:
-    """Decode by the charset in the header, else by the one the document declares, else as UTF-8."""
+    """Decode by a byte order mark, the header's charset or the document's own, else as UTF-8."""
+    if marked := marked_encoding(content):
+        return content.decode(marked, "replace")
     declared = _DECLARED_CHARSET.search(content_type.encode() + b" " + content[:1024])
     try:
         return content.decode(declared[1].decode() if declared else "utf-8", "replace")
