@@ -1,7 +1,5 @@
 """From feed entries to landing rows: dates, the lookback window, defaults and linked pages."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -85,7 +83,7 @@ def resolve_titles(
     entries: DataFrame, pages: PageSource, rules: IngestRules = DEFAULT_RULES
 ) -> DataFrame:
     """Fill missing titles from the linked pages; `origin` is 'entry', 'page' or 'default'."""
-    return _choose_title(_from_pages(entries, pages, F.isnull("title"), _page_title(rules)))
+    return _choose_title(_from_pages(entries, pages, F.isnull("title"), rules, "page_title"))
 
 
 def resolve_contents(
@@ -93,7 +91,7 @@ def resolve_contents(
 ) -> DataFrame:
     """Replace the `content` blocks by the one text that the entry's `route` gives."""
     wanted = content_route(rules) == "page"
-    return _choose_content(_from_pages(entries, pages, wanted, _page_text()), rules)
+    return _choose_content(_from_pages(entries, pages, wanted, rules, "page_text"), rules)
 
 
 def to_landing_columns(entries: DataFrame, *kept: str) -> DataFrame:
@@ -117,26 +115,18 @@ def landing_rows(
     The window comes first so that no page is fetched for an entry that is dropped anyway.
     Title and body share one request per page. `kept` columns are passed along.
     """
-    looked_up = _from_pages(recent, pages, needs_page(rules), _page_title(rules) | _page_text())
+    looked_up = _from_pages(recent, pages, needs_page(rules), rules, "page_title", "page_text")
     resolved = with_defaults(_choose_content(_choose_title(looked_up), rules))
     return to_landing_columns(stamp_extraction_date(resolved, zone=rules.zone), *kept)
 
 
-def _page_title(rules: IngestRules) -> dict[str, Column]:
-    return {"page_title": markup.page_title("html", "url", rules.forum_markers)}
-
-
-def _page_text() -> dict[str, Column]:
-    return {"page_text": markup.page_text("html")}
-
-
 def _from_pages(
-    entries: DataFrame, pages: PageSource, wanted: Column, fields: Mapping[str, Column]
+    entries: DataFrame, pages: PageSource, wanted: Column, rules: IngestRules, *fields: str
 ) -> DataFrame:
     """Add `fields` of the linked page to the `wanted` entries, parsing each page once."""
 
     def extract(urls: DataFrame) -> DataFrame:
-        return page_fields(urls, pages, fields)
+        return page_fields(urls, pages, fields, rules.forum_markers)
 
     asking = entries.withColumn("url", F.when(wanted & is_valid_url("link"), F.col("link")))
     return per_key(asking, ["url"], extract, ENTRY_PLACE).drop("url")

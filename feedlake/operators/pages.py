@@ -1,20 +1,35 @@
 """Getting the pages that entries link to, from any source of responses."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.functions import markup
 from feedlake.functions.binding import once
 from feedlake.functions.urls import is_valid_url
 from feedlake.operators.partitioning import fits_broadcast, spread
 from feedlake.operators.skew import maybe_among
 
-PageSource = Callable[[DataFrame], DataFrame]
+ResponseSource = Callable[[DataFrame], DataFrame]
 """Takes one row per valid `url` and adds `status` and `html`, both null without a response."""
 
 
+@runtime_checkable
+class ExtractedPages(Protocol):
+    """Pages whose titles, by these `forum_markers`, and texts have been extracted already."""
+
+    forum_markers: Sequence[str]
+
+    def look_up(self, urls: DataFrame) -> DataFrame:
+        """One row of `url`, `title` and `text` for each of the urls that has a page."""
+
+
+PageSource = ResponseSource | ExtractedPages
+
+
 def is_good_response() -> Column:
     """Whether a response holds the page. An error page has text too, but is never content."""
     return F.expr("status <=> 200 AND html IS NOT NULL")
@@ -22,7 +37,7 @@ def is_good_response() -> Column:
 
 @dataclass(frozen=True)
 class StoredPages:
-    """A `PageSource` that answers from a table of earlier responses.
+    """A `ResponseSource` that answers from a table of earlier responses.
 
     A url gets its latest good response or, failing that, its latest of any kind.
     """
@@ -36,15 +51,9 @@ class StoredPages:
         return urls.join(best.select("url", "response.*"), "url", "left")
 
     def extract(self, urls: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
-        """`page_fields`, taken from the pages as they are scanned, so that no HTML is shuffled."""
-        good = spread(self._narrowed(urls).where("status = 200 AND html IS NOT NULL"), "url")
-        page = once(F.struct(*(value.alias(name) for name, value in fields.items())))
-        latest = (
-            good.select("url", "fetched_at", "response_id", page.alias("page"))
-            .groupBy("url")
-            .agg(F.max_by("page", F.struct("fetched_at", "response_id")).alias("page"))
-        )
-        return urls.join(latest.select("url", "page.*"), "url")
+        """The urls that have a good response, with their `latest_pages` fields."""
+        latest = latest_pages(self._narrowed(urls), fields)
+        return urls.join(latest.select("url", *fields), "url")
 
     def _narrowed(self, urls: DataFrame) -> DataFrame:
         """The responses; of a large store, those for other urls are mostly dropped at the scan."""
@@ -53,15 +62,42 @@ class StoredPages:
         return maybe_among(self.responses, urls, ["url"])
 
 
-def page_fields(urls: DataFrame, source: PageSource, fields: Mapping[str, Column]) -> DataFrame:
-    """The urls that have a good response, with `fields` computed from its `url` and `html`."""
+def latest_pages(responses: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
+    """Per `url`, the `fetched_at`, `response_id` and `fields` of its latest good response.
+
+    The fields are computed as the responses are scanned, so that no HTML is shuffled.
+    """
+    good = spread(responses.where("status = 200 AND html IS NOT NULL"), "url")
+    page = once(F.struct(*(value.alias(name) for name, value in fields.items())))
+    version = F.struct("fetched_at", "response_id")
+    return (
+        good.select("url", version.alias("version"), page.alias("page"))
+        .groupBy("url")
+        .agg(F.max("version").alias("version"), F.max_by("page", "version").alias("page"))
+        .select("url", "version.*", "page.*")
+    )
+
+
+def page_fields(
+    urls: DataFrame, source: PageSource, names: Sequence[str], forum_markers: Sequence[str]
+) -> DataFrame:
+    """The urls that have a page, with those of `page_title` and `page_text` that are named."""
+    if isinstance(source, ExtractedPages):
+        if set(source.forum_markers) != set(forum_markers):
+            raise ValueError("the stored titles were extracted with other forum markers")
+        found = source.look_up(urls).selectExpr("url", "title AS page_title", "text AS page_text")
+        return urls.join(found.select("url", *names), "url")
+    extractors = {
+        "page_title": lambda: markup.page_title("html", "url", forum_markers),
+        "page_text": lambda: markup.page_text("html"),
+    }
+    fields = {name: extractors[name]() for name in names}
     if isinstance(source, StoredPages):
         return source.extract(urls, fields)
-    good = source(urls).where(is_good_response())
-    return good.withColumns(dict(fields)).select(*urls.columns, *fields)
+    return source(urls).where(is_good_response()).withColumns(fields).select(*urls.columns, *names)
 
 
-def fetch_pages(links: DataFrame, source: PageSource) -> DataFrame:
+def fetch_pages(links: DataFrame, source: ResponseSource) -> DataFrame:
     """One row per distinct non-null `url`, with its `status` and either a `body` or an `error`.
 
     The source is asked once for each valid url. The errors are 'invalid_url', 'no_response'
