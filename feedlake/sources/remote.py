@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from feedlake.session import ship_package
 Call = Callable[[str], tuple[int, str]]
 """Makes one request and returns its HTTP status and body. It raises if there is no response."""
 
-_OUTCOME = pa.schema(
+OUTCOME = pa.schema(
     [
         ("received_at", pa.timestamp("us", "UTC")),
         ("status", pa.int32()),
@@ -36,27 +37,32 @@ def call_each(
     Spark may compute a result more than once, so write it down before using it.
     """
 
-    def attempt(request: str) -> dict:
-        try:
-            status, body = call(request)
-            outcome = {"status": status, "body": body}
-        except Exception as error:
-            outcome = {"error": f"{type(error).__name__}: {error}"}
-        return {"received_at": datetime.now(UTC), **outcome}
-
     def call_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = threads * _ROWS_PER_THREAD
         with ThreadPoolExecutor(threads) as pool:
-            for batch in batches:
-                for start in range(0, batch.num_rows, step):
-                    asked = batch.slice(start, step)
-                    outcomes = list(pool.map(attempt, asked[column].to_pylist()))
-                    answers = pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
-                    names = asked.schema.names + _OUTCOME.names
-                    yield pa.record_batch(asked.columns + answers.columns, names)
+            for asked in small_batches(batches, threads):
+                outcomes = list(pool.map(partial(attempt, call), asked[column].to_pylist()))
+                answers = pa.RecordBatch.from_pylist(outcomes, OUTCOME)
+                names = asked.schema.names + OUTCOME.names
+                yield pa.record_batch(asked.columns + answers.columns, names)
 
     spark = rows.sparkSession
     ship_package(spark)
-    schema = StructType([*rows.schema, *from_arrow_schema(_OUTCOME)])
+    schema = StructType([*rows.schema, *from_arrow_schema(OUTCOME)])
     shared_out = rows.repartition(tasks or spark.sparkContext.defaultParallelism, column)
     return shared_out.mapInArrow(call_partition, schema)
+
+
+def attempt(call: Call, request: str) -> dict:
+    """The fields of `OUTCOME` for one call, whether it answers or raises."""
+    try:
+        status, body = call(request)
+        outcome = {"status": status, "body": body}
+    except Exception as error:
+        outcome = {"error": f"{type(error).__name__}: {error}"}
+    return {"received_at": datetime.now(UTC), **outcome}
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], threads: int) -> Iterator[pa.RecordBatch]:
+    """Requests in slices whose responses a worker can hold."""
+    step = threads * _ROWS_PER_THREAD
+    return (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step))
