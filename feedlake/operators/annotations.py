@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +22,17 @@ ANNOTATION_COLUMNS = ("content_nouns", "content_keywords", "content_emotions")
 
 @dataclass(frozen=True)
 class TableAnnotator:
-    """An `Annotator` whose models are tables, joined to texts tokenized and shuffled once."""
+    """An `Annotator` whose models are tables, joined to texts tokenized and shuffled once.
+
+    `find_phrases`, such as a `ContextTagger`'s `tag_lines`, takes the place of the lexicon's rule.
+    """
 
     lexicon: DataFrame
     encoder: TermEncoder
     seed_terms: DataFrame
     emotion_weights: DataFrame
     text: str = "content"
+    find_phrases: Callable[[DataFrame], DataFrame] | None = None
 
     @cached_property
     def seed(self) -> list[float]:
@@ -38,9 +42,10 @@ class TableAnnotator:
     def __call__(self, articles: DataFrame) -> DataFrame:
         lines = word_lines(articles, self.text)
         opening = F.slice(line_terms("line"), 1, CLASSIFIER_TOKENS)
+        find_phrases = self.find_phrases or partial(phrases_of_lines, lexicon=self.lexicon)
         return join_annotations(
             articles,
-            phrases_of_lines(lines, self.lexicon),
+            find_phrases(lines),
             keywords_of_lines(lines, self.encoder, self.seed),
             emotions_of_words(lines, opening, self.emotion_weights),
         )

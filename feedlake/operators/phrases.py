@@ -8,13 +8,10 @@ from feedlake.functions.text import word_line
 from feedlake.operators.partitioning import cluster
 from feedlake.operators.skew import lookup_small
 
-# The word classes that phrases are made of, as one letter each. A word that the lexicon lacks
-# is a name if it is capitalized, else a noun.
-_MARK = r"""
-    CASE coalesce(tag, if(word RLIKE r'\A\p{Lu}', 'PROPN', 'NOUN'))
-        WHEN 'PROPN' THEN ' P' WHEN 'NOUN' THEN ' N' WHEN 'ADJ' THEN ' A'
-    END
-"""
+# A word that the lexicon lacks is a name if it is capitalized, else a noun.
+TAG_BY_CAPITAL = r"if(word RLIKE r'\A\p{Lu}', 'PROPN', 'NOUN')"
+
+_FIRST = "coalesce(place, 0) = 0"
 
 # Over marked words: names, or adjectives and nouns, or several nouns. Lone adjectives are skipped.
 _PHRASE = r"((?: P[^ ]+)++|(?: A[^ ]+)++(?: N[^ ]+)++|(?: N[^ ]+){2,}+)|(?: A[^ ]+)++"
@@ -33,17 +30,11 @@ def noun_phrases(articles: DataFrame, lexicon: DataFrame, text: str = "content")
 
 def phrases_of_lines(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """`noun_phrases` of articles that are `word_lines` already."""
-    first = "coalesce(place, 0) = 0"
-    # Punctuation leaves empty pieces, so two words are adjacent exactly if their places are.
-    words = (
-        lines.select("table_id", F.posexplode_outer(F.split("line", " ")).alias("place", "word"))
-        .where(f"word != '' OR {first}")
-        .withColumn("term", F.expr("lower(nullif(word, ''))"))
-    )
+    tag = F.coalesce("tag", F.expr(TAG_BY_CAPITAL))
     marked = (
-        lookup_small(words, lexicon.select("term", "tag"), ["term"], ["table_id"])
-        .selectExpr("table_id", "place", f"concat({_MARK}, term) AS marked")
-        .where(f"marked IS NOT NULL OR {first}")
+        listed_words(lines, lexicon)
+        .select("table_id", "place", _marked(F.col("term"), tag))
+        .where(f"marked IS NOT NULL OR {_FIRST}")
     )
     in_order = F.sort_array(F.collect_list(F.struct("place", "marked")))
     return (
@@ -53,6 +44,35 @@ def phrases_of_lines(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
+def listed_words(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """One row per `word` of `word_lines`, with its `place`, `term` and the lexicon's `tag` or null.
+
+    Two words are adjacent exactly if their places are. An article that does not begin with a word
+    also has one row without a term, so that none is lost.
+    """
+    words = (
+        lines.select("table_id", F.posexplode_outer(F.split("line", " ")).alias("place", "word"))
+        .where(f"word != '' OR {_FIRST}")
+        .withColumn("term", F.expr("lower(nullif(word, ''))"))
+    )
+    return lookup_small(words, lexicon.select("term", "tag"), ["term"], ["table_id"])
+
+
+def phrases_of_words(words: Column) -> Column:
+    """The `noun_phrases` in an ordered array of `place`, `word` and `tag`, from any tagger."""
+
+    def marked(word: Column) -> Column:
+        return F.struct(word["place"].alias("place"), _marked(F.lower(word["word"]), word["tag"]))
+
+    return _phrases(F.filter(F.transform(words, marked), lambda word: word["marked"].isNotNull()))
+
+
+def _marked(term: Column, tag: Column) -> Column:
+    """The term behind its tag's initial, or null if phrases are not made of its word class."""
+    mark = F.when(tag == "PROPN", " P").when(tag == "NOUN", " N").when(tag == "ADJ", " A")
+    return F.concat(mark, term).alias("marked")
+
+
 def _phrases(words: Column) -> Column:
     def line(ordered: Column) -> Column:
         def piece(word: Column, i: Column) -> Column:
