@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from feedlake.functions.arrays import elements
 from feedlake.functions.binding import let
 
-_SPANS = "array<struct<start: int, length: int, total: bigint>>"
+SPANS = "array<struct<start: int, length: int, total: bigint>>"
 
 # Spark copies a fold's state at every step. Folding this many pieces at a time keeps the spans
 # found so far out of that state, which would otherwise make long texts quadratic.
-_PIECES_PER_FOLD = 1_024
+PIECES_PER_FOLD = 1_024
 
 
 def _span(start: Column, length: Column, total: Column) -> Column:
@@ -57,7 +57,7 @@ def pack(sizes: Column, limit: int, overlap: int = 0, filled: Column | None = No
 
 
 def _fold(sizes: Column, first: Column, limit: int, overlap: int) -> Column:
-    no_spans = F.array().cast(_SPANS)
+    no_spans = F.array().cast(SPANS)
 
     def take_piece(state: Column, size: Column) -> Column:
         closed, current = state["closed"], state["current"]
@@ -73,12 +73,12 @@ def _fold(sizes: Column, first: Column, limit: int, overlap: int) -> Column:
         return fitting.otherwise(_state(F.array_append(closed, current), following))
 
     def take_pieces(state: Column, start: Column) -> Column:
-        count = F.least(F.array_size(sizes) - start, F.lit(_PIECES_PER_FOLD))
+        count = F.least(F.array_size(sizes) - start, F.lit(PIECES_PER_FOLD))
         after = F.aggregate(
             elements(sizes, start, count), _state(no_spans, state["current"]), take_piece
         )
         return let(after, lambda a: _state(F.concat(state["closed"], a["closed"]), a["current"]))
 
-    starts = F.sequence(F.lit(0), F.array_size(sizes), F.lit(_PIECES_PER_FOLD))
+    starts = F.sequence(F.lit(0), F.array_size(sizes), F.lit(PIECES_PER_FOLD))
     end = F.aggregate(starts, _state(no_spans, first), take_pieces)
     return let(end, lambda state: F.array_append(state["closed"], state["current"]))
