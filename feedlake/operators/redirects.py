@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.operators.pages import is_good_response
-from feedlake.operators.skew import lookup
-from feedlake.session import checkpoint
+from feedlake.operators.skew import among_stored, lookup
+from feedlake.session import checkpoint, write_down
 
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 MAX_REDIRECTS = 30
@@ -40,6 +40,26 @@ def resolve_redirects(responses: DataFrame, max_hops: int = MAX_REDIRECTS) -> Da
     return ends.unionByName(arrived).unionByName(lost, allowMissingColumns=True)
 
 
+def reachable_urls(
+    urls: DataFrame, responses: DataFrame, max_hops: int = MAX_REDIRECTS
+) -> DataFrame:
+    """The distinct urls and all that any stored redirects lead to from them within `max_hops`.
+
+    The responses for these are all that `resolve_redirects` needs for the given urls. The store is
+    scanned once, for its redirects alone, and only the chains that start at the urls are followed.
+    """
+    redirects = responses.where(F.col("status").isin(*REDIRECT_STATUSES))
+    hops = write_down(redirects.select("url", "redirect_to").dropna())
+    reached = frontier = write_down(urls.select("url").distinct())
+    for _ in range(max_hops):
+        onward = among_stored(hops, frontier, ["url"]).selectExpr("redirect_to AS url").distinct()
+        frontier = write_down(onward.subtract(reached))
+        if frontier.isEmpty():
+            break
+        reached = reached.union(frontier)
+    return reached
+
+
 def _follow(paths: DataFrame, max_hops: int) -> DataFrame:
     """Extend paths until they end or pass `max_hops`, doubling their reach with every join."""
     reach = 1

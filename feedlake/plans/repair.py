@@ -12,8 +12,8 @@ from feedlake.functions.text import clean_title, contains_any, has_content
 from feedlake.functions.urls import is_valid_url
 from feedlake.operators.cleaning import is_populated
 from feedlake.operators.pages import StoredPages, is_good_response
-from feedlake.operators.redirects import resolve_redirects
-from feedlake.operators.skew import lookup, lookup_small, per_key
+from feedlake.operators.redirects import reachable_urls, resolve_redirects
+from feedlake.operators.skew import among_stored, lookup, lookup_small, per_key
 from feedlake.session import write_down
 from feedlake.settings import BOILERPLATE_PREFIXES, DEFAULT_RULES, UNKNOWN_TITLE, IngestRules
 from feedlake.sources.landing import LandingTable
@@ -28,10 +28,15 @@ def repair_landing(
     """Mend articles under their own keys; return each one's `new_title` and `new_content`.
 
     Only the days that have something to mend are rewritten, each run of them as one load. After a
-    stop the next run therefore finds just what is left, and a run after that changes nothing.
+    stop the next run therefore finds just what is left, and a run after that changes nothing. Only
+    the responses on the broken urls' redirect chains are used, and none is read if all is well.
     """
     stored = landing.read()
-    repairs = write_down(_repairs(stored, pages, rules, prefixes))
+    broken = write_down(_broken(stored, prefixes))
+    if broken.isEmpty():
+        return broken.selectExpr("table_id", "'' AS new_title", "'' AS new_content")
+    on_the_way = among_stored(pages.responses, reachable_urls(broken, pages.responses), ["url"])
+    repairs = write_down(_repairs(broken, StoredPages(write_down(on_the_way)), rules, prefixes))
     changes = repairs.drop("extraction_date")
     mended = lookup_small(stored, changes, ["table_id"], ["url"]).withColumns(
         {name: F.coalesce(f"new_{name}", name) for name in ("title", "content")}
@@ -42,18 +47,21 @@ def repair_landing(
     return changes
 
 
-def _repairs(
-    stored: DataFrame, pages: StoredPages, rules: IngestRules, prefixes: Sequence[str]
-) -> DataFrame:
-    broken = stored.select(
+def _broken(stored: DataFrame, prefixes: Sequence[str]) -> DataFrame:
+    return stored.select(
         "table_id",
         "extraction_date",
         "url",
         (F.col("title") == UNKNOWN_TITLE).alias("untitled"),
         (~is_populated(prefixes)).alias("empty"),
     ).where(F.expr("untitled OR empty") & is_valid_url("url"))
+
+
+def _repairs(
+    broken: DataFrame, pages: StoredPages, rules: IngestRules, prefixes: Sequence[str]
+) -> DataFrame:
     located = write_down(
-        lookup(write_down(broken), _page_urls(pages.responses), ["url"], ["table_id"])
+        lookup(broken, _page_urls(pages.responses), ["url"], ["table_id"])
         .dropna(subset=["page_url"])
         .withColumnRenamed("url", "landed_url")
         .withColumnRenamed("page_url", "url")

@@ -4,6 +4,7 @@ import pytest
 
 from feedlake.operators.pages import StoredPages
 from feedlake.operators.prompts import Instructions, fill_template
+from feedlake.operators.redirects import reachable_urls
 from feedlake.plans.loading import insert_rows
 from feedlake.plans.repair import repair_landing
 from feedlake.schemas import LANDING, WEB_PAGES
@@ -28,10 +29,19 @@ def test_a_repair_follows_redirects_and_changes_nothing_the_second_time(spark, t
     stored = sorted(landing.read().select("table_id", "title", "content").collect())
     assert stored == [(1, "Heading", "Text"), (2, "Title", "Text"), (3, "Title 3", "Body 3.")]
     loads = landing.loads()
-    assert repair_landing(landing, pages).isEmpty()
+    unreadable = pages.responses.where("raise_error('no page is needed') IS NULL")
+    assert repair_landing(landing, StoredPages(unreadable)).isEmpty()
     assert landing.loads() == loads
 
 
+def test_only_the_chains_of_the_given_urls_are_followed(spark):
+    hops = ["ab", "bc", "ca", "xy", "yz", "12", "23", "34", "45"]
+    responses = [response(n, a, None, status=302, redirect_to=b) for n, (a, b) in enumerate(hops)]
+    urls = frame(spark, "url string", [("a",), ("a",), ("1",)])
+    reached = reachable_urls(urls, frame(spark, WEB_PAGES, responses), max_hops=3)
+    assert column(reached, "url") == [*"1234abc"]
+
+
 def test_a_refused_insert_adds_nothing(spark, tmp_path):
     table = Table(spark, str(tmp_path / "table"), "n int NOT NULL, note string")
     table.create()
