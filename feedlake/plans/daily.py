@@ -73,7 +73,7 @@ class DailyRun:
         return editions.read_partitions(str(day).__eq__)
 
     def _annotations(self, articles: DataFrame, day: datetime.date) -> DataFrame:
-        annotations = annotation_table(self.spark, f"{self.folder}/annotations")
+        annotations = annotation_table(self.spark, f"{self.folder}/annotations", revisable=False)
         of_day = F.col("extraction_date") == day
         missing = articles.join(annotations.read().where(of_day), "table_id", "anti")
         if not missing.isEmpty():

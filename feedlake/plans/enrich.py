@@ -12,14 +12,14 @@ from feedlake.sources.inputs import read_input
 from feedlake.sources.table import Table
 
 
-def annotation_table(spark: SparkSession, path: str) -> Table:
-    """The table of articles' annotations."""
+def annotation_table(spark: SparkSession, path: str, revisable: bool = True) -> Table:
+    """The table of articles' annotations. If `revisable`, an article's latest one counts."""
     schema = (
         "table_id bigint, extraction_date date, content_nouns array<string>,"
         " content_keywords array<struct<keyword: string, score: double>>,"
         " content_emotions struct<label: string, score: double>"
     )
-    return Table(spark, path, schema)
+    return Table(spark, path, schema, key=["table_id"] if revisable else ())
 
 
 def read_encoder(spark: SparkSession, models: str) -> TermEncoder:

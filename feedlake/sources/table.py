@@ -149,7 +149,7 @@ class Table:
         return {_value(f) for f in self._live_partitions() if name in (None, Load.at(f).name)}
 
     def announce(self) -> str:
-        """Give every finished append a notice that holds its name; return the notices' folder.
+        """Give every load that adds or redoes rows a notice with its name; return their folder.
 
         A stream that follows these sees no load that was abandoned or is still being written.
         """
@@ -158,7 +158,7 @@ class Table:
         if not announced:
             files.publish(self.spark, f"{folder}/_begun", b"")
         for load in self.loads():
-            if load.kind == ADD and str(load.number) not in announced:
+            if load.kind != REPLACE_ALL and str(load.number) not in announced:
                 files.publish(self.spark, f"{folder}/{load.number}", load.name.encode())
         return folder
 

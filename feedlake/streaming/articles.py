@@ -1,7 +1,8 @@
 """Ingesting, cleaning and annotating as continuous jobs.
 
 Each increment becomes one named load, so an increment that is replayed after a stop is not
-written twice. No job uses a watermark: a row counts however late it comes.
+written twice. No job uses a watermark: a row counts however late it comes. The jobs that follow a
+landing table also take the articles that a repair changes, and overwrite what they made of them.
 """
 
 from collections.abc import Sequence
@@ -29,7 +30,7 @@ def latest_batch_table(spark: SparkSession, path: str) -> Table:
         "table_id bigint, extraction_date date, url string, cleaned_title string,"
         " cleaned_content string"
     )
-    return Table(spark, path, schema)
+    return Table(spark, path, schema, key=["table_id"])
 
 
 def ingest_arrivals(documents: Arrivals, ingest: Ingest, progress: Progress) -> StreamingQuery:
@@ -74,7 +75,7 @@ def keep_latest_batch(
         write = target.append if day.isoformat() == stored_day else target.replace
         write(clean(newest, prefixes), name, note=day.isoformat())
 
-    return progress.follow(target.spark, landing, LANDING, step)
+    return progress.follow(target.spark, landing, LANDING, step, key=["table_id"])
 
 
 def annotate_arrivals(
@@ -91,4 +92,4 @@ def annotate_arrivals(
             articles = clean(spread(populated(increment, prefixes), "table_id"), prefixes)
             target.append(into_files(annotate(articles)), name)
 
-    return progress.follow(target.spark, landing, LANDING, step)
+    return progress.follow(target.spark, landing, LANDING, step, key=["table_id"])

@@ -1,16 +1,20 @@
 """Reading a folder of arriving files as a stream, and handing each increment to a batch step."""
 
+import itertools
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedlake.operators.partitioning import input_bytes
 from feedlake.session import scratch_scope
+from feedlake.sources import files
 from feedlake.sources.table import Table
+from feedlake.streaming.revisions import arrived_rows
 
 Step = Callable[[DataFrame, str], object]
 """Processes an increment. Its name is the same if the increment is replayed, and else unique."""
@@ -47,6 +51,19 @@ def replay(history: DataFrame, folder: str, increments: int) -> Arrivals:
     return Arrivals(folder, files_per_increment)
 
 
+def replay_in_order(
+    history: DataFrame, by: str, folder: str, increments: int
+) -> Iterator[Arrivals]:
+    """Like `replay`, in ascending ranges of a numeric column. Run the stream after each delivery.
+
+    Files that are written together have no order, so each delivery makes exactly one increment.
+    """
+    cuts = history.approxQuantile(by, [step / increments for step in range(1, increments)], 0.01)
+    for low, high in itertools.pairwise([-math.inf, *cuts, math.inf]):
+        history.where((F.col(by) > low) & (F.col(by) <= high)).write.parquet(folder, "append")
+        yield Arrivals(folder, len(files.find(history.sparkSession, folder, "*.parquet")))
+
+
 @dataclass(frozen=True)
 class Progress:
     """Where a stream saves how far it is, and how often it looks for new files.
@@ -58,16 +75,24 @@ class Progress:
     interval: str | None = None
 
     def follow(
-        self, spark: SparkSession, source: Arrivals, schema: StructType, step: Step
+        self,
+        spark: SparkSession,
+        source: Arrivals,
+        schema: StructType,
+        step: Step,
+        key: Sequence[str] = (),
     ) -> StreamingQuery:
-        """`start` on the rows that arrive in a folder or in a table."""
+        """`start` on the rows that arrive in a folder or in a table.
+
+        With a `key`, a row also arrives anew whenever a redone day, as after a repair, changes it.
+        """
         table = Table.open(spark, source.folder)
         if table is None:
             return self.start(source.read(spark, schema), step)
 
         def take_loads(notices: DataFrame, name: str) -> None:
             # There is one name for each of at most `files_per_increment` loads.
-            rows = table.read_loads(*(notice.value for notice in notices.collect()))
+            rows = arrived_rows(table, {notice.value for notice in notices.collect()}, key)
             step(rows.select(*schema.names), name)
 
         return self.start(source.reader(spark).text(table.announce()), take_loads)

@@ -6,14 +6,16 @@ import uuid
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from feedlake.operators.pages import StoredPages
 from feedlake.plans.enrich import annotation_table
 from feedlake.plans.ingest import Ingest, document_quarantine
 from feedlake.plans.loading import unlinked_ledger
+from feedlake.plans.repair import repair_landing
 from feedlake.schemas import FEED_DOCUMENTS, FEED_ENTRIES, FEEDS, LANDING, WEB_PAGES
 from feedlake.sources.landing import LandingTable
-from feedlake.streaming import articles, bodies, gaps, links
+from feedlake.streaming import articles, bodies, gaps, links, unseen
 from feedlake.streaming.increments import Arrivals, Progress
 from tests.comparing import rows_of
 from tests.fakes import annotate, stop_after_each_load
@@ -101,6 +103,47 @@ def test_a_url_lands_once_however_many_increments_repeat_it(
     assert column(landing.read(), "title") == ["Title 1", "Title 2", "Title 3"]
 
 
+def test_links_are_forgotten_yet_none_lands_twice_or_is_lost(
+    spark, tmp_path, arrive, progress, with_stops, monkeypatch
+):
+    landing = LandingTable(spark, str(tmp_path / "landing"))
+    quarantine = document_quarantine(spark, str(tmp_path / "quarantine"))
+    pages = StoredPages(frame(spark, WEB_PAGES, []))
+    ingest = Ingest(frame(spark, FEEDS, [(FEED,)]), pages, landing, quarantine)
+    checked, run_unseen = set(), Ingest.run_unseen
+
+    def recording(job, documents, name):
+        checked.update(column(documents, "fetch_id"))
+        return run_unseen(job, documents, name)
+
+    def pull(fetch_id, hour, *keys, **values):
+        at = NOON + hours(hour)
+        return document(fetch_id, *(entry(k, fetched_at=at, **values) for k in keys), fetched_at=at)
+
+    def remembered_after(*pulls, writes=0):
+        source, runs = arrive(FEED_DOCUMENTS, *pulls), []
+
+        def start():
+            runs.append(unseen.land_unseen_arrivals(source, ingest, progress, state_partitions=2))
+            return runs[-1]
+
+        with_stops(start, writes)
+        return runs[-1].lastProgress.stateOperators[0].numRowsTotal
+
+    monkeypatch.setattr(Ingest, "run_unseen", recording)
+    assert remembered_after(pull(2, 0, 7, 8, 8), pull(1, 1, 8), writes=2) == 4
+    # A pull that repeats itself, one from far behind the watermark, and an unreadable one.
+    assert remembered_after(pull(3, 500, 7, 8), pull(4, -900, 7, 9), document(5, xml="<")) == 1
+    assert checked == {1, 2, 4, 5}
+    remembered_after(pull(6, 501, 7, 9, 10), pull(7, 502, 11, 11, link=None))
+
+    landed = landing.read_traced().select("fetch_id", "entry_no", F.right("title", F.lit(2)))
+    wanted = [(1, 0, " 8"), (2, 0, " 7"), (4, 1, " 9"), (6, 2, "10"), (7, 0, "11"), (7, 1, "11")]
+    assert sorted(landed.collect()) == wanted
+    assert len(set(column(landing.read(), "table_id"))) == landing.read().count() == 6
+    assert column(quarantine.read(), "fetch_id") == [5]
+
+
 def test_a_newer_day_retires_the_batch_even_if_empty(spark, tmp_path, arrive, progress, with_stops):
     target = articles.latest_batch_table(spark, str(tmp_path / "latest"))
     tomorrow = {"extraction_date": TODAY + datetime.timedelta(days=1)}
@@ -218,6 +261,32 @@ def test_a_table_is_followed_by_its_finished_loads_alone(spark, tmp_path, progre
     assert follow() == [[1, 2], [1, 2]]
 
 
+def test_a_repair_reaches_streams_that_began_before_or_after_it(spark, tmp_path):
+    landing = LandingTable(spark, str(tmp_path / "landing"))
+    rows = [article(1), article(2, content=None), article(3, title="Unknown title")]
+    landing.load_history(frame(spark, LANDING, rows))
+    pages = [response(n, rows[n]["url"], "<title>Found</title><p>Text</p>") for n in (1, 2)]
+
+    def follow(name):
+        source = Arrivals(landing.path)
+        latest = articles.latest_batch_table(spark, f"{tmp_path}/{name}/latest")
+        annotations = annotation_table(spark, f"{tmp_path}/{name}/annotations")
+        first, second = (Progress(f"{tmp_path}/{name}/progress-{n}") for n in (1, 2))
+        articles.keep_latest_batch(source, latest, first).awaitTermination()
+        articles.annotate_arrivals(source, annotate, annotations, second).awaitTermination()
+        return latest, annotations
+
+    assert [column(table.read(), "table_id") for table in follow("before")] == [[1, 3]] * 2
+    repair_landing(landing, StoredPages(frame(spark, WEB_PAGES, pages)))
+
+    for name, newly_annotated in {"before": [2, 3], "after": [1, 2, 3]}.items():
+        latest, annotations = follow(name)
+        assert column(latest.read(), "cleaned_title") == ["Found", "Title 1", "Title 2"]
+        assert column(annotations.read(), "content_nouns") == [["Found"], ["Title 1"], ["Title 2"]]
+        last_load = annotations.read_loads(annotations.loads()[-1].name)
+        assert column(last_load, "table_id") == newly_annotated
+
+
 def test_a_very_late_row_reads_no_day_in_between(spark, tmp_path, arrive, progress):
     ledger = links.publication_ledger(spark, str(tmp_path / "ledger"))
     volumes = links.volume_table(spark, str(tmp_path / "volumes"))
