@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.models import tagger
 from feedlake.models.emotions import classifier_table, train_and_label
 from feedlake.models.term_vectors import learn_term_vectors
 from feedlake.models.themes import centre_table, find_themes
@@ -146,6 +147,19 @@ def emotion_train(spark: SparkSession, data: str) -> DataFrame:
     return train_and_label(articles, read_input(spark, data, "emotion_votes"), newest_day, model)
 
 
+def tagger_train(spark: SparkSession, data: str) -> DataFrame:
+    """Each article tagged in context, and the errors on a held-out tenth of the lexicon."""
+    articles = read_input(spark, data, "landing")
+    lexicon = tagger.hold_out(read_input(spark, data, "tag_lexicon"))
+    model = tagger.tagger_table(spark, scratch_folder(spark, "tagger"))
+    model.replace(tagger.train_tagger(articles, lexicon.remaining))
+    tagged = tagger.ContextTagger(lexicon.remaining, model.read()).tag(articles)
+    return tagger.score_tags(tagged, lexicon.held_out).selectExpr(
+        *("table_id", "words.tag AS tags", "phrases", "bigint(size(words)) AS n_words"),
+        *("n_test", "n_errors", "n_rule_errors"),
+    )
+
+
 def theme_clusters(spark: SparkSession, data: str) -> DataFrame:
     """Each article's theme, out of twelve."""
     centres = centre_table(spark, scratch_folder(spark, "centres"))

@@ -1,5 +1,7 @@
 """Queries on feed documents, their entries and the pages these link to."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,18 +9,23 @@ from feedlake.functions import markup
 from feedlake.functions.binding import once
 from feedlake.functions.urls import is_valid_url, url_host
 from feedlake.operators import entries
-from feedlake.operators.feeds import document_entries, parse_documents, raw_batch
+from feedlake.operators.feeds import document_entries, parse_documents, raw_batch, recover_documents
 from feedlake.operators.pages import StoredPages, fetch_pages
 from feedlake.operators.partitioning import spread
 from feedlake.operators.redirects import resolve_redirects
+from feedlake.operators.schedule import host_backlogs, schedule_requests
 from feedlake.plans.ingest import document_quarantine, screen_documents
 from feedlake.reports import feeds as reports
 from feedlake.reports import sketches
 from feedlake.session import scratch_folder
 from feedlake.settings import DEFAULT_RULES
 from feedlake.sources.inputs import read_input
+from feedlake.sources.page_store import PageStore
 from feedlake.sources.table import Table
 
+PAGE_LOADS = 3
+HOST_PAUSE = datetime.timedelta(seconds=60)
+
 
 def _entries(spark: SparkSession, data: str) -> DataFrame:
     return read_input(spark, data, "feed_entries")
@@ -40,6 +47,17 @@ def feed_scan(spark: SparkSession, data: str) -> DataFrame:
     return document_entries(parse_documents(documents))
 
 
+def feed_recover(spark: SparkSession, data: str) -> DataFrame:
+    """`feed_scan`, and as `recovered` every complete entry of cut-off or misnested documents."""
+    documents = spread(read_input(spark, data, "feed_documents"), "fetch_id")
+    return document_entries(recover_documents(parse_documents(documents)), "recovered")
+
+
+def feed_damage(spark: SparkSession, data: str) -> DataFrame:
+    """The feeds that serve malformed documents, and how many entries recovery saves and loses."""
+    return reports.feed_damage(spread(read_input(spark, data, "feed_documents"), "fetch_id"))
+
+
 def feed_validate(spark: SparkSession, data: str) -> DataFrame:
     """Each feed document's verdict and number of entries; the rejects go to a quarantine."""
     quarantine = document_quarantine(spark, scratch_folder(spark, "quarantine"))
@@ -122,6 +140,15 @@ def page_title(spark: SparkSession, data: str) -> DataFrame:
     return _fetchable_pages(spark, data).select("response_id", title.alias("title"))
 
 
+def page_store(spark: SparkSession, data: str) -> DataFrame:
+    """Every page's current title and text, from a store that was filled in several loads."""
+    responses = read_input(spark, data, "web_pages")
+    store = PageStore(spark, scratch_folder(spark, "pages"))
+    for number in range(PAGE_LOADS):
+        store.load(responses.where(F.pmod(F.xxhash64("response_id"), PAGE_LOADS) == number))
+    return store.pages()
+
+
 def last_paragraph(spark: SparkSession, data: str) -> DataFrame:
     """The last paragraph, and all paragraphs, of the first content block of each entry with one."""
     posts = _entries(spark, data).where("array_size(content) > 0")
@@ -189,6 +216,16 @@ def fetch_plan(spark: SparkSession, data: str) -> DataFrame:
     return reports.fetch_plan(_entries(spark, data), read_input(spark, data, "web_pages"))
 
 
+def fetch_schedule(spark: SparkSession, data: str) -> DataFrame:
+    """When to request each linked page, if no host may be asked more than once a minute."""
+    return schedule_requests(_entries(spark, data), HOST_PAUSE)
+
+
+def host_backlog(spark: SparkSession, data: str) -> DataFrame:
+    """How long each host's pages have to wait under `fetch_schedule`."""
+    return host_backlogs(fetch_schedule(spark, data))
+
+
 def approx_distinct_links(spark: SparkSession, data: str) -> DataFrame:
     """About how many different links the feeds showed, per feed, per day and in all."""
     return sketches.distinct_links(_entries(spark, data))

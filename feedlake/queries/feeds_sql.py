@@ -168,3 +168,27 @@ FETCH_QUEUES = f"""
         row_number() OVER (PARTITION BY host, stored ORDER BY first_needed, url) END AS queue_no
     FROM needed
 """
+
+REQUEST_SCHEDULE = f"""
+    WITH RECURSIVE urls AS (
+        SELECT link AS url, {host("link")} AS host, min(fetched_at) AS first_seen
+        FROM feed_entries WHERE {host("link")} IS NOT NULL GROUP BY link
+    ), slots AS MATERIALIZED (
+        SELECT *, row_number() OVER (PARTITION BY host ORDER BY first_seen, url) AS slot_no
+        FROM urls
+    ), timed AS (
+        SELECT *, first_seen AS request_at FROM slots WHERE slot_no = 1
+        UNION ALL
+        SELECT s.*, greatest(s.first_seen, t.request_at + INTERVAL 60 SECONDS)
+        FROM timed t JOIN slots s ON s.host = t.host AND s.slot_no = t.slot_no + 1
+    )
+    SELECT * FROM timed
+"""
+
+HOST_BACKLOGS = f"""
+    SELECT host, count(*) AS n_urls, count(*) FILTER (request_at > first_seen) AS n_delayed,
+        max(epoch_us(request_at) - epoch_us(first_seen)) / 1e6 AS longest_wait_seconds,
+        max(request_at) AS last_request_at
+    FROM ({REQUEST_SCHEDULE})
+    GROUP BY host
+"""

@@ -1,5 +1,7 @@
 """Queries that fill, read and clean the landing table."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,15 @@ from feedlake.operators import cleaning
 from feedlake.operators.admission import assign_keys, greatest_key
 from feedlake.operators.skew import lookup_small
 from feedlake.plans import clean, loading
-from feedlake.plans.ingest import Ingest, document_quarantine, ingest_into_database
+from feedlake.plans.archive import Archive
+from feedlake.plans.ingest import (
+    Ingest,
+    document_quarantine,
+    ingest_into_database,
+    screen_documents,
+)
 from feedlake.plans.repair import repair_landing
+from feedlake.plans.replay import replay_quarantine
 from feedlake.queries.feeds import stored_pages
 from feedlake.schemas import ARTICLE_COLUMNS
 from feedlake.session import checkpoint, scratch_folder, write_down
@@ -85,6 +94,13 @@ def ingest_feeds(spark: SparkSession, data: str) -> DataFrame:
     return ingest_into_copy(spark, data).run(read_input(spark, data, "feed_documents"))
 
 
+def quarantine_replay(spark: SparkSession, data: str) -> DataFrame:
+    """The rows that working through the quarantined feed documents appends, with their origin."""
+    ingest = ingest_into_copy(spark, data)
+    screen_documents(read_input(spark, data, "feed_documents"), ingest.quarantine)
+    return replay_quarantine(ingest)
+
+
 def ingest_new_urls(spark: SparkSession, data: str) -> DataFrame:
     """The rows that loading the parsed entries inserts, if no article may land twice."""
     return loading.insert_new_urls(
@@ -135,6 +151,14 @@ def query_source(spark: SparkSession, data: str) -> DataFrame:
     return run_sql(spark, NEWEST_BATCH_STATEMENT, NEWEST_BATCH_NAMES, tables)
 
 
+def sql_script(spark: SparkSession, data: str) -> DataFrame:
+    """Each day's chunks under both splitters, from catalog tables that a SQL script has built."""
+    own = uuid.uuid4().hex
+    archive = Archive(scratch_folder(spark, "archive"), f"articles_{own}", f"chunks_{own}")
+    archive.fill(_history(spark, data))
+    return archive.chunk_totals(spark)
+
+
 def database_roundtrip(spark: SparkSession, data: str) -> DataFrame:
     """The newest batch, read back from an embedded database that was given the whole history."""
     with embedded_database(spark) as database:

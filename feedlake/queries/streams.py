@@ -1,13 +1,17 @@
 """The streaming jobs, each catching up on a stored table in several increments."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.plans.enrich import annotation_table, read_annotator
+from feedlake.plans.ingest import Ingest
 from feedlake.queries.landing import ingest_into_copy
 from feedlake.session import scratch_folder
 from feedlake.sources.inputs import read_input
-from feedlake.streaming import articles, bodies, gaps, links
-from feedlake.streaming.increments import Arrivals, Progress, replay
+from feedlake.sources.page_store import PageStore
+from feedlake.streaming import articles, bodies, gaps, links, unseen
+from feedlake.streaming.increments import Arrivals, Progress, replay, replay_in_order
 
 INCREMENTS = 3
 
@@ -20,9 +24,16 @@ def _progress(spark: SparkSession) -> Progress:
     return Progress(scratch_folder(spark, "progress"))
 
 
+def _ingest_with_store(spark: SparkSession, data: str) -> Ingest:
+    """The ingest job with its pages extracted once, so that an increment reads only its own."""
+    store = PageStore(spark, scratch_folder(spark, "pages"))
+    store.load(read_input(spark, data, "web_pages"))
+    return replace(ingest_into_copy(spark, data), pages=store)
+
+
 def ingest_stream(spark: SparkSession, data: str) -> DataFrame:
     """The rows that ingesting the feed documents as a stream appends."""
-    ingest = ingest_into_copy(spark, data)
+    ingest = _ingest_with_store(spark, data)
     before = set(ingest.landing.loads())
     documents = _replayed(spark, data, "feed_documents")
     articles.ingest_arrivals(documents, ingest, _progress(spark)).awaitTermination()
@@ -30,6 +41,15 @@ def ingest_stream(spark: SparkSession, data: str) -> DataFrame:
     return ingest.landing.read_loads(*appended)
 
 
+def stream_land_once(spark: SparkSession, data: str) -> DataFrame:
+    """The rows that a stream of overlapping pulls appends if each url may land only once."""
+    ingest, progress = _ingest_with_store(spark, data), _progress(spark)
+    pulls, inbox = read_input(spark, data, "feed_documents"), scratch_folder(spark, "inbox")
+    for delivery in replay_in_order(pulls, "fetch_id", inbox, INCREMENTS):
+        unseen.land_unseen_arrivals(delivery, ingest, progress).awaitTermination()
+    return ingest.landing.read_traced()
+
+
 def stream_clean_latest(spark: SparkSession, data: str) -> DataFrame:
     """The newest cleaned batch, kept current while landing rows arrive."""
     target = articles.latest_batch_table(spark, scratch_folder(spark, "latest"))

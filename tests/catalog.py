@@ -26,6 +26,8 @@ WITH_SQL = {
     feeds.missed_entries: feeds_sql.MISSED_ENTRIES,
     feeds.entry_revisions: feeds_sql.ENTRY_REVISIONS,
     feeds.fetch_plan: feeds_sql.FETCH_QUEUES,
+    feeds.fetch_schedule: feeds_sql.REQUEST_SCHEDULE,
+    feeds.host_backlog: feeds_sql.HOST_BACKLOGS,
     landing.landing_create: landing_sql.ALL_ARTICLES,
     landing.landing_compact: landing_sql.COMPACTED_HISTORY,
     landing.not_null_check: landing_sql.PULL_VERDICTS,

@@ -131,6 +131,36 @@ class Expected:
             for number, entry in enumerate(entries)
         ]
 
+    @cached_property
+    def malformed(self):
+        broken = (row for row, verdict, _ in self.documents if verdict == "malformed")
+        return [(row, plain.recover_feed(row["xml"])) for row in broken]
+
+    def feed_recover(self):
+        return [entry | {"recovered": False} for entry in self.feed_scan()] + [
+            pick(row, "fetch_id", "feed_url", "fetched_at", entry_no=n, recovered=True, **entry)
+            for row, begun in self.malformed
+            for n, entry in enumerate(filter(None, begun))
+        ]
+
+    def feed_damage(self):
+        pulls = group(self.table("feed_documents"), lambda row: row["feed_url"])
+        return [
+            {"feed_url": feed_url, "n_pulls": len(pulls[feed_url]), "n_malformed": len(own)}
+            | {"n_beyond_recovery": sum(not any(begun) for _, begun in own)}
+            | {"n_recovered": sum(len(begun) - begun.count(None) for _, begun in own)}
+            | {"n_lost": sum(begun.count(None) for _, begun in own)}
+            for feed_url, own in group(self.malformed, lambda pair: pair[0]["feed_url"]).items()
+        ]
+
+    def page_store(self):
+        return [
+            pick(latest, "url", "response_id", "fetched_at")
+            | {"title": plain.page_title(latest["html"], url)}
+            | {"text": plain.page_text(latest["html"])}
+            for url, (*_, latest) in self.good_responses.items()
+        ]
+
     def feed_union(self):
         defaults = {"published": "Unknown date", "author": "Unknown author", "link": "Unknown link"}
         sources = [("document", e["fetch_id"], e) for e in self.feed_scan()]
@@ -263,6 +293,23 @@ class Expected:
 
     ingest_stream = ingest_feeds
 
+    def _traced_rows(self, entries):
+        listed = {row["feed_url"] for row in self.table("feeds")}
+        kept = [entry for entry in entries if entry["feed_url"] in listed and is_recent(entry)]
+        kept.sort(key=lambda entry: (entry["fetch_id"], entry["entry_no"]))
+        return [pick(entry, "fetch_id", "entry_no", **self._landing_row(entry)) for entry in kept]
+
+    def quarantine_replay(self):
+        return self._traced_rows(entry for entry in self.feed_recover() if entry["recovered"])
+
+    def stream_land_once(self):
+        stored, rows = {row["url"] for row in self.table("landing")}, []
+        for row in self._traced_rows(self.feed_scan()):
+            if row["url"] == "Unknown link" or row["url"] not in stored:
+                stored.add(row["url"])
+                rows.append(row)
+        return rows
+
     def landing_append(self):
         return self.sql("SELECT * EXCLUDE (table_id) FROM landing")
 
@@ -367,6 +414,19 @@ class Expected:
     def chunk_recursive(self):
         return self._chunk_rows(plain.chunks, plain.count_words)
 
+    def sql_script(self):
+        days = {row["table_id"]: row["extraction_date"] for row in self.table("landing")}
+        splitters = {"separator": self.chunk_by_separator(), "recursive": self.chunk_recursive()}
+        return [
+            {"extraction_date": day, "splitter": splitter, "n_chunks": len(own)}
+            | {"n_articles": len({chunk["table_id"] for chunk in own})}
+            | {"n_chars": sum(len(chunk["text"]) for chunk in own)}
+            | {"n_tokens": sum(chunk["n_tokens"] for chunk in own)}
+            | {"max_tokens": max(chunk["n_tokens"] for chunk in own)}
+            for splitter, chunks in splitters.items()
+            for day, own in group(chunks, lambda chunk: days[chunk["table_id"]]).items()
+        ]
+
     def chunk_model_tokens(self):
         return self._chunk_rows(plain.chunks, plain.count_byte_pairs)
 

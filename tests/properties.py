@@ -155,3 +155,27 @@ def term_vectors_train(rows, expected):
     assert_same_rows(rows, recurring, ignore=["vector"])
     for row in rows:
         assert len(row["vector"]) == 32 and np.isclose(np.linalg.norm(row["vector"]), 1)
+
+
+def tagger_train(rows, expected):
+    open_tags = {"ADJ", "ADV", "NOUN", "PROPN", "VERB"}
+    lexicon = {row["term"]: row["tag"] for row in expected.table("tag_lexicon")}
+    tested = sorted(term for term, tag in lexicon.items() if tag in open_tags)[::10]
+    held_out = {term: lexicon.pop(term) for term in tested}
+    texts = {row["table_id"]: row["content"] or "" for row in expected.table("landing")}
+    assert sorted(row["table_id"] for row in rows) == sorted(texts)
+    for row in rows:
+        text, tags = texts[row["table_id"]], row["tags"]
+        tagged = list(zip(plain.WORD.findall(text), tags, strict=True))
+        for word, tag in tagged:
+            assert tag in ({lexicon[word.lower()]} if word.lower() in lexicon else open_tags)
+        tests = [(w, tag, held_out[w.lower()]) for w, tag in tagged if w.lower() in held_out]
+        by_rule = [("PROPN" if word[0].isupper() else "NOUN") != true for word, _, true in tests]
+        assert row["phrases"] == plain.noun_phrases(text, tags)
+        assert (row["n_words"], row["n_test"]) == (len(tags), len(tests))
+        assert row["n_errors"] == sum(tag != true for _, tag, true in tests)
+        assert row["n_rule_errors"] == sum(by_rule)
+    for copies in group(rows, lambda row: texts[row["table_id"]]).values():
+        assert all(row["tags"] == copies[0]["tags"] for row in copies)
+    if len(held_out) > 100:
+        assert sum(r["n_errors"] for r in rows) <= 0.5 * sum(r["n_rule_errors"] for r in rows)
