@@ -3,10 +3,16 @@
 Spark draws a bounded, balanced sample of labelled windows, on which the network is trained. Every
 text is then cut into windows of one length that cover all of it, and their probabilities are
 averaged, each weighted by its letters. Prediction shuffles nothing and reads only the text.
+
+A softmax over languages alone would have to give every text to one of them. So the network has one
+more output, for none of them, which it learns from sampled windows whose letters were replaced.
 """
 
 import io
-from collections.abc import Sequence
+import itertools
+import random
+import string
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +43,7 @@ class Training:
         max_windows: the bound on the sample, which is all that leaves the cluster. It is shared
             equally among the languages.
         windows_per_text: how many windows a sampled text gives, spread over its whole length.
+        foreign_windows: how many examples of no known language are made from the sample.
         window_bytes: the length of a window.
         widths: the filters' widths in bytes.
         filters_per_width: raise this, and `steps`, for more than a dozen languages.
@@ -45,6 +52,7 @@ class Training:
 
     max_windows: int = 16_000
     windows_per_text: int = 4
+    foreign_windows: int = 6_000
     window_bytes: int = 128
     widths: tuple[int, ...] = (2, 3, 4)
     filters_per_width: int = 16
@@ -57,7 +65,7 @@ DEFAULT_TRAINING = Training()
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network and the languages that its outputs stand for; a few kilobytes in all."""
+    """A network and the languages that its outputs but the last stand for; a few kilobytes."""
 
     languages: Sequence[str]
     network: ByteNetwork | None
@@ -80,7 +88,10 @@ class LanguageModel:
         if not sample.num_rows:
             return cls((), None, training.window_bytes)
         languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
-        windows, _ = _windows(sample["window"].combine_chunks(), training.window_bytes, overlap=0)
+        known = sample["window"].to_pylist()
+        examples = pa.array([*known, *_foreign(known, training)])
+        labels = np.append(labels, np.full(training.foreign_windows, len(languages)))
+        windows, _ = _windows(examples, training.window_bytes, overlap=0)
         widths = training.widths * training.filters_per_width
         network = ByteNetwork.train(windows, labels, widths, training.steps, training.seed)
         return cls(languages.tolist(), network, training.window_bytes)
@@ -103,8 +114,9 @@ class LanguageModel:
     def predict(self, text: ColumnOrName) -> Column:
         """The likeliest language of a whole text as a struct of `lang_pred` and `score`, 0 to 1.
 
-        A text that is null or has no letter gives 'und' and 0, as does a model without languages.
-        A tie goes to the language that sorts first.
+        A text in no known language still gets the nearest, with a score close to 0. One that is
+        null or has no letter gives 'und' and 0, as does a model without languages. A tie goes to
+        the language that sorts first. Texts may have any length, and equal ones get equal results.
         """
         return map_texts(text, lambda: self._predict, "struct<lang_pred: string, score: double>")
 
@@ -116,8 +128,9 @@ class LanguageModel:
             letters = ((windows >= ord("a")) & (windows != PAD)).sum(axis=1, keepdims=True)
             votes = np.add.reduceat(self.network.probabilities(windows) * letters, firsts)
             readable = np.asarray(pc.match_substring_regex(texts, _LETTER).fill_null(False))
-            best[readable] = votes[readable].argmax(axis=1) + 1
-            scores[readable] = votes[readable].max(axis=1) / votes[readable].sum(axis=1)
+            known = votes[readable, : len(self.languages)]
+            best[readable] = known.argmax(axis=1) + 1
+            scores[readable] = known.max(axis=1) / votes[readable].sum(axis=1)
         names = pa.array([UNDETERMINED, *self.languages]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
 
@@ -131,7 +144,9 @@ def keep_languages(
 ) -> DataFrame:
     """The documents that are clearly in a `wanted` language, by default in any that is known.
 
-    A model without languages has no grounds to reject a text but that it has no letter.
+    Other scripts, gibberish, and texts that are null or have no letter go. A model without
+    languages has no grounds to reject any but the last two. Repeated rows stay or go together, all
+    columns come back unchanged whatever their names, and an empty table stays empty.
     """
     if not model.languages:
         return documents.where(F.col(text).rlike(_LETTER))
@@ -167,6 +182,36 @@ def _sample(labelled: DataFrame, text: str, label: str, training: Training) -> p
     )
 
 
+def _foreign(known: Sequence[bytes], training: Training) -> Iterator[bytes]:
+    """Windows with the layout of the known ones, but with their letters replaced.
+
+    The letters come by turns from the window itself, from a to z and from some other script, all
+    at random, and from a cipher, which reads like a language without being one.
+    """
+    chance, kinds = random.Random(training.seed), itertools.cycle(range(4))
+    for window, kind in zip(chance.choices(known, k=training.foreign_windows), kinds):
+        text = window.decode(errors="ignore").lower()
+        own = sorted(set(filter(str.isalpha, text))) or string.ascii_lowercase
+        if kind == 3:
+            alphabet = sorted({*own, *string.ascii_lowercase})
+            made = text.translate(dict(zip(map(ord, own), chance.sample(alphabet, len(own)))))
+        else:
+            alphabet = (own, string.ascii_lowercase)[kind] if kind < 2 else _some_script(chance)
+            letters, unbroken = chance.choices(alphabet, k=len(text)), chance.random() < 0.2
+            made = "".join(b if unbroken or a.isalpha() else a for a, b in zip(text, letters))
+        yield made.encode()[: training.window_bytes]
+
+
+def _some_script(chance: random.Random) -> list[str]:
+    """Neighbouring letters beyond Latin. Low code points, where most scripts lie, are likelier."""
+    letters: list[str] = []
+    while len(letters) < 16:
+        first = int(0x370 * (0x20000 / 0x370) ** chance.random())
+        block = map(chr, range(first, first + chance.choice((32, 64, 512))))
+        letters = list(filter(str.isalpha, block))
+    return letters
+
+
 def _windows(texts: pa.Array, size: int, overlap: int) -> tuple[np.ndarray, np.ndarray]:
     """Padded windows that cover the texts, with A to Z in lower case, and each text's first."""
     content, offsets = flat_bytes(texts)
