@@ -1,54 +1,177 @@
-"""Byte-pair merging of many pre-tokens at once, as ragged numpy arrays."""
+"""Byte-pair merging of many pre-tokens at once, as ragged numpy arrays.
 
+In a round every sequence merges its lowest-ranking pair, the leftmost of equal ones. With it go
+all pairs that no lower-ranking merge can reach, since their turn is certain to come. The pieces
+are those of merging one pair at a time, but the rounds do not grow with a sequence's length.
+"""
+
+import itertools
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 
-from feedlake.llm.batches import offsets_of
+from feedlake.llm.batches import offsets_of, ranges
 from feedlake.llm.vocabulary import Ragged, Vocabulary
 
+# The row for two neighbours that no merge joins, and for the end of a sequence.
+_NO_PAIR = -1
+
 
 class Merger:
     """Merges sequences of character ids in rounds, until only their pieces survive.
 
-    In a round every sequence merges its own lowest-ranking pair, the leftmost of equal ones. A
-    sequence without a pair leaves the arrays, so there are as many rounds as the longest needs.
+    Its tables have a row for each pair of neighbours. They give the pair's own piece and rank, and
+    the lowest rank at which the two could join once the left or the right one has grown. Its
+    delay is 1 if such a join always ranks after the left one's growth, which settles ties.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._none, self._ranks = vocabulary.none, vocabulary.ranks
-        # The last entry is above every pair, so that a search always lands inside the table.
-        table = [*sorted(vocabulary.merges.items()), ((self._none, self._none), self._none)]
-        self._pairs = np.array([left << 32 | right for (left, right), _ in table])
-        self._pieces = np.array([piece for _, piece in table])
+        trees, none = _MergeTrees(vocabulary), vocabulary.none
+        rows: dict[tuple[int, int], list[int]] = defaultdict(lambda: [none] * 3)
+        undelayed = set()
+        for piece in sorted(trees.parts, key=trees.ranks.__getitem__, reverse=True):
+            left, right = trees.parts[piece]
+            rows[left, right][0] = piece
+            for last in trees.outer_parts(left, side=1):
+                rows[last, right][1] = piece
+                if trees.ranks[piece] <= trees.latest(left):
+                    undelayed.add((last, right))
+            for first in trees.outer_parts(right, side=0):
+                rows[left, first][2] = piece
+        table = np.array([*rows.values(), [none] * 3]).T.copy()
+        self._pairs = pd.Index([left << 32 | right for left, right in rows])
+        self._pieces, pieces = table[0], table[0].tolist()
+        self._ranks, self._left_grown, self._right_grown = vocabulary.ranks.astype(np.int32)[table]
+        self._delays = np.array([*(pair not in undelayed for pair in rows), 0], np.int32)
+        self._may_go_early = np.array(list(map(trees.may_go_early, pieces)))
+        self._strides, self._run_pieces = np.array(list(map(trees.run_step, pieces))).T
+        self._reach = trees.reach
 
     def __call__(self, sequences: Ragged) -> Ragged:
         symbols, lengths = sequences.ids.astype(np.int64), np.diff(sequences.offsets)
         alive, stale = np.ones((2, len(symbols)), bool)
-        # For each symbol still in play: where it began, and what it and the next would give.
-        places, merged = np.arange(len(symbols)), np.full(len(symbols), self._none)
+        # For each symbol still in play: where it began, and the row for it and the next.
+        places, rows = np.arange(len(symbols)), np.full(len(symbols), _NO_PAIR)
         while len(places):
-            todo = np.flatnonzero(stale[:-1])
-            merged[todo] = self._merged(symbols[places[todo]], symbols[places[todo + 1]])
-            edges = offsets_of(lengths)
-            merged[edges[1:] - 1] = self._none
-            ranked = self._ranks[merged] << 32 | np.arange(len(merged))
-            lowest = np.minimum.reduceat(ranked, edges[:-1]) & 0xFFFFFFFF
-            going = merged[lowest] != self._none
-            lowest = lowest[going]
-            symbols[places[lowest]] = merged[lowest]
-            alive[places[lowest + 1]] = False
-            stale = np.zeros(len(places), bool)
-            stale[lowest] = stale[lowest - 1] = True
-            kept = np.repeat(going, lengths) & alive[places]
-            places, merged, stale = places[kept], merged[kept], stale[kept]
-            lengths = lengths[going] - 1
+            todo, edges = np.flatnonzero(stale[:-1]), offsets_of(lengths)
+            pairs = symbols[places[todo]] << 32 | symbols[places[todo + 1]]
+            rows[todo] = self._pairs.get_indexer(pairs)
+            rows[edges[1:] - 1] = _NO_PAIR
+            chosen, going = self._choose(rows, edges[:-1])
+            kept, stale = np.repeat(going, lengths), np.zeros(len(places), bool)
+            for starts, pieces, swallowed in self._merges(rows, chosen):
+                symbols[places[starts]] = pieces
+                alive[places[swallowed]] = kept[swallowed] = False
+                stale[starts] = stale[starts - 1] = True
+            staying = np.flatnonzero(kept)
+            places, rows, stale = places[staying], rows[staying], stale[staying]
+            lengths = np.diff(staying.searchsorted(edges))[going]
         return Ragged(symbols[alive].astype(np.int32), offsets_of(alive)[sequences.offsets])
 
-    def _merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = left << 32 | right
-        found = np.searchsorted(self._pairs, pairs)
-        return np.where(self._pairs[found] == pairs, self._pieces[found], self._none)
+    def _choose(self, rows: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that merge in this round, and which sequences have any pair left."""
+        ranks = self._ranks[rows]
+        ordered = ranks.astype(np.int64) << 32 | np.arange(len(ranks))
+        lowest = np.minimum.reduceat(ordered, firsts) & 0xFFFFFFFF
+        going = ranks[lowest] < self._ranks[_NO_PAIR]
+        from_left, from_right = self._soonest(rows, ranks)
+        chosen = self._may_go_early[rows]
+        chosen[1:] &= ranks[1:] < from_left[:-1]
+        chosen[:-1] &= ranks[:-1] <= from_right[1:]
+        chosen[lowest[going]] = True
+        return np.flatnonzero(chosen), going
+
+    def _soonest(self, rows: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest rank at which each pair could join, in a piece from the left or the right."""
+        left, right, delays = ranks.copy(), ranks.copy(), self._delays[rows[1:]]
+        left_grown, right_grown = self._left_grown[rows[1:]], self._right_grown[rows[:-1]]
+        for _ in range(self._reach):
+            np.minimum(left[1:], np.maximum(left[:-1] + delays, left_grown), out=left[1:])
+            np.minimum(right[:-1], np.maximum(right[1:], right_grown), out=right[:-1])
+        return left, right
+
+    def _merges(self, rows: np.ndarray, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Where new pieces start, which they are, and the other symbols that go into them.
+
+        A chosen pair that opens a run of one symbol takes the run with it, unless the symbol before
+        has a claim on it. The last few symbols wait, since a piece from the right may reach them.
+        """
+        yield chosen, self._pieces[rows[chosen]], chosen + 1
+        openers = chosen[self._strides[rows[chosen]] > 0]
+        openers = openers[self._right_grown[rows[openers - 1]] > self._ranks[rows[openers]]]
+        ends = np.flatnonzero(rows[1:] != rows[:-1])
+        room = np.maximum(ends[ends.searchsorted(openers)] - openers - self._reach, 0)
+        counts = room // self._strides[rows[openers]]
+        own = rows[openers].repeat(counts)
+        strides = self._strides[own]
+        starts = openers.repeat(counts) + strides * ranges(np.zeros_like(counts), counts)
+        yield starts, self._run_pieces[own], ranges(starts + 1, strides - 1)
+
+
+class _MergeTrees:
+    """The two `parts` of each piece. Wherever a piece arises, it does so as it would on its own."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.ranks: list[int] = vocabulary.ranks.tolist()
+        self.reach = max(map(len, vocabulary.spellings.values()))
+        self.parts: dict[int, tuple[int, ...]] = {}
+        self._wholes: dict[int, set[int]] = defaultdict(set)
+        self._merges, self._none = vocabulary.merges, vocabulary.none
+        for piece, spelling in vocabulary.spellings.items():
+            for _, symbols in self._steps(spelling):
+                if len(symbols) == 2:
+                    left, right = self.parts[piece] = tuple(symbols)
+                    self._wholes[left].add(piece)
+                    self._wholes[right].add(piece)
+                    break
+
+    def outer_parts(self, piece: int, side: int) -> Iterator[int]:
+        """The ever smaller parts at a piece's start (side 0) or at its end (side 1)."""
+        while piece in self.parts:
+            piece = self.parts[piece][side]
+            yield piece
+
+    def latest(self, piece: int) -> int:
+        """The highest rank among the merges that make a piece; -1 for a single character."""
+        if piece not in self.parts:
+            return -1
+        return max(self.ranks[piece], *map(self.latest, self.parts[piece]))
+
+    def may_go_early(self, piece: int) -> bool:
+        """Whether making a piece before its turn is harmless: all that holds it ranks later."""
+        return piece in self.parts and not self._due(piece, self.ranks[piece])
+
+    def run_step(self, piece: int) -> tuple[int, int]:
+        """For a doubled symbol, how many of a run join before its next pair, and into which piece.
+
+        That is two, unless the piece goes straight on to swallow more, as blanks do. It is none
+        for other pieces, and where a run does not fall into equal steps.
+        """
+        if piece not in self.parts or len(set(self.parts[piece])) > 1:
+            return 0, piece
+        symbol, rank = self.parts[piece][0], self.ranks[piece]
+        run = [symbol] * (self.reach + 2)
+        for spent, (first, *rest) in itertools.islice(self._steps(run), 1, None):
+            if spent > rank:
+                break
+            if set(rest) == {symbol} and not self._due(first, rank):
+                return len(run) - len(rest), first
+        return 0, piece
+
+    def _steps(self, spelling: Sequence[int]) -> Iterator[tuple[int, list[int]]]:
+        """A few symbols as they are, and after each merge, with that merge's rank."""
+        symbols, rank = list(spelling), 0
+        while len(symbols) > 1 and rank < self.ranks[self._none]:
+            yield rank, symbols
+            pieces = [self._merges.get(pair, self._none) for pair in itertools.pairwise(symbols)]
+            rank, at = min((self.ranks[piece], at) for at, piece in enumerate(pieces))
+            symbols[at : at + 2] = [pieces[at]]
+
+    def _due(self, part: int, rank: int) -> list[int]:
+        return [whole for whole in self._wholes[part] if self.ranks[whole] <= rank]
 
 
 @lru_cache(maxsize=2)

@@ -25,12 +25,10 @@ from feedlake.session import ship_package
 # A task forgets the pre-tokens it has segmented once they take more than this.
 MEMO_BYTES = 8 * 2**20
 
-# Merging takes a round per merge, and so the square of a pre-token's length. The few that are
-# longer than this, such as a page of blanks, go to the lattice, which gives the same pieces.
-LONG_PRE_TOKEN_BYTES = 1_024
-
-# Pre-tokens are matched in slices that just fit one suffix array.
-_MATCHED_BYTES = INDEX_SYMBOLS - LONG_PRE_TOKEN_BYTES
+# Pre-tokens are matched in slices that just fit one suffix array, and merged in slices whose
+# arrays stay in the processor's cache. A longer pre-token is still taken whole.
+_MATCHED_BYTES = INDEX_SYMBOLS - 1_024
+_MERGED_BYTES = 2**16
 
 _DECODED_TOKENS = 2**20
 
@@ -41,7 +39,9 @@ _Segmenter = Callable[[Vocabulary, pa.Array], pa.ListArray]
 class SentencePieces:
     """Column functions for a byte-pair model with byte fallback and without normalization.
 
-    Whole texts are encoded, without begin or end tokens. Strings such as '<s>' are ordinary text.
+    Whole texts of any length are encoded, without begin or end tokens. Strings such as '<s>' are
+    ordinary text, and of merges with equal ranks the leftmost comes first. Each function reads just
+    the column it is given, row by row, so repeated rows get equal results and no rows get none.
     """
 
     model: bytes = field(repr=False)
@@ -130,10 +130,6 @@ def _match(vocabulary: Vocabulary, pre_tokens: pa.Array) -> pa.ListArray:
 
 
 def _merge(vocabulary: Vocabulary, pre_tokens: pa.Array) -> pa.ListArray:
-    is_long = pc.binary_length(pre_tokens).to_numpy() > LONG_PRE_TOKEN_BYTES
-    short, long = np.flatnonzero(~is_long), np.flatnonzero(is_long)
-    merged = lists_of(*merger_of(vocabulary)(vocabulary.symbols(pre_tokens.take(short))))
-    if not len(long):
-        return merged
-    both = pa.concat_arrays([merged, _match(vocabulary, pre_tokens.take(long))])
-    return both.take(np.argsort(np.concatenate([short, long])))
+    slices = slices_of(pre_tokens, pc.binary_length(pre_tokens), _MERGED_BYTES)
+    merger = merger_of(vocabulary)
+    return pa.concat_arrays([lists_of(*merger(vocabulary.symbols(some))) for some in slices])

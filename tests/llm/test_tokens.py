@@ -11,9 +11,17 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from feedlake.llm import queries, tokens
 from feedlake.llm.lattice import suffix_array
+from feedlake.llm.merging import Merger
 from feedlake.llm.tokens import SentencePieces
 from tests.comparing import rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, prose, sample
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    has_clashing_columns,
+    prose,
+    sample,
+    with_clashing_columns,
+)
 from tests.rows import evaluate
 
 
@@ -60,6 +68,43 @@ def test_counts_equal_the_librarys(spark, tokenizer, library, hard_texts):
     assert found == [len(library.encode(text or "")) for text in hard_texts]
 
 
+@pytest.mark.parametrize("unit", ["=", " ", "ab", "abc", "-=", " " * 37 + "x", "letters"])
+def test_long_pre_tokens_are_counted_by_merging_in_few_rounds(
+    tokenizer, library, unit, monkeypatch
+):
+    text = prose(3, 11_000).replace(" ", "") if unit == "letters" else unit * (60_001 // len(unit))
+    rounds, choose = [], Merger._choose
+    monkeypatch.setattr(Merger, "_choose", lambda *given: rounds.append(1) or choose(*given))
+    monkeypatch.delattr(tokens, "lattice_of")
+    counts = tokens._Memo(tokenizer.model, tokens._merge).count(pa.array([text]))
+    assert counts.to_pylist() == [len(library.encode(text))]
+    assert len(rounds) < 60
+
+
+@pytest.mark.parametrize("n_ranks", [1, 3, 50, 30_000])
+def test_runs_and_early_merges_are_exact_under_any_ranks(tokenizer, n_ranks):
+    chance, proto = random.Random(n_ranks), ModelProto.FromString(tokenizer.model)
+    for piece in proto.pieces:
+        piece.score = -chance.randrange(n_ranks)
+    model = proto.SerializeToString()
+    units = [*" =-*#./_aelox", "in", "ha", "the"]
+    texts = [
+        "".join(unit * chance.choice([1, 2, 3, chance.randrange(90)]) for unit in chosen)
+        for chosen in (chance.choices(units, k=8) for _ in range(1_500))
+    ]
+    found = tokens._Memo(model, tokens._merge).encode(pa.array(texts))
+    assert found.to_pylist() == SentencePieceProcessor(model_proto=model).encode(texts)
+
+
+def test_repeated_rows_get_equal_tokens_beside_any_columns(spark, tokenizer, library):
+    given = with_clashing_columns(documents(spark, ["the same words"]))
+    columns = {"ids": tokenizer.encode("text"), "n_tokens": tokenizer.count("text")}
+    rows = rows_of(given.union(given).union(given).coalesce(2).withColumns(columns))
+    wanted = library.encode("the same words")
+    assert [(row["ids"], row["n_tokens"]) for row in rows] == [(wanted, len(wanted))] * 3
+    assert all(map(has_clashing_columns, rows))
+
+
 def test_decoding_gives_the_text_back(spark, tokenizer, hard_texts):
     found = evaluate(spark, tokenizer.decode(tokenizer.encode("value")), hard_texts)
     assert found == [(text or "").replace("\u2581", " ") for text in hard_texts]
