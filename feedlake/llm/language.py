@@ -6,6 +6,7 @@ averaged, each weighted by its letters. Prediction shuffles nothing and reads on
 
 A softmax over languages alone would have to give every text to one of them. So the network has one
 more output, for none of them, which it learns from sampled windows whose letters were replaced.
+That output is calibrated on windows which were kept out of the training.
 """
 
 import io
@@ -34,6 +35,13 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 
+# One window in so many is kept for calibration, and this share of those has to pass as known.
+_HELD_OUT_EVERY = 8
+_HELD_OUT_PASSING = 0.95
+
+# The benefit of the doubt, in logits, when a single window was held out. It shrinks with more.
+_DOUBT = 32
+
 
 @dataclass(frozen=True)
 class Training:
@@ -82,19 +90,23 @@ class LanguageModel:
         """Learn from the rows that have a label and a letter; copies count once.
 
         The sample is chosen by hashes of the texts, so it does not depend on order or partitioning.
-        Without any such row the model knows no language.
+        The smaller it is, the less readily a text counts as foreign. Without any such row the model
+        knows no language.
         """
         sample = _sample(labelled, text, label, training)
         if not sample.num_rows:
             return cls((), None, training.window_bytes)
-        languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
-        known = sample["window"].to_pylist()
-        examples = pa.array([*known, *_foreign(known, training)])
+        names, known = sample["label"].to_numpy(), sample["window"].to_pylist()
+        languages, firsts, labels = np.unique(names, return_index=True, return_inverse=True)
         labels = np.append(labels, np.full(training.foreign_windows, len(languages)))
+        examples = pa.array([*known, *_foreign(known, training)])
         windows, _ = _windows(examples, training.window_bytes, overlap=0)
-        widths = training.widths * training.filters_per_width
-        network = ByteNetwork.train(windows, labels, widths, training.steps, training.seed)
-        return cls(languages.tolist(), network, training.window_bytes)
+        taught = np.ones(len(windows), bool)
+        taught[: len(known) : _HELD_OUT_EVERY], taught[firsts] = False, True
+        widths, steps = training.widths * training.filters_per_width, training.steps
+        network = ByteNetwork.train(windows[taught], labels[taught], widths, steps, training.seed)
+        calibrated = _calibrated(network, windows[~taught])
+        return cls(languages.tolist(), calibrated, training.window_bytes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
@@ -182,6 +194,17 @@ def _sample(labelled: DataFrame, text: str, label: str, training: Training) -> p
     )
 
 
+def _calibrated(network: ByteNetwork, held_out: np.ndarray) -> ByteNetwork:
+    """Lower the last output as far as it takes to pass windows that were not learned by heart."""
+    excess, bias = np.inf, network.output_bias.copy()
+    if len(held_out):
+        odds = network.probabilities(held_out).clip(min=1e-30)
+        margins = np.log(odds[:, -1] / odds[:, :-1].sum(axis=1))
+        excess = np.quantile(margins, _HELD_OUT_PASSING) + _DOUBT / len(held_out)
+    bias[-1] -= max(excess, 0)
+    return network._replace(output_bias=bias)
+
+
 def _foreign(known: Sequence[bytes], training: Training) -> Iterator[bytes]:
     """Windows with the layout of the known ones, but with their letters replaced.
 

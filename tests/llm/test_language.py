@@ -1,14 +1,16 @@
+import string
 import zlib
 
 import numpy as np
 import pytest
 
 from feedlake.llm import language, queries
-from feedlake.llm.byte_network import ByteNetwork
+from feedlake.llm.byte_network import PAD, ByteNetwork
 from feedlake.llm.language import LanguageModel, Training, keep_languages
 from tests.comparing import rows_of
 from tests.llm.corpus import (
     DOCUMENTS,
+    ODD_TEXTS,
     documents,
     has_clashing_columns,
     prose,
@@ -56,6 +58,44 @@ def test_the_sample_is_bounded_and_ignores_partitioning(labelled, model):
     assert all(map(np.array_equal, again.network, model.network))
 
 
+def by_plain_loops(model, text):
+    network, size, content = model.network, model.window_bytes, text.encode().lower()
+    votes, overlap = np.zeros(len(network.output_bias)), network.span - 1
+    for start in range(0, max(len(content) - overlap, 1), size - overlap):
+        window = list(content[start : start + size].ljust(size, bytes([PAD])))
+        patches = (window[at : at + network.span] for at in range(size - overlap))
+        responses = [network.embedding[patch].ravel() @ network.filters for patch in patches]
+        hidden = np.maximum(np.max(responses, axis=0) + network.filter_bias, 0)
+        odds = np.exp(hidden.astype(float) @ network.output + network.output_bias)
+        votes += odds / odds.sum() * sum(ord("a") <= byte < PAD for byte in window)
+    return model.languages[votes[:-1].argmax()], votes[:-1].max() / votes.sum()
+
+
+def test_predictions_equal_plain_loops_over_windows_and_filters(spark, model):
+    mixed = prose(80, 30, LETTERS["aa"]) + prose(81, 25, LETTERS["bb"]).upper() + " 1234" * 40
+    texts = [mixed[:length] for length in (1, 3, 4, 125, 128, 129, 253, 254, 400, 600)]
+    texts += [ODD_TEXTS[3], *ODD_TEXTS[5:], prose(82, 90, LETTERS["cc"])]
+    for text, row in zip(texts, evaluate(spark, model.predict("value"), texts), strict=True):
+        name, score = by_plain_loops(model, text)
+        assert row == {"lang_pred": name, "score": pytest.approx(score, abs=1e-4)}
+
+
+@pytest.mark.parametrize("learned", ["true", "lang = 'en'"])
+def test_gibberish_and_unseen_scripts_go_while_clean_texts_stay(spark, tables, learned):
+    corpus = queries.read_corpus(spark, f"{tables}/sf0.1").where(learned)
+    fitted = LanguageModel.fit(corpus.where("doc_id % 2 = 0"))
+    good = queries.read_corpus(spark, f"{tables}/sf0.1", "labels").where("quality = 1")
+    clean = corpus.where("doc_id % 2 = 1").join(good, "doc_id", "semi")
+    assert keep_languages(clean, fitted).count() >= 0.99 * clean.count() > 100
+
+    for first, last in ("az", "اي", "一龥", "ая", "αω", "가힣"):
+        letters = "".join(map(chr, range(ord(first), ord(last) + 1)))
+        gibberish = documents(spark, [prose(i, 10 + 3 * i, letters) for i in range(60)])
+        assert keep_languages(gibberish, fitted).count() <= 3
+    (nearest,) = evaluate(spark, fitted.predict("value"), [prose(0, 99, string.ascii_lowercase)])
+    assert nearest["lang_pred"] in fitted.languages and nearest["score"] < 0.1
+
+
 def test_the_whole_text_decides(spark, model):
     turning = prose(90, 5_000, LETTERS["aa"]) + prose(91, 100_000, LETTERS["bb"])
     texts = [prose(99, 3, letters) for letters in LETTERS.values()]
