@@ -22,13 +22,6 @@ _WORD = r"\S+"
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW_WORDS = 5
 
-# Everyday English terms of abuse.
-INSULTS = (
-    "asshole bastard bitch brainless clown cretin creep dimwit disgusting dumb dumbass fool "
-    "garbage halfwit idiot idiotic imbecile jerk liar loser moron moronic nitwit pathetic scum "
-    "scumbag stupid trash ugly useless vile worthless"
-).split()
-
 # Each rule with the SQL condition under which a text fails it. A rule's bit is its place here and
 # stored ledgers depend on that, so a changed threshold is a new rule at the end.
 RULES = {
@@ -66,19 +59,22 @@ class Policy:
 
 
 BASE_POLICY = Policy(1, ("too_short", "repeated_passages"))
-FORM_POLICY = Policy(
+CURRENT_POLICY = Policy(
     2,
     BASE_POLICY.rules
     + ("symbols", "repeated_lines", "word_length", "few_letters", "shouting", "stutter"),
 )
-CURRENT_POLICY = Policy(3, FORM_POLICY.rules + ("abuse",))
+# For callers who bring their own `insults`. A list cannot tell abuse from a word's harmless senses.
+WORD_LIST_POLICY = Policy(3, CURRENT_POLICY.rules + ("abuse",))
 
 
-def ledger(documents: DataFrame, text: str = "text", insults: Sequence[str] = INSULTS) -> DataFrame:
+def ledger(documents: DataFrame, text: str = "text", insults: Sequence[str] = ()) -> DataFrame:
     """Add the measurements of every whole text, and `failures`, the bits of the rules it fails.
 
-    Words are runs of anything but ASCII white space. A null text is measured as an empty one, and
-    so is too short. Rows are judged one by one, without a shuffle, so copies get equal results.
+    Words are runs of anything but ASCII white space. A text may have any length; a null one is
+    measured as an empty one, and so is too short. A measure exactly at its threshold passes. Rows
+    are judged one by one, without a shuffle, so copies get equal results and an empty table stays
+    empty. Other columns are passed on, except those named like an added one, which are replaced.
     """
     texts = set_aside(documents, text=F.coalesce(text, F.lit("")))
     words = F.regexp_extract_all("text", F.lit(_WORD), 0)
@@ -92,7 +88,10 @@ def ledger(documents: DataFrame, text: str = "text", insults: Sequence[str] = IN
 
 
 def apply_policy(entries: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
-    """Add to ledger rows the `policy_version`, its `failed_rules` and whether the row is `kept`."""
+    """Add to ledger rows the `policy_version`, its `failed_rules` and whether the row is `kept`.
+
+    Columns of these names are replaced, so rows can be judged again under another policy.
+    """
     return entries.withColumns(
         {
             "policy_version": F.lit(policy.version),
@@ -103,10 +102,13 @@ def apply_policy(entries: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFra
 
 
 def keep_passing(
-    documents: DataFrame, text: str = "text", policy: Policy = CURRENT_POLICY
+    documents: DataFrame,
+    text: str = "text",
+    policy: Policy = CURRENT_POLICY,
+    insults: Sequence[str] = (),
 ) -> DataFrame:
     """The documents that the policy keeps, with just the columns they came with."""
-    entries = ledger(set_aside(documents, text=F.col(text)))
+    entries = ledger(set_aside(documents, text=F.col(text)), insults=insults)
     return bring_back(entries.where(policy.keeps()))
 
 
@@ -162,7 +164,7 @@ def _measure(text: Column, words: Column, lines: Column, insults: Sequence[str])
         "n_letters": word_chars - characters(r"[^a-z\s\p{L}\p{M}]"),
         "n_capitals": characters(r"\p{Lu}"),
         "n_stutters": F.array_size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
-        "n_insults": F.regexp_count(text, F.lit(_any_word(insults))),
+        "n_insults": F.regexp_count(text, F.lit(_any_word(insults))) if insults else F.lit(0),
     }
     return F.struct(*(value.cast("long").alias(name) for name, value in measures.items()))
 
@@ -174,7 +176,7 @@ def _any_word(words: Sequence[str]) -> str:
         for initial, group in itertools.groupby(sorted(words), lambda word: word[:1])
     )
     flags = "i" if all(map(str.isascii, words)) else "iu"
-    return rf"(?{flags})(?<!\p{{L}})(?:{'|'.join(branches) or '(?!)'})s?(?!\p{{L}})"
+    return rf"(?{flags})(?<!\p{{L}})(?:{'|'.join(branches)})s?(?!\p{{L}})"
 
 
 def _words_in_repeated_windows(words: Column) -> Column:

@@ -1,5 +1,7 @@
+import itertools
 import random
 import re
+import unicodedata
 
 import pytest
 
@@ -13,10 +15,18 @@ from tests.llm.corpus import (
     prose,
     sample,
     with_clashing_columns,
+    words_of,
 )
 
 WORDS = prose(0, 40).split()
 
+# A list such as a caller might bring.
+INSULTS = (
+    "asshole bastard bitch brainless clown cretin creep dimwit disgusting dumb dumbass fool "
+    "garbage halfwit idiot idiotic imbecile jerk liar loser moron moronic nitwit pathetic scum "
+    "scumbag stupid trash ugly useless vile worthless"
+).split()
+
 # Made-up texts, each spoiled on purpose in just one way.
 SPOILED = {
     "too_short": " ".join(WORDS[:9]),
@@ -46,9 +56,65 @@ def test_measurements_equal_plain_python(spark):
         assert base_measures(text).items() <= row.items()
 
 
+def further_measures(text):
+    words, base = words_of(text), base_measures(text)
+    kinds = [unicodedata.category(character) for character in text or ""]
+    spelled = re.findall(r"[^\W\d_]+", (text or "").lower())
+    measures = {
+        "n_lines": sum(bool(words_of(line)) for line in (text or "").split("\n")),
+        "n_letters": sum(kind[0] in "LM" for kind in kinds),
+        "n_capitals": kinds.count("Lu"),
+        "n_stutters": sum(a == b for a, b in itertools.pairwise(words)),
+        "n_insults": sum(word in ("fool", "fools") for word in spelled),
+    }
+    n_lines, n_letters, n_capitals, n_stutters, n_insults = measures.values()
+    failed = [
+        len(words) < 10,
+        5 * base["n_repeat_words"] > len(words),
+        5 * base["n_symbols"] > len(words),
+        2 * base["n_dup_lines"] > n_lines,
+        not 2 * len(words) <= base["word_chars"] <= 20 * len(words),
+        5 * n_letters < 2 * base["word_chars"],
+        5 * n_capitals > 3 * n_letters,
+        10 * n_stutters > 3 * len(words),
+        n_insults > max(1, len(words) / 200),
+    ]
+    return measures | {"failures": sum(fails << place for place, fails in enumerate(failed))}
+
+
+def test_further_measurements_and_failure_bits_equal_plain_python(spark):
+    chance = random.Random(4)
+    pieces = ["ab", "É", "XY", "e\u0301", "漢", "12", "#", " fool ", " FOOLS", "x" * 50, "\n"]
+    texts = ODD_TEXTS + list(SPOILED.values()) + [" ".join(WORDS[:10]) + "##"]
+    for _ in range(500):
+        chosen = [*chance.sample(pieces, 4), " "]
+        texts.append("".join(chance.choices(chosen, k=chance.randrange(80))))
+    rows = in_order(quality.ledger(documents(spark, texts), insults=["fool"]))
+    for text, row in zip(texts, rows, strict=True):
+        assert further_measures(text).items() <= row.items(), text
+    for place in range(len(quality.RULES)):
+        assert {row["failures"] >> place & 1 for row in rows} == {0, 1}
+
+
+def test_words_count_against_a_text_only_if_the_caller_lists_them(spark):
+    notice = "Trash pickup moves to Friday, so please put your garbage out by seven in the morning."
+    lesson = "Garbage collection frees unused memory, and a garbage collector decides when to run."
+    given = documents(spark, [notice, lesson])
+    assert quality.keep_passing(given).count() == 2
+    assert quality.keep_passing(given, policy=quality.WORD_LIST_POLICY).count() == 2
+    assert quality.keep_passing(given, policy=quality.WORD_LIST_POLICY, insults=INSULTS).isEmpty()
+
+
+def test_added_columns_replace_those_of_the_same_name(spark):
+    given = documents(spark, ["one two"]).selectExpr("text", "'x' AS N_WORDS", "'x' AS kept")
+    (row,) = rows_of(quality.apply_policy(quality.ledger(given)))
+    assert (row["n_words"], row["kept"]) == (2, False) and "N_WORDS" not in row
+
+
 def test_each_rule_catches_its_own_fault_and_none_catches_prose(spark):
     texts = [*SPOILED.values(), " ".join(WORDS), prose(2, 40, "абвгдежзик"), None]
-    judged = in_order(quality.apply_policy(quality.ledger(documents(spark, texts))))
+    entries = quality.ledger(documents(spark, texts), insults=INSULTS)
+    judged = in_order(quality.apply_policy(entries, quality.WORD_LIST_POLICY))
     wanted = [[rule] for rule in quality.RULES] + [[], [], ["too_short"]]
     assert [row["failed_rules"] for row in judged] == wanted
     assert [row["kept"] for row in judged] == [not rules for rules in wanted]
@@ -101,10 +167,15 @@ def test_verdicts_on_the_sample_agree_with_its_labels(spark, tables):
         assert row["base_failed"] == failed
         assert not (failed and row["kept"])
 
-    def kept_share(**labels):
+    def kept_share(found, **labels):
         rows = [found[r["doc_id"]] for r in sample(tables, "labels") if labels.items() < r.items()]
         return sum(row["kept"] for row in rows) / sum(not row["base_failed"] for row in rows)
 
-    assert kept_share(quality=1, toxic=0) > 0.99
-    assert kept_share(quality=0, toxic=0) < 0.05
-    assert kept_share(quality=1, toxic=1) < 0.5
+    assert kept_share(found, quality=1, toxic=0) > 0.99
+    assert kept_share(found, quality=0, toxic=0) < 0.05
+
+    entries = quality.ledger(queries.read_corpus(spark, f"{tables}/sf0.01"), insults=INSULTS)
+    judged = rows_of(quality.apply_policy(entries, quality.WORD_LIST_POLICY))
+    with_list = {row["doc_id"]: found[row["doc_id"]] | row for row in judged}
+    assert kept_share(with_list, quality=1, toxic=0) > 0.99
+    assert kept_share(with_list, quality=1, toxic=1) < 0.5
