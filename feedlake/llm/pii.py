@@ -49,6 +49,15 @@ _AFTER_CUE = _PADDING | set(":=#.")
 
 _DOTS = (".", "[dot]", " [dot] ", "(dot)", " (dot) ")
 _STREET_NAME_WORDS = 3
+_STREET_CUES = ("at", "to", "address", "address:")
+
+# Numbers that are taken for years unless their surroundings say otherwise.
+_YEARS = frozenset(map(str, range(1800, 2100)))
+
+# What frames the first and the last line of a key block, and what lies between them.
+_RULE = "-----"
+_LABEL = frozenset(string.ascii_uppercase + string.digits + " ")
+_BASE64 = _ALPHANUMERIC | set("+/=\r\n")
 
 # How North American telephone and social security numbers are written.
 _NUMBER_SHAPES = {
@@ -88,6 +97,8 @@ def find_personal_data(text: ColumnOrName) -> Column:
 
     Items are in the order of `KINDS`, then of their start. Those of one plain kind never overlap,
     but those of different kinds may. An item within another is listed only if its kind is plain.
+    Texts may have any length. Only this column is read, row by row, so repeated rows get equal
+    results and no rows get none.
     """
 
     def find(texts: pa.Array) -> pa.Array:
@@ -154,13 +165,14 @@ def _automaton() -> ahocorasick.Automaton:
         ("+",): [_phone],
         (":",): [_ipv6],
         ("://",): [_login],
-        ("tel:", "phone", "mobile", "fax"): [_telephone],
+        ("tel:", "phone", "telephone", "cellphone", "mobile", "fax", "telefax"): [_telephone],
         (" avenue", " boulevard", " drive", " lane", " road", " street"): [_street],
         ("iban",): [_iban],
         ("account", "acct", "passport", "ssn"): [_account],
         ("access_key", "api_key", "apikey", "passwd", "password", "secret", "token"): [_secret],
         ("bearer ",): [_bearer],
         ("akia", "ghp_", "github_pat_", "glpat-", "sk_live_", "xoxb-"): [_issued_key],
+        (f"{_RULE}begin ",): [_key_block],
     }
     automaton = ahocorasick.Automaton()
     for words, parsers in anchors.items():
@@ -304,10 +316,22 @@ def _street(text: str, anchor: _Anchor) -> _Reading:
             break
         start, end = _backward(text, start - 1, anchor.floor, _NAME), start - 1
         if n_words and text[start:end].rstrip(string.ascii_uppercase).isdigit():
-            return _reading("street", start, anchor.end, True)
+            return _reading("street", start, anchor.end, _is_address(text, start, anchor.end))
     return anchor.end, []
 
 
+def _is_address(text: str, start: int, end: int) -> bool:
+    """Whether a cue leads up to a street, or else its number is no year and it ends its phrase.
+
+    That spares 'in 2008 Wall Street collapsed' and 'some 500 Wall Street traders'.
+    """
+    before = text[max(start - 12, 0) : start].lower().split()
+    if before and before[-1] in _STREET_CUES:
+        return True
+    runs_on = text[end : end + 1] == " " and text[end + 1 : end + 2].islower()
+    return not runs_on and text[start:end].partition(" ")[0] not in _YEARS
+
+
 def _value_start(text: str, anchor: _Anchor) -> int:
     """Where the value after a cue begins, as in 'Account no.: 123'."""
     at = _forward(text, anchor.end, _AFTER_CUE)
@@ -315,16 +339,30 @@ def _value_start(text: str, anchor: _Anchor) -> int:
     return _forward(text, at + len(filler), _AFTER_CUE)
 
 
+def _is_time(number: str) -> bool:
+    """Whether a number reads as years or as a date: '2019-2020', '1950 1960' or '5.11.2024'."""
+    runs = itertools.groupby(number, _DIGITS.__contains__)
+    groups = ["".join(run) for numeric, run in runs if numeric]
+    others = [len(group) for group in groups if group not in _YEARS]
+    return len(others) <= 2 and max(others, default=0) <= 2
+
+
 def _telephone(text: str, anchor: _Anchor) -> _Reading:
+    if not _starts_word(text, anchor.start):
+        return anchor.start, []
     start = _value_start(text, anchor)
-    end = _number_end(text, start)
-    return _reading("telephone", start, end, 7 <= len(_digits(text[start:end])) <= 15)
+    number = text[start : _number_end(text, start)]
+    valid = 7 <= len(_digits(number)) <= 15 and not _is_time(number)
+    return _reading("telephone", start, start + len(number), valid)
 
 
 def _account(text: str, anchor: _Anchor) -> _Reading:
+    if not _starts_word(text, anchor.start):
+        return anchor.start, []
     start = _value_start(text, anchor)
-    end = _forward(text, start, _DOMAIN)
-    return _reading("account", start, end, start > anchor.end and len(_digits(text[start:end])) > 6)
+    number = text[start : _forward(text, start, _DOMAIN)]
+    valid = start > anchor.end and len(_digits(number)) > 6 and not _is_time(number)
+    return _reading("account", start, start + len(number), valid)
 
 
 def _iban(text: str, anchor: _Anchor) -> _Reading:
@@ -394,3 +432,16 @@ def _issued_key(text: str, anchor: _Anchor) -> _Reading:
     end = _forward(text, anchor.end, _DOMAIN | {"_"})
     valid = _starts_word(text, anchor.start) and end - anchor.end >= 16
     return _reading("secret", anchor.start, end, valid)
+
+
+def _key_block(text: str, anchor: _Anchor) -> _Reading:
+    """A private key from its BEGIN line to its END line, or as far as it goes if it is cut off."""
+    label = text[anchor.end : _forward(text, anchor.end, _LABEL)]
+    body = anchor.end + len(label) + len(_RULE)
+    if "PRIVATE KEY" not in label or not text.endswith(_RULE, 0, body):
+        return anchor.end, []
+    last_line, at = f"{_RULE}END {label}{_RULE}", text.find(_RULE, body)
+    if at >= 0 and text.startswith(last_line, at):
+        return _reading("secret", anchor.start, at + len(last_line), True)
+    key = text[body : _forward(text, body, _BASE64)].partition("\n\n")[0].rstrip()
+    return _reading("secret", anchor.start, body + len(key), len(key) >= 16)
