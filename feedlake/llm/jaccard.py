@@ -1,15 +1,18 @@
 """An exact Jaccard self-join on word n-grams, by vertical partitioning (Rong et al., 2017).
 
-All shingles of the corpus are put in one order, rarest first, which is cut into *fragments*. Each
-set thereby falls into one segment per fragment. A pair's overlap is counted in every fragment on
-its own, from just the two segments there, and these partial counts are summed per pair.
+All shingles of the corpus are put in one order, rarest first, which is cut into *fragments* with
+equally many postings. Each set thereby falls into one segment per fragment. A pair's overlap is
+counted in every fragment on its own, from just the two segments there, and these partial counts
+are summed per pair.
 
-Three reductions, none of which loses a link, keep that from being done for all pairs:
+Four reductions, none of which loses a link, keep that from being done for all pairs:
 
 - Documents with equal sets take part once.
 - A set with too many shingles that no other set has cannot link, and most show that within a
   small range of the hashes. Only the rest have all their shingles counted.
 - Two sets that link share a shingle early in the order, with enough of both still to come.
+- Where two sets meet, the parities of their lengths in fine slices bound their difference. Pages
+  of one template part there, before their pair is stored or shuffled.
 
 Shingles that occur in exactly the same sets are adjacent in the order and travel as one weighted
 *bundle*, so a passage that near copies have in common is one entry and not hundreds.
@@ -21,11 +24,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm.columns import bring_back, set_aside
-from feedlake.llm.shingles import shingle_set
+from feedlake.llm.shingles import least_difference, shingle_set
 from feedlake.operators.components import connected_components
 from feedlake.operators.skew import among, lookup, lookup_counted, with_aggregates
 from feedlake.session import session_settings, write_down
 
+N_FRAGMENTS = 8
+
 # The sets that share a bundle are compared in tiles of about this many on each side.
 TILE_SETS = 1_000
 
@@ -47,12 +52,14 @@ class JaccardJoin:
         segments: per set and `fragment`, the `weights` of its bundles there.
         prefixes: the bundles by which a set may meet a partner, each with the `rest` of the set's
             shared shingles from there on and with the bundle's `hub`.
+        parities: per set that may link, the `parities` of its shingles.
     """
 
     percent: int
     members: DataFrame
     segments: DataFrame
     prefixes: DataFrame
+    parities: DataFrame
 
     @classmethod
     def of(
@@ -66,22 +73,21 @@ class JaccardJoin:
         """Index the `shingle_set` of every whole text. One that is null or empty links to nothing.
 
         Rows with the same `key` are one document; if their texts differ, the text with the least
-        hash stands for it. Rows without a key take no part, and other columns are ignored.
+        hash stands for it. Rows without a key take no part, and other columns are ignored. Texts
+        may have any length, a similarity of exactly `percent` links, and no rows give no groups.
         """
         if words < 1 or not 0 < percent <= 100:
             raise ValueError("words must be positive, and percent from 1 to 100")
         texts = _identified(documents, key, text).select(*_TEXT_KEY, "text").dropna(subset=["id"])
         with session_settings(documents.sparkSession, _FREE_SHUFFLE_FILES):
             share = min(1 - percent / 100 + _SCREEN_MARGIN, 1)
-            sketches = write_down(_shingled(texts, words, share))
+            sketches = write_down(_shingled(texts, words, share).drop("parities"))
             members = write_down(_members(sketches))
             suspects = among(texts, _suspects(sketches, members, percent), _TEXT_KEY)
             sets = write_down(_shingled(suspects.dropDuplicates(_TEXT_KEY), words, 1))
             entries = write_down(_ordered_bundles(sets))
-            weights = F.map_from_entries(F.collect_list(F.struct("bundle", "weight")))
-            segments = entries.groupBy("id", "size", "fragment").agg(weights.alias("weights"))
-            prefixes = _prefixes(entries, percent)
-            return cls(percent, members, write_down(segments), write_down(prefixes))
+            segments, prefixes = map(write_down, (_segments(entries), _prefixes(entries, percent)))
+            return cls(percent, members, segments, prefixes, sets.select("id", "parities"))
 
     def components(self) -> DataFrame:
         """Per document: `id`, `n_shingles`, and `component_id`, the least id that links reach.
@@ -128,10 +134,14 @@ class JaccardJoin:
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs that link: their overlaps are counted fragment by fragment, then summed."""
-        left, right = (
-            self.segments.toDF(side, f"size_{side}", "fragment", f"weights_{side}") for side in "ab"
-        )
-        with_left = write_down(pairs.distinct()).join(left, "a")
+        distinct = write_down(pairs.distinct())
+        met = distinct.selectExpr("*", f"explode(sequence(0, {N_FRAGMENTS - 1})) AS fragment")
+        # One set can be paired with a whole group on either side, so both joins are salted.
+        for side, other in ("ab", "ba"):
+            segments = self.segments.toDF(side, f"size_{side}", "fragment", f"weights_{side}")
+            wanted = segments.join(distinct.groupBy(side).count(), side)
+            joined = lookup_counted(met, wanted, [side, "fragment"], "count", [other])
+            met = joined.where("count > 0").drop("count")
         partial = F.expr(
             """
             aggregate(
@@ -142,9 +152,7 @@ class JaccardJoin:
             """
         )
         return (
-            lookup(with_left, right, ["b", "fragment"], ["a"])
-            .where("size_b IS NOT NULL")
-            .groupBy("a", "b", F.expr("size_a + size_b AS sizes"))
+            met.groupBy("a", "b", F.expr("size_a + size_b AS sizes"))
             .agg(F.sum(partial).alias("overlap"))
             .where(_links(F.col("overlap"), F.col("sizes"), self.percent))
             .selectExpr("a", "b", "overlap", "overlap / (sizes - overlap) AS similarity")
@@ -168,7 +176,9 @@ class JaccardJoin:
             .where("n_strays > 0")
         )
         met = write_down(
-            lookup_counted(entries, mixed, ["bundle"], "n_sets", ["id"]).where("n_strays > 0")
+            lookup_counted(entries, mixed, ["bundle"], "n_sets", ["id"])
+            .where("n_strays > 0")
+            .join(self.parities, "id")
         )
 
         def tiled(rows: DataFrame, side: str, own: str, other: str) -> DataFrame:
@@ -176,14 +186,17 @@ class JaccardJoin:
                 "bundle",
                 f"pmod(xxhash64(id), ceil({own} / {TILE_SETS})) AS {own}",
                 f"explode(sequence(0L, ceil({other} / {TILE_SETS}) - 1)) AS {other}",
-                f"struct(id, size, rest, component, component = home AS at_home) AS {side}",
+                f"struct(id, size, rest, parities, component, component = home at_home) {side}",
             )
 
         strays = tiled(met.where("component != home"), "a", "n_strays", "n_sets")
+        sizes = F.expr("a.size + b.size")
+        most_shared = (sizes - least_difference(F.col("a.parities"), F.col("b.parities"))) / 2
         return (
             strays.join(tiled(met, "b", "n_sets", "n_strays"), ["bundle", "n_strays", "n_sets"])
             .where("a.component != b.component AND (b.at_home OR a.id < b.id)")
-            .where(_links(F.least("a.rest", "b.rest"), F.expr("a.size + b.size"), self.percent))
+            .where(_links(F.least("a.rest", "b.rest"), sizes, self.percent))
+            .where(_links(most_shared, sizes, self.percent))
             .selectExpr("a.id AS a", "b.id AS b")
         )
 
@@ -193,7 +206,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row for each group of linked documents: that of the least key, unchanged.
 
-    Documents without words link to nothing and all stay, as do rows without a key.
+    Documents without words link to nothing and all stay, as do rows without a key. Of repeated
+    rows one stays, and columns of any name come back as they were.
     """
     join = JaccardJoin.of(documents, words, percent, key, text)
     firsts = join.members.join(join.components().where("id = component_id"), "id", "semi")
@@ -244,9 +258,9 @@ def _suspects(sketches: DataFrame, members: DataFrame, percent: int) -> DataFram
 
 
 def _ordered_bundles(sets: DataFrame) -> DataFrame:
-    """Per set and shared `bundle`: its `weight` in shingles, its `fragment`, and the set's `rest`.
+    """Per set and shared `bundle`: its `weight` in shingles, and the set's `rest` from there on.
 
-    The order goes by the number of sets that have a shingle, and is cut wherever that doubles.
+    The order goes by `n_sets`, the number of sets that have a shingle, and then by bundle.
     """
     postings = sets.select("id", "size", F.explode("shingles").alias("shingle"))
     shared = write_down(
@@ -261,10 +275,19 @@ def _ordered_bundles(sets: DataFrame) -> DataFrame:
         .groupBy("id", "size", "n_sets", "bundle")
         .agg(F.count("*").alias("weight"))
         .withColumn("rest", F.sum("weight").over(from_the_end))
-        .withColumn("fragment", F.length(F.bin("n_sets")))
     )
 
 
+def _segments(entries: DataFrame) -> DataFrame:
+    """Cut the order at its quantiles. Where the cuts fall shifts work, but changes no overlap."""
+    placed = entries.withColumn("place", F.col("n_sets") + F.col("bundle") / 2.0**65)
+    shares = [number / N_FRAGMENTS for number in range(1, N_FRAGMENTS)]
+    cuts = placed.approxQuantile("place", shares, 0.1 / N_FRAGMENTS)
+    fragment = sum(((F.col("place") > cut).cast("int") for cut in cuts), F.lit(0))
+    weights = F.map_from_entries(F.collect_list(F.struct("bundle", "weight")))
+    return placed.groupBy("id", "size", fragment.alias("fragment")).agg(weights.alias("weights"))
+
+
 def _prefixes(entries: DataFrame, percent: int) -> DataFrame:
     """The entries that can be the first which two linked sets share, with their bundle's `hub`.
 

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from feedlake.functions.binding import ColumnOrName
 from feedlake.llm.batches import list_offsets, lists_of, map_texts, offsets_of
@@ -12,7 +13,10 @@ from feedlake.llm.batches import list_offsets, lists_of, map_texts, offsets_of
 # The odd number nearest to 2**64 over the golden ratio.
 _SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 
-_SET = "struct<size: bigint, digest: binary, shingles: array<bigint>>"
+# A set's parities take at least a bit for each shingle, up to this many words.
+_PARITY_WORDS = 256
+
+_SET = "struct<size: bigint, digest: binary, shingles: array<bigint>, parities: array<bigint>>"
 
 
 def shingle_set(text: ColumnOrName, words: int, share: float = 1.0) -> Column:
@@ -21,25 +25,54 @@ def shingle_set(text: ColumnOrName, words: int, share: float = 1.0) -> Column:
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text with fewer
     words has one shingle of them all, and one that is null or has no word has none. A shingle is
     a 64-bit hash and the digest a 128-bit hash of the whole set. `shingles` holds, in order, those
-    that lie in the lowest `share` of the hashes' range.
+    that lie in the lowest `share` of the hashes' range. Their `parities` serve `least_difference`.
     """
     highest = round(share * 2**64) - 2**63 - 1
 
     def describe(texts: pa.Array) -> pa.Array:
         sets = _sets(texts, words)
         shown = [hashes[: hashes.searchsorted(highest, "right")] for hashes in sets]
+        flat, sizes = np.concatenate([np.empty(0, np.int64), *shown]), list(map(len, shown))
         fields = {
             "size": pa.array(map(len, sets), pa.int64()),
             "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-            "shingles": lists_of(
-                np.concatenate([np.empty(0, np.int64), *shown]), offsets_of(list(map(len, shown)))
-            ),
+            "shingles": lists_of(flat, offsets_of(sizes)),
+            "parities": _parities(flat, sizes),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     return map_texts(text, lambda: describe, _SET)
 
 
+def least_difference(left: Column, right: Column) -> Column:
+    """From two sets' `parities`, a number of shingles that at least are in only one of them.
+
+    Each bit stands for one slice of all hashes, and tells whether the set has an odd number there.
+    Wherever two sets disagree on that, they differ by a shingle (Sandes et al., 2017).
+    """
+    n_words = F.least(F.array_size(left), F.array_size(right))
+
+    def folded(words: Column) -> Column:
+        def fold(front: Column, at: Column) -> Column:
+            return F.zip_with(front, F.slice(words, at, n_words), lambda x, y: x.bitwiseXOR(y))
+
+        rest = F.sequence(n_words + 1, F.array_size(words), n_words)
+        shorter = F.aggregate(rest, F.slice(words, 1, n_words), fold)
+        return F.when(F.array_size(words) > n_words, shorter).otherwise(words)
+
+    counts = F.zip_with(folded(left), folded(right), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
+
+
+def _parities(hashes: np.ndarray, sizes: list[int]) -> pa.Array:
+    n_words = np.array([min(1 << (size // 64).bit_length(), _PARITY_WORDS) for size in sizes], int)
+    offsets = offsets_of(n_words)
+    places = offsets[:-1].repeat(sizes) + (hashes >> 6 & n_words.repeat(sizes) - 1)
+    words = np.zeros(offsets[-1], np.int64)
+    np.bitwise_xor.at(words, places, 1 << (hashes & 63))
+    return lists_of(words, offsets)
+
+
 def _sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     flat = pieces.flatten().cast(pa.binary())

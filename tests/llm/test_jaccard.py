@@ -1,9 +1,13 @@
+import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedlake.llm import jaccard, queries
 from feedlake.llm.jaccard import JaccardJoin, drop_near_duplicates
+from feedlake.llm.shingles import least_difference, shingle_set
+from feedlake.operators import skew
 from tests.comparing import rows_of
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -47,6 +51,7 @@ def tangled_texts():
 @pytest.mark.parametrize("words, percent", [(4, 85), (2, 50)])
 def test_links_and_groups_equal_brute_force(spark, monkeypatch, words, percent):
     monkeypatch.setattr(jaccard, "TILE_SETS", 7)
+    monkeypatch.setattr(skew, "ROWS_PER_SHARE", 5)
     texts = tangled_texts()
     sets = {i: shingles_of(text, words) for i, text in enumerate(texts)}
 
@@ -59,21 +64,56 @@ def test_links_and_groups_equal_brute_force(spark, monkeypatch, words, percent):
     assert found == sorted(links_among({i: sets[i] for i in firsts}, percent).items())
 
 
-def test_a_large_group_of_near_copies_takes_linearly_many_comparisons(spark, monkeypatch):
-    chance, original = random.Random(10), prose(3, 200)
-    texts = [edited(original, chance, 1) + f" {i}" for i in range(1_500)]
-    compared, verified = [], JaccardJoin._verified
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs were stored to have their overlaps counted, step by step."""
+    counts, verified = [], JaccardJoin._verified
 
     def counting(self, pairs):
-        compared.append(pairs.distinct().count())
+        counts.append(pairs.distinct().count())
         return verified(self, pairs)
 
     monkeypatch.setattr(JaccardJoin, "_verified", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_takes_linearly_many_comparisons(spark, compared):
+    chance, original = random.Random(10), prose(3, 200)
+    texts = [edited(original, chance, 1) + f" {i}" for i in range(1_500)]
     groups = JaccardJoin.of(documents(spark, texts)).components()
     assert {row["component_id"] for row in rows_of(groups)} == {0}
     assert sum(compared) < 30 * len(texts)
 
 
+def test_pages_of_one_template_store_few_pairs_and_fill_fragments_evenly(spark, compared):
+    chance, words, texts = random.Random(11), prose(5, 400).split(), []
+    for _ in range(1_000):
+        words[10::20] = chance.choices("0123456789", k=20)
+        texts.append(" ".join(words))
+    texts.append(edited(texts[7], chance, 3))
+
+    join = JaccardJoin.of(documents(spark, texts), words=4, percent=85)
+
+    groups = join.components().where("id != component_id").select("id", "component_id")
+    assert groups.collect() == [(1_000, 7)]
+    assert sum(compared) < 20 * len(texts)
+    postings = dict(join.segments.groupBy("fragment").agg(F.sum(F.size("weights"))).collect())
+    assert max(postings.values()) < 1.5 * sum(postings.values()) / jaccard.N_FRAGMENTS
+
+
+def test_parities_never_overstate_the_difference_of_sets_of_any_sizes(spark):
+    words = [f"w{i}" for i in range(40_000)]
+    sizes = (0, 1, 60, 63, 64, 70, 127, 128, 500, 520, 17_000, 17_100, 40_000)
+    texts = documents(spark, [" ".join(words[:size]) for size in sizes]).orderBy("doc_id")
+    parities = [row[0] for row in texts.select(shingle_set("text", 1)["parities"]).collect()]
+    pairs = itertools.product(zip(sizes, parities, strict=True), repeat=2)
+    rows = [(abs(m - n), left, right) for (m, left), (n, right) in pairs]
+    given = frame(spark, "actual int, a array<bigint>, b array<bigint>", rows)
+    for actual, bound in given.select("actual", least_difference(given.a, given.b)).collect():
+        assert bound <= actual and bound % 2 == actual % 2
+        assert bound >= actual / 2 or actual > 20
+
+
 def test_link_counts_include_copies(spark):
     texts = ["a b c d"] * 2 + ["a b c d e", "a b c d e f", "x", "", ""]
     counts = JaccardJoin.of(documents(spark, texts), words=1).link_counts()
