@@ -1,16 +1,21 @@
 """Arrow batches as flat numpy arrays, taken in slices so that a worker's memory stays bounded."""
 
 import itertools
+import re
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.binding import ColumnOrName
-from feedlake.session import ship_package
+from feedlake.session import ship_package, write_scratch
+from feedlake.sources import files
 
 # About this much text is worked on at once. A longer text is still taken whole.
 SLICE_BYTES = 4 * 2**20
@@ -37,6 +42,31 @@ def map_texts(text: ColumnOrName, start: Callable[[], Kernel], returns: str) ->
     return F.arrow_udf(apply, returns)(F.make_valid_utf8(text))
 
 
+@dataclass(frozen=True)
+class SharedRows:
+    """Rows in the shared folder, which any task can read in batches without a shuffle or broadcast.
+
+    Arrow must be able to open that folder: a mounted file system, HDFS, S3, GCS or Azure.
+    """
+
+    uri: str
+    batch_rows: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, batch_rows: int) -> "SharedRows":
+        """Write the rows down."""
+        system, folder = files.locate(rows.sparkSession, write_scratch(rows))
+        uri = system.makeQualified(folder).toUri().toASCIIString()
+        return cls(re.sub("^s3[an]:", "s3:", uri), batch_rows)
+
+    def __iter__(self) -> Iterator[pa.RecordBatch]:
+        system, folder = FileSystem.from_uri(self.uri)
+        for entry in system.get_file_info(FileSelector(folder)):
+            if entry.extension == "parquet":
+                with pq.ParquetFile(entry.path, filesystem=system) as part:
+                    yield from part.iter_batches(self.batch_rows, use_threads=False)
+
+
 def slices_of(values: pa.Array, sizes: pa.Array, limit: int) -> list[pa.Array]:
     """One or more slices whose `sizes` exceed `limit` by at most their last value's."""
     starts = offsets_of(sizes.fill_null(0).to_numpy())[:-1]

@@ -1,13 +1,15 @@
 """Exact search for the highest inner products, with one KD-tree for every shard of the vectors.
 
-Vectors are dealt into shards and queries into blocks, both of bounded size, and one task searches
-one shard for one block. Shards are searched in waves of growing size. Each query takes its kth
-best match so far into the next wave, where it prunes boxes from the start, and only matches that
-beat it are shuffled. How much a tree prunes depends on the data: next to nothing for vectors that
-fill many dimensions evenly, which are then scanned leaf by leaf as matrix products.
+Vectors are dealt into shards of bounded size, which is their only shuffle. A task builds the tree
+of one shard, once, and reads the queries past it from the shared folder, a block at a time. Shards
+are searched in waves of growing size. Each query takes its kth best match so far into the next
+wave, where it prunes boxes from the start, and only matches that beat it are shuffled. How much a
+tree prunes depends on the data: next to nothing for vectors that fill many dimensions evenly,
+which are then scanned leaf by leaf as matrix products.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.binding import ColumnOrName
 from feedlake.functions.vectors import is_finite
-from feedlake.llm.batches import list_offsets
+from feedlake.llm.batches import SharedRows, list_offsets
 from feedlake.session import ship_package, write_down
 
 SHARD_ROWS = 16_384
@@ -54,7 +56,8 @@ def top_matches(
     scores are exact; beyond the range of a bigint they stop at its end. Ties go to the smaller
     key. With `skip_own`, a candidate with the query's own key is passed over. Rows with a null
     key, vector or component take no part, and shorter vectors count as padded with zeros. Repeated
-    candidates all count, while of the queries with one key only the least vector is asked.
+    candidates all count, while of the queries with one key only the least vector is asked. Other
+    columns are ignored, and if either table is empty there are no matches.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -63,34 +66,26 @@ def top_matches(
         typed = rows.select(F.col(key).cast("long"), F.col(vector).cast("array<long>"))
         return typed.toDF("id", "vector").where(F.isnotnull("id") & F.forall("vector", F.isnotnull))
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, k, skip_own)
-
     spark = candidates.sparkSession
     ship_package(spark)
     draw = F.xxhash64(F.monotonically_increasing_id())
     stored = write_down(usable(candidates).withColumn("draw", draw))
     asked = write_down(usable(queries).groupBy("id").agg(F.min("vector").alias("vector")))
     n_shards = math.ceil(stored.count() / SHARD_ROWS) or 1
-    n_blocks = math.ceil(asked.count() / BLOCK_QUERIES) or 1
-    sharded = stored.select("id", "vector", F.pmod("draw", n_shards).cast("int").alias("shard"))
-    blocked = asked.withColumn("block", F.pmod(F.xxhash64("id"), n_blocks).cast("int"))
+    sharded = stored.select("id", "vector", F.pmod("draw", n_shards).alias("shard"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "match_id"))
 
     best, first = spark.createDataFrame([], f"{_MATCHES}, rank int").limit(0), 0
     while first < n_shards:
-        last = min(max(first * _WAVE_GROWTH, 1), n_shards) - 1
+        end = min(max(first * _WAVE_GROWTH, 1), n_shards)
         kth = best.where(F.col("rank") == k).withColumnRenamed("query_id", "id")
-        shards = sharded.where(F.col("shard").between(first, last)).withColumn(
-            "block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-        )
-        blocks = blocked.join(kth, "id", "left").withColumn(
-            "shard", F.explode(F.sequence(F.lit(first), F.lit(last)))
+        # A shard is little data but much work, so adaptive execution must not put several together.
+        wave = sharded.where(f"shard >= {first} AND shard < {end}").repartitionById(
+            end - first, (F.col("shard") - first).cast("int")
         )
-        tasks = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
-        found = tasks.applyInArrow(search, _MATCHES)
+        found = _search_shards(wave, asked.join(kth, "id", "left"), k, skip_own)
         merged = best.drop("rank").unionByName(found).withColumn("rank", rank)
-        best, first = write_down(merged.where(F.col("rank") <= k)), last + 1
+        best, first = write_down(merged.where(F.col("rank") <= k)), end
     return best.select("query_id", "rank", "match_id", "score")
 
 
@@ -166,25 +161,38 @@ def _merge(
     ids[rows] = np.take_along_axis(all_ids, order, axis=1)
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, skip_own: bool) -> pa.Table:
-    """A shard's matches for a block of queries, as far as they beat each query's kth so far."""
+def _search_shards(shards: DataFrame, asked: DataFrame, k: int, skip_own: bool) -> DataFrame:
+    """The matches in every partition, as far as they beat each query's kth so far."""
+    blocks = SharedRows.of(asked, BLOCK_QUERIES)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            shard = pa.concat_batches(held)
+            points = _matrix(shard["vector"])
+            tree = KdTree(points, shard["id"].to_numpy())
+            for block in blocks:
+                yield _search_block(tree, points.shape[1], block, k, skip_own)
+
+    return shards.mapInArrow(search, _MATCHES)
+
+
+def _search_block(
+    tree: KdTree, width: int, block: pa.RecordBatch, k: int, skip_own: bool
+) -> pa.RecordBatch:
     query_ids = block["id"].to_numpy()
     kth_score = block["score"].fill_null(_NO_SCORE).to_numpy()[:, None]
     kth_id = block["match_id"].fill_null(_NO_SCORE).to_numpy()[:, None]
     scores, ids = kth_score.repeat(k, axis=1), kth_id.repeat(k, axis=1)
-    if len(shard) and len(block):
-        both = pa.concat_arrays(shard["vector"].chunks + block["vector"].chunks)
-        points, queries = np.split(_matrix(both), [len(shard)])
-        tree = KdTree(points, shard["id"].to_numpy())
-        tree.improve(queries, scores, ids, query_ids if skip_own else None)
+    queries = _matrix(block["vector"], width)[:, :width]
+    tree.improve(queries, scores, ids, query_ids if skip_own else None)
     new = (scores != kth_score) | (ids != kth_id)
-    return pa.table(
+    return pa.record_batch(
         {"query_id": query_ids[new.nonzero()[0]], "match_id": ids[new], "score": scores[new]}
     )
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
+def _matrix(vectors: pa.ListArray, min_width: int = 1) -> np.ndarray:
     lengths = np.diff(list_offsets(vectors))
-    matrix = np.zeros((len(vectors), max(lengths.max(), 1)), np.int64)
+    matrix = np.zeros((len(vectors), max(lengths.max(), min_width)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     return matrix
