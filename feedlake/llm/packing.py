@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.llm.columns import aside, bring_back, count_up_to, long_array, set_aside
+from feedlake.llm.columns import aside, bring_back, count_up_to, long_array, set_aside, spelled
 from feedlake.session import write_down
 
 # Buckets are numbered in cells, of which at least this many make up a shuffle partition.
@@ -61,7 +61,9 @@ def pack(
     keeps its own part. The span is `part_no`, `token_start` and `length`; the place is `bucket`,
     `padded_length`, `batch_id` and `slot`, all counted from 0 without gaps. Only a bucket's last
     batch is not full. A document with null or no tokens is one empty sequence. The result depends
-    on `key` and `seed`, not on partitioning; rows with equal keys get neighbouring slots.
+    on `key` and `seed`, not on partitioning; rows with equal keys get neighbouring slots. An empty
+    table stays empty. Other columns are passed on, except those named like an added one, which are
+    replaced.
     """
     has_ids = documents.select(tokens).dtypes[0][1].startswith("array")
     sequences = write_down(_sequences(documents, tokens, has_ids, key, shape.max_length, seed))
@@ -157,8 +159,8 @@ def _sequences(
     )
     if not has_ids:
         return parts
-    own = F.slice(aside(tokens), F.col("token_start").cast("int") + 1, max_length)
-    return parts.withColumn(aside(tokens), own)
+    ids = aside(spelled(documents, tokens))
+    return parts.withColumn(ids, F.slice(ids, F.col("token_start").cast("int") + 1, max_length))
 
 
 def _numbered(sequences: DataFrame, counts: Sequence[int], limits: Sequence[int]) -> DataFrame:

@@ -51,6 +51,9 @@ def assign_shards(
     it stay together; a group without any gets a place from its hash. A null `group` is a group
     like any other, and a null or negative `size` counts as 0. A group that is larger than the
     others' capacity gets a shard to itself. Shards stay empty only if there are fewer groups.
+    Repeated rows get neighbouring slots, and an empty table stays empty. Other columns are passed
+    on, except those named `shard` or `slot`, which are replaced.
+
     The rows are read three times, so write down any that are costly to compute.
     """
     if n_shards < 1:

@@ -30,7 +30,9 @@ def judge_urls(
     path starts with the rule's. The longest rule wins, then the one with the longer host; one that
     is listed with both verdicts blocks. A rule without a path fits every path, and one without a
     host or verdict is ignored. A url that is null or lacks '://' has an empty host and path. Where
-    no rule fits, `rule` is null and the verdict is `default`. The pages are never shuffled.
+    no rule fits, `rule` is null and the verdict is `default`. The pages are never shuffled, so
+    repeated rows all come back with the same verdict, and an empty table stays empty. Other columns
+    are passed on, except those named like an added one, which are replaced.
     """
     usable = (
         rules.select("verdict", _lower(F.col("host")).alias("host"), "path")

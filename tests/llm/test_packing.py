@@ -1,5 +1,6 @@
 import itertools
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -69,6 +70,23 @@ def test_every_token_is_packed_once_whatever_the_partitioning(spark):
     assert_same_rows(rows_of(pack(documents.repartition(5), "n", shape=SHAPE)), rows)
 
 
+def test_packed_rows_have_the_least_padding_of_all_bucket_choices(spark):
+    chance = random.Random(5)
+    counts = [(i, int(chance.paretovariate(0.7)) % 120 + 1) for i in range(400)]
+    rows = rows_of(pack(frame(spark, "doc_id bigint, n int", counts), "n", shape=SHAPE))
+    histogram = Counter(min(n - start, 50) for _, n in counts for start in range(0, n, 50))
+    *shorter, longest = sorted(histogram)
+    choices = itertools.combinations(shorter, SHAPE.n_buckets - 1)
+    least = min(padded_total(histogram, [*choice, longest]) for choice in choices)
+    assert sum(row["padded_length"] for row in rows) == least
+
+
+def test_columns_match_in_any_case_and_added_ones_replace_their_namesakes(spark):
+    documents = frame(spark, "DOC_ID bigint, IDS array<int>, Length string", [(1, [7] * 52, "x")])
+    packed = pack(documents, "ids", shape=SHAPE)
+    assert sorted(packed.select("length", "IDS").collect()) == [(2, [7] * 2), (50, [7] * 50)]
+
+
 def test_neither_many_short_nor_a_few_long_sequences_meet_in_one_task(spark, distributed):
     documents = spark.range(20_000).selectExpr("id AS doc_id", "if(id % 100 = 0, 4000, 1) AS n")
     tasks = pack(documents, "n").withColumn("task", F.spark_partition_id()).groupBy("task")
