@@ -1,8 +1,9 @@
 """From raw documents to training batches, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns they were given. Null and empty texts leave at the first stage, but
-each stage also takes them on its own, as it does repeated rows and an empty table.
+but the last return the columns they were given, whatever those are called. Texts of any length are
+taken whole, and an empty table stays empty. Null and empty texts leave at the first stage, but each
+stage also takes them on its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,31 +16,45 @@ from feedlake.session import write_down
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current quality policy rejects, null and empty ones included."""
+    """Drop the documents that the current quality policy rejects, null and empty ones included.
+
+    Only the form of a text counts, not its choice of words. Repeated rows stay or go together.
+    """
     return quality.keep_passing(docs)
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop what is clearly in none.
 
-    Texts without a letter always go. If no document has a label, all others stay.
+    Texts that are null or have no letter always go. If no document has a label, all others stay.
+    A document is judged by its text alone, so repeated rows stay or go together.
     """
     return language.keep_languages(docs, language.LanguageModel.fit(docs))
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least `doc_id` of each group linked by 80% of their five-word shingles."""
+    """Keep the least `doc_id` of each group linked by 80% of their five-word shingles.
+
+    Of repeated rows one stays. Texts without words and rows without a `doc_id` link to nothing.
+    """
     return jaccard.drop_near_duplicates(docs, words=5, percent=80)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as '[EMAIL]', and bring `n_chars` up to date."""
+    """Replace personal data by marks such as '[EMAIL]', and bring `n_chars` up to date.
+
+    Every row stays, repeated or not. Null and empty texts are left as they are.
+    """
     masked = docs.withColumn("text", pii.redact("text"))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence, with its `token_ids` and its place in a batch."""
+    """One row per training sequence, with its `token_ids` and its place in a batch.
+
+    Of the given columns only `doc_id` is passed on. A long text gives several sequences, and a null
+    or empty one an empty sequence. Repeated rows are all packed.
+    """
     token_ids = once(load_tokenizer().encode("text")).alias("token_ids")
     return packing.pack(docs.select("doc_id", token_ids), "token_ids")
 
