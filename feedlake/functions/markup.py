@@ -28,7 +28,10 @@ def _only_tags(html: ColumnOrName, kept: str) -> Column:
     """
     tag = rf"(?!(?:{kept}){_NAME_END}){_TAG_INSIDE}>|{_TAG_INSIDE}\z"
     # A '<' that is text must not become a tag once the tag behind it is gone.
-    escaped = F.regexp_replace(html, "<(?=/?<)", "&lt;")
+    # Few pages have one, and plain searches find those at far less cost than the pattern.
+    page = F.col(html) if isinstance(html, str) else html
+    has_stray = page.contains("<<") | page.contains("</<")
+    escaped = F.when(has_stray, F.regexp_replace(page, "<(?=/?<)", "&lt;")).otherwise(page)
     return F.regexp_replace(escaped, f"(?is)<(?:{_COMMENT}|{_SCRIPT_OR_STYLE}|{tag})", "")
 
 
