@@ -42,7 +42,8 @@ def test_the_daily_run_resumes_after_every_stage(spark, tmp_path, monkeypatch):
     assert day.landing.read().count() == 3
     assert Table.open(spark, f"{tmp_path}/editions").read().count() == 3
     quarantined = document_quarantine(spark, f"{tmp_path}/quarantine").read()
-    assert rows_of(quarantined) == [{**cut_off, "verdict": "malformed"}]
+    added = {"verdict": "malformed", "encoding": None, "raw": None}
+    assert rows_of(quarantined) == [cut_off | added]
 
 
 def test_the_daily_run_summarizes_again_only_after_a_failure(spark, tmp_path):
