@@ -6,6 +6,7 @@ import re
 import string
 from collections import Counter
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -48,6 +49,15 @@ def sample(tables, name="documents"):
     return pq.read_table(f"{tables}/sf0.01/{name}.parquet").to_pylist()
 
 
+def rows_by_sql(statement, folder):
+    """What DuckDB makes of the tables that Spark wrote to a folder."""
+    database = duckdb.connect()
+    for table in folder.glob("*.parquet"):
+        database.read_parquet(f"{table}/*.parquet").create_view(table.stem)
+    result = database.sql(statement)
+    return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
+
+
 def prose(seed, n_words, letters="etaoinshrdlu"):
     chance = random.Random(seed)
     words = (chance.choices(letters, k=chance.randint(3, 8)) for _ in range(n_words))

@@ -6,11 +6,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from feedlake.llm import clustering, queries
+from feedlake.llm import clustering, queries, queries_sql
 from feedlake.llm.clustering import KMeans, cluster_vectors
 from feedlake.llm.va_file import Grid
-from tests.comparing import rows_of
-from tests.llm.corpus import has_clashing_columns, sample, with_clashing_columns
+from tests.comparing import assert_same_rows, rows_of
+from tests.llm.corpus import has_clashing_columns, rows_by_sql, sample, with_clashing_columns
 from tests.rows import frame
 
 LONG_MAX = 2**63 - 1
@@ -110,7 +110,7 @@ def test_after_the_first_round_few_full_vectors_are_fetched(spark, monkeypatch):
     assert fetched[0] == len(rows) and fetched[-1] < 0.15 * len(rows)
 
 
-def test_the_sample_with_odd_rows_equals_brute_force(spark, tables, tmp_path):
+def test_the_sample_with_odd_rows_equals_brute_force_and_sql(spark, tables, tmp_path):
     sound = [(row["vec_id"], row["embedding"]) for row in sample(tables, "embeddings")]
     flaws = [[flaw] + [1.0] * 63 for flaw in (None, math.nan, math.inf)] + [None, [1.0] * 63]
     given = frame(spark, "vec_id bigint, embedding array<float>", [*sound, *enumerate(flaws, -9)])
@@ -126,3 +126,4 @@ def test_the_sample_with_odd_rows_equals_brute_force(spark, tables, tmp_path):
         (key, n, far, inertias[n], sum(inertias), sha256(",".join(map(str, centroids[n]))))
         for (key, _), (far, n) in zip(rows, places, strict=True)
     )
+    assert_same_rows(rows_of(found), rows_by_sql(queries_sql.VECTOR_CLUSTERS, tmp_path))
