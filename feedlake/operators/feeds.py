@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.binding import once
 from feedlake.functions.charsets import decode_feed
-from feedlake.functions.feed_recovery import recover_entries
+from feedlake.functions.feed_recovery import recover_entries, salvage_entries
 from feedlake.functions.feed_xml import ENTRY_FIELDS, READABLE_VERDICTS, read_feed
 from feedlake.operators.entries import stamp_extraction_date, with_defaults
 from feedlake.operators.skew import lookup_small
@@ -57,6 +57,20 @@ def document_entries(parsed: DataFrame, *kept: str) -> DataFrame:
     return entries.select("fetch_id", "entry_no", "feed_url", "fetched_at", "entry.*", *kept)
 
 
+def damaged_entries(malformed: DataFrame) -> DataFrame:
+    """One row per entry that `recover_documents` loses, with the fields that are still intact.
+
+    The columns are those of `document_entries`, then `finished` and `damaged`. `entry_no` counts on
+    from the document's complete entries, so that it tells apart the entries of both kinds.
+    """
+    begun, lost = F.col("_begun"), F.array_compact("_begun")
+    tried = malformed.withColumn("_begun", once(salvage_entries("xml"))).withColumns(
+        {"entries": lost, "_n_complete": F.array_size(begun) - F.array_size(lost)}
+    )
+    entries = document_entries(tried, "_n_complete")
+    return entries.withColumn("entry_no", F.expr("entry_no + _n_complete")).drop("_n_complete")
+
+
 def raw_batch(scanned: DataFrame, entries: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Entries read from documents and entries that came parsed, as one table with defaults."""
     shared = ("entry_no", "feed_url", "fetched_at", *ENTRY_FIELDS)

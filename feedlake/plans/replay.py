@@ -1,4 +1,4 @@
-"""The replay job: landing the articles that quarantined feed documents still hold."""
+"""The replay and salvage jobs: landing the articles that quarantined feed documents still hold."""
 
 import uuid
 
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.binding import once
 from feedlake.functions.feed_recovery import recover_entries
+from feedlake.functions.urls import is_valid_url
 from feedlake.operators.entries import landing_rows, recent_entries
-from feedlake.operators.feeds import document_entries, listed_documents
+from feedlake.operators.feeds import damaged_entries, document_entries, listed_documents
 from feedlake.operators.partitioning import cluster
 from feedlake.plans.ingest import Ingest
 from feedlake.session import write_down
@@ -35,3 +36,27 @@ def replay_quarantine(ingest: Ingest) -> DataFrame:
     if not recent.isEmpty():
         landing.insert_traced(landing_rows(recent, ingest.pages, ingest.rules, *ORIGIN), name)
     return landing.read_traced(name)
+
+
+def salvage_quarantine(ingest: Ingest) -> DataFrame:
+    """Replay, then land the articles that only damaged entries show; return those rows, traced.
+
+    A damaged entry counts if it still has a valid link and a recent date. Its page supplies a lost
+    title or body. Only urls that the table lacks land, so a complete entry always goes first and a
+    repeated or restarted run appends nothing twice. Of several entries with one url, those with a
+    body of their own come first, then the least damaged, then the earliest `ORIGIN`.
+
+    An article that would have no body is left for a later run, when its page may have arrived.
+    Landed empty, it would keep out its complete version wherever urls land only once.
+    """
+    replay_quarantine(ingest)
+    landing, name = ingest.landing, uuid.uuid4().hex
+    broken = ingest.quarantine.read().where("verdict IN ('malformed', 'recovered')")
+    remains = damaged_entries(listed_documents(broken, ingest.feeds))
+    usable = recent_entries(remains.where(is_valid_url("link")), ingest.rules)
+    best = ingest.not_landed(usable, F.isnull("content"), F.array_size("damaged"), *ORIGIN)
+    resolved = landing_rows(write_down(best), ingest.pages, ingest.rules, *ORIGIN)
+    rows = write_down(resolved.where("content != ''"))
+    if not rows.isEmpty():
+        landing.insert_traced(rows, name)
+    return landing.read_traced(name)

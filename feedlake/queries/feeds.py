@@ -9,7 +9,13 @@ from feedlake.functions import markup
 from feedlake.functions.binding import once
 from feedlake.functions.urls import is_valid_url, url_host
 from feedlake.operators import entries
-from feedlake.operators.feeds import document_entries, parse_documents, raw_batch, recover_documents
+from feedlake.operators.feeds import (
+    damaged_entries,
+    document_entries,
+    parse_documents,
+    raw_batch,
+    recover_documents,
+)
 from feedlake.operators.pages import StoredPages, fetch_pages
 from feedlake.operators.partitioning import spread
 from feedlake.operators.redirects import resolve_redirects
@@ -53,6 +59,12 @@ def feed_recover(spark: SparkSession, data: str) -> DataFrame:
     return document_entries(recover_documents(parse_documents(documents)), "recovered")
 
 
+def feed_salvage(spark: SparkSession, data: str) -> DataFrame:
+    """Every entry that `feed_recover` loses, with its intact fields and its damaged elements."""
+    documents = spread(read_input(spark, data, "feed_documents"), "fetch_id")
+    return damaged_entries(parse_documents(documents).where("verdict = 'malformed'"))
+
+
 def feed_damage(spark: SparkSession, data: str) -> DataFrame:
     """The feeds that serve malformed documents, and how many entries recovery saves and loses."""
     return reports.feed_damage(spread(read_input(spark, data, "feed_documents"), "fetch_id"))

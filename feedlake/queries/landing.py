@@ -19,7 +19,7 @@ from feedlake.plans.ingest import (
     screen_documents,
 )
 from feedlake.plans.repair import repair_landing
-from feedlake.plans.replay import replay_quarantine
+from feedlake.plans.replay import replay_quarantine, salvage_quarantine
 from feedlake.queries.feeds import stored_pages
 from feedlake.schemas import ARTICLE_COLUMNS
 from feedlake.session import checkpoint, scratch_folder, write_down
@@ -101,6 +101,13 @@ def quarantine_replay(spark: SparkSession, data: str) -> DataFrame:
     return replay_quarantine(ingest)
 
 
+def quarantine_salvage(spark: SparkSession, data: str) -> DataFrame:
+    """The articles that ingest and replay both miss, landed from damaged entries and pages."""
+    ingest = ingest_into_copy(spark, data)
+    ingest.run(read_input(spark, data, "feed_documents"))
+    return salvage_quarantine(ingest)
+
+
 def ingest_new_urls(spark: SparkSession, data: str) -> DataFrame:
     """The rows that loading the parsed entries inserts, if no article may land twice."""
     return loading.insert_new_urls(

@@ -143,6 +143,15 @@ class Expected:
             for n, entry in enumerate(filter(None, begun))
         ]
 
+    def feed_salvage(self):
+        return [
+            pick(row, "fetch_id", "feed_url", "fetched_at", entry_no=n, **entry)
+            for row, begun in self.malformed
+            for n, entry in enumerate(
+                filter(None, plain.salvage_feed(row["xml"])), len(begun) - begun.count(None)
+            )
+        ]
+
     def feed_damage(self):
         pulls = group(self.table("feed_documents"), lambda row: row["feed_url"])
         return [
@@ -302,6 +311,18 @@ class Expected:
     def quarantine_replay(self):
         return self._traced_rows(entry for entry in self.feed_recover() if entry["recovered"])
 
+    def quarantine_salvage(self):
+        def worth(e):
+            return e["content"] is None, len(e["damaged"]), e["fetch_id"], e["entry_no"]
+
+        landed = [*self.table("landing"), *self.ingest_feeds(), *self.quarantine_replay()]
+        stored, best = {row["url"] for row in landed}, {}
+        for entry in sorted(self.feed_salvage(), key=worth):
+            for row in self._traced_rows([entry]):
+                if plain.host(row["url"]) and row["url"] not in stored:
+                    best.setdefault(row["url"], row)
+        return [row for row in best.values() if row["content"]]
+
     def stream_land_once(self):
         stored, rows = {row["url"] for row in self.table("landing")}, []
         for row in self._traced_rows(self.feed_scan()):
