@@ -67,11 +67,13 @@ def hold_out(lexicon: DataFrame, every: int = 10) -> LexiconSplit:
 def train_tagger(articles: DataFrame, lexicon: DataFrame, text: str = "content") -> DataFrame:
     """The rows of a `tagger_table`, learned from all texts and from the lexicon.
 
-    Their number depends on the lexicon alone, however large the archive is.
+    Their number depends on the lexicon alone, however large the archive is. Words are counted by
+    their situation first, so that clues are spelled out for a few hundred rows and not per word.
     """
     is_open = F.col("tag").isin(*OPEN_TAGS)
-    clues = F.array_append(_context_clues(), _ANY_WORD)
-    counts = _tally(_in_context(word_lines(articles, text), lexicon).where(is_open), clues)
+    words = _in_context(word_lines(articles, text), lexicon).where(is_open)
+    situations = words.groupBy("tag", "left", "right", "capitalized").count()
+    counts = _tally(situations, F.array_append(_context_clues(), _ANY_WORD))
     needed = [_ANY_WORD, *(f"after:{tag}" for tag in OPEN_TAGS)]
     found = dict(counts.where(F.col("clue").isin(needed)).collect())
     totals, *pairs = (found.get(clue, [0] * len(OPEN_TAGS)) for clue in needed)
@@ -108,21 +110,21 @@ class ContextTagger:
 
     def tag_lines(self, lines: DataFrame) -> DataFrame:
         """`tag` for articles that are `word_lines` already. They are not shuffled again."""
-        is_word, unlisted = F.isnotnull("term"), F.isnull("tag")
-        suffix_clues = F.transform(_suffixes("term"), lambda end: F.concat(F.lit("suffix:"), end))
-        clues = F.when(is_word & unlisted, F.concat(suffix_clues, _context_clues()))
-        rows = _in_context(lines, self.lexicon).select(
-            "table_id", "place", "word", "term", "tag", F.posexplode_outer(clues).alias("n", "clue")
-        )
+        is_word, unlisted = F.col("word") != "", F.isnull("tag")
+        clues = F.when(is_word & unlisted, F.concat(_suffixes("term", "suffix:"), _context_clues()))
+        rows = _in_context(lines, self.lexicon).withColumn("clue", F.explode_outer(clues))
+        sums = (F.sum(F.coalesce(F.get("weights", n), F.lit(0))) for n in range(len(OPEN_TAGS)))
         word = F.struct("place", "word", "tag", unlisted.alias("guessed"))
-        weighed = F.struct("place", F.coalesce("weights", F.lit([0] * len(OPEN_TAGS))))
+        weighed = F.struct("place", "weights")
         texts = (
             lookup_small(rows, self.model, ["clue"], ["table_id"])
+            .groupBy("table_id", "place", "word", "tag")
+            .agg(F.array(*sums).alias("weights"))
             .groupBy("table_id")
             .agg(
                 F.collect_list(F.when(is_word & ~unlisted, word)).alias("listed"),
-                F.sort_array(F.collect_list(F.when(F.col("n") == 0, word))).alias("unlisted"),
-                F.collect_list(F.when(F.isnotnull("clue"), weighed)).alias("evidence"),
+                F.sort_array(F.collect_list(F.when(is_word & unlisted, word))).alias("unlisted"),
+                F.collect_list(F.when(is_word & unlisted, weighed)).alias("evidence"),
             )
             .withColumn("choices", best_states("evidence", self.links))
         )
@@ -155,7 +157,10 @@ def score_tags(tagged: DataFrame, held_out: DataFrame) -> DataFrame:
 
 
 def _in_context(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """`listed_words` with the tags that stand `left` and `right`; null beside an unlisted word."""
+    """`listed_words`, with whether each is `capitalized` and the tags `left` and `right` of it.
+
+    Beside an unlisted word that tag is null.
+    """
     in_text = Window.partitionBy("table_id").orderBy("place")
     shown = F.when(F.isnull("term"), _BREAK).otherwise(F.col("tag"))
 
@@ -163,28 +168,30 @@ def _in_context(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
         adjacent = F.lead("place", step).over(in_text) == F.col("place") + step
         return F.when(adjacent, F.lead(shown, step).over(in_text)).otherwise(_BREAK)
 
-    return listed_words(lines, lexicon).withColumns({"left": neighbour(-1), "right": neighbour(1)})
+    capitalized = F.col("word").rlike(r"\A\p{Lu}")
+    context = {"left": neighbour(-1), "right": neighbour(1), "capitalized": capitalized}
+    return listed_words(lines, lexicon).withColumns(context)
 
 
 def _context_clues() -> Column:
-    capitalized = F.col("word").rlike(r"\A\p{Lu}")
+    """What a word's surroundings show, with a null for each that shows nothing."""
     # A capital tells nothing where a sentence may begin.
-    shape = F.when(~capitalized, "small").when(F.col("left") != _BREAK, "capital")
+    shape = F.when(~F.col("capitalized"), "small").when(F.col("left") != _BREAK, "capital")
     values = {"after:": F.col("left"), "before:": F.col("right"), "shape:": shape}
-    return F.array_compact(F.array(*(F.concat(F.lit(kind), of) for kind, of in values.items())))
+    return F.array(*(F.concat(F.lit(kind), of) for kind, of in values.items()))
 
 
-def _suffixes(term: str) -> Column:
-    """A term's endings, from the empty one up."""
-    lengths = F.sequence(F.lit(0), F.least(F.length(term), F.lit(LONGEST_SUFFIX)))
-    return F.transform(lengths, lambda length: F.right(term, length))
+def _suffixes(term: str, prefix: str = "") -> Column:
+    """A term's endings, from the empty one up. A lambda here would rule out code generation."""
+    endings = (F.concat(F.lit(prefix), F.right(term, F.lit(n))) for n in range(LONGEST_SUFFIX + 1))
+    return F.slice(F.array(*endings), 1, F.length(term) + 1)
 
 
-def _tally(words: DataFrame, clues: Column) -> DataFrame:
-    """Per `clue`, the `counts` of the words that have it, for each open tag."""
-    counts = F.array(*(F.count_if(F.col("tag") == tag) for tag in OPEN_TAGS)).alias("counts")
-    found = words.select("tag", F.explode(clues).alias("clue"))
-    return write_down(found.groupBy("clue").agg(counts))
+def _tally(counted: DataFrame, clues: Column) -> DataFrame:
+    """Per `clue` and for each open tag, the summed `count` of the rows that have it."""
+    counts = (F.sum(F.when(F.col("tag") == tag, F.col("count")).otherwise(0)) for tag in OPEN_TAGS)
+    found = counted.withColumn("clue", F.explode(clues)).dropna(subset=["clue"])
+    return write_down(found.groupBy("clue").agg(F.array(*counts).alias("counts")))
 
 
 def _weight(ratio: Column) -> Column:
@@ -210,7 +217,7 @@ def _endings(terms: DataFrame) -> DataFrame:
     An ending's weight is what it adds to the next shorter one, so a word's suffix weights sum to
     the estimate for its longest known ending.
     """
-    counts = _tally(terms, _suffixes("term"))
+    counts = _tally(terms.withColumn("count", F.lit(1)), _suffixes("term"))
     steps = counts.select(F.col("clue").alias("ending"), F.explode(_suffixes("clue")).alias("clue"))
     by_length = F.sort_array(F.collect_list(F.struct(F.length("clue"), "counts")))["counts"]
     counted = lookup_small(steps, counts, ["clue"], ["ending"])
