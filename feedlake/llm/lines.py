@@ -2,7 +2,8 @@
 
 Lines are exploded, normalized and hashed, and only their hashes and positions are shuffled to count
 the documents that have each. The positions to drop then go back to their documents, and each text
-is put together again inside its own row. All of this runs in the JVM.
+is put together again inside its own row. All of this runs in the JVM. Texts are read twice, and
+are shuffled once only if the positions are too many to broadcast.
 """
 
 import string
@@ -12,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.binding import let, once
-from feedlake.llm.columns import bring_back, set_aside
-from feedlake.operators.skew import lookup_counted, lookup_small, maybe_among
+from feedlake.llm.columns import aside, bring_back, set_aside, spelled
+from feedlake.operators.partitioning import fits_broadcast
+from feedlake.operators.skew import lookup_counted, maybe_among
 from feedlake.session import write_down
 
 # Two hashes with different seeds. One of 64 bits would collide among a few billion lines.
@@ -53,20 +55,18 @@ def drop_repeated_lines(
     others make repeated. An empty table stays empty. Other columns are passed on, except those
     named like an added one, which are replaced.
     """
-    texts = _identified(documents, key, text)
-    places = write_down(_hashed_lines(texts, rule).drop("line"))
-    judged = lookup_counted(places, _repeated(places, rule), _HASH, "n_lines", ["row"])
-    spared = F.col("row.id").eqNullSafe(F.col("keeper")) & F.lit(rule.keep_one)
-    dropped = write_down(
-        judged.where(F.isnotnull("n_documents") & ~spared)
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_set("position")).alias("dropped_lines"))
-    )
-    positions = F.col("dropped_lines")
-    rebuilt = lookup_small(texts, dropped, ["row"], []).withColumns(
+    losses = _losses(write_down(_hashed_lines(documents, rule, key, text).drop("line")), rule)
+    texts = set_aside(documents, row=_row(key, text))
+    if fits_broadcast(losses):
+        marked = texts.join(F.broadcast(losses), "row", "left")
+    else:
+        marked = lookup_counted(texts, losses, ["row"], "n_copies", [])
+    whole, positions = F.col(aside(spelled(documents, text))), F.col("dropped_lines")
+    shortened = F.when(F.array_size(positions) > 0, _without(whole, positions))
+    rebuilt = marked.withColumns(
         {
-            "n_lines": F.array_size(_lines()).cast("long"),
-            "kept_text": F.when(positions.isNull(), F.col("text")).otherwise(_without(positions)),
+            "n_lines": F.array_size(_lines(whole)).cast("long"),
+            "kept_text": shortened.otherwise(whole),
             "dropped_lines": F.coalesce(positions, F.array()),
         }
     )
@@ -81,32 +81,34 @@ def repeated_lines(
     There is one row per normalized `line`, with its `n_documents`, its `n_lines` in all, and its
     `keeper`, the greatest key that has it.
     """
-    lines = _hashed_lines(_identified(documents, key, text), rule)
+    lines = _hashed_lines(documents, rule, key, text).where("eligible")
     repeated = _repeated(lines, rule)
-    spelled = maybe_among(lines, repeated, _HASH).select(*_HASH, "line").distinct()
-    return spelled.join(repeated, _HASH).drop(*_HASH)
+    wordings = maybe_among(lines, repeated, _HASH).select(*_HASH, "line").distinct()
+    return wordings.join(repeated, _HASH).drop(*_HASH)
 
 
-def _identified(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """Positions belong to a `row`: a key together with one of the texts that it has."""
-    row = F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("version"))
-    return set_aside(documents, row=row, text=F.col(text))
+def _row(key: str, text: str) -> Column:
+    """What positions belong to: a key together with one of the texts that it has."""
+    return F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("version"))
 
 
-def _lines() -> Column:
-    return F.split(F.coalesce("text", F.lit("")), "\n")
+def _lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _hashed_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
-    trimmed = F.transform(_lines(), lambda line: F.btrim(line, F.lit(string.whitespace)))
+def _hashed_lines(documents: DataFrame, rule: LineRule, key: str, text: str) -> DataFrame:
+    """The lines that are `eligible` by their length, and all first lines, which count the rows."""
+    trimmed = F.transform(_lines(F.col("text")), lambda x: F.btrim(x, F.lit(string.whitespace)))
     # `lower` is far cheaper than `translate`, but would also change the letters beyond ASCII.
     lowered = F.when(F.octet_length("line") == F.length("line"), F.lower("line")).otherwise(
         F.translate("line", string.ascii_uppercase, string.ascii_lowercase)
     )
     return (
-        texts.select("row", F.posexplode(trimmed).alias("position", "line"))
-        .where(F.length("line") >= rule.min_length)
-        .select("row", "position", once(lowered).alias("line"))
+        documents.select(_row(key, text).alias("row"), F.col(text).alias("text"))
+        .select("row", F.posexplode(trimmed).alias("position", "line"))
+        .withColumn("eligible", F.length("line") >= rule.min_length)
+        .where("eligible OR position = 0")
+        .select("row", "position", "eligible", once(lowered).alias("line"))
         .withColumns({name: F.xxhash64(F.lit(seed), "line") for seed, name in enumerate(_HASH)})
     )
 
@@ -122,9 +124,30 @@ def _repeated(places: DataFrame, rule: LineRule) -> DataFrame:
     return write_down(counted.where(F.col("n_documents") >= rule.min_documents))
 
 
-def _without(positions: Column) -> Column:
+def _losses(places: DataFrame, rule: LineRule) -> DataFrame:
+    """Each `row` that has `dropped_lines` or is itself repeated, with its `n_copies`.
+
+    That count lets a join share out the copies of a row without another pass over the texts.
+    """
+    eligible = places.where("eligible")
+    judged = lookup_counted(eligible, _repeated(eligible, rule), _HASH, "n_lines", ["row"])
+    spared = F.col("row.id").eqNullSafe(F.col("keeper")) & F.lit(rule.keep_one)
+    lost = judged.where(F.isnotnull("n_documents") & ~spared).select("row", "position")
+    copies = places.where("position = 0").select("row")
+    return write_down(
+        lost.unionByName(copies, allowMissingColumns=True)
+        .groupBy("row")
+        .agg(
+            F.sort_array(F.collect_set("position")).alias("dropped_lines"),
+            F.count_if(F.isnull("position")).alias("n_copies"),
+        )
+        .where("array_size(dropped_lines) > 0 OR n_copies > 1")
+    )
+
+
+def _without(text: Column, positions: Column) -> Column:
     def reassembled(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), positions)
         return F.array_join(F.transform(kept, lambda position: F.get(lines, position)), "\n")
 
-    return let(_lines(), reassembled)
+    return let(_lines(text), reassembled)
