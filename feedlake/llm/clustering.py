@@ -74,7 +74,11 @@ class Clustering(NamedTuple):
 
 
 def cluster_vectors(
-    vectors: DataFrame, settings: KMeans, key: str = "vec_id", vector: str = "vector"
+    vectors: DataFrame,
+    settings: KMeans,
+    key: str = "vec_id",
+    vector: str = "vector",
+    start: DataFrame | None = None,
 ) -> Clustering:
     """Lloyd's algorithm on a `vector` of integers, such as `search.quantize` gives.
 
@@ -83,19 +87,25 @@ def cluster_vectors(
     have another length take no part. Repeated rows all count, and rows without a key come last as
     seeds. There are no more clusters than vectors, and none for an empty table. Other columns are
     passed on, except those named `cluster` or `distance`, which are replaced.
+
+    `start` takes the stored `clusters` of an earlier run in place of drawn seeds, and they all
+    stay. A long run can thus be made in parts, and with no rounds new vectors are only assigned.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     usable = set_aside(vectors, id=F.col(key), vector=F.col(vector).cast("array<bigint>")).where(
         (F.array_size("vector") == settings.dimensions) & F.forall("vector", F.isnotnull)
     )
-    grid = Grid.over(usable, settings.bits)
+    given = None if start is None else _given_centroids(start, settings)
+    covered = usable.select("vector")
+    # The grid's extent decides how wide the arithmetic must be, so it covers given centroids too.
+    grid = Grid.over(covered.union(start.select("centroid")) if given else covered, settings.bits)
     if grid is None:
         nobody = usable.limit(0).withColumn("found", F.lit(None).cast(_ASSIGNMENT))
         return _summarized(nobody, [])
     approximate = F.arrow_udf(lambda full: grid.approximate(full), "binary")
     stored = write_down(usable.withColumn("cells", approximate("vector")))
-    centroids = _fit(stored, grid, settings)
+    centroids = _fit(stored, grid, given or _drawn_centroids(stored, settings), settings)
 
     def assign(cells: pa.Array, full: pa.Array) -> pa.Array:
         contenders = grid.contenders(grid.cells(cells), centroids)
@@ -107,11 +117,28 @@ def cluster_vectors(
     return _summarized(assigned, (centroids + grid.origin).tolist())
 
 
-def _fit(stored: DataFrame, grid: Grid, settings: KMeans) -> np.ndarray:
+def _given_centroids(clusters: DataFrame, settings: KMeans) -> list[list[int]]:
+    ordered = clusters.select("cluster", "centroid").orderBy("cluster")
+    rows = ordered.limit(settings.n_clusters + 1).collect()
+    if not 0 < len(rows) <= settings.n_clusters:
+        raise ValueError(f"start must have from 1 to {settings.n_clusters} clusters")
+    for place, (number, centroid) in enumerate(rows):
+        if number != place:
+            raise ValueError("the clusters of start must be numbered from 0 without gaps")
+        if len(centroid or ()) != settings.dimensions or None in centroid:
+            raise ValueError(f"centroid {number} does not have {settings.dimensions} components")
+    return [row.centroid for row in rows]
+
+
+def _drawn_centroids(stored: DataFrame, settings: KMeans) -> list[list[int]]:
     draw = F.sha2(F.concat(F.lit(f"{settings.seed}:"), F.col("id").cast("string")), 256)
     drawn = stored.select(draw.alias("draw"), "vector")
     seeds = drawn.orderBy(F.asc_nulls_last("draw"), "vector").limit(settings.n_clusters).collect()
-    centroids = grid.points(pa.array([seed.vector for seed in seeds], pa.list_(pa.int64())))
+    return [seed.vector for seed in seeds]
+
+
+def _fit(stored: DataFrame, grid: Grid, seeds: list[list[int]], settings: KMeans) -> np.ndarray:
+    centroids = grid.points(pa.array(seeds, pa.list_(pa.int64())))
     # Per cluster, the sums of its vectors' components, and last their number.
     totals, before = np.zeros((len(centroids), settings.dimensions + 1), object), None
     for _ in range(settings.rounds):

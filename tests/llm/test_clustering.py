@@ -86,6 +86,29 @@ def test_there_are_no_more_clusters_than_vectors(spark):
         KMeans(1, 4, bits=9)
 
 
+def test_a_run_in_two_parts_equals_the_whole_run(spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(3).integers(-99, 99, (300, 3)).tolist()))
+    first = cluster_vectors(vectors(spark, rows), KMeans(3, 5, rounds=1))
+    first.clusters.write.parquet(f"{tmp_path}/clusters")
+    stored = spark.read.parquet(f"{tmp_path}/clusters")
+    second = cluster_vectors(vectors(spark, rows), KMeans(3, 5, rounds=2), start=stored)
+    assert_equals_brute_force(second, rows, KMeans(3, 5, rounds=3))
+
+
+def test_new_vectors_are_assigned_to_stored_centroids_however_far_those_are(spark):
+    def assigned(rows, centroids):
+        start = frame(spark, "cluster int, centroid array<bigint>", centroids)
+        return cluster_vectors(vectors(spark, rows), KMeans(1, 3, rounds=0), start=start)
+
+    centroids = [(0, [2**32]), (1, [10]), (2, [0])]
+    found = assigned([(1, [0]), (2, [5]), (3, [9]), (4, None)], centroids)
+    assert sorted(found.members.drop("vector").collect()) == [(1, 2, 0), (2, 1, 25), (3, 1, 1)]
+    assert assigned([], centroids).clusters.collect() == [(*row, 0, 0) for row in centroids]
+    for unfit in ([], centroids[1:], [*centroids, (3, [7])], [(0, [1, 2])], [(0, None)]):
+        with pytest.raises(ValueError):
+            assigned([], unfit)
+
+
 def test_approximations_are_small_and_their_intervals_hold_the_distances(spark):
     values = np.random.default_rng(1).standard_cauchy((2_000, 16)) * 100
     rows = list(enumerate(values.astype(int).tolist()))
