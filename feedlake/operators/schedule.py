@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.urls import is_valid_url, url_host
-from feedlake.operators.skew import OrderedGroups
+from feedlake.operators.skew import OrderedGroups, lookup_small
+from feedlake.session import write_down
 
 
 def schedule_requests(
-    links: DataFrame, pause: datetime.timedelta, link: str = "link", seen: str = "fetched_at"
+    links: DataFrame,
+    pause: datetime.timedelta,
+    link: str = "link",
+    seen: str = "fetched_at",
+    slowdowns: DataFrame | None = None,
+    start: datetime.datetime | None = None,
 ) -> DataFrame:
     """One row per distinct valid `url`, with its `host`, `first_seen`, `slot_no` and `request_at`.
 
@@ -20,6 +26,9 @@ def schedule_requests(
 
     Unrolled, that rule makes slot n due at the greatest `first_seen + (n - m) * pause` over the
     slots m up to n. This is a running maximum, so many tasks can share one host's queue.
+
+    `slowdowns` gives some hosts a whole factor, `slowdown`, for their pause; the greatest counts
+    if there are several, and the result has that column too. No request is due before `start`.
     """
     if pause < datetime.timedelta(0):
         raise ValueError("pause must not be negative")
@@ -29,14 +38,18 @@ def schedule_requests(
         .agg(F.min(seen).alias("first_seen"))
         .withColumn("host", url_host("url"))
     )
-    pauses = F.col("slot_no") * (pause // datetime.timedelta(microseconds=1))
+    pauses, added = F.col("slot_no") * (pause // datetime.timedelta(microseconds=1)), []
+    if slowdowns is not None:
+        urls, added = _with_slowdowns(urls, slowdowns), ["slowdown"]
+        pauses *= F.col("slowdown")
+    ready = F.greatest("first_seen", F.lit(start)) if start else F.col("first_seen")
     slots = (
         OrderedGroups.of(urls, ["host"], ["first_seen", "url"])
         .with_running_sum("slot_no", F.lit(1))
-        .with_running_max("origin", F.unix_micros("first_seen") - pauses)
+        .with_running_max("origin", F.unix_micros(ready) - pauses)
     )
     request_at = F.timestamp_micros(F.col("origin") + pauses).alias("request_at")
-    return slots.rows.select("url", "host", "first_seen", "slot_no", request_at)
+    return slots.rows.select("url", "host", "first_seen", "slot_no", request_at, *added)
 
 
 def host_backlogs(schedule: DataFrame) -> DataFrame:
@@ -48,3 +61,9 @@ def host_backlogs(schedule: DataFrame) -> DataFrame:
         (F.max(wait) / 1e6).alias("longest_wait_seconds"),
         F.max("request_at").alias("last_request_at"),
     )
+
+
+def _with_slowdowns(urls: DataFrame, slowdowns: DataFrame) -> DataFrame:
+    factor = F.max("slowdown").cast("int").alias("slowdown")
+    slowed = write_down(slowdowns.where("slowdown > 1").groupBy("host").agg(factor))
+    return lookup_small(write_down(urls), slowed, ["host"], ["url"]).fillna(1, "slowdown")

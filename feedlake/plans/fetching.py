@@ -3,23 +3,25 @@
 import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from feedlake.operators.schedule import schedule_requests
-from feedlake.operators.skew import without_keys
+from feedlake.operators.backoff import DEFAULT_BACKOFF, Backoff, schedule_remaining
 from feedlake.sources.pacing import PacedClient
 from feedlake.sources.page_store import PageStore
 from feedlake.sources.table import Table
 
 
 def fetch_linked_pages(
-    entries: DataFrame, client: PacedClient, downloads: Table, store: PageStore | None = None
+    entries: DataFrame,
+    client: PacedClient,
+    downloads: Table,
+    store: PageStore | None = None,
+    backoff: Backoff = DEFAULT_BACKOFF,
 ) -> None:
-    """Ask once for every valid link that has no response in the `download_log` yet.
+    """Ask once for every valid link that the `download_log` lacks, or whose retry is due.
 
     Each period's responses go to `downloads`, and from there into the `store`, before the next
-    begins. A run that is stopped and started again so repeats at most one period, and also retries
-    the urls that gave no response at all.
+    begins. A run that is stopped and started again so repeats at most one period. Hosts that
+    earlier runs found overloaded are asked more slowly.
     """
 
     def extract(name: str) -> None:
@@ -28,9 +30,9 @@ def fetch_linked_pages(
 
     for load in downloads.loads():
         extract(load.name)
-    seen = entries.groupBy(F.col("link").alias("url")).agg(F.min("fetched_at").alias("seen"))
-    wanted = without_keys(seen, downloads.read().where("status IS NOT NULL"), ["url"])
-    for answers in client.follow(schedule_requests(wanted, client.pause, "url", "seen")):
+    earlier = _as_responses(downloads.read())
+    schedule = schedule_remaining(entries, earlier, client.pause, backoff, client.clock.now())
+    for answers in client.follow(schedule):
         name = uuid.uuid4().hex
         downloads.append(answers, name)
         extract(name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlake.functions import markup
 from feedlake.functions.binding import once
 from feedlake.functions.urls import is_valid_url, url_host
-from feedlake.operators import entries
+from feedlake.operators import backoff, entries
 from feedlake.operators.feeds import (
     damaged_entries,
     document_entries,
@@ -238,6 +238,22 @@ def host_backlog(spark: SparkSession, data: str) -> DataFrame:
     return host_backlogs(fetch_schedule(spark, data))
 
 
+def fetch_outcomes(spark: SparkSession, data: str) -> DataFrame:
+    """Which requested urls were answered, declined or given up, and when to retry the others."""
+    return backoff.url_outcomes(read_input(spark, data, "web_pages"))
+
+
+def host_backoff(spark: SparkSession, data: str) -> DataFrame:
+    """How much more slowly each host should be asked, given the overloads that it reported."""
+    return backoff.host_slowdowns(read_input(spark, data, "web_pages"))
+
+
+def refetch_schedule(spark: SparkSession, data: str) -> DataFrame:
+    """When to request the linked pages that are new or to be retried, at each host's own pace."""
+    responses = read_input(spark, data, "web_pages")
+    return backoff.schedule_remaining(_entries(spark, data), responses, HOST_PAUSE)
+
+
 def approx_distinct_links(spark: SparkSession, data: str) -> DataFrame:
     """About how many different links the feeds showed, per feed, per day and in all."""
     return sketches.distinct_links(_entries(spark, data))

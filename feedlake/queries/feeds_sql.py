@@ -192,3 +192,56 @@ HOST_BACKLOGS = f"""
     FROM ({REQUEST_SCHEDULE})
     GROUP BY host
 """
+
+URL_OUTCOMES = f"""
+    WITH latest AS (
+        SELECT url, count(*) OVER own AS n_attempts, fetched_at AS last_attempt_at,
+            status AS last_status, bool_or(status = 200) OVER own AS answered
+        FROM web_pages WHERE {host("url")} IS NOT NULL
+        WINDOW own AS (PARTITION BY url)
+        QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, response_id DESC) = 1
+    )
+    SELECT * EXCLUDE (answered),
+        CASE WHEN answered THEN 'answered'
+            WHEN last_status NOT IN (408, 429) AND last_status // 100 != 5 THEN 'declined'
+            WHEN n_attempts >= 5 THEN 'abandoned'
+            ELSE 'retry' END AS state,
+        CASE WHEN state = 'retry'
+            THEN last_attempt_at + to_minutes([10, 20, 40, 80][n_attempts]) END AS retry_at
+    FROM latest
+"""
+
+HOST_SLOWDOWNS = f"""
+    SELECT host, count(*) AS n_responses, count(*) FILTER (change = 2) AS n_overloads,
+        CAST(list_reduce(
+            list_prepend(1, list(change ORDER BY fetched_at, response_id)),
+            lambda factor, step: least(16, greatest(1, factor * step))
+        ) AS INT) AS slowdown
+    FROM (
+        SELECT *, {host("url")} AS host,
+            CAST(if(status NOT IN (429, 503), 0.5, 2) AS DOUBLE) AS change
+        FROM web_pages
+    )
+    WHERE host IS NOT NULL
+    GROUP BY host
+"""
+
+REMAINING_REQUESTS = f"""
+    WITH RECURSIVE urls AS (
+        SELECT link AS url, {host("link")} AS host, min(fetched_at) AS seen
+        FROM feed_entries WHERE {host("link")} IS NOT NULL GROUP BY link
+    ), wanted AS (
+        SELECT url, host, coalesce(retry_at, seen) AS first_seen, coalesce(slowdown, 1) AS slowdown
+        FROM urls LEFT JOIN ({URL_OUTCOMES}) USING (url) LEFT JOIN ({HOST_SLOWDOWNS}) USING (host)
+        WHERE state IS NULL OR state = 'retry'
+    ), slots AS MATERIALIZED (
+        SELECT *, row_number() OVER (PARTITION BY host ORDER BY first_seen, url) AS slot_no
+        FROM wanted
+    ), timed AS (
+        SELECT *, first_seen AS request_at FROM slots WHERE slot_no = 1
+        UNION ALL
+        SELECT s.*, greatest(s.first_seen, t.request_at + to_seconds(60 * s.slowdown))
+        FROM timed t JOIN slots s ON s.host = t.host AND s.slot_no = t.slot_no + 1
+    )
+    SELECT url, host, first_seen, slot_no, request_at, slowdown FROM timed
+"""

@@ -65,15 +65,19 @@ class PacedClient:
     def follow(self, schedule: DataFrame) -> Iterator[DataFrame]:
         """Ask for each `url` no earlier than its `request_at`, and yield every period's responses.
 
-        These are written down already, and tell when each request was made as `requested_at`.
+        These are written down already, and tell when each request was made as `requested_at`. If
+        the schedule has a `slowdown`, requests of one period keep that many pauses apart even when
+        they are overdue.
         """
         context = schedule.sparkSession.sparkContext
         if context.getConf().get("spark.speculation", "false").lower() == "true":
             raise RuntimeError("turn spark.speculation off: twin tasks would double a host's rate")
         ship_package(schedule.sparkSession)
         tasks = self.tasks or context.defaultParallelism
+        slowdown = "slowdown" if "slowdown" in schedule.columns else "1 AS slowdown"
+        slots = schedule.selectExpr("url", "host", "request_at", slowdown)
         # In order of time, so that a period reads only its own part of the files.
-        stored = write_down(schedule.select("url", "host", "request_at").sort("request_at"))
+        stored = write_down(slots.sort("request_at"))
         waiting = stored
         while earliest := waiting.agg(F.min("request_at")).toArrow()[0][0].as_py():
             start = earliest.astimezone(datetime.UTC)
@@ -93,15 +97,16 @@ class PacedClient:
             idle.release()
             return {"url": url, "requested_at": requested_at, **outcome}
 
-        def turn_of(host: str, request_at: datetime.datetime) -> datetime.datetime:
+        def turn_of(host: str, request_at: datetime.datetime, slowdown: int) -> datetime.datetime:
             # A request that queued for a thread could follow its predecessor too closely.
             idle.acquire()
-            self.clock.wait_until(max(request_at, last_asked.get(host, begun) + self.pause))
+            rest = self.pause * (slowdown if host in last_asked else 1)
+            self.clock.wait_until(max(request_at, last_asked.get(host, begun) + rest))
             last_asked[host] = self.clock.now().astimezone(datetime.UTC)
             return last_asked[host]
 
         with ThreadPoolExecutor(self.threads) as pool:
             for batch in small_batches(queue, self.threads):
-                urls, hosts, times = (column.to_pylist() for column in batch.columns)
-                answers = pool.map(ask, urls, map(turn_of, hosts, times))
+                urls, *slots = (column.to_pylist() for column in batch.columns)
+                answers = pool.map(ask, urls, map(turn_of, *slots))
                 yield pa.RecordBatch.from_pylist(list(answers), _ANSWERS)

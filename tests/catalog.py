@@ -28,6 +28,9 @@ WITH_SQL = {
     feeds.fetch_plan: feeds_sql.FETCH_QUEUES,
     feeds.fetch_schedule: feeds_sql.REQUEST_SCHEDULE,
     feeds.host_backlog: feeds_sql.HOST_BACKLOGS,
+    feeds.fetch_outcomes: feeds_sql.URL_OUTCOMES,
+    feeds.host_backoff: feeds_sql.HOST_SLOWDOWNS,
+    feeds.refetch_schedule: feeds_sql.REMAINING_REQUESTS,
     landing.landing_create: landing_sql.ALL_ARTICLES,
     landing.landing_compact: landing_sql.COMPACTED_HISTORY,
     landing.not_null_check: landing_sql.PULL_VERDICTS,

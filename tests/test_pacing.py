@@ -4,9 +4,11 @@ import datetime
 import itertools
 import random
 import time
+from dataclasses import replace
 
 import pytest
 
+from feedlake.operators.backoff import Backoff
 from feedlake.operators.schedule import schedule_requests
 from feedlake.plans.fetching import fetch_linked_pages
 from feedlake.plans.ingest import download_log
@@ -103,3 +105,44 @@ def test_a_stopped_fetch_carries_on_and_fills_the_page_store(spark, tmp_path, mo
 
     wanted = [f"x://a/{n}" for n in range(3)]
     assert column(downloads.read(), "url") == column(store.pages(), "text") == wanted
+
+
+def test_a_slowed_host_keeps_its_longer_pause_when_its_requests_are_overdue(spark):
+    rows = [(f"x://a/{n}", NOON - hours(9)) for n in range(3)]
+    slowdowns = frame(spark, "host string, slowdown int", [("a", 4), ("a", 2), ("b", 8)])
+    schedule = schedule_requests(links(spark, rows), PAUSE, slowdowns=slowdowns)
+
+    (answers,) = rehearsing_client().follow(schedule)
+
+    moments = column(answers, "requested_at")
+    assert [later - earlier for earlier, later in itertools.pairwise(moments)] == [4 * PAUSE] * 2
+
+
+def test_later_runs_retry_passing_failures_slowly_and_then_give_up(spark, tmp_path):
+    def get(url, busy):
+        if "down" in url:
+            raise TimeoutError("no answer")
+        return 404 if "gone" in url else 503 if busy else 200, f"<p>{url}</p>"
+
+    def run(moment, busy=False):
+        client = replace(rehearsing_client(), get=lambda url: get(url, busy))
+        client.clock.wait_until(moment)
+        fetch_linked_pages(entries, client, downloads, store, Backoff(hours(1), max_attempts=2))
+        return column(downloads.read().where(downloads_since(moment)), "url")
+
+    def downloads_since(moment):
+        return f"received_at >= TIMESTAMP '{moment.isoformat()}'"
+
+    urls = ["x://busy/1", "x://busy/2", "x://down/1", "x://gone/1"]
+    entries = links(spark, [(url, NOON) for url in urls])
+    downloads = download_log(spark, str(tmp_path / "downloads"))
+    store = PageStore(spark, str(tmp_path / "pages"), n_buckets=1)
+
+    assert run(NOON, busy=True) == urls
+    assert run(NOON + hours(0.5)) == []
+    assert run(NOON + hours(2)) == urls[:3]
+    assert run(NOON + hours(99)) == []
+
+    assert column(store.pages(), "text") == urls[:2]
+    last_answer = column(downloads.read().where("url = 'x://busy/2'"), "received_at")[-1]
+    assert last_answer >= NOON + hours(2) + 4 * PAUSE
