@@ -4,7 +4,7 @@ From its cells alone, a vector's distance to a centroid is known to within an in
 the intervals of several centroids overlap does it take the full vector to tell the nearest.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.batches import flat_bytes
+from feedlake.session import ship_package
 
 # The outermost cells take this share of the values, so that outliers do not widen the others.
 _OUTLYING = 0.001
 
+_EXTENTS = "dimension bigint, least bigint, low bigint, high bigint, greatest bigint"
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -34,11 +37,15 @@ class Grid:
 
     @classmethod
     def over(cls, vectors: DataFrame, bits: int) -> "Grid | None":
-        """Cells of equal width that cover every `vector`; None if there is none."""
-        components = vectors.select(F.posexplode("vector").alias("dimension", "x"))
-        bulk = F.percentile_approx("x", [_OUTLYING, 1 - _OUTLYING], round(2 / _OUTLYING))
+        """Cells of equal width that cover every `vector`; None if there is none.
+
+        Every batch tells where its bulk begins and ends, and the medians bound the inner cells.
+        """
+        ship_package(vectors.sparkSession)
+        batches = vectors.select("vector").mapInArrow(_extents, _EXTENTS).groupBy("dimension")
+        bulk = F.array(*(F.percentile_approx(end, 0.5) for end in ("low", "high")))
         # There is one row for each dimension.
-        extents = components.groupBy("dimension").agg(F.min("x"), F.max("x"), bulk).collect()
+        extents = batches.agg(F.min("least"), F.max("greatest"), bulk).collect()
         if not extents:
             return None
         marks = np.array([_marks(*extent[1:], 2**bits) for extent in sorted(extents)], object)
@@ -108,6 +115,16 @@ def unpack_rows(values: pa.Array, width: int) -> np.ndarray:
     return np.unpackbits(packed, axis=1, count=width)
 
 
+def _extents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        values = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+        outlying, last = int(_OUTLYING * len(batch)), len(batch) - 1
+        ranks = {"least": 0, "low": outlying, "high": last - outlying, "greatest": last}
+        ordered = np.partition(values.T, list(ranks.values()))
+        found = {name: ordered[:, rank] for name, rank in ranks.items()}
+        yield pa.record_batch({"dimension": np.arange(len(ordered)), **found})
+
+
 def _marks(least: int, greatest: int, bulk: Sequence[int], n_cells: int) -> list[int]:
     low, high = (min(max(quantile, least), greatest) for quantile in bulk)
     inner = (low + (high - low) * step // (n_cells - 2) for step in range(n_cells - 1))
