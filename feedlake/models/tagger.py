@@ -5,11 +5,12 @@ which word classes follow which. What an unlisted word looks like is judged by i
 its ending, in the manner of Brants (2000).
 
 The model is one small table of *clues*, such as 'after:DET' or 'suffix:ish', each with a weight for
-every open word class. Spark counts the clues, and joins them to the unlisted words. Each run of
-such words is then decoded as a whole. Counts and weights are integers, so no result depends on the
-order or the partitioning of the rows.
+every open word class. Spark counts the clues, and joins the endings to the unlisted words; their
+neighbours are read off the gathered article. Each run of such words is then decoded as a whole.
+Counts and weights are integers, so no result depends on the order or the partitioning of the rows.
 """
 
+import json
 import math
 from dataclasses import dataclass
 from functools import cached_property
@@ -42,6 +43,7 @@ _BACKOFF_WORDS = 3
 # Stands in for the neighbour's tag at punctuation and at either end of a text.
 _BREAK = ""
 _ANY_WORD = "any"
+_SUFFIX = "suffix:"
 
 
 class LexiconSplit(NamedTuple):
@@ -73,7 +75,8 @@ def train_tagger(articles: DataFrame, lexicon: DataFrame, text: str = "content")
     is_open = F.col("tag").isin(*OPEN_TAGS)
     words = _in_context(word_lines(articles, text), lexicon).where(is_open)
     situations = words.groupBy("tag", "left", "right", "capitalized").count()
-    counts = _tally(situations, F.array_append(_context_clues(), _ANY_WORD))
+    clues = _context_clues(F.col("left"), F.col("right"), F.col("capitalized"))
+    counts = _tally(situations, F.array_append(clues, _ANY_WORD))
     needed = [_ANY_WORD, *(f"after:{tag}" for tag in OPEN_TAGS)]
     found = dict(counts.where(F.col("clue").isin(needed)).collect())
     totals, *pairs = (found.get(clue, [0] * len(OPEN_TAGS)) for clue in needed)
@@ -92,14 +95,18 @@ class ContextTagger:
     model: DataFrame
 
     @cached_property
+    def _tag_weights(self) -> dict[str, list[int]]:
+        """All clues but the endings: a few for each tag, read once for any number of texts."""
+        rows = self.model.where(~F.col("clue").startswith(_SUFFIX))
+        return {row.clue: row.weights for row in rows.collect()}
+
+    @property
     def links(self) -> list[list[int]]:
-        """The weight of each open tag right after each other, read once for any number of texts."""
+        """The weight of each open tag right after each other."""
         clues = [f"link:{tag}" for tag in OPEN_TAGS]
-        rows = self.model.where(F.col("clue").isin(clues))
-        found = {row.clue: row.weights for row in rows.collect()}
-        if len(found) < len(clues):
+        if any(clue not in self._tag_weights for clue in clues):
             raise ValueError("the model has not been trained")
-        return [found[clue] for clue in clues]
+        return [self._tag_weights[clue] for clue in clues]
 
     def tag(self, articles: DataFrame, text: str = "content") -> DataFrame:
         """Per `table_id`, its tagged `words` and their noun `phrases`; both empty for a null text.
@@ -110,29 +117,61 @@ class ContextTagger:
 
     def tag_lines(self, lines: DataFrame) -> DataFrame:
         """`tag` for articles that are `word_lines` already. They are not shuffled again."""
+        links = self.links
+        evidence = F.concat("endings", self._context_evidence(F.col("words")))
+        # Spark may fail to plan a Python function whose argument holds nested lambdas.
+        weighed = self._gathered(lines).withColumn("evidence", once(evidence))
+        texts = weighed.withColumn("choices", best_states("evidence", links))
+        listed = F.filter("words", lambda word: ~word["guessed"])
+        unlisted = F.filter("words", lambda word: word["guessed"])
+        tags = F.lit(list(OPEN_TAGS))
+        guessed = F.zip_with(unlisted, "choices", lambda w, n: w.withField("tag", F.get(tags, n)))
+        words = once(F.sort_array(F.concat(listed, guessed))).alias("words")
+        tagged = texts.select("table_id", words)
+        return tagged.withColumn("phrases", phrases_of_words(F.col("words")))
+
+    def _gathered(self, lines: DataFrame) -> DataFrame:
+        """Per article, its looked-up `words` in order, and the weights of unlisted ones' `endings`.
+
+        This is the only step of tagging that holds a row for every word.
+        """
         is_word, unlisted = F.col("word") != "", F.isnull("tag")
-        clues = F.when(is_word & unlisted, F.concat(_suffixes("term", "suffix:"), _context_clues()))
-        rows = _in_context(lines, self.lexicon).withColumn("clue", F.explode_outer(clues))
-        sums = (F.sum(F.coalesce(F.get("weights", n), F.lit(0))) for n in range(len(OPEN_TAGS)))
+        clues = F.posexplode_outer(F.when(is_word & unlisted, _suffixes("term", _SUFFIX)))
+        rows = listed_words(lines, self.lexicon).select("*", clues.alias("clue_no", "clue"))
+        first = F.coalesce("clue_no", F.lit(0)) == 0
         word = F.struct("place", "word", "tag", unlisted.alias("guessed"))
         weighed = F.struct("place", "weights")
-        texts = (
+        return (
             lookup_small(rows, self.model, ["clue"], ["table_id"])
-            .groupBy("table_id", "place", "word", "tag")
-            .agg(F.array(*sums).alias("weights"))
+            .where(first | F.isnotnull("weights"))
+            .withColumn("word", F.when(is_word & first, F.col("word")))
             .groupBy("table_id")
             .agg(
-                F.collect_list(F.when(is_word & ~unlisted, word)).alias("listed"),
-                F.sort_array(F.collect_list(F.when(is_word & unlisted, word))).alias("unlisted"),
-                F.collect_list(F.when(is_word & unlisted, weighed)).alias("evidence"),
+                F.collect_list(F.when(F.isnotnull("word"), word)).alias("words"),
+                F.collect_list(F.when(F.isnotnull("weights"), weighed)).alias("endings"),
             )
-            .withColumn("choices", best_states("evidence", self.links))
+            .withColumn("words", once(F.sort_array("words")))
         )
-        tags = F.lit(list(OPEN_TAGS))
-        guessed = F.zip_with("unlisted", "choices", lambda w, n: w.withField("tag", F.get(tags, n)))
-        words = once(F.sort_array(F.concat("listed", guessed))).alias("words")
-        tagged = texts.select("table_id", words)
-        return tagged.withColumn("phrases", phrases_of_words(F.col("words")))
+
+    def _context_evidence(self, words: Column) -> Column:
+        """The `place` and `weights` of every context clue of an article's unlisted words."""
+        known = F.from_json(F.lit(json.dumps(self._tag_weights)), "map<string,array<int>>")
+        nothing = F.lit([0] * len(OPEN_TAGS))
+
+        def evidence(word: Column, i: Column) -> Column:
+            def neighbour(step: int) -> Column:
+                other = F.get(words, i + step)
+                adjacent = other["place"] == word["place"] + step
+                return F.when(adjacent, other["tag"]).otherwise(_BREAK)
+
+            def weighed(clue: Column) -> Column:
+                weights = F.coalesce(F.try_element_at(known, clue), nothing)
+                return F.struct(word["place"].alias("place"), weights.alias("weights"))
+
+            clues = _context_clues(neighbour(-1), neighbour(1), _is_capitalized(word["word"]))
+            return F.when(word["guessed"], F.transform(clues, weighed))
+
+        return F.flatten(F.array_compact(F.transform(words, evidence)))
 
 
 def score_tags(tagged: DataFrame, held_out: DataFrame) -> DataFrame:
@@ -153,7 +192,8 @@ def score_tags(tagged: DataFrame, held_out: DataFrame) -> DataFrame:
         .groupBy("table_id")
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
-    return stored.join(scores, "table_id", "left").fillna(0, list(counts))
+    # A merge join would sort the articles with all their words.
+    return stored.join(scores.hint("shuffle_hash"), "table_id", "left").fillna(0, list(counts))
 
 
 def _in_context(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -168,16 +208,20 @@ def _in_context(lines: DataFrame, lexicon: DataFrame) -> DataFrame:
         adjacent = F.lead("place", step).over(in_text) == F.col("place") + step
         return F.when(adjacent, F.lead(shown, step).over(in_text)).otherwise(_BREAK)
 
-    capitalized = F.col("word").rlike(r"\A\p{Lu}")
+    capitalized = _is_capitalized(F.col("word"))
     context = {"left": neighbour(-1), "right": neighbour(1), "capitalized": capitalized}
     return listed_words(lines, lexicon).withColumns(context)
 
 
-def _context_clues() -> Column:
+def _is_capitalized(word: Column) -> Column:
+    return word.rlike(r"\A\p{Lu}")
+
+
+def _context_clues(left: Column, right: Column, capitalized: Column) -> Column:
     """What a word's surroundings show, with a null for each that shows nothing."""
     # A capital tells nothing where a sentence may begin.
-    shape = F.when(~F.col("capitalized"), "small").when(F.col("left") != _BREAK, "capital")
-    values = {"after:": F.col("left"), "before:": F.col("right"), "shape:": shape}
+    shape = F.when(~capitalized, "small").when(left != _BREAK, "capital")
+    values = {"after:": left, "before:": right, "shape:": shape}
     return F.array(*(F.concat(F.lit(kind), of) for kind, of in values.items()))
 
 
@@ -232,4 +276,4 @@ def _endings(terms: DataFrame) -> DataFrame:
 
     own, before = shares(F.col("chain")), shares(F.slice("chain", 1, F.array_size("chain") - 1))
     gains = F.zip_with(own, before, lambda share, former: _weight(share / former))
-    return chains.select(F.concat(F.lit("suffix:"), "ending"), gains)
+    return chains.select(F.concat(F.lit(_SUFFIX), "ending"), gains)

@@ -1,5 +1,6 @@
 """Partitioning and broadcast decisions that depend on how much input there is."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,12 @@ SPLIT_BYTES = 128 * 2**20
 # The largest stored size of a table that is sent to every executor.
 BROADCAST_BYTES = 32 * 2**20
 
+# The stored text that one task takes apart. As one row per word it needs some 60 times the memory.
+TASK_TEXT_BYTES = 2 * 2**20
+
+# What Spark gives as the size of a source that it cannot measure.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def input_bytes(rows: DataFrame) -> int:
     """Spark's figure for the size of all that `rows` reads; huge if it has none. Runs no job."""
@@ -37,12 +44,21 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def cluster(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by `keys` once, so that all later steps per key stay inside their partition.
 
-    Adaptive execution sizes partitions by bytes, which is too coarse for a small text that is
-    about to be exploded into words. A small input therefore gets one partition per core.
+    Adaptive execution sizes partitions by bytes, which is too coarse for a text that is about to be
+    exploded into words. Every core therefore gets a partition, and more as the input grows, so that
+    one task's words can be sorted in memory.
     """
+    if (n_tasks := task_count(rows, TASK_TEXT_BYTES)) > _cores(rows):
+        return rows.repartition(n_tasks, *keys)
     return spread(rows, *keys) if is_small(rows) else rows.repartition(*keys)
 
 
+def task_count(rows: DataFrame, task_bytes: int) -> int:
+    """A task for each `task_bytes` of the files that `rows` reads, and equally many per core."""
+    cores = _cores(rows)
+    return cores * max(1, math.ceil(_stored_bytes(rows) / (cores * task_bytes)))
+
+
 def into_files(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Regroup rows so that a write gives few, full files. A large partition is still split."""
     return rows.hint("rebalance", *partition_by)
@@ -67,5 +83,13 @@ def in_portions(rows: DataFrame, size: int) -> Iterator[DataFrame]:
         yield reader.parquet(*portion)
 
 
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that `rows` reads. For other sources Spark's figure is only a guess."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    sizes = (int(s.stats().sizeInBytes()) for s in sources if s.nodeName() == "LogicalRelation")
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism

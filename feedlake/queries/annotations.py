@@ -155,7 +155,7 @@ def tagger_train(spark: SparkSession, data: str) -> DataFrame:
     model.replace(tagger.train_tagger(articles, lexicon.remaining))
     tagged = tagger.ContextTagger(lexicon.remaining, model.read()).tag(articles)
     return tagger.score_tags(tagged, lexicon.held_out).selectExpr(
-        *("table_id", "words.tag AS tags", "phrases", "bigint(size(words)) AS n_words"),
+        *("table_id", "words.tag AS tags", "phrases", "bigint(size(words.tag)) AS n_words"),
         *("n_test", "n_errors", "n_rule_errors"),
     )
 

@@ -7,8 +7,9 @@ import re
 import pytest
 
 from feedlake.functions.viterbi import best_states
-from feedlake.models.tagger import ContextTagger, tagger_table, train_tagger
+from feedlake.models.tagger import ContextTagger, score_tags, tagger_table, train_tagger
 from feedlake.operators import partitioning
+from feedlake.operators.terms import word_lines
 from feedlake.session import write_down
 from tests.comparing import rows_of
 from tests.rows import evaluate, frame
@@ -90,3 +91,20 @@ def test_tagging_shuffles_the_texts_once(spark, tagger, monkeypatch, capsys):
 def test_an_untrained_model_is_refused(spark, tagger):
     with pytest.raises(ValueError, match="not been trained"):
         ContextTagger(tagger.lexicon, tagger.model.limit(0)).tag(articles(spark, ["wug"]))
+
+
+@pytest.mark.usefixtures("distributed")
+def test_words_are_gathered_once_and_never_sorted_again(spark, tagger, capsys):
+    tagged = tagger.tag(articles(spark, ["a wug"]))
+    tagged.explain()
+    score_tags(tagged, tagger.lexicon).explain()
+    assert not re.search(r"Window|SortMergeJoin|keys=\[[^]]*place", capsys.readouterr().out)
+
+
+def test_more_text_is_taken_apart_by_more_tasks(spark, monkeypatch):
+    texts = write_down(articles(spark, [f"wug {n}" for n in range(1_000)]))
+    wanted = 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(partitioning, "TASK_TEXT_BYTES", partitioning.input_bytes(texts) // wanted)
+    lines = word_lines(texts)
+    assert wanted <= lines.rdd.getNumPartitions() < 2 * wanted
+    assert lines.count() == 1_000
