@@ -5,6 +5,9 @@ a term weighs by its rarity and every article has length one. Its leading singul
 found by randomized subspace iteration (Halko, Martinsson and Tropp, 2011). Each product with the
 matrix is a join and a sum, no pairs of terms are ever formed, and all that is collected is a
 square matrix of the vector size.
+
+The vocabulary grows with the archive, but a bounded number of common terms makes up most of the
+matrix. Their vectors are broadcast, so only the entries of the other terms are ever shuffled.
 """
 
 import numpy as np
@@ -15,11 +18,13 @@ from feedlake.functions import vectors
 from feedlake.functions.binding import once
 from feedlake.functions.text import line_terms, term_line
 from feedlake.operators.keywords import keyword_candidates
-from feedlake.operators.partitioning import spread
-from feedlake.operators.skew import lookup_small
+from feedlake.operators.partitioning import broadcast_rows, spread, task_count
 from feedlake.session import write_down
 from feedlake.settings import VECTOR_SIZE
 
+# The stored terms that one task sums. Each task shuffles a vector per term, so they are kept large.
+_TASK_BYTES = 16 * 2**20
+
 
 def learn_term_vectors(
     articles: DataFrame,
@@ -33,13 +38,13 @@ def learn_term_vectors(
     The result also has the term's `n_articles`, and can serve as a `TermEncoder`'s vectors.
     """
     distinct_terms = F.array_distinct(line_terms(term_line("content"))).alias("terms")
-    stored = write_down(articles.select("table_id", distinct_terms))
-    rarity = F.log1p(stored.count() / F.col("n_articles"))
-    bags = spread(stored, "table_id")
+    texts = spread(articles.select("table_id", "content"), "table_id")
+    bags = write_down(texts.select("table_id", distinct_terms))
+    rarity = F.log1p(bags.count() / F.col("n_articles"))
 
     def to_terms(encoded: DataFrame) -> DataFrame:
-        """Per term, its `rarity` and the sum of its articles' vectors."""
-        sums = (
+        """Per recurring term, the sum of its articles' vectors."""
+        return write_down(
             encoded.select("vector", F.explode("terms").alias("term"))
             .groupBy("term")
             .agg(
@@ -47,27 +52,39 @@ def learn_term_vectors(
             )
             .where(F.col("n_articles") >= min_articles)
         )
-        return keyword_candidates(write_down(sums), stop_words).withColumn("rarity", rarity)
+
+    terms = to_terms(bags.withColumn("vector", once(_random_vector("table_id", size))))
+    by_frequency = terms.select("term", "n_articles").orderBy(F.desc("n_articles"), "term")
+    # A broadcast row takes up to twice the bytes of its numbers.
+    common = F.broadcast(write_down(by_frequency.limit(broadcast_rows(2 * 8 * size))))
+    occurrences = bags.select("table_id", F.explode("terms").alias("term"))
+    rare = write_down(occurrences.join(common, "term", "anti"))
+    n_tasks = task_count(bags, _TASK_BYTES)
 
     def to_articles(basis: DataFrame) -> DataFrame:
         """Per article, the weighted mean of its terms' vectors."""
-        occurrences = bags.select("table_id", F.explode("terms").alias("term"))
         sums = (
-            lookup_small(occurrences, basis, ["term"], ["table_id"])
-            .where("weight IS NOT NULL")
+            occurrences.join(F.broadcast(basis.join(common, "term", "semi")), "term")
+            .unionByName(rare.join(basis.join(common, "term", "anti").hint("merge"), "term"))
             .groupBy("table_id")
             .agg(
                 vectors.vector_sum("vector", size, "weight").alias("total"),
                 F.sum("weight").alias("weight"),
             )
+            .repartition(n_tasks, "table_id")
         )
         return sums.select("table_id", vectors.divide("total", "weight", size).alias("vector"))
 
-    terms = to_terms(bags.withColumn("vector", once(_random_vector("table_id", size))))
+    # In a shuffle and in a sort, a line takes less than half the space of an array.
+    packed = bags.select("table_id", F.array_join("terms", " ").alias("line"))
+    lines = packed.repartition(n_tasks, "table_id")
     for _ in range(refinements):
-        terms = to_terms(bags.join(to_articles(_basis(terms, size)).hint("merge"), "table_id"))
+        basis = _basis(keyword_candidates(terms, stop_words).withColumn("rarity", rarity), size)
+        encoded = lines.join(to_articles(basis).hint("merge"), "table_id")
+        terms = to_terms(encoded.withColumn("terms", line_terms("line")))
     return (
-        terms.withColumn("length", vectors.norm("total", size))
+        keyword_candidates(terms, stop_words)
+        .withColumn("length", vectors.norm("total", size))
         .where("length > 0")
         .select("term", "n_articles", vectors.divide("total", "length", size).alias("vector"))
     )

@@ -36,6 +36,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= BROADCAST_BYTES
 
 
+def broadcast_rows(row_bytes: int) -> int:
+    """How many rows of this size may be sent to every executor."""
+    return BROADCAST_BYTES // row_bytes
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share a small input among all cores before costly text work. A large one is not shuffled."""
     return rows.repartition(_cores(rows), *keys) if is_small(rows) else rows
