@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlake.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# A Python worker holds a batch of documents several times over while it parses them.
+DOCUMENT_BATCH_BYTES = 4 * 2**20
 
 # Results depend on none of these.
 SESSION_DEFAULTS = {
@@ -114,6 +118,16 @@ def ship_package(spark: SparkSession) -> None:
     _contexts_with_package.add(spark.sparkContext)
 
 
+def limit_python_batches(spark: SparkSession) -> None:
+    """From now on, close the session's Arrow batches at `DOCUMENT_BATCH_BYTES`.
+
+    Spark has this limit only per session, and reads it when a query runs. One that the user has set
+    stays. No row is ever cut: a larger one arrives whole and ends its batch.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, DOCUMENT_BATCH_BYTES)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a `with` block."""
