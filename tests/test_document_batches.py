@@ -6,10 +6,15 @@ import pytest
 
 from feedlake.functions import feed_xml
 from feedlake.operators import partitioning
+from feedlake.operators.pages import StoredPages
+from feedlake.plans.ingest import Ingest, document_quarantine
 from feedlake.reports.feeds import feed_health
-from feedlake.schemas import FEED_DOCUMENTS, FEED_ENTRIES, FEEDS
+from feedlake.schemas import FEED_DOCUMENTS, FEED_ENTRIES, FEEDS, WEB_PAGES
 from feedlake.session import session_settings
-from tests.rows import FEED, document, entry, frame, write_parquet
+from feedlake.sources.landing import LandingTable
+from feedlake.streaming.increments import Arrivals, Progress
+from feedlake.streaming.unseen import land_unseen_arrivals
+from tests.rows import FEED, column, document, entry, frame, write_parquet
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BODY = "word " * 100_000
@@ -41,6 +46,16 @@ def pulls(spark, tmp_path):
     return spark.read.parquet(path)
 
 
+@pytest.fixture
+def ingest(spark, tmp_path):
+    return Ingest(
+        frame(spark, FEEDS, [(FEED,)]),
+        StoredPages(frame(spark, WEB_PAGES, [])),
+        LandingTable(spark, str(tmp_path / "landing")),
+        document_quarantine(spark, str(tmp_path / "quarantine")),
+    )
+
+
 def health(spark, pulls):
     return feed_health(frame(spark, FEEDS, [(FEED,)]), pulls, frame(spark, FEED_ENTRIES, []))
 
@@ -54,3 +69,10 @@ def test_a_batch_limit_of_the_users_own_stays(spark, pulls):
     with session_settings(spark, {SETTING: "9000000"}):
         health(spark, pulls)
         assert spark.conf.get(SETTING) == "9000000"
+
+
+def test_a_stream_parses_small_batches(pulls, ingest, refuse_large_batches, tmp_path):
+    refuse_large_batches(feed_xml, "_read_documents")
+    inbox, progress = Arrivals(str(tmp_path / "inbox")), Progress(str(tmp_path / "progress"))
+    land_unseen_arrivals(inbox, ingest, progress).awaitTermination()
+    assert column(ingest.landing.read_traced(), "fetch_id") == column(pulls, "fetch_id")
