@@ -65,6 +65,7 @@ def damaged_entries(malformed: DataFrame) -> DataFrame:
     The columns are those of `document_entries`, then `finished` and `damaged`. `entry_no` counts on
     from the document's complete entries, so that it tells apart the entries of both kinds.
     """
+    limit_python_batches(malformed.sparkSession)
     begun, lost = F.col("_begun"), F.array_compact("_begun")
     tried = malformed.withColumn("_begun", once(salvage_entries("xml"))).withColumns(
         {"entries": lost, "_n_complete": F.array_size(begun) - F.array_size(lost)}

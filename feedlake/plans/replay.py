@@ -12,7 +12,7 @@ from feedlake.operators.entries import landing_rows, recent_entries
 from feedlake.operators.feeds import damaged_entries, document_entries, listed_documents
 from feedlake.operators.partitioning import cluster
 from feedlake.plans.ingest import Ingest
-from feedlake.session import write_down
+from feedlake.session import limit_python_batches, write_down
 from feedlake.sources.landing import ORIGIN
 
 
@@ -26,6 +26,7 @@ def replay_quarantine(ingest: Ingest) -> DataFrame:
     """
     landing, name = ingest.landing, uuid.uuid4().hex
     malformed = ingest.quarantine.read().where("verdict = 'malformed'")
+    limit_python_batches(malformed.sparkSession)
     pending = (
         cluster(listed_documents(malformed, ingest.feeds), "fetch_id")
         .join(landing.origins().select("fetch_id").distinct(), "fetch_id", "anti")

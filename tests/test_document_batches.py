@@ -4,10 +4,11 @@ import importlib
 
 import pytest
 
-from feedlake.functions import feed_xml
+from feedlake.functions import feed_recovery, feed_xml
 from feedlake.operators import partitioning
 from feedlake.operators.pages import StoredPages
 from feedlake.plans.ingest import Ingest, document_quarantine
+from feedlake.plans.replay import replay_quarantine
 from feedlake.reports.feeds import feed_health
 from feedlake.schemas import FEED_DOCUMENTS, FEED_ENTRIES, FEEDS, WEB_PAGES
 from feedlake.session import session_settings
@@ -76,3 +77,11 @@ def test_a_stream_parses_small_batches(pulls, ingest, refuse_large_batches, tmp_
     inbox, progress = Arrivals(str(tmp_path / "inbox")), Progress(str(tmp_path / "progress"))
     land_unseen_arrivals(inbox, ingest, progress).awaitTermination()
     assert column(ingest.landing.read_traced(), "fetch_id") == column(pulls, "fetch_id")
+
+
+def test_a_replay_recovers_small_batches(spark, ingest, refuse_large_batches):
+    # Cut off on purpose, behind the only entry.
+    rejects = [pull | {"xml": pull["xml"][:-10], "verdict": "malformed"} for pull in PULLS]
+    ingest.quarantine.append(frame(spark, ingest.quarantine.schema, rejects))
+    refuse_large_batches(feed_recovery, "_read_pieces")
+    assert column(replay_quarantine(ingest), "fetch_id") == list(range(len(PULLS)))
