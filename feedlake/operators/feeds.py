@@ -22,6 +22,7 @@ def listed_documents(documents: DataFrame, feeds: DataFrame) -> DataFrame:
 
 def decode_documents(saved: DataFrame) -> DataFrame:
     """Add the `encoding` that each document's `raw` bytes turn out to have, and its `xml`."""
+    limit_python_batches(saved.sparkSession)
     decoded = saved.withColumn("_decoded", once(decode_feed(F.col("raw"))))
     return decoded.select(*saved.columns, "_decoded.*")
 

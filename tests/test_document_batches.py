@@ -4,8 +4,9 @@ import importlib
 
 import pytest
 
-from feedlake.functions import feed_recovery, feed_xml
+from feedlake.functions import charsets, feed_recovery, feed_xml
 from feedlake.operators import partitioning
+from feedlake.operators.feeds import decode_documents
 from feedlake.operators.pages import StoredPages
 from feedlake.plans.ingest import Ingest, document_quarantine
 from feedlake.plans.replay import replay_quarantine
@@ -85,3 +86,14 @@ def test_a_replay_recovers_small_batches(spark, ingest, refuse_large_batches):
     ingest.quarantine.append(frame(spark, ingest.quarantine.schema, rejects))
     refuse_large_batches(feed_recovery, "_read_pieces")
     assert column(replay_quarantine(ingest), "fetch_id") == list(range(len(PULLS)))
+
+
+def test_an_ingest_parses_small_batches(pulls, ingest, refuse_large_batches):
+    refuse_large_batches(feed_xml, "_read_documents")
+    assert ingest.run(pulls).count() == len(PULLS)
+
+
+def test_saved_feeds_are_decoded_in_small_batches(pulls, refuse_large_batches):
+    refuse_large_batches(charsets, "_decode_all")
+    decoded = decode_documents(pulls.selectExpr("encode(xml, 'UTF-16') AS raw"))
+    assert decoded.where("encode(xml, 'UTF-16BE') = raw").count() == len(PULLS)
