@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.binding import let, once
 from feedlake.functions.packing import pack, pieces_of
 from feedlake.operators.chunking import join_whole, whole_text
-from feedlake.operators.skew import lookup
+from feedlake.operators.skew import lookup_small
 from feedlake.session import write_down
 
 # No task holds more parts of one key than this in memory, nor more tables than FAN_IN.
@@ -71,9 +71,8 @@ class GroupPacker:
         """Add their key's `last_block` to the blocks of keys over the limit, and null to others."""
         if not last_block:
             return blocks.withColumn("last_block", F.expr(f"if(n_tokens > {self.limit}, 0, NULL)"))
-        place = [*self.keys, "block"]
-        marks = lookup(blocks.select(*place), self.totals(blocks), self.keys, ["block"])
-        return blocks.join(marks.dropna().drop("total"), place, "left")
+        marks = write_down(self.totals(blocks).drop("total"))
+        return lookup_small(blocks, marks, self.keys, ["block"])
 
     def groups(self, marked: DataFrame, last_block: int) -> DataFrame:
         """The keys over the limit, packed: `part_no` from 0, and `text`, null if a member's is."""
@@ -82,9 +81,10 @@ class GroupPacker:
             return blocks.select(*self.keys, F.inline(self._whole_groups))
         table = F.when(F.expr("block < last_block"), let(F.col("parts.n_tokens"), self._table))
         tables = blocks.where("last_block > 0").select(*self.keys, "block", table.alias("table"))
+        starts = write_down(self._starts(tables, last_block))
         segments = self._segments(F.coalesce("start", self._origin()))
         return (
-            blocks.join(self._starts(tables, last_block), [*self.keys, "block"], "left")
+            blocks.join(starts, [*self.keys, "block"], "left")
             .select(*self.keys, "block", F.inline(segments))
             .groupBy(*self.keys, "part_no")
             .agg(whole_text("block").alias("text"))

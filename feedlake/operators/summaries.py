@@ -14,7 +14,7 @@ from feedlake.functions.text import BLANK_LINE, has_words
 from feedlake.functions.tokenizers import WORDS, Tokenizer
 from feedlake.operators.chunking import chunk_rows, join_whole, whole_text
 from feedlake.operators.grouping import GroupPacker
-from feedlake.operators.skew import OrderedGroups, lookup, lookup_small
+from feedlake.operators.skew import OrderedGroups, lookup_small
 from feedlake.session import write_down
 from feedlake.settings import DEFAULT_LIMITS, SummaryLimits
 
@@ -102,10 +102,10 @@ class Summaries:
         pieces = F.array_remove(F.split(F.coalesce("text", F.lit("")), BLANK_LINE), "")
         paragraphs = texts.select(*keys, *order, F.posexplode_outer(pieces).alias("_place", "text"))
         parts = write_down(
-            self._measured(_numbered(paragraphs.fillna("", "text"), keys, [*order, "_place"]))
+            self._measured(_numbered(paragraphs.fillna("", "text"), keys, order, "_place"))
         )
         route = summary_route(F.sum("n_tokens"), self.limits).alias("route")
-        routed = write_down(lookup(parts, parts.groupBy(*keys).agg(route), keys, ["part_no"]))
+        routed = lookup_small(parts, write_down(parts.groupBy(*keys).agg(route)), keys, ["part_no"])
         short = routed.where("route = 'stuff'").groupBy(*keys)
         whole = short.agg(whole_text("part_no").alias("text")).withColumn("stage", F.lit("article"))
         long = routed.where("route != 'stuff'")
@@ -169,7 +169,7 @@ class Summaries:
         )
         packed = write_down(packer.groups(marked, last_block).unionByName(single))
         cut = self.tokenizer.chunks("text", self.limits.chunk, self.limits.overlap)
-        return _numbered(chunk_rows(packed, cut, [*keys, "part_no"]), keys, ["part_no", "chunk_no"])
+        return _numbered(chunk_rows(packed, cut, [*keys, "part_no"]), keys, ["part_no"], "chunk_no")
 
     def _checked(self, articles: DataFrame, text: str) -> DataFrame:
         return articles.withColumn(_LONG_ENOUGH, once(has_words(text, self.limits.min_words)))
@@ -195,9 +195,18 @@ class Summaries:
         return requests.select("_article.*", "n_mapped", "n_rounds", "stage", "text")
 
 
-def _numbered(texts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    counted = OrderedGroups.of(texts, keys, order).with_running_sum("_count", F.lit(1)).rows
-    return counted.selectExpr(*keys, "_count - 1 AS part_no", "text")
+def _numbered(cut: DataFrame, keys: Sequence[str], order: Sequence[str], place: str) -> DataFrame:
+    """Number each key's pieces from 0, given their texts' `order` and their `place` in those.
+
+    Only the number of pieces per text is sorted, so the pieces themselves can stay where they are.
+    """
+    counts = write_down(cut.groupBy(*keys, *order).agg(F.count("*").alias("_count")))
+    ends = OrderedGroups.of(counts, keys, order).with_running_sum("_end", F.col("_count")).rows
+    # As fields of a struct, nulls match each other too.
+    source = F.struct(*keys, *order).alias("_source")
+    starts = write_down(ends.select(source, F.expr("_end - _count AS _start")))
+    placed = cut.select("*", source).join(starts, "_source", "left")
+    return placed.selectExpr(*keys, f"_start + coalesce({place}, 0) AS part_no", "text")
 
 
 def _article_requests(checked: DataFrame, text: str) -> DataFrame:

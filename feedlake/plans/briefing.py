@@ -12,7 +12,7 @@ from feedlake.operators.cleaning import populated
 from feedlake.operators.emotions import emotion_labels, top_label
 from feedlake.operators.history import current_articles
 from feedlake.operators.keywords import seeded_keywords
-from feedlake.operators.skew import among
+from feedlake.operators.skew import among, among_stored
 from feedlake.operators.summaries import Summaries
 from feedlake.reports.stories import story_groups
 from feedlake.session import write_down
@@ -52,7 +52,7 @@ def publish_briefing(
     stories = story_groups(articles, seeded_keywords(articles, models.encoder, models.seed))
     told = write_down(
         populated(articles, prefixes)
-        .select(*_ORDER, "url", "host", "title", "content")
+        .select(*_ORDER, "url", "host", "title")
         .join(stories.select("table_id", "story_id"), "table_id")
         .withColumn("local_date", local_date("published_date", zone))
     )
@@ -70,7 +70,10 @@ def publish_briefing(
         .where(F.col("rank_no") <= count)
         .withColumns({"url": F.col("lead.url"), "cleaned_title": clean_title("lead.title")})
     )
-    members = among(told, items, _ITEM)
+    # Stories are ranked without their texts, and only those of the chosen articles are moved.
+    chosen = write_down(among(told, items, _ITEM).select(*_ITEM, *_ORDER))
+    texts = among_stored(landing.select("table_id", "content"), chosen, ["table_id"])
+    members = write_down(texts.join(chosen, "table_id", "left"))
     moods = (
         members.select(*_ITEM, "table_id")
         .join(emotion_labels(members, models.emotion_weights), "table_id")

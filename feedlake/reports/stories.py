@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.dates import is_recent, period_no
 from feedlake.operators.components import connected_components
-from feedlake.operators.skew import lookup
-from feedlake.session import checkpoint
+from feedlake.operators.skew import lookup, lookup_counted
+from feedlake.session import checkpoint, write_down
 from feedlake.settings import KEYWORDS_PER_ARTICLE
 
 
@@ -65,14 +65,17 @@ def _spanning_links(nodes: DataFrame, shared: int, hours: int, per_article: int)
         period_no("published_date", hours).alias("period"),
         F.expr(f"explode(array({choices}))").alias("topic"),
     ).where(f"topic[{shared - 1}] IS NOT NULL")
-    cells = mentions.groupBy("topic", "period").agg(
-        F.min("table_id").alias("leader"),
-        F.count("*").alias("size"),
-        F.min("published_date").alias("first"),
-        F.max("published_date").alias("last"),
+    cell = ["topic", "period"]
+    cells = write_down(
+        mentions.groupBy(*cell).agg(
+            F.min("table_id").alias("leader"),
+            F.count("*").alias("size"),
+            F.min("published_date").alias("first"),
+            F.max("published_date").alias("last"),
+        )
     )
-    leaders = cells.where("size > 1").select("topic", "period", "leader")
-    within = lookup(mentions, leaders, ["topic", "period"], ["table_id"]).dropna(subset=["leader"])
+    leaders = cells.where("size > 1").select(*cell, "leader", "size")
+    within = lookup_counted(mentions, leaders, cell, "size", ["table_id"]).dropna(subset=["leader"])
     before = F.lag(F.struct("leader", "last")).over(Window.partitionBy("topic").orderBy("period"))
     across = cells.withColumn("before", before).where(is_recent("before.last", "first", hours))
     return within.selectExpr("table_id AS a", "leader AS b").union(
