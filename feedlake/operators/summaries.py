@@ -101,17 +101,19 @@ class Summaries:
         """
         pieces = F.array_remove(F.split(F.coalesce("text", F.lit("")), BLANK_LINE), "")
         paragraphs = texts.select(*keys, *order, F.posexplode_outer(pieces).alias("_place", "text"))
-        parts = write_down(
-            self._measured(_numbered(paragraphs.fillna("", "text"), keys, order, "_place"))
-        )
+        parts = self._measured(_numbered(paragraphs.fillna("", "text"), keys, order, "_place"))
+        # The paragraphs are stored only in blocks, which give the totals and serve both routes.
+        packer = GroupPacker(keys, self.limits.chunk)
+        blocks, last_block = packer.stored_blocks(parts)
         route = summary_route(F.sum("n_tokens"), self.limits).alias("route")
-        routed = lookup_small(parts, write_down(parts.groupBy(*keys).agg(route)), keys, ["part_no"])
-        short = routed.where("route = 'stuff'").groupBy(*keys)
+        routes = write_down(blocks.groupBy(*keys).agg(route))
+        routed = lookup_small(blocks, routes, keys, ["block"])
+        short = routed.where("route = 'stuff'").select(*keys, F.inline("parts")).groupBy(*keys)
         whole = short.agg(whole_text("part_no").alias("text")).withColumn("stage", F.lit("article"))
-        long = routed.where("route != 'stuff'")
-        if long.isEmpty():
+        if routes.where("route != 'stuff'").isEmpty():
             return self.summarizer(whole, keys)
-        partial = self._summarize_parts(self._chunked(long, keys), keys, "map")
+        chunks = self._chunked(packer, routed.where("route != 'stuff'"), last_block or 0)
+        partial = self._summarize_parts(chunks, keys, "map")
         merged = self._final_requests(partial, keys).drop("n_rounds")
         return self.summarizer(whole.unionByName(merged), keys)
 
@@ -155,21 +157,20 @@ class Summaries:
     def _measured(self, parts: DataFrame) -> DataFrame:
         return parts.withColumn("n_tokens", once(self.tokenizer.count("text")))
 
-    def _chunked(self, paragraphs: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Each key's measured paragraphs as the chunks that one text of them all would have."""
-        packer = GroupPacker(keys, self.limits.chunk)
-        blocks, last_block = packer.stored_blocks(paragraphs)
-        last_block = last_block or 0
-        marked = packer.marked(blocks, last_block)
+    def _chunked(self, packer: GroupPacker, blocks: DataFrame, last_block: int) -> DataFrame:
+        """Each key's blocks of paragraphs as the chunks that one text of them all would have."""
+        keys, marked = packer.keys, packer.marked(blocks, last_block)
         single = (
             marked.where("last_block IS NULL")
             .withColumn("text", join_whole(F.col("parts.text")))
             .groupBy(*keys)
             .agg(F.lit(0).alias("part_no"), whole_text("block").alias("text"))
         )
-        packed = write_down(packer.groups(marked, last_block).unionByName(single))
+        packed = packer.groups(marked, last_block).unionByName(single)
         cut = self.tokenizer.chunks("text", self.limits.chunk, self.limits.overlap)
-        return _numbered(chunk_rows(packed, cut, [*keys, "part_no"]), keys, ["part_no"], "chunk_no")
+        # Numbering reads the chunks twice, so they are written down once they are cut.
+        chunks = write_down(chunk_rows(packed, cut, [*keys, "part_no"]))
+        return _numbered(chunks, keys, ["part_no"], "chunk_no")
 
     def _checked(self, articles: DataFrame, text: str) -> DataFrame:
         return articles.withColumn(_LONG_ENOUGH, once(has_words(text, self.limits.min_words)))

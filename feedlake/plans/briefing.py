@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.dates import local_date
 from feedlake.functions.text import clean_title
+from feedlake.functions.urls import url_host
 from feedlake.operators.annotations import TableAnnotator
 from feedlake.operators.cleaning import populated
 from feedlake.operators.emotions import emotion_labels, top_label
@@ -50,9 +51,10 @@ def publish_briefing(
     """
     articles = current_articles(landing)
     stories = story_groups(articles, seeded_keywords(articles, models.encoder, models.seed))
+    # Only current articles are in a story, so the join leaves out all other rows of the table.
     told = write_down(
-        populated(articles, prefixes)
-        .select(*_ORDER, "url", "host", "title")
+        populated(landing, prefixes)
+        .select(*_ORDER, "url", url_host("url").alias("host"), "title")
         .join(stories.select("table_id", "story_id"), "table_id")
         .withColumn("local_date", local_date("published_date", zone))
     )

@@ -51,9 +51,10 @@ def _spanning_links(nodes: DataFrame, shared: int, hours: int, per_article: int)
     """Edges that connect exactly what the links connect, but linearly many.
 
     Every choice of `shared` of an article's keywords is a topic, and time is cut into periods
-    of `hours`. All articles of one topic and period are linked to each other, so an edge from
-    each to the smallest of them is enough. Two periods are joined by one edge if the last
-    article of the first is near enough to the first article of the second.
+    of `hours`. All articles of one topic and period are linked to each other. A period carries on
+    the run of the one before if its first article is near enough to that one's last. So a whole
+    run is connected, and any one of its articles can lead it. An article is joined, together with
+    the leaders of all its runs, to the smallest of those leaders.
     """
     choices = ", ".join(
         "array(" + ", ".join(f"get(keywords, {place})" for place in places) + ")"
@@ -66,18 +67,25 @@ def _spanning_links(nodes: DataFrame, shared: int, hours: int, per_article: int)
         F.expr(f"explode(array({choices}))").alias("topic"),
     ).where(f"topic[{shared - 1}] IS NOT NULL")
     cell = ["topic", "period"]
-    cells = write_down(
-        mentions.groupBy(*cell).agg(
-            F.min("table_id").alias("leader"),
-            F.count("*").alias("size"),
-            F.min("published_date").alias("first"),
-            F.max("published_date").alias("last"),
-        )
+    cells = mentions.groupBy(*cell).agg(
+        F.min("table_id").alias("smallest"),
+        F.count("*").alias("size"),
+        F.min("published_date").alias("first"),
+        F.max("published_date").alias("last"),
     )
-    leaders = cells.where("size > 1").select(*cell, "leader", "size")
-    within = lookup_counted(mentions, leaders, cell, "size", ["table_id"]).dropna(subset=["leader"])
-    before = F.lag(F.struct("leader", "last")).over(Window.partitionBy("topic").orderBy("period"))
-    across = cells.withColumn("before", before).where(is_recent("before.last", "first", hours))
-    return within.selectExpr("table_id AS a", "leader AS b").union(
-        across.selectExpr("leader AS a", "before.leader AS b")
+    in_time = Window.partitionBy("topic").orderBy("period")
+    carries_on = is_recent(F.lag("last").over(in_time), "first", hours)
+    # Most cells hold a lone article that links to nothing, and those are not stored.
+    leaders = write_down(
+        cells.withColumn("opener", F.when(carries_on, None).otherwise(F.col("smallest")))
+        .withColumn("leader", F.last("opener", ignorenulls=True).over(in_time))
+        .where("size > 1 OR leader != smallest")
+        .select(*cell, "leader", "size")
+    )
+    return (
+        lookup_counted(mentions, leaders, cell, "size", ["table_id"])
+        .dropna(subset=["leader"])
+        .groupBy("table_id")
+        .agg(F.collect_set("leader").alias("leaders"))
+        .selectExpr("array_min(leaders) AS a", "explode(array_append(leaders, table_id)) AS b")
     )

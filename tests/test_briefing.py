@@ -32,3 +32,18 @@ def test_paragraphs_are_numbered_without_sorting_their_texts(spark, tables, monk
     daily_briefing(spark, f"{tables}/sf0.001")
 
     assert ranged and "text" not in ranged
+
+
+def test_ranking_reads_the_landing_table_once(spark, tables, monkeypatch):
+    scans = []
+
+    def remembered(rows):
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        names = [leaves.apply(i).nodeName() for i in range(leaves.size())]
+        scans.append(names.count("LogicalRelation"))
+        return write_down(rows)
+
+    monkeypatch.setattr(briefing, "write_down", remembered)
+    daily_briefing(spark, f"{tables}/sf0.001")
+
+    assert scans[0] == 1

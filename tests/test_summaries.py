@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.extracts import extract
 from feedlake.operators import grouping
+from feedlake.operators import summaries as operators
 from feedlake.operators.extractive import ExtractiveSummarizer
 from feedlake.operators.grouping import GroupPacker
 from feedlake.operators.summaries import Summaries, summary_route
+from feedlake.session import write_down
 from feedlake.settings import SummaryLimits
 from tests import brute_force as plain
 from tests.comparing import assert_same_rows, rows_of
@@ -175,6 +177,32 @@ def test_many_texts_are_summarized_as_if_they_were_one(spark, monkeypatch):
     }
 
 
+def test_joined_texts_may_be_null_or_share_a_place(spark):
+    parts = [("tied", 0, "b"), ("tied", 0, "a a"), ("tied", 1, "c"), ("null", 0, None)]
+    parts += [("unplaced", 0, "y"), ("unplaced", None, "z"), (None, 0, "word " * 200)]
+    summaries = Summaries(from_expression("text"), limits=SummaryLimits(100, min_words=1))
+
+    found = summaries.joined(frame(spark, PARTS, parts), ["key"], ["part_no"])
+
+    assert dict(found.collect()) == {"tied": "a a\n\nb\n\nc", "null": "", "unplaced": "z\n\ny"}
+    assert summaries.joined(frame(spark, PARTS, []), ["key"], ["part_no"]).isEmpty()
+
+
+def test_joined_texts_are_stored_as_chunks_and_never_as_single_paragraphs(spark, monkeypatch):
+    stored = []
+
+    def remembered(rows):
+        stored.append(rows.columns)
+        return write_down(rows)
+
+    monkeypatch.setattr(operators, "write_down", remembered)
+    parts = frame(spark, PARTS, [("long", place, "word " * 40) for place in range(5)])
+    limits = SummaryLimits(100, chunk=15, overlap=2, collapse=1_000, min_words=1)
+    Summaries(from_expression("'x'"), limits=limits).joined(parts, ["key"], ["part_no"])
+
+    assert ["chunk_no" in columns for columns in stored if "text" in columns] == [True]
+
+
 @pytest.mark.parametrize(
     ("sizes", "last_block"),
     [([], None), ([5, 5], None), ([5, 6], 0), ([3, 3, 4], None), ([3, 3, 5], 1)],
