summary_audit: shuffle whole texts once instead of their words

Symptom: Auditing 43,019 summaries from 0.05 GB of input wrote 558 MB of shuffle and read 628 MB.
Evidence: Articles and summaries were exploded into one row per word and word pair before the join, which alone shuffled 491 MB; the articles were then scanned and shuffled again for their lengths.
Fix: Bring each article together with its summaries in one shuffle of the texts, and match words and pairs inside that partition. Partitions grow with the input, and an article with over 1,000 chunks is split among tasks.
Effect: at 1 GB of input CPU 1123 -> 813 s, shuffle 6.30 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.62 GB, longest task 25 -> 7 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 4942 -> 3828 s, shuffle 33.93 -> 4.76 GB, spill 3.99 -> 0.00 GB, read 6.53 -> 3.73 GB, longest task 70 -> 23 s, peak JVM execution memory of a task 872 -> 395 MB; with hot keys, at 1 GB of input CPU 1076 -> 868 s, shuffle 6.30 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.62 GB, longest task 22 -> 9 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -10,8 +10,8 @@ from feedlake.functions.text import fingerprint, has_words, line_terms, term_lin
 from feedlake.functions.tokenizers import Tokenizer
 from feedlake.functions.urls import is_valid_url, url_host
 from feedlake.operators.completions import REQUEST_KEY, all_chunks_summarized, completions
-from feedlake.operators.partitioning import spread
-from feedlake.operators.skew import OrderedGroups, among, lookup, with_aggregates
+from feedlake.operators.partitioning import cluster, spread
+from feedlake.operators.skew import OrderedGroups, among, lookup, lookup_small, with_aggregates
 from feedlake.operators.summaries import Summaries
 from feedlake.session import checkpoint, write_down
 from feedlake.settings import DEFAULT_LIMITS, LOCAL_ZONE
@@ -19,6 +19,9 @@ from feedlake.settings import DEFAULT_LIMITS, LOCAL_ZONE
 # The least and the most words that the model is asked to summarize an article in.
 SUMMARY_WORDS = (250, 300)
 
+# The summaries of an article with more chunks than this are audited in several tasks.
+CHUNKS_PER_SHARE = 1_000
+
 
 def site_digests(landing: DataFrame, summaries: Summaries) -> DataFrame:
     """Per host and batch, one `digest` of all its articles' summaries in order of publication.
@@ -139,31 +142,13 @@ def summary_audit(landing: DataFrame, replies: DataFrame) -> DataFrame:
     `word_support` and `pair_support` are the shares of its words, and of its pairs of consecutive
     words, that the article has too. Only summaries of whole articles get a `verdict`.
     """
-
-    def with_grams(texts: DataFrame, text: str, count: str) -> DataFrame:
-        terms = F.col("terms")
-        pairs = F.transform(terms, lambda term, i: F.concat(term, F.lit(" "), F.get(terms, i + 1)))
-        return (
-            texts.withColumn("terms", once(line_terms(term_line(F.coalesce(text, F.lit(""))))))
-            .withColumn(count, F.array_size(terms).cast("long"))
-            .withColumn("grams", F.concat(terms, F.array_compact(pairs)))
-        )
-
-    summaries = write_down(completions(spread(replies, "table_id")).dropna(subset=["summary"]))
-    audited = among(landing.select("table_id", "content"), summaries, ["table_id"])
-    articles = with_grams(spread(audited, "table_id"), "content", "article_words")
-    known = articles.selectExpr("table_id", "explode(array_distinct(grams)) AS gram", "1 AS found")
-    asked = with_grams(summaries, "summary", "summary_words").select(
-        *REQUEST_KEY, "summary_words", F.explode_outer("grams").alias("gram")
-    )
-    supported = write_down(
-        lookup(asked, known, ["table_id", "gram"], ["chunk_no"])
-        .groupBy(*REQUEST_KEY, "summary_words")
-        .agg(
-            F.expr("count(found) FILTER (WHERE NOT contains(gram, ' ')) AS n_words"),
-            F.expr("count(found) FILTER (WHERE contains(gram, ' ')) AS n_pairs"),
-        )
+    summaries = write_down(
+        completions(spread(replies, "table_id"))
+        .dropna(subset=["table_id", "summary"])
+        .withColumn("share", F.expr(f"coalesce(chunk_no, 0) DIV {CHUNKS_PER_SHARE}"))
     )
+    audited = among(landing.select("table_id", "content"), summaries, ["table_id"])
+    compared = write_down(_compared_texts(audited, summaries))
     shortest, longest = SUMMARY_WORDS
     verdict = f"""
         CASE WHEN stage != 'article' THEN NULL
@@ -174,7 +159,10 @@ def summary_audit(landing: DataFrame, replies: DataFrame) -> DataFrame:
              ELSE 'ok'
         END AS verdict
     """
-    sizes = articles.select("table_id", "article_words")
+    supported = compared.where("NOT is_article").withColumnRenamed("length", "summary_words")
+    sizes = compared.where("is_article AND share = 0").selectExpr(
+        "table_id", "length AS article_words"
+    )
     return (
         lookup(supported, sizes, ["table_id"], ["chunk_no"])
         .dropna(subset=["article_words"])
@@ -184,3 +172,44 @@ def summary_audit(landing: DataFrame, replies: DataFrame) -> DataFrame:
             "try_divide(n_pairs, greatest(summary_words - 1, 0)) AS pair_support",
         )
     )
+
+
+def _compared_texts(articles: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Per text, its `length` in words, and the `n_words` and `n_pairs` that its article has too.
+
+    Texts are shuffled whole and once: an article goes to its summaries of `share` 0, and a copy to
+    those of each further share. Only there are they taken apart into words and pairs.
+    """
+    place = ["table_id", "share"]
+    further = write_down(
+        summaries.where("share != 0").groupBy("table_id").agg(F.collect_set("share").alias("more"))
+    )
+    sources = lookup_small(articles, further, ["table_id"], ["table_id"]).selectExpr(
+        "table_id",
+        "explode(array_append(coalesce(more, array()), 0L)) AS share",
+        "true AS is_article",
+        "coalesce(content, '') AS text",
+    )
+    asked = summaries.selectExpr(*REQUEST_KEY, "share", "false AS is_article", "summary AS text")
+    texts = asked.unionByName(sources, allowMissingColumns=True)
+    lines = cluster(texts.withColumn("text", term_line("text")), *place)
+
+    terms = F.col("terms")
+    pairs = F.transform(terms, lambda term, i: F.concat(term, F.lit(" "), F.get(terms, i + 1)))
+    text_key = [*REQUEST_KEY, "share", "is_article", "text_no", "length"]
+    grams = (
+        lines.withColumn("text_no", F.monotonically_increasing_id())
+        .withColumn("terms", once(line_terms("text")))
+        .withColumn("length", F.array_size(terms).cast("long"))
+        .withColumn("grams", F.concat(terms, F.array_compact(pairs)))
+        .selectExpr(*text_key, "explode_outer(if(is_article, array_distinct(grams), grams)) gram")
+    )
+    return (
+        grams.withColumn("found", F.count_if("is_article").over(Window.partitionBy(*place, "gram")))
+        .groupBy(*text_key)
+        .agg(
+            F.expr("sum(found) FILTER (WHERE NOT contains(gram, ' ')) AS n_words"),
+            F.expr("sum(found) FILTER (WHERE contains(gram, ' ')) AS n_pairs"),
+        )
+        .drop("text_no")
+    )
