@@ -9,13 +9,14 @@ a pull from behind the watermark, is checked against the table itself. So no art
 being late, and none lands twice for being old.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.functions.dates import is_recent
 from feedlake.operators.entries import with_published_instant
 from feedlake.operators.feeds import document_entries, parse_documents
+from feedlake.operators.partitioning import fits_broadcast
 from feedlake.operators.skew import lookup_small
 from feedlake.plans.ingest import Ingest
 from feedlake.schemas import FEED_DOCUMENTS
@@ -51,13 +52,23 @@ def land_unseen_arrivals(
     def step(increment: DataFrame, name: str) -> None:
         # One full pass commits the state. The rest runs in the job's own session, since that of a
         # stateful stream has no adaptive execution.
-        rows = spark.read.schema(increment.schema).parquet(write_scratch(increment))
-        pending = write_down(_pending(rows))
-        if not pending.isEmpty():
-            ingest.run_unseen(pending, name)
+        arrived, n_pulls = Observation(), F.expr("count_if(kind = 'pull') AS n_pulls")
+        folder = write_scratch(increment.observe(arrived, n_pulls), "kind")
+        # After each increment, Spark runs one without pulls in order to let links expire.
+        if not arrived.get["n_pulls"]:
+            return
+        rows = spark.read.schema(increment.schema).parquet(folder)
+        settled, n_settled = _settled(rows)
+        if n_settled < arrived.get["n_pulls"]:
+            ingest.run_unseen(_pending(rows, settled), name)
 
     partitions = state_partitions or spark.sparkContext.defaultParallelism
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        # With a writer for each kind of row, the documents are stored without being sorted.
+        "spark.sql.maxConcurrentOutputFileWriters": "3",
+    }
+    with session_settings(spark, settings):
         return progress.start(both, step)
 
 
@@ -83,9 +94,17 @@ def _signs(pulls: DataFrame, ingest: Ingest) -> DataFrame:
     )
 
 
-def _pending(rows: DataFrame) -> DataFrame:
-    """All of an increment's pulls but those that were on time and whose feed showed nothing new."""
+def _settled(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The stored keys, and their number, of the pulls on time whose feed showed nothing new."""
     lively = rows.where("kind = 'link'").select("feed_url", F.lit(True).alias("lively")).distinct()
-    receipts = rows.where("kind = 'receipt'").select(*_PULL)
+    receipts = rows.where("kind = 'receipt'").select(*_PULL).dropna()
     settled = lookup_small(receipts, lively, ["feed_url"], ["fetch_id"]).where("lively IS NULL")
-    return rows.where("kind = 'pull'").join(settled, _PULL, "anti").select(*FEED_DOCUMENTS.names)
+    written = Observation()
+    stored = write_down(settled.select(*_PULL).observe(written, F.count("*").alias("n_pulls")))
+    return stored, written.get["n_pulls"]
+
+
+def _pending(rows: DataFrame, settled: DataFrame) -> DataFrame:
+    """All of an increment's pulls but the `settled` ones. If those are few, none is shuffled."""
+    keys = F.broadcast(settled) if fits_broadcast(settled) else settled
+    return rows.where("kind = 'pull'").join(keys, _PULL, "anti").select(*FEED_DOCUMENTS.names)
